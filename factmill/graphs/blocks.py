@@ -1,0 +1,48 @@
+"""A directed graph cut into blocks, for algorithms that iterate to a fixed point.
+
+Nodes are dealt to blocks by hash, with as many blocks as the number of arcs calls for. In each iteration a task takes
+one block to its local fixed point, and a join carries the results along the arcs between blocks (Tian et al., "From
+'think like a vertex' to 'think like a graph'", 2013). A block keeps only its share of a hub's arcs; the others go
+through the join, where hot keys are split and contributions are combined before the shuffle.
+"""
+
+import math
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from factmill.plans.skew import skew_join
+from factmill.plans.workspace import written
+
+ARCS_PER_BLOCK = 500_000
+
+
+def block_count(arcs: DataFrame, arcs_per_block: int) -> int:
+    """How many blocks some arcs need."""
+    return max(1, math.ceil(arcs.count() / arcs_per_block))
+
+
+class BlockGraph:
+    """Arcs from ``source`` to ``target``, both strings, with any further columns."""
+
+    def __init__(self, arcs: DataFrame, arcs_per_block: int = ARCS_PER_BLOCK):
+        self.arcs = written(arcs)
+        self.blocks = block_count(self.arcs, arcs_per_block)
+        self._inside = self._block("source") == self._block("target")
+
+    def _block(self, node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(self.blocks))
+
+    def settle(
+        self, nodes: DataFrame, solve: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
+    ) -> DataFrame:
+        """Call ``solve`` with each block's rows of ``nodes``, keyed by ``node``, and the arcs inside that block."""
+        by_block = nodes.withColumn("block", self._block("node")).groupBy("block")
+        arcs = self.arcs.where(self._inside).withColumn("block", self._block("source")).groupBy("block")
+        return written(by_block.cogroup(arcs).applyInPandas(solve, schema))
+
+    def leaving_blocks(self, nodes: DataFrame) -> DataFrame:
+        """Each arc between two blocks with the columns of its source in ``nodes``."""
+        return skew_join(self.arcs.where(~self._inside), nodes.withColumnRenamed("node", "source"), ["source"])
