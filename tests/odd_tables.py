@@ -213,8 +213,8 @@ class _Maker(random.Random):
         return posts
 
     def sentence(self, idx, text):
-        tokens = []
-        for i, written in enumerate(" ".join(self.choices(_PARSED, k=self.randrange(7))).split()):
+        tokens, one_off = [], f"K{''.join(self.choices('aeioulmnr', k=6))}/k/NNP/LOCATION"
+        for i, written in enumerate(" ".join(self.choices([*_PARSED, one_off], k=self.randrange(7))).split()):
             word, lemma, pos, ner = written.split("/")
             text += self.choice([" ", " ", " ", "  ", "\n"])
             begin = len(text) + self.choice([0] * 60 + [1, 2, 900])
