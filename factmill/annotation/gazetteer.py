@@ -1,6 +1,6 @@
 """Names of persons, places and organizations, found by comparing tokens with a list of known phrases."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from factmill.functions import text
 from factmill.functions.arrays import between, each, flat_map, span, without_overlaps
 from factmill.functions.quoting import Sql
 from factmill.model import NAME_TYPES
+from factmill.plans.concurrency import in_parallel
 from factmill.plans.lookup import INLINE_LIMIT, Lookup
 from factmill.plans.sizing import SizeLimit
 
@@ -29,27 +30,26 @@ class Gazetteer:
         self._limit = limit
 
     @cached_property
-    def _lengths(self) -> Lookup:
+    def _lookups(self) -> list[Lookup]:
         longest_first = F.expr("sort_array(collect_set(size(words)), FALSE) AS value")
-        return Lookup(self._phrases.groupBy(F.expr("get(words, 0) AS key")).agg(longest_first), self._limit)
-
-    @cached_property
-    def _types(self) -> Lookup:
         winner = F.min_by("entity", F.array_position(F.lit(list(NAME_TYPES)), F.col("entity"))).alias("value")
-        return Lookup(self._phrases.groupBy(F.expr("array_join(words, ' ') AS key")).agg(winner), self._limit)
+        lengths = self._phrases.groupBy(F.expr("get(words, 0) AS key")).agg(longest_first)
+        types = self._phrases.groupBy(F.expr("array_join(words, ' ') AS key")).agg(winner)
+        return in_parallel(types.sparkSession, *(partial(Lookup, table, self._limit) for table in (lengths, types)))
 
     def with_spans(self, df: DataFrame, words: Sql, output: str) -> DataFrame:
         """Add the name spans of ``words``, which holds one array of words per sentence.
 
         Going left to right, the longest phrase at each free token wins.
         """
-        phrase = f"array_join({between('sentence', 'i', 'i + n - 1')}, ' ')"
+        phrase = f"if(n = 1, sentence[i], array_join({between('sentence', 'i', 'i + n - 1')}, ' '))"
         starting_here = each("filter(lengths, n -> i + n <= size(sentence))", f"n -> {span('i', 'i + n - 1', phrase)}")
         stretches = flat_map("options", f"(lengths, i) -> {starting_here}")
         chosen = without_overlaps("array_compact(found)")
 
-        df = self._lengths.map(df, words, key="item", result="value", output="_lengths")
-        df = self._types.map(
+        lengths, types = self._lookups
+        df = lengths.map(df, words, key="item", result="value", output="_lengths")
+        df = types.map(
             df,
             f"zip_with({words}, _lengths, (sentence, options) -> {stretches})",
             key="item.label",

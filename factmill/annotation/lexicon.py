@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factmill.functions.quoting import Sql, literal
+from factmill.functions.quoting import Sql, literal, struct
 from factmill.functions.text import is_figure
 from factmill.plans.lookup import INLINE_LIMIT, Lookup
 from factmill.plans.sizing import SizeLimit, broadcast_if_small
@@ -19,14 +19,19 @@ _NOUN_START = literal(r"\A(?!https?://)\p{L}")
 
 def guess_reading(word: Sql, form: Sql) -> Sql:
     """The ``lemma`` and ``pos`` of an unknown word, whose lower case is ``form``."""
+
+    def reading(pos: str, lemma: Sql = form) -> Sql:
+        return struct(lemma=lemma, pos=literal(pos))
+
+    # The comparisons settle the common ASCII cases before a regular expression is needed.
     return f"""CASE
-        WHEN {is_figure(word)} THEN named_struct('lemma', {form}, 'pos', 'CD')
-        WHEN {word} RLIKE {_NAME_START} THEN named_struct('lemma', {form}, 'pos', 'NNP')
-        WHEN NOT {word} RLIKE {_NOUN_START} THEN named_struct('lemma', {form}, 'pos', 'SYM')
-        WHEN NOT endswith({form}, 's') OR endswith({form}, 'ss') OR length({form}) < 4
-            THEN named_struct('lemma', {form}, 'pos', 'NN')
-        WHEN endswith({form}, 'ies') THEN named_struct('lemma', left({form}, length({form}) - 3) || 'y', 'pos', 'NNS')
-        ELSE named_struct('lemma', left({form}, length({form}) - 1), 'pos', 'NNS')
+        WHEN {word} < '0' THEN {reading("SYM")}
+        WHEN {is_figure(word)} THEN {reading("CD")}
+        WHEN {word} BETWEEN 'A' AND 'Z~' OR {word} RLIKE {_NAME_START} THEN {reading("NNP")}
+        WHEN NOT {word} RLIKE {_NOUN_START} THEN {reading("SYM")}
+        WHEN NOT endswith({form}, 's') OR endswith({form}, 'ss') OR length({form}) < 4 THEN {reading("NN")}
+        WHEN endswith({form}, 'ies') THEN {reading("NNS", f"left({form}, length({form}) - 3) || 'y'")}
+        ELSE {reading("NNS", f"left({form}, length({form}) - 1)")}
     END"""
 
 

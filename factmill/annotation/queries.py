@@ -18,7 +18,7 @@ from factmill.functions.text import split_sentences
 from factmill.model import Layer
 from factmill.plans.sizing import spread
 from factmill.plans.workspace import new_folder
-from factmill.sources.inputs import read_articles, read_post_texts, read_table, table_path
+from factmill.sources.inputs import read_articles, read_documents, read_post_texts, read_table, table_path
 
 _N_EDGES = f"{length('flatten(sentences.edges)')} AS n_edges"
 _TAGGED = (
@@ -33,8 +33,7 @@ def rule_annotator(spark: SparkSession, data_dir: str) -> RuleAnnotator:
 
 def document_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long documents in any language split into sentences with offsets."""
-    documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return documents.select("doc_id", F.inline(F.expr(split_sentences("text"))))
+    return read_documents(spark, data_dir).select("doc_id", F.inline(F.expr(split_sentences("text"))))
 
 
 def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

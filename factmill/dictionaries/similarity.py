@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from factmill.dictionaries.terms import TERM, terms
 from factmill.functions.arrays import each
 from factmill.functions.quoting import struct
+from factmill.plans.sizing import spread
 from factmill.plans.skew import pairs_in_tiles, skew_join
 from factmill.plans.workspace import written
 
@@ -25,7 +26,7 @@ def _gram_sets(dictionary: DataFrame) -> DataFrame:
     """Each term with its ``grams``, rarest first. A gram is its three code points of 21 bits packed into a number."""
     packed = " + ".join(f"shiftleft(bigint(ascii(substring(lowered, k + {n}, 1))), {21 * n})" for n in range(3))
     grams = (
-        terms(dictionary)
+        spread(terms(dictionary), *TERM)
         .withColumn("lowered", F.lower("entry"))
         .where(F.length("lowered") >= 3)
         .selectExpr(*TERM, f"explode(array_distinct(transform(sequence(1, length(lowered) - 2), k -> {packed}))) AS gram")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from factmill.annotation.flat import mention_rows
 from factmill.dictionaries.terms import terms
+from factmill.plans.sizing import spread
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import checkpoint
 
@@ -16,7 +17,8 @@ def _with_holes(df: DataFrame, spelling: str) -> DataFrame:
     """
     text, position = F.col(spelling), F.col("_position")
     return (
-        df.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
+        spread(df)
+        .withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("_covered", F.explode(F.lit([0, 1])))
         .where(position + F.col("_covered") <= F.length(text))
         .select(

@@ -61,20 +61,20 @@ def scan(values: Sql, start: Sql, step: Sql) -> Sql:
 
     ``step`` gives the next state from ``item`` and the placeholder ``{state}``.
     """
-    current = "element_at(_states, -1)"
 
-    def states(items: Sql, state: Sql) -> Sql:
-        following = step.replace("{state}", current)
+    def states(items: Sql, state: Sql, advance: Sql = step) -> Sql:
+        following = advance.replace("{state}", "element_at(_states, -1)")
         return f"aggregate({items}, array({state}), (_states, item) -> array_append(_states, {following}))"
 
-    # Appending copies the array, so a long one is folded in blocks of about the square root of its size.
+    # Appending copies the array. A long one is cut into blocks, which are first folded whole to find where each starts.
     block = between("_items", "_first", "least(_first + _width, size(_items)) - 1")
+    over_block = f"aggregate(item, {{state}}, (_state, item) -> {step.replace('{state}', '_state')})"
+    within_blocks = each("_blocks", f"(_block, _k) -> slice({states('_block', '_starts[_k]')}, 1, size(_block))")
     in_blocks = let(
-        _width="int(sqrt(size(_items)))",
-        then=f"""aggregate(
-            sequence(0, size(_items) - 1, _width),
-            array({start}),
-            (_states, _first) -> concat(_states, slice({states(block, current)}, 2, _width)))""",
+        _width="int(cbrt(size(_items))) + 1",
+        _blocks=each("sequence(0, size(_items) - 1, _width)", f"_first -> {block}"),
+        _starts=states("_blocks", start, over_block),
+        then=f"array_append(flatten({within_blocks}), element_at(_starts, -1))",
     )
     return let(_items=values, then=f"if(size(_items) > {_SHORT_ARRAY}, {in_blocks}, {states('_items', start)})")
 

@@ -46,8 +46,13 @@ def edges_from(outgoing: Sql, governor: Sql, relations: Sequence[str]) -> Sql:
 
 
 def _search(start: Sql, step: Sql, max_steps: Sql) -> Sql:
-    """Replace a search state, which ``step`` reads as ``now``, until its ``frontier`` is empty; gives its ``seen``."""
-    return f"aggregate(array_repeat(0, {max_steps}), {start}, (now, _) -> if(size(now.frontier) = 0, now, {step})).seen"
+    """Replace a search state, which ``step`` reads as ``now``, until its ``frontier`` is empty; gives its ``seen``.
+
+    A fold cannot be left early, so the steps come in bursts of doubling length that a finished search skips whole.
+    """
+    unless_done = "if(size(now.frontier) = 0, now, {})".format
+    burst = f"aggregate(array_repeat(0, shiftleft(2, _burst)), now, (now, _) -> {unless_done(step)})"
+    return f"aggregate(sequence(0, int(log2({max_steps} + 1))), {start}, (now, _burst) -> {unless_done(burst)}).seen"
 
 
 def reachable(outgoing: Sql, start: Sql, barred: Sql) -> Sql:
@@ -71,8 +76,7 @@ def two_way_steps(edges: Sql) -> Sql:
 def shortest_paths(steps: Sql, start: Sql) -> Sql:
     """Breadth-first search along :func:`two_way_steps`.
 
-    Element ``i`` holds the ``hops`` and the ``path`` to token ``i``, or null if there is no way. Of several shortest
-    paths it is the smallest string. Read it with ``get``.
+    Gives the ``hops`` and the ``path`` to each ``node`` that can be reached; of several shortest paths, the smallest.
     """
     onward = each(
         f"get({steps}, _here.node)",
@@ -86,5 +90,4 @@ def shortest_paths(steps: Sql, start: Sql) -> Sql:
     )
     origin = f"array(named_struct('node', {start}, 'hops', 0, 'path', string(NULL)))"
     state = f"named_struct('seen', {origin}, 'previous', {origin}, 'frontier', {origin})"
-    seen = _search(state, step, f"size({steps})")
-    return paint(each(f"sort_array({seen})", f"one -> {span('one.node', 'one.node', 'one')}"))
+    return _search(state, step, f"size({steps})")

@@ -8,7 +8,7 @@ from factmill.annotation.flat import rows_per_sentence
 from factmill.functions.arrays import each, flat_map, let
 from factmill.functions.dependencies import by_governor, named_any, reachable, shortest_paths, sound_edges, two_way_steps
 from factmill.functions.mentions import entity_runs
-from factmill.functions.quoting import struct
+from factmill.functions.quoting import literal, struct
 from factmill.model import ARGUMENT_RELATIONS
 
 
@@ -35,17 +35,13 @@ def whole_arguments(articles: DataFrame, relations: Sequence[str] = ARGUMENT_REL
 
 def paths_between(articles: DataFrame, start_type: str, end_type: str) -> DataFrame:
     """The shortest path from the last token of each ``start_type`` mention to that of each ``end_type`` mention."""
-    path = struct(start_idx="origin", end_idx="goal", hops="paths[goal].hops", path="paths[goal].path")
-    from_origin = let(
-        paths=shortest_paths("steps", "origin"),
-        then=each("filter(goals, goal -> get(paths, goal).hops > 0)", f"goal -> {path}"),
-    )
+    path = struct(start_idx="origin", end_idx="visit.node", hops="visit.hops", path="visit.path")
+    wanted = literal(end_type)
+    is_goal = f"visit.hops > 0 AND tokens[visit.node].ner = {wanted} AND NOT get(tokens, visit.node + 1).ner <=> {wanted}"
+    from_origin = each(f"filter({shortest_paths('steps', 'origin')}, visit -> {is_goal})", f"visit -> {path}")
     from_all = let(
-        steps=two_way_steps(sound_edges("tokens", "edges")), then=flat_map("origins", f"origin -> {from_origin}")
-    )
-    found = let(
-        origins=f"{entity_runs('tokens', [start_type])}.last",
-        goals=f"{entity_runs('tokens', [end_type])}.last",
-        then=f"if(size(origins) > 0 AND size(goals) > 0, {from_all}, NULL)",
+        steps=two_way_steps(sound_edges("tokens", "edges")),
+        then=flat_map(f"{entity_runs('tokens', [start_type])}.last", f"origin -> {from_origin}"),
     )
-    return rows_per_sentence(articles, found, "article_id")
+    has_both = f"array_contains(tokens.ner, {literal(start_type)}) AND array_contains(tokens.ner, {wanted})"
+    return rows_per_sentence(articles, f"if({has_both}, {from_all}, NULL)", "article_id")

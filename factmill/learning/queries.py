@@ -14,6 +14,7 @@ from factmill.learning.splitter import SentenceSplitter
 from factmill.learning.taggers import EntityTagger, Lemmatizer, PosTagger, TokenTagger
 from factmill.model import ENTITY_TYPES, Layer
 from factmill.operators.entities import EntityExtractor
+from factmill.plans.skew import first_copies
 from factmill.plans.workspace import new_folder
 from factmill.sources.inputs import read_articles, read_post_texts, stream_table
 from factmill.streaming.extraction import start_extraction
@@ -77,9 +78,9 @@ def _learned_annotator(spark: SparkSession, data_dir: str, layers: Layer) -> Lea
 def stream_learned_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity tokens of each post in the stream, by a model trained on all parsed articles."""
     annotator = _learned_annotator(spark, data_dir, Layer.ENTITIES)
-    posts = stream_table(spark, data_dir, "posts").select("post_id", "text").dropDuplicates(["post_id"])
+    posts = first_copies(stream_table(spark, data_dir, "posts").select("post_id", "text"), ["post_id"])
     call = {"learned_entities": EntityExtractor(ENTITY_TYPES, False, details=["sentence_idx", "token_idx", "entity"])}
-    job = start_extraction(posts, call, new_folder(spark, "extraction"), annotations=annotator).wait()
+    job = start_extraction(posts, call, new_folder(spark, "extraction"), annotations=annotator, omit=["text"]).wait()
     return job.read("learned_entities").selectExpr("post_id", "sentence_idx", "token_idx", "match AS word", "entity")
 
 

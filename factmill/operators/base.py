@@ -96,8 +96,11 @@ class Extractor(ABC):
         ``rename`` gives appended columns other names; none ever replaces an input column.
         """
         self.check(df, text, annotations)
-        names = free_names(((rename or {}).get(name, name) for name in self.columns), df.columns)
-        return self._extract(df, text, annotations).toDF(*df.columns, *names)
+        return self._extract(df, text, annotations).toDF(*self.output_names(df.columns, rename))
+
+    def output_names(self, inputs: Sequence[str], rename: Mapping[str, str] | None = None) -> list[str]:
+        """The columns of the output for an input with the given columns."""
+        return [*inputs, *free_names(((rename or {}).get(name, name) for name in self.columns), inputs)]
 
     @abstractmethod
     def _extract(self, df: DataFrame, text: str, annotations: Annotations) -> DataFrame:

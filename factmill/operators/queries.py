@@ -10,9 +10,8 @@ from factmill.operators.entities import EntityExtractor
 from factmill.operators.graph_pattern import GraphPatternExtractor
 from factmill.operators.relations import TRIPLE, RelationPatternExtractor, VerbRelationExtractor
 from factmill.operators.token_pattern import TokenPatternExtractor
-from factmill.plans.sizing import spread
 from factmill.plans.workspace import new_folder
-from factmill.sources.inputs import read_articles, read_table
+from factmill.sources.inputs import read_articles, read_documents, read_table
 from factmill.sources.outputs import stored
 
 
@@ -89,8 +88,7 @@ def chained_extractors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_relations_by_verb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotate long raw documents and store the subjects and objects of 'be'."""
-    documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
-    triples = VerbRelationExtractor("be")(documents, annotations=rule_annotator(spark, data_dir))
+    triples = VerbRelationExtractor("be")(read_documents(spark, data_dir), annotations=rule_annotator(spark, data_dir))
     return stored(triples.select("doc_id", "source", *TRIPLE), new_folder(spark, "document-relations"))
 
 

@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SPLIT_BYTES = 128 * 2**20
+# Spark cuts files into splits between these two sizes.
+SMALLEST_SPLIT = 4 * 2**20
+LARGEST_SPLIT = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -36,17 +38,17 @@ def broadcast_if_small(df: DataFrame, limit: SizeLimit = BROADCAST_LIMIT) -> Dat
     return F.broadcast(df) if limit.admits(df) else df
 
 
-def spread(df: DataFrame, *cluster_by: str) -> DataFrame:
+def spread(df: DataFrame, *cluster_by: str, bytes_per_core: int = SMALLEST_SPLIT) -> DataFrame:
     """Use every core for the costly row-wise work that follows.
 
-    Spark reads a few small files, such as one micro-batch, in a few tasks. Those inputs are dealt out to all cores;
-    large inputs already have enough tasks and are not shuffled. With ``cluster_by``, rows that are close in these
-    columns are brought together at any size, in ranges of equal weight.
+    Spark reads a few small files, such as one micro-batch, in a few tasks. An input of less than ``bytes_per_core``
+    is dealt out to all cores; a larger one already has enough tasks and is not shuffled. With ``cluster_by``, rows
+    that are close in these columns are brought together at any size, in ranges of equal weight.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(df) < cores * _SPLIT_BYTES and len(df.inputFiles()) < cores:
+    if _estimated_bytes(df) < cores * bytes_per_core and len(df.inputFiles()) < cores:
         return df.repartitionByRange(cores, *cluster_by) if cluster_by else df.repartition(cores)
     return df.repartitionByRange(*cluster_by) if cluster_by else df
 

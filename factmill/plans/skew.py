@@ -1,7 +1,8 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins and de-duplication in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +20,58 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "
     )
 
 
+def _own_tile(member: Column | str, size: str, tile: int) -> Column:
+    return F.pmod(F.xxhash64(member), F.ceil(F.col(size) / tile))
+
+
+def _every_tile(size: str, tile: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / tile) - 1))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int = 1024) -> DataFrame:
+    """A many-to-many equi-join in which a key that is hot on both sides is salted as much as its size calls for.
+
+    The rows of a key are joined in pieces of about ``tile`` by ``tile``. Each side must be free of repeated rows.
+    """
+    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+    sizes = (
+        sides.groupBy(*on)
+        .agg(F.expr("count_if(is_left) AS _left"), F.expr("count_if(NOT is_left) AS _right"))
+        .where("_left > 0 AND _right > 0")
+    )
+    rows = skew_join(left, sizes, on).select(
+        *left.columns,
+        _own_tile(F.struct(*left.columns), "_left", tile).alias("_row"),
+        _every_tile("_right", tile).alias("_column"),
+    )
+    columns = skew_join(right, sizes, on).select(
+        *right.columns,
+        _every_tile("_left", tile).alias("_row"),
+        _own_tile(F.struct(*right.columns), "_right", tile).alias("_column"),
+    )
+    return rows.join(columns, [*on, "_row", "_column"]).drop("_row", "_column")
+
+
 def pairs_in_tiles(members: DataFrame, group: Sequence[str], size: str, member: Column, tile: int) -> DataFrame:
     """Pair the members of each group as ``a`` < ``b``, in pieces of about ``tile`` by ``tile`` members.
 
     ``size`` names the column with the group's number of members. However large a group, no task gets more than a
     piece of it. Use this only on groups that were first narrowed down to likely partners.
     """
-    tiles = F.ceil(F.col(size) / tile)
-    own, every = F.pmod(F.xxhash64(member), tiles), F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
+    own, every = _own_tile(member, size, tile), _every_tile(size, tile)
     left = members.select(*group, member.alias("a"), own.alias("_row"), every.alias("_column"))
     right = members.select(*group, member.alias("b"), every.alias("_row"), own.alias("_column"))
     return left.join(right, [*group, "_row", "_column"]).where(F.col("a") < F.col("b")).select(*group, "a", "b")
+
+
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
+def first_copies(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Each distinct row of a stream once; ``keys`` are enough columns to tell rows apart, which keeps the state small.
+
+    On a stream Spark shuffles every copy to the task that owns its key, so each task first drops its own repeats.
+    """
+    return stream.mapInArrow(_distinct_within_batches, stream.schema).dropDuplicates(list(keys or stream.columns))

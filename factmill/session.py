@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from factmill.sources.feed import PARSER_SETTINGS
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -9,6 +11,7 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each column operation triples the time it takes to build an annotation plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **PARSER_SETTINGS,
 }
 
 

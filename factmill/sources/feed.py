@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # The fields of a message, each with the JSON type that it must have.
 MESSAGE_FIELDS = {"post_id": "BIGINT", "username": "STRING", "text": "STRING", "posted_at": "STRING"}
 
+# JSON allows an object to repeat a key, and the last value counts. Without this setting Spark calls that malformed.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _ISO_INSTANT = (
     r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2})(:[0-9]{2}(?:[.,][0-9]+)?)?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)\z"
 )
@@ -22,6 +25,7 @@ def parse_messages(lines: DataFrame, payload: str = "payload") -> DataFrame:
 
     The status is the first that applies of 'malformed' (not exactly one JSON object), 'bad_id' (no 64-bit integer),
     'bad_text' (no string) and 'ok'. A username or time that is unusable is null. No line raises an error.
+    The result is meant to be computed under ``PARSER_SETTINGS``.
     """
     # Spark's parser stops after the first value and would accept anything behind it. So the line is parsed as the
     # first element of an array whose second is the line's own digest, which a line cannot forge.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from factmill.model import Layer, sentences_type
-from factmill.plans.sizing import spread
+from factmill.plans.sizing import LARGEST_SPLIT, spread
 from factmill.sources import files
 
 
@@ -53,6 +53,11 @@ def read_post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "posts").select("post_id", "text").distinct())
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read long documents. A file of them has few rows and often a single row group, which Spark cannot split."""
+    return spread(read_table(spark, data_dir, "documents"), bytes_per_core=LARGEST_SPLIT)
+
+
 def read_stream(
     spark: SparkSession,
     path: str,

@@ -87,7 +87,7 @@ class Table:
         if not folders:
             if self._schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-            return self.spark.createDataFrame([], self._schema)
+            return self.spark.createDataFrame([], self._schema).limit(0)
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is not None:
             reader = reader.schema(self._schema)

@@ -12,6 +12,7 @@ from factmill.dictionaries.terms import TERM, terms
 from factmill.functions.arrays import flat_map, sorted_distinct
 from factmill.functions.mentions import names
 from factmill.functions.times import HOUR, MINUTE, slot
+from factmill.plans.skew import first_copies
 from factmill.streaming.job import StreamJob, start_appending, start_upserting
 
 SESSION_GAP = 30 * MINUTE
@@ -23,10 +24,11 @@ def _mentions(posts: DataFrame, watched_terms: DataFrame, *keep: str) -> DataFra
 
 def start_totals(posts: DataFrame, watchlist: DataFrame, output_folder: str, interval: str | None = None) -> StreamJob:
     """Keep the table ``totals``: per term its deliveries, its distinct posts and their latest time."""
-    mentions = _mentions(posts, terms(watchlist), "post_id", "posted_at")
-    first_copies = mentions.dropDuplicates(["post_id", *TERM]).withColumn("is_post", F.lit(True))
+    delivered = posts.select("post_id", "posted_at", "text")
+    distinct = first_copies(delivered, ["post_id"])
+    both = distinct.withColumn("is_post", F.lit(True)).unionByName(delivered.withColumn("is_post", F.lit(False)))
     totals = (
-        first_copies.unionByName(mentions.withColumn("is_post", F.lit(False)))
+        _mentions(both, terms(watchlist), "is_post", "posted_at")
         .groupBy(*TERM)
         .agg(
             F.count_if(~F.col("is_post")).alias("n_deliveries"),
@@ -48,9 +50,9 @@ def start_hourly_counts(
     delay = F.unix_micros("received_at") - F.unix_micros("posted_at")
     reason = F.when(delay.isNull(), "undated").when(delay > tolerance, "late").when(delay < -tolerance, "early")
     on_time = posts.where(reason.isNull()).withColumn("hour_start", F.timestamp_micros(slot("posted_at", HOUR) * HOUR))
+    distinct = first_copies(on_time.select("post_id", "hour_start", "text"), ["post_id"])
     counts = (
-        _mentions(on_time, terms(watchlist), "post_id", "hour_start")
-        .dropDuplicates(["post_id", *TERM])
+        _mentions(distinct, terms(watchlist), "hour_start")
         .groupBy("hour_start", *TERM)
         .agg(F.count("*").alias("n_posts"))
     )
@@ -73,8 +75,8 @@ def start_place_alerts(
     mentions = _mentions(dated, places, "post_id", "username", "hour")
     windows = F.explode(F.sequence(F.col("hour") - hours + 1, "hour")).alias("start")
     # A stream cannot count distinct values, so posts and authors are each made distinct first and then counted.
-    new_posts = mentions.dropDuplicates(["post_id", "entry"]).select("entry", windows, "post_id")
-    new_users = mentions.dropna(subset="username").select("entry", windows, "username").dropDuplicates()
+    new_posts = first_copies(mentions.drop("username"), ["post_id", "entry"]).select("entry", windows, "post_id")
+    new_users = first_copies(mentions.dropna(subset="username").select("entry", windows, "username"))
     alerts = (
         new_posts.unionByName(new_users, allowMissingColumns=True)
         .groupBy("entry", "start")
@@ -114,7 +116,7 @@ def start_activity(
     """
     dated = posts.dropna(subset=["username", "posted_at"]).withColumn("slot", slot("posted_at", gap))
     mentions = _mentions(dated, terms(watchlist), "username", "slot", "post_id", "posted_at")
-    new_posts = mentions.drop(*TERM).dropDuplicates(["post_id"])
+    new_posts = first_copies(mentions.drop(*TERM), ["post_id"])
     mentioned = mentions.select("username", "slot", F.concat_ws(":", *TERM).alias("term"))
     activity = (
         new_posts.unionByName(mentioned, allowMissingColumns=True)

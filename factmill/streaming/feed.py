@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factmill.plans.concurrency import in_parallel
-from factmill.sources.feed import MESSAGE_FIELDS, parse_messages
+from factmill.sources.feed import MESSAGE_FIELDS, PARSER_SETTINGS, parse_messages
 from factmill.sources.outputs import Table
 from factmill.streaming.job import StreamJob, default_settings, start_batches
 
@@ -20,8 +20,7 @@ def _bad_lines(checked: DataFrame) -> DataFrame:
 def start_feed_ingest(lines: DataFrame, output_folder: str, interval: str | None = None) -> StreamJob:
     """Append good lines to the typed table ``messages``, and the others, with the reason, to ``quarantine``."""
     spark = lines.sparkSession
-    # JSON allows a key to be repeated; the last value counts.
-    with default_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+    with default_settings(spark, PARSER_SETTINGS):
         checked = parse_messages(lines)
         messages = Table(spark, f"{output_folder}/messages", _messages(checked).schema)
         quarantine = Table(spark, f"{output_folder}/quarantine", _bad_lines(checked).schema)

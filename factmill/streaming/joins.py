@@ -10,35 +10,27 @@ from factmill.dictionaries.edits import terms_ever_listed, while_in_force
 from factmill.dictionaries.matching import EntryMatcher
 from factmill.dictionaries.terms import TERM, terms
 from factmill.functions.times import HOUR, SECOND, floor_div
+from factmill.plans.skew import tiled_join
 from factmill.plans.workspace import checkpoint
 from factmill.sources.outputs import Table
 from factmill.streaming.job import StreamJob, start_batches
 
-# Posts meet articles in time slots of this fraction of the longest delay, and busy slots are dealt out by post.
+# Posts meet articles in time slots this many times shorter than the longest delay, so few pairs are tried in vain.
 _SLOTS_PER_DELAY = 4
-_SALTS = 4
 
 
 def _links(articles: DataFrame, posts: DataFrame, max_delay: int) -> DataFrame:
-    width = max(max_delay // _SLOTS_PER_DELAY, 1)
-    at = F.col("at")
-    open_slots = (
-        articles.withColumn("slot", F.explode(F.sequence(floor_div(at, width), floor_div(at + max_delay, width))))
-        .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-        .select("person", "slot", "salt", F.col("id").alias("article_id"), at.alias("published"))
-    )
-    placed = posts.select(
-        "person",
-        floor_div(at, width).alias("slot"),
-        F.pmod(F.hash("id"), F.lit(_SALTS)).alias("salt"),
-        F.col("id").alias("post_id"),
-        "at",
+    """Link mentions that agree in ``person`` and ``post_is_new``."""
+    at, width = F.col("at"), max(max_delay // _SLOTS_PER_DELAY, 1)
+    open_slots = F.explode(F.sequence(floor_div(at, width), floor_div(at + max_delay, width)))
+    pairs = tiled_join(
+        posts.select("person", "post_is_new", floor_div(at, width).alias("slot"), F.col("id").alias("post_id"), "at"),
+        articles.select("person", "post_is_new", open_slots.alias("slot"), "id", at.alias("published")),
+        ["person", "post_is_new", "slot"],
     )
     delay = at - F.col("published")
-    return (
-        placed.join(open_slots, ["person", "slot", "salt"])
-        .where(delay.between(0, max_delay))
-        .select("article_id", "post_id", "person", floor_div(delay, SECOND).alias("delay_seconds"))
+    return pairs.where(delay.between(0, max_delay)).select(
+        F.col("id").alias("article_id"), "post_id", "person", floor_div(delay, SECOND).alias("delay_seconds")
     )
 
 
@@ -75,8 +67,11 @@ def start_article_links(
         old = mentions.read(last=number - 1).where(F.col("at").between(earliest - max_delay, latest + max_delay))
         old_posts = old.where("NOT is_article").distinct()
         new_posts = new.where("NOT is_article").join(old_posts, ["id", "person"], "left_anti")
-        for_new_posts = _links(old.unionByName(new).where("is_article"), new_posts, max_delay)
-        links.append(for_new_posts.unionByName(_links(new.where("is_article"), old_posts, max_delay)), number)
+        # A new post meets every article, an old one only the new articles.
+        is_new, is_old = {"post_is_new": F.lit(True)}, {"post_is_new": F.lit(False)}
+        all_posts = new_posts.withColumns(is_new).unionByName(old_posts.withColumns(is_old))
+        all_articles = old.unionByName(new).withColumns(is_new).unionByName(new.withColumns(is_old)).where("is_article")
+        links.append(_links(all_articles, all_posts, max_delay), number)
 
     return StreamJob((start_batches(arriving, handle, output_folder, interval),), {"links": links})
 

@@ -5,14 +5,20 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from factmill.sources.inputs import SCHEMAS, read_table, table_path
+from factmill.sources.outputs import Table
 from tests import brute_force
 
+# Settings under which even a tiny table is shuffled into many partitions.
+MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 class Data:
     """A folder of input tables. ``data["posts"]`` is a table as a list of dicts."""
@@ -108,6 +114,22 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_writes(applies, after_write=False):
+    """Make the commits for which ``applies(table, number)`` holds fail, and expect the job inside to stop on that."""
+    commit = Table._commit
+
+    def failing_commit(table, rows, number, kind):
+        if not applies(table, number):
+            return commit(table, rows, number, kind)
+        if after_write:
+            commit(table, rows, number, kind)
+        raise OSError("simulated failure")
+
+    with mock.patch.object(Table, "_commit", failing_commit), pytest.raises(Exception, match="simulated failure"):
+        yield
+
+
 def final_plan(df):
     """The physical plan as it was really run."""
     df.collect()

@@ -7,6 +7,7 @@ import pytest
 
 from factmill.analytics import portable_sql, queries
 from factmill.analytics.cooccurrence import cooccurring_names
+from factmill.analytics.facts import FactTable
 from tests import brute_force
 from tests.support import assert_job, assert_same_rows, rows_of
 
@@ -35,6 +36,15 @@ def test_long_lists_of_names_lose_no_pair(spark, data):
     assert_same_rows(pairs, data.sql(portable_sql.ENTITY_COOCCURRENCE))
 
 
+def test_merging_a_load_again_changes_nothing(spark, odd, tmp_path):
+    articles, facts = odd.frame(spark, "parsed_articles"), FactTable(spark, str(tmp_path))
+    for load in (0, 1, 1, 0, 3):
+        facts.merge(articles.where(f"array(0, 1, 3)[pmod(article_id, 3)] = {load}"), load)
+    assert_same_rows(facts.read(), odd.sql(portable_sql.ENTITY_FACTS))
+    with pytest.raises(ValueError, match="after load 3"):
+        facts.merge(articles, 2)
+
+
 def test_donation_totals(spark, data):
     pattern = "([ner:/PERSON|ORGANIZATION|LOCATION/]+) (?:[]* [lemma:donate]) ([ner:MONEY]+)"
     articles, totals = defaultdict(list), Counter()
