@@ -6,7 +6,9 @@ from pyspark import cloudpickle
 
 from factmill.annotation.annotator import Annotator, RuleAnnotator
 from factmill.annotation.external import ExternalAnnotator
+from factmill.annotation.store import AnnotationStore
 from factmill.errors import InvalidCall
+from factmill.learning.annotator import LearnedAnnotator, train_annotator
 from factmill.model import ENTITY_TYPES, Layer
 from factmill.operators.dictionary import DictionaryExtractor
 from factmill.operators.entities import EntityExtractor
@@ -19,6 +21,7 @@ from factmill.streaming.extraction import start_extraction
 
 __all__ = [
     "ENTITY_TYPES",
+    "AnnotationStore",
     "Annotator",
     "DictionaryExtractor",
     "EntityExtractor",
@@ -26,6 +29,7 @@ __all__ = [
     "GraphPatternExtractor",
     "InvalidCall",
     "Layer",
+    "LearnedAnnotator",
     "RelationPatternExtractor",
     "RuleAnnotator",
     "TokenPatternExtractor",
@@ -33,6 +37,7 @@ __all__ = [
     "get_session",
     "read_stream",
     "start_extraction",
+    "train_annotator",
 ]
 
 # The few functions that run in tasks travel with their job, so executors need no copy of this package.

@@ -29,7 +29,8 @@ def cooccurring_names(articles: DataFrame, long_list: int = 256) -> DataFrame:
         .select(*_SENTENCE, "a", F.expr("explode(slice(items, k + 2, size(items))) AS b"))
     )
     if n_sentences and longest > long_list:
-        shared = shared.unionByName(_pairs_of_long_lists(sentences.where(F.size("items") > long_list), shared, long_list))
+        long_lists = sentences.where(F.size("items") > long_list)
+        shared = shared.unionByName(_pairs_of_long_lists(long_lists, shared, long_list))
 
     pairs = (
         shared.select("article_id", "a.*", "b.*")

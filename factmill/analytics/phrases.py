@@ -49,11 +49,9 @@ def frequent_verb_objects(articles: DataFrame, share: float = 1 / 500) -> DataFr
     summary = pairs.dropna().selectExpr(
         f"approx_top_k(to_json(array(verb_lemma, object_lemma)), {reported}, {tracked}) AS top", "count(*) AS n_total"
     )
-    lemmas = F.from_json("item", "array<string>")
     return (
         summary.select("n_total", F.inline("top"))
         .where(F.col("count") >= 0.75 * share * F.col("n_total"))
-        .select(
-            lemmas[0].alias("verb_lemma"), lemmas[1].alias("object_lemma"), F.col("count").alias("approx_count"), "n_total"
-        )
+        .withColumn("lemmas", F.from_json("item", "array<string>"))
+        .selectExpr("lemmas[0] AS verb_lemma", "lemmas[1] AS object_lemma", "count AS approx_count", "n_total")
     )

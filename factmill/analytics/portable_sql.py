@@ -40,8 +40,10 @@ SELECT article_id, sentence_idx, first_token, entity, name,
        row_number() OVER (
            PARTITION BY entity, name ORDER BY published_at NULLS LAST, article_id, sentence_idx, first_token
        ) AS mention_no,
-       coalesce(array_to_string([t.word FOR t IN tokens IF first_token - t.i BETWEEN 1 AND 5], ' '), '') AS left_context,
-       coalesce(array_to_string([t.word FOR t IN tokens IF t.i - last_token BETWEEN 1 AND 5], ' '), '') AS right_context
+       coalesce(array_to_string([t.word FOR t IN tokens IF first_token - t.i BETWEEN 1 AND 5], ' '), '')
+           AS left_context,
+       coalesce(array_to_string([t.word FOR t IN tokens IF t.i - last_token BETWEEN 1 AND 5], ' '), '')
+           AS right_context
 FROM mention JOIN sentence USING (article_id, sentence_idx)
 """
 
@@ -122,7 +124,8 @@ WHERE gov_lemma = 'die' AND regexp_full_match(reln, '.*subj|num.*')
 SPEAKER_STATEMENTS = f"""
 WITH {ARTICLE_PARTS}, {_NEGATED},
 said AS (
-    SELECT article_id, sentence_idx, coalesce(who.name, who.dep_word) AS speaker, what.dep AS gov, what.dep_word AS claim
+    SELECT article_id, sentence_idx, coalesce(who.name, who.dep_word) AS speaker,
+           what.dep AS gov, what.dep_word AS claim
     FROM named_edge who JOIN edge what USING (article_id, sentence_idx, gov)
     WHERE who.gov_lemma = 'say' AND who.reln = 'nsubj' AND what.reln = 'ccomp'
 )

@@ -1,38 +1,35 @@
-"""How well an annotator's entity tags agree with given ones."""
+"""How well the library's own entity tags and edges agree with those of an outside parser."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factmill.annotation.annotator import Annotator
+from factmill.annotation.edges import shallow_edges
+from factmill.annotation.flat import rows_per_sentence
 from factmill.functions.arrays import each, flat_map, let, sorted_distinct
+from factmill.functions.dependencies import named_any, sound_edges
 from factmill.functions.mentions import entity_runs
 from factmill.functions.quoting import Sql, struct
-from factmill.model import ENTITY_TYPES, Layer
-
+from factmill.model import ARGUMENT_RELATIONS, ENTITY_TYPES, SUBJECT_RELATIONS, Layer
 
-def _distinct_mentions(sentences: Sql, by_rule: bool) -> Sql:
-    place = struct(entity="run.label", begin="s.tokens[run.first].begin_char", end="s.tokens[run.last].end_char")
-    found = each(entity_runs("s.tokens", ENTITY_TYPES), f"run -> {struct(place=place, by_rule=str(by_rule))}")
-    return flat_map(sentences, f"s -> {found}")
 
+def _compare(by_rule: Sql, by_parser: Sql) -> Sql:
+    """Compare two arrays of structs that have a ``kind``, inside their row, so that only counts are shuffled."""
+    sides = (
+        each(items, f"item -> {struct(item='item', by_rule=flag)}")
+        for items, flag in ((by_rule, "TRUE"), (by_parser, "FALSE"))
+    )
+    verdict = struct(kind="one.item.kind", by_rule="one.by_rule", shared="one.item <=> get(found, k - 1).item")
+    return let(found=sorted_distinct(f"concat({', '.join(sides)})"), then=each("found", f"(one, k) -> {verdict}"))
 
-def entity_agreement(articles: DataFrame, annotator: Annotator) -> DataFrame:
-    """Per entity type, count the mentions of the annotator, of the parser and of both, with precision and recall.
 
-    Two mentions agree if type and both offsets do. They are compared inside their article, so only counts are shuffled.
-    """
-    parsed = articles.dropna(subset=["text", "sentences"])
-    both_sides = annotator.annotate(parsed, output="own", layers=Layer.ENTITIES | Layer.OFFSETS)
-    verdict = struct(entity="one.place.entity", by_rule="one.by_rule", shared="one.place <=> get(found, k - 1).place")
-    verdicts = let(
-        found=sorted_distinct(f"concat({_distinct_mentions('own', True)}, {_distinct_mentions('sentences', False)})"),
-        then=each("found", f"(one, k) -> {verdict}"),
-    )
-    every_type = articles.sparkSession.range(1).select(F.explode(F.lit(list(ENTITY_TYPES))).alias("entity"))
+def _scores(verdicts: DataFrame, name: str, kinds: Sequence[str]) -> DataFrame:
+    every_kind = verdicts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(kinds))).alias("kind"))
     return (
-        both_sides.select(F.inline(F.expr(verdicts)))
-        .unionByName(every_type, allowMissingColumns=True)
-        .groupBy("entity")
+        verdicts.unionByName(every_kind, allowMissingColumns=True)
+        .groupBy(F.col("kind").alias(name))
         .agg(
             F.count_if("by_rule").alias("n_rule"),
             F.count_if(~F.col("by_rule")).alias("n_parser"),
@@ -41,3 +38,30 @@ def entity_agreement(articles: DataFrame, annotator: Annotator) -> DataFrame:
         .withColumn("rule_precision", F.try_divide("n_both", "n_rule"))
         .withColumn("rule_recall", F.try_divide("n_both", "n_parser"))
     )
+
+
+def entity_agreement(articles: DataFrame, annotator: Annotator) -> DataFrame:
+    """Per entity type, count the mentions of the annotator, of the parser and of both, with precision and recall.
+
+    Two mentions agree if their type and both offsets do.
+    """
+
+    def mentions(sentences: Sql) -> Sql:
+        place = struct(kind="run.label", begin="s.tokens[run.first].begin_char", end="s.tokens[run.last].end_char")
+        return flat_map(sentences, f"s -> {each(entity_runs('s.tokens', ENTITY_TYPES), f'run -> {place}')}")
+
+    parsed = articles.dropna(subset=["text", "sentences"])
+    both_sides = annotator.annotate(parsed, output="own", layers=Layer.ENTITIES | Layer.OFFSETS)
+    verdicts = both_sides.select(F.inline(F.expr(_compare(mentions("own"), mentions("sentences")))))
+    return _scores(verdicts, "entity", ENTITY_TYPES)
+
+
+def edge_agreement(articles: DataFrame) -> DataFrame:
+    """For subjects and for objects, compare the shallow rule with the parser, on the parser's own tokens and tags.
+
+    Sentences that the parser left without a graph are not counted.
+    """
+    role = struct(kind=f"if({named_any(*SUBJECT_RELATIONS)}, 'subject', 'object')", gov="edge.gov", dep="edge.dep")
+    sides = shallow_edges("tokens"), sound_edges("tokens", "edges", named_any(*ARGUMENT_RELATIONS))
+    verdicts = rows_per_sentence(articles, _compare(*(each(edges, f"edge -> {role}") for edges in sides)))
+    return _scores(verdicts, "role", ["subject", "object"])

@@ -1,7 +1,7 @@
 """The annotator interface and its rule-based implementation."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,14 @@ from factmill.plans.sizing import SizeLimit
 
 _NO_EDGES = f"CAST(NULL AS array<{EDGE.simpleString()}>)"
 
+Splitter = Callable[[DataFrame, str, str], DataFrame]
+"""Takes a table, its text column and a name for a new column: the text in adjoining pieces, one per sentence."""
+
+
+def split_by_rule(df: DataFrame, text: str, output: str) -> DataFrame:
+    """A sentence ends at a line feed, and at ``. ! ?`` before white space."""
+    return df.withColumn(output, F.expr(sentence_pieces(identifier(text))))
+
 
 class Annotator(ABC):
     """Adds an annotation column (see :func:`factmill.model.sentences_type`) to a table of texts."""
@@ -54,8 +62,13 @@ class RuleAnnotator(Annotator):
     """
 
     def __init__(
-        self, gazetteer: DataFrame | None = None, lexicon: DataFrame | None = None, limit: SizeLimit = INLINE_LIMIT
+        self,
+        gazetteer: DataFrame | None = None,
+        lexicon: DataFrame | None = None,
+        splitter: Splitter = split_by_rule,
+        limit: SizeLimit = INLINE_LIMIT,
     ):
+        self._splitter = splitter
         self.provides = Layer.OFFSETS
         self._gazetteer = self._lexicon = None
         if gazetteer is not None:
@@ -73,14 +86,8 @@ class RuleAnnotator(Annotator):
         layers: Layer = Layer.ALL,
         focus: Collection[str] = (),
     ) -> DataFrame:
-        return self.annotate_pieces(df, sentence_pieces(identifier(text)), output, layers, focus)
-
-    def annotate_pieces(
-        self, df: DataFrame, pieces: Sql, output: str, layers: Layer, focus: Collection[str] = ()
-    ) -> DataFrame:
-        """Annotate texts that are already cut into adjoining pieces, one for each sentence."""
         self.require(layers)
-        df = df.withColumn("_pieces", F.expr(pieces))
+        df = self._splitter(df, text, "_pieces")
         df = df.withColumn("_words", F.expr(each("_pieces", f"piece -> {self._words_in_focus('piece', focus)}")))
 
         # Each layer is first computed as arrays beside the words, so that a token is put together only once.

@@ -38,3 +38,19 @@ SELECT verb_lemma, reln, dependent_type, count(*) AS n_edges, count(DISTINCT art
        first(dep_word ORDER BY n_word DESC, dep_word) AS top_word
 FROM argument GROUP BY ALL
 """
+
+DERIVED_GAZETTEER = f"""
+WITH {ARTICLE_PARTS}
+SELECT name AS phrase, entity, count(DISTINCT article_id) AS n_articles,
+       count(*) / sum(count(*)) OVER (PARTITION BY name) AS share
+FROM mention GROUP BY name, entity
+QUALIFY n_articles >= 2 AND share >= 0.8
+"""
+
+DERIVED_LEXICON = f"""
+WITH {ARTICLE_PARTS}
+SELECT lower(word) AS form, lower(lemma) AS lemma, pos, count(*) AS freq
+FROM token WHERE lemma IS NOT NULL AND pos NOT IN ('NNP', 'NNPS', 'CD')
+GROUP BY ALL
+HAVING freq >= 2
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factmill.annotation.agreement import entity_agreement
+from factmill.annotation.agreement import edge_agreement, entity_agreement
 from factmill.annotation.annotator import RuleAnnotator
 from factmill.annotation.flat import rows_per_sentence, token_rows
 from factmill.annotation.gazetteer import Gazetteer
@@ -12,6 +12,7 @@ from factmill.annotation.lexicon import Lexicon
 from factmill.annotation.spans import name_span_rows, numeric_span_rows
 from factmill.annotation.store import AnnotationStore
 from factmill.annotation.views import publish_flat_tables, verb_argument_profile
+from factmill.annotation.word_lists import derive_gazetteer, derive_lexicon, unknown_words
 from factmill.functions.arrays import each, length
 from factmill.functions.quoting import struct
 from factmill.functions.text import split_sentences
@@ -97,6 +98,26 @@ def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity_agreement(articles, rule_annotator(spark, data_dir))
 
 
+def shallow_edge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the parser's subjects and objects the shallow rule finds: a guide to whether it is good enough."""
+    return edge_agreement(read_articles(spark, data_dir, Layer.LEMMAS | Layer.EDGES))
+
+
+def derived_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gazetteer for the rule-based annotator, made from the names in the parsed articles."""
+    return derive_gazetteer(read_articles(spark, data_dir, Layer.ENTITIES))
+
+
+def derived_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lexicon for the rule-based annotator, made from the tokens of the parsed articles."""
+    return derive_lexicon(read_articles(spark, data_dir, Layer.LEMMAS))
+
+
+def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring words in the posts whose reading is only guessed, to be checked and added to the lexicon."""
+    return unknown_words(read_post_texts(spark, data_dir), Lexicon(read_table(spark, data_dir, "lexicon")))
+
+
 def annotation_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tables ``article_tokens`` and ``article_edges``, and profile in SQL what each verb takes."""
     publish_flat_tables(read_articles(spark, data_dir, Layer.ALL), new_folder(spark, "flat-annotations"))

@@ -31,7 +31,10 @@ class AnnotationStore:
         return self.posts.read().where(~F.col("deleted")).drop("deleted")
 
     def build(self, posts: DataFrame) -> None:
-        """Annotate posts and replace the days on which they were received; other days are not touched."""
+        """Annotate posts and replace the days on which they were received; other days are not touched.
+
+        A rebuilt day holds the posts as given. Merging its revisions again brings them back.
+        """
         distinct = spread(posts.dropDuplicates(["post_id"]).withColumn(_DAY, utc_date("received_at")), _DAY, "post_id")
         unrevised = {
             "revision_id": F.lit(None).cast("long"),

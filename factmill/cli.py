@@ -90,15 +90,16 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
         if not args.schema:
             raise InvalidCall("A stream needs --schema.")
         texts = read_stream(spark, args.input, args.schema, args.format)
-        annotations = _annotations(spark, args, texts)
-        start_extraction(texts, {args.name: extractor}, args.output, args.text, annotations, interval=args.interval).wait()
+        calls, annotations = {args.name: extractor}, _annotations(spark, args, texts)
+        start_extraction(texts, calls, args.output, args.text, annotations, interval=args.interval).wait()
     else:
         texts = spread(spark.read.load(args.input, args.format, args.schema))
         stored(extractor(texts, args.text, _annotations(spark, args, texts)), f"{args.output}/{args.name}")
 
 
 def _run_rules(spark: SparkSession, args: argparse.Namespace) -> None:
-    outputs = run_rules(spark.read.parquet(args.rules), read_xml_files(spark, args.dictionaries), args.input, args.output)
+    rules, xml_files = spark.read.parquet(args.rules), read_xml_files(spark, args.dictionaries)
+    outputs = run_rules(rules, xml_files, args.input, args.output)
     for rule in outputs.report.where("status != 'ok'").orderBy("rule_id").collect():
         print(f"Rule {rule.rule_id} was skipped ({rule.status}). {rule.message}")
 

@@ -31,7 +31,9 @@ def bootstrap(articles: DataFrame, seeds: DataFrame, passes: int = 5) -> DataFra
     A context is trusted if at least two, and more than half, of its names are known; then all its names become known.
     ``found_in`` is the pass that added a name, 0 for seeds, and ``n_contexts`` counts the contexts that vouched for it.
     """
-    sightings = written(_sightings(articles))
+    # Most contexts have fewer than three names, too few ever to add one, so they are left out of all passes.
+    seen = _sightings(articles)
+    sightings = written(skew_join(seen, seen.groupBy(*_CONTEXT).count().where("count > 2"), _CONTEXT))
     known = seeds.select("name", F.lit(0).alias("found_in"), F.lit(0).cast("long").alias("n_contexts")).distinct()
     for number in range(1, passes + 1):
         marked = skew_join(sightings, known, ["name"], "left")

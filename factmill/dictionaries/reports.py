@@ -78,4 +78,5 @@ def hit_precision(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
         .groupBy(*TERM)
         .agg(F.count("*").alias("n_hits"), F.count("confirmed").alias("n_confirmed"))
     )
-    return listed.join(counts, TERM, "left").fillna(0).withColumn("confirmed_share", F.try_divide("n_confirmed", "n_hits"))
+    share = F.try_divide("n_confirmed", "n_hits")
+    return listed.join(counts, TERM, "left").fillna(0).withColumn("confirmed_share", share)

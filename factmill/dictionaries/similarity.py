@@ -25,11 +25,12 @@ _TILE = 1024
 def _gram_sets(dictionary: DataFrame) -> DataFrame:
     """Each term with its ``grams``, rarest first. A gram is its three code points of 21 bits packed into a number."""
     packed = " + ".join(f"shiftleft(bigint(ascii(substring(lowered, k + {n}, 1))), {21 * n})" for n in range(3))
+    all_grams = each("sequence(1, length(lowered) - 2)", f"k -> {packed}")
     grams = (
         spread(terms(dictionary), *TERM)
         .withColumn("lowered", F.lower("entry"))
         .where(F.length("lowered") >= 3)
-        .selectExpr(*TERM, f"explode(array_distinct(transform(sequence(1, length(lowered) - 2), k -> {packed}))) AS gram")
+        .selectExpr(*TERM, f"explode(array_distinct({all_grams})) AS gram")
     )
     counted = skew_join(grams, grams.groupBy("entity", "gram").count(), ["entity", "gram"])
     return counted.groupBy(*TERM).agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))

@@ -16,15 +16,13 @@ def _with_holes(df: DataFrame, spelling: str) -> DataFrame:
     Two different strings are one insertion, deletion or replacement apart exactly if they share such a form.
     """
     text, position = F.col(spelling), F.col("_position")
+    before, after = F.left(text, position), F.substr(text, position + F.col("_covered") + 1)
     return (
         spread(df)
         .withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("_covered", F.explode(F.lit([0, 1])))
         .where(position + F.col("_covered") <= F.length(text))
-        .select(
-            *df.columns,
-            F.xxhash64("entity", F.left(text, position), F.substr(text, position + F.col("_covered") + 1)).alias("_form"),
-        )
+        .select(*df.columns, F.xxhash64("entity", before, after).alias("_form"))
     )
 
 
@@ -45,9 +43,9 @@ def misspellings(articles: DataFrame, dictionary: DataFrame, min_length: int = 6
     pairs = checkpoint(
         _with_holes(unlisted, "name")
         .join(_with_holes(listed, "entry").hint("merge"), ["_form", "entity"])
-        .drop("_form")
+        .select("entity", "name", "entry", "n_mentions")
         .distinct()
         .where(F.levenshtein("name", "entry") == 1)
     )
     candidates = pairs.groupBy("entity", "name").agg(F.count("*").alias("n_candidates"))
-    return skew_join(pairs, candidates, ["entity", "name"]).select("entity", "name", "entry", "n_mentions", "n_candidates")
+    return skew_join(pairs, candidates, ["entity", "name"])

@@ -10,7 +10,7 @@ _AMOUNT = rf"\A([$£€])([0-9]{{1,12}}(?:\.[0-9]{{1,2}})?)({'|'.join(_MULTIPLIE
 
 
 def read_amount(written: Column) -> list[Column]:
-    """The columns ``currency`` and ``amount`` of a spelling without spaces, such as ``$2,500.5k``; null if unreadable."""
+    """The ``currency`` and ``amount`` of a spelling without spaces, such as ``$2,500.5k``; null if unreadable."""
     plain = F.replace(F.lower(written), F.lit(","))
     currency, figure, unit = (F.regexp_extract(plain, _AMOUNT, group) for group in (1, 2, 3))
     multipliers = F.create_map(*(F.lit(item) for pair in _MULTIPLIERS.items() for item in pair))

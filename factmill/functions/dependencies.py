@@ -85,7 +85,8 @@ def shortest_paths(steps: Sql, start: Sql) -> Sql:
     # Steps go both ways, so a token seen before can only be in the last two levels. Sorting puts that visit first.
     step = let(
         visits=f"sort_array(concat(now.previous, now.frontier, {flat_map('now.frontier', f'_here -> {onward}')}))",
-        fresh="filter(visits, (one, k) -> one.hops > now.frontier[0].hops AND NOT one.node <=> get(visits, k - 1).node)",
+        level="now.frontier[0].hops",
+        fresh="filter(visits, (one, k) -> one.hops > level AND NOT one.node <=> get(visits, k - 1).node)",
         then="named_struct('seen', concat(now.seen, fresh), 'previous', now.frontier, 'frontier', fresh)",
     )
     origin = f"array(named_struct('node', {start}, 'hops', 0, 'path', string(NULL)))"

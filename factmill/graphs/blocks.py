@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import written
 
-ARCS_PER_BLOCK = 500_000
+ARCS_PER_BLOCK = 1_000_000
 
 
 def block_count(arcs: DataFrame, arcs_per_block: int) -> int:

@@ -43,8 +43,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _are_stars(links: DataFrame) -> bool:
-    roles = links.selectExpr("inline(array((node AS id, 1 AS hubs, FALSE AS is_hub), (hub AS id, 0 AS hubs, TRUE AS is_hub)))")
-    return roles.groupBy("id").agg(F.expr("sum(hubs) + int(bool_or(is_hub)) AS n")).where("n > 1").isEmpty()
+    """Whether every node either has one hub or is a hub."""
+    roles = links.select("node").union(links.select("hub").distinct())
+    return roles.groupBy("node").count().where("count > 1").isEmpty()
 
 
 def connected_components(links: DataFrame, links_per_block: int = ARCS_PER_BLOCK) -> DataFrame:

@@ -55,7 +55,7 @@ def influence(articles: DataFrame) -> DataFrame:
 
 
 def funding_chains(articles: DataFrame, funders: DataFrame, verbs: Sequence[str] = FUNDING_VERBS) -> DataFrame:
-    """Everyone whom support from ``funders`` (``entity``, ``entry``) reaches, with the ``hops`` and nearest ``origin``."""
+    """Whom support from ``funders`` (``entity``, ``entry``) reaches, with the ``hops`` and the nearest ``origin``."""
     support = named_actions(articles).where(F.col("verb_lemma").isin(*verbs) & ~F.col("negated"))
     arcs = _arcs(support).select("source", "target").distinct()
     reached = nearest_sources(arcs, funders.select(_node("entity", "entry").alias("node")))

@@ -11,7 +11,7 @@ from factmill.plans.workspace import written
 
 
 def pagerank(
-    arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, arcs_per_block: int = ARCS_PER_BLOCK
+    arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, arcs_per_block: int = ARCS_PER_BLOCK
 ) -> DataFrame:
     """The ``score`` of each ``node`` of distinct arcs (``source``, ``target``, ``weight``). Scores sum to 1.
 
@@ -24,8 +24,7 @@ def pagerank(
     graph = BlockGraph(skew_join(arcs, totals, ["source"]).select("source", "target", share), arcs_per_block)
 
     def solve_block(nodes: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
-        nodes, inside = nodes.sort_values("node"), inside.sort_values(["source", "target"])
-        source, target = (pd.Index(nodes["node"]).get_indexer(inside[end]) for end in ("source", "target"))
+        source, target = map(pd.Index(nodes["node"]).get_indexer, (inside["source"], inside["target"]))
         base, shares = 1 + nodes["from_outside"].to_numpy(), inside["share"].to_numpy()
         mass, change = base, np.inf
         while change > tolerance / 1000 * mass.sum():
@@ -33,7 +32,7 @@ def pagerank(
             change = np.abs(mass - previous).sum()
         return pd.DataFrame({"node": nodes["node"], "mass": mass})
 
-    inflows = arcs.select(F.explode(F.array("source", "target")).alias("node"), F.lit(0.0).alias("from_outside")).distinct()
+    inflows = arcs.selectExpr("explode(array(source, target)) AS node", "0D AS from_outside").distinct()
     while True:
         masses = graph.settle(inflows, solve_block, "node string, mass double")
         total = masses.agg(F.sum("mass")).collect()[0][0]

@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame
 
 from factmill.annotation.flat import rows_per_sentence
 from factmill.functions.arrays import each, flat_map, let
-from factmill.functions.dependencies import by_governor, named_any, reachable, shortest_paths, sound_edges, two_way_steps
+from factmill.functions.dependencies import (
+    by_governor,
+    named_any,
+    reachable,
+    shortest_paths,
+    sound_edges,
+    two_way_steps,
+)
 from factmill.functions.mentions import entity_runs
 from factmill.functions.quoting import literal, struct
 from factmill.model import ARGUMENT_RELATIONS
 
 
 def whole_arguments(articles: DataFrame, relations: Sequence[str] = ARGUMENT_RELATIONS) -> DataFrame:
-    """Each subject or object edge with its ``phrase``: the dependent and all below it, other members of a list aside."""
+    """Each subject or object edge with its ``phrase``: the dependent and all below it, except by 'and'."""
     argument = let(
         members=reachable("outgoing", "argument.dep", barred="argument.gov"),
         then=struct(
@@ -37,7 +44,8 @@ def paths_between(articles: DataFrame, start_type: str, end_type: str) -> DataFr
     """The shortest path from the last token of each ``start_type`` mention to that of each ``end_type`` mention."""
     path = struct(start_idx="origin", end_idx="visit.node", hops="visit.hops", path="visit.path")
     wanted = literal(end_type)
-    is_goal = f"visit.hops > 0 AND tokens[visit.node].ner = {wanted} AND NOT get(tokens, visit.node + 1).ner <=> {wanted}"
+    ends_mention = f"tokens[visit.node].ner = {wanted} AND NOT get(tokens, visit.node + 1).ner <=> {wanted}"
+    is_goal = f"visit.hops > 0 AND {ends_mention}"
     from_origin = each(f"filter({shortest_paths('steps', 'origin')}, visit -> {is_goal})", f"visit -> {path}")
     from_all = let(
         steps=two_way_steps(sound_edges("tokens", "edges")),

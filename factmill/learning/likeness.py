@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factmill.annotation.flat import rows_per_sentence
-from factmill.functions.arrays import each, flat_map, let, sorted_distinct
+from factmill.functions.arrays import each, flat_map, let, product
 from factmill.functions.dependencies import grouped_by_governor, named_any, sound_edges
 from factmill.functions.mentions import mentions, names_by_token
 from factmill.functions.quoting import Sql, struct
@@ -43,8 +43,8 @@ def similar_names(articles: DataFrame, top: int = 5, min_mentions: int = 5) -> D
             concat_ws(' ', {word_at("one.first_token - 2")}, before, '_'),
             concat_ws(' ', '_', after, {word_at("one.last_token + 2")}))""",
     )
-    occurrences = rows_per_sentence(articles, each(mentions("tokens"), f"one -> {struct(item='one.name', contexts=contexts)}"))
-    _, counts = _frequent(occurrences, min_mentions)
+    occurrences = each(mentions("tokens"), f"one -> {struct(item='one.name', contexts=contexts)}")
+    _, counts = _frequent(rows_per_sentence(articles, occurrences), min_mentions)
     return nearest_neighbours(context_vectors(counts), top).withColumnRenamed("item", "name")
 
 
@@ -55,13 +55,17 @@ def _path_occurrences(articles: DataFrame) -> DataFrame:
         filler = "coalesce(get(named, edge.dep).entity, nullif(tokens[edge.dep].ner, 'O'), tokens[edge.dep].lemma, '')"
         return each(f"filter(leaving, edge -> edge.reln = {reln})", f"edge -> '{side} ' || {filler}")
 
-    pattern = "format_string('{lemma:%s}=verb >/%s/ {}=subject >/%s/ {}=object', lemma, acting, other)"
-    occurrence = struct(item=pattern, contexts=f"array_union({fillers('subject', 'acting')}, {fillers('object', 'other')})")
-    relations = sorted_distinct("filter(leaving, edge -> {}).reln")
+    def relations(condition: Sql) -> Sql:
+        return f"array_distinct(filter(leaving, edge -> {condition}).reln)"
+
+    occurrence = struct(
+        item="format_string('{lemma:%s}=verb >/%s/ {}=subject >/%s/ {}=object', lemma, acting, other)",
+        contexts=f"array_union({fillers('subject', 'acting')}, {fillers('object', 'other')})",
+    )
     is_subject = named_any(*SUBJECT_RELATIONS)
-    with_others = each(relations.format(f"NOT {is_subject}"), f"other -> {occurrence}")
     of_verb = let(
-        lemma="tokens[leaving[0].gov].lemma", then=flat_map(relations.format(is_subject), f"acting -> {with_others}")
+        lemma="tokens[leaving[0].gov].lemma",
+        then=product(acting=relations(is_subject), other=relations(f"NOT {is_subject}"), then=occurrence),
     )
     verb = "get(tokens, edge.gov)"
     is_argument = (
@@ -70,7 +74,8 @@ def _path_occurrences(articles: DataFrame) -> DataFrame:
         "AND NOT coalesce(get(tokens, edge.dep).ner, '') IN ('DATE', 'TIME')"
     )
     verbs = grouped_by_governor(sound_edges("tokens", "edges", is_argument))
-    return rows_per_sentence(articles, let(named=names_by_token("tokens"), then=flat_map(verbs, f"leaving -> {of_verb}")))
+    of_sentence = let(named=names_by_token("tokens"), then=flat_map(verbs, f"leaving -> {of_verb}"))
+    return rows_per_sentence(articles, of_sentence)
 
 
 def relation_groups(

@@ -54,7 +54,8 @@ def _in_blocks(vectors: DataFrame, count: int, blocks: int) -> DataFrame:
     if blocks == 1:
         return vectors.withColumns({"order": F.lit(0), "block": F.lit(0)})
     sides = F.pandas_udf(_sides, "array<long>")("dimensions", "values")
-    ordered = with_position(vectors.select("*", F.posexplode(sides).alias("order", "sides")), ["order"], ["sides", "item"], "k")
+    copies = vectors.select("*", F.posexplode(sides).alias("order", "sides"))
+    ordered = with_position(copies, ["order"], ["sides", "item"], "k")
     return ordered.withColumn("block", F.expr(f"k * {blocks} DIV {count}"))
 
 
@@ -67,8 +68,8 @@ def nearest_neighbours(vectors: DataFrame, top: int, block_size: int = 2048) ->
         cosines = np.clip((rows @ rows.T).round(9), -1, 1)
         np.fill_diagonal(cosines, -np.inf)
         best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(top, len(items) - 1)]
-        own = np.repeat(np.arange(len(items)), best.shape[1])
-        return pd.DataFrame({"item": items[own], "neighbour": items[best.ravel()], "similarity": cosines[own, best.ravel()]})
+        own, other = np.repeat(np.arange(len(items)), best.shape[1]), best.ravel()
+        return pd.DataFrame({"item": items[own], "neighbour": items[other], "similarity": cosines[own, other]})
 
     vectors = checkpoint(vectors)
     count = vectors.count()

@@ -64,7 +64,8 @@ def learned_sentence_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_argument_parser(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted subject and object edges of every sentence."""
     tags = Layer.LEMMAS | Layer.ENTITIES
-    parsed = _trained(spark, data_dir, ArgumentParser, tags | Layer.EDGES).parse(_marked_articles(spark, data_dir, tags))
+    parser = _trained(spark, data_dir, ArgumentParser, tags | Layer.EDGES)
+    parsed = parser.parse(_marked_articles(spark, data_dir, tags))
     edges = rows_per_sentence(parsed, "edges", "article_id", "held_out")
     return edges.select("article_id", "sentence_idx", "gov", "dep", "reln", "held_out")
 
@@ -85,7 +86,7 @@ def stream_learned_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annotate_with_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts in the layout that all extractors read, annotated by taggers and a parser trained on the user's articles."""
+    """Posts in the layout that all extractors read, from taggers and a parser trained on the user's articles."""
     return _learned_annotator(spark, data_dir, Layer.ALL).annotate(read_post_texts(spark, data_dir))
 
 

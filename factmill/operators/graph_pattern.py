@@ -15,7 +15,7 @@ def _fits(branch: Branch) -> Sql:
 
 
 def _bindings(pattern: GraphPattern) -> dict[str, Sql]:
-    """What each name stands for, in order of first appearance, given ``root`` and the edges ``edge0``, ``edge1``, ..."""
+    """What each name stands for, in order of first appearance, given ``root`` and ``edge0``, ``edge1``, ..."""
     named = [(pattern.root.name, "root.word")]
     for k, branch in enumerate(pattern.branches):
         named += [(branch.name, f"edge{k}.reln"), (branch.node.name, f"s.tokens[edge{k}.dep].word")]

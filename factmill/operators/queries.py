@@ -94,8 +94,8 @@ def document_relations_by_verb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, with all their columns, for each watchlist entry that they contain."""
-    posts = read_table(spark, data_dir, "posts")
-    extractor = DictionaryExtractor(ENTITY_TYPES, read_table(spark, data_dir, "watchlist"), details=["watch_id", "entity"])
+    posts, watchlist = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "watchlist")
+    extractor = DictionaryExtractor(ENTITY_TYPES, watchlist, details=["watch_id", "entity"])
     return extractor(posts).select(*posts.columns, "watch_id", "entity", "match")
 
 

@@ -97,7 +97,7 @@ def _valid_rules(report: DataFrame, taken: Sequence[str]) -> list[_Rule]:
         values = [arg and arg["val"] for arg in verdict["args"]]
         valid.append(_Rule(verdict["rule_id"], verdict["extractor"], values, names))
     if skipped := verdicts.num_rows - len(valid):
-        _LOG.warning("%d of %d rules are invalid and skipped; the report gives the reasons.", skipped, verdicts.num_rows)
+        _LOG.warning("%d of %d rules are invalid and skipped; the report tells why.", skipped, verdicts.num_rows)
     return valid
 
 

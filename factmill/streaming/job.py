@@ -55,7 +55,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Rows may be repeated or late without limit, so state keeps growing: it lives on disk, and only changes are saved."""
+    """Rows may come again or late without limit, so state keeps growing: keep it on disk and save only changes."""
     store = "spark.sql.streaming.stateStore"
     return {
         f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -49,9 +49,8 @@ def start_article_links(
     itself and with the part of the history that is near it in time.
     """
     spark = posts.sparkSession
-    texts = articles.selectExpr("TRUE AS is_article", "article_id AS id", "unix_micros(published_at) AS at", "text").union(
-        posts.selectExpr("FALSE", "post_id", "unix_micros(posted_at)", "text")
-    )
+    news = articles.selectExpr("TRUE AS is_article", "article_id AS id", "unix_micros(published_at) AS at", "text")
+    texts = news.union(posts.selectExpr("FALSE", "post_id", "unix_micros(posted_at)", "text"))
     persons = EntryMatcher(terms(dictionary, ["PERSON"]).select(F.col("entry").alias("person")), "person")
     arriving = persons.match(texts.dropna()).select("is_article", "id", "at", "person")
     mentions = Table(spark, f"{output_folder}/mentions", arriving.schema)

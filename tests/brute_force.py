@@ -200,7 +200,8 @@ def graph_matches(pattern, sentences):
                 ]
                 options.append(fitting or ([{edge_name: None, name: None}] if optional else []))
             for choice in itertools.product(*options):
-                yield {"match": root["word"], root_name: root["word"]} | {k: v for one in choice for k, v in one.items()}
+                bound = {name: value for one in choice for name, value in one.items()}
+                yield {"match": root["word"], root_name: root["word"], **bound}
 
 
 def verb_triples(lemma, sentences):

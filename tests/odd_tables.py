@@ -17,8 +17,8 @@ _NAMES = ["Ana Ruiz", "Ruiz", "Bo Lind", "Lind", "Port Elm", "Elm", "Elm Trust",
 _WORDS = (
     "donates donated Donate says said SAY dies died is be and AND , , the to of flood tents ponies glass bus we "
     "$ £ € 5 12 1,200.50 31million million Billion dollars USD euros % percent 9:30 10:5 pm noon 2025-03-01 Monday "
-    "today march @relief_org #help @ # https://x.example/a?b=1. http:// HTTP://x a-b a--b -c 3.a 1.,2 😀 é\u0301 ٣ ² _ . ! ? ... "
-    "( ' \x1c \u200b"
+    "today march @relief_org #help @ # https://x.example/a?b=1. http:// HTTP://x a-b a--b -c 3.a 1.,2 "
+    "😀 é\u0301 ٣ ² _ . ! ? ... ( ' \x1c \u200b"
 ).split(" ")
 _CLAUSES = ["Ana Ruiz donates $ 5 million", "Elm Trust donated 12 euros", "Lind , Ruiz and we died", "Bo  Lind says"]
 _SPACES = [" "] * 12 + ["", "  ", "\n", " \n\n", "\t", "\xa0", " ", "\x85", "\r\n", "\u3000"]
@@ -95,7 +95,12 @@ RULES = [
     ("dictionary", ["PERSON", "nested.xml", _TEXT], "ok", "match"),
     ("dictionary", ["PERSON", "_case.xml", _TEXT], "ok", "match"),
     ("relation_verb", ["say", _TEXT], "ok", "subject,object,verb"),
-    ("relation_pattern", ["{}=verb ?>/dobj/ {}=object ?>/nsubj/ {pos:NNP}=subject", _TEXT], "ok", "subject,object,verb"),
+    (
+        "relation_pattern",
+        ["{}=verb ?>/dobj/ {}=object ?>/nsubj/ {pos:NNP}=subject", _TEXT],
+        "ok",
+        "subject,object,verb",
+    ),
     ("graph_pattern", ["{lemma:die}", _TEXT], "ok", "match"),
     ("graph_pattern", ["{}=text >/n.*/=B {}=a >/.*/ {ner:/P.*/}=a", _TEXT], "ok", "match,text,B,a"),
     ("graph_pattern", ["{}=b >/nn/ {}=rule_id", _TEXT], "ok", "match,b,rule_id"),
@@ -148,7 +153,10 @@ _PAYLOADS = [
     '{"post_id":1,"text":"a","x":1,"x":2}',
     ' {"post_id":-9223372036854775808,"text":" \\ud83d\\ude00\\n\\"\\\\ ","username":""}\n',
     '{"post_id":9223372036854775807,"text":"","username":7,"posted_at":7,"x":1e999}',
-    *(f'{{"post_id":{bad},"text":"a"}}' for bad in ("9223372036854775808", "9" * 50, "1.0", "1e3", '"1"', "true", "null")),
+    *(
+        f'{{"post_id":{bad},"text":"a"}}'
+        for bad in ("9223372036854775808", "9" * 50, "1.0", "1e3", '"1"', "true", "null")
+    ),
     *(f'{{"post_id":1,"text":{bad}}}' for bad in ("null", "7", '["a"]', '{"body":"a"}', "false")),
     *(
         f'{{"post_id":1,"text":"a","posted_at":"{moment}"}}'
@@ -245,12 +253,30 @@ class _Maker(random.Random):
 
     def term(self):
         entity = self.choice(["PERSON", "person", "LOCATION", "Location", "ORGANIZATION", "MONEY", "SHIP"])
-        odd = ["", " Elm", "elm", "$", ".", "(", "😀", "é", "12", "ana ruiz", "Ana Ruizz", "Ana Rui", "aaa", "aaaa", "Oak"]
+        odd = [
+            "",
+            " Elm",
+            "elm",
+            "$",
+            ".",
+            "(",
+            "😀",
+            "é",
+            "12",
+            "ana ruiz",
+            "Ana Ruizz",
+            "Ana Rui",
+            "aaa",
+            "aaaa",
+            "Oak",
+        ]
         return {"entity": self.maybe(entity), "entry": self.maybe(self.choice(2 * _NAMES + _CLAUSES + odd))}
 
 
 def _argument(written):
-    return written and dict(zip(("kind", "val"), written)) if not isinstance(written, str) else _argument(("string", written))
+    if isinstance(written, str):
+        return {"kind": "string", "val": written}
+    return written and {"kind": written[0], "val": written[1]}
 
 
 def odd_tables(seed=7):

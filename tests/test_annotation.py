@@ -42,8 +42,11 @@ def test_one_sentence_can_fill_a_very_long_text(spark, odd, annotator):
 def test_an_extractor_runs_on_a_stream_with_any_sink(spark, odd, annotator, tmp_path):
     extractor = VerbRelationExtractor("say")
     writer = extractor(stream_table(spark, odd.folder, "posts"), annotations=annotator).writeStream
-    writer.trigger(availableNow=True).start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "state")).awaitTermination()
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), extractor(odd.frame(spark, "posts"), annotations=annotator))
+    query = writer.trigger(availableNow=True).start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "state"))
+    query.awaitTermination()
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "out")), extractor(odd.frame(spark, "posts"), annotations=annotator)
+    )
 
 
 def test_a_python_model_can_supply_the_annotations(spark):
@@ -53,7 +56,9 @@ def test_a_python_model_can_supply_the_annotations(spark):
 
         return lambda texts: [[sentence(line) for line in text.splitlines()] for text in texts]
 
-    texts = spark.createDataFrame([(1, "so\nsays Ana Ruiz"), (2, None), (3, ""), (4, "so\nsays Ana Ruiz")], ["id", "text"])
+    texts = spark.createDataFrame(
+        [(1, "so\nsays Ana Ruiz"), (2, None), (3, ""), (4, "so\nsays Ana Ruiz")], ["id", "text"]
+    )
     extractor = EntityExtractor("PERSON", False, details=["sentence_idx", "token_idx"])
     matches = extractor(texts.coalesce(1), annotations=ExternalAnnotator(load_model)).drop("text")
     assert rows_of(matches) == [(1, "Ana", 1, 1), (1, "Ruiz", 1, 2), (4, "Ana", 1, 1), (4, "Ruiz", 1, 2)]
@@ -73,7 +78,8 @@ class TestStore:
 
     def test_rebuilding_a_day_replaces_only_that_day(self, spark, odd, store):
         on_day = utc_date("received_at") == START.date()
-        before, other_files = store.read(), {path for path in store.read().inputFiles() if str(START.date()) not in path}
+        before = store.read()
+        other_files = {path for path in before.inputFiles() if str(START.date()) not in path}
         store.build(odd.frame(spark, "posts").where(on_day).where("post_id < 100"))
         assert_same_rows(store.read(), before.where(~on_day | (F.col("post_id") < 100)))
         assert other_files < set(store.read().inputFiles())
@@ -111,4 +117,6 @@ def test_import_separates_sound_articles_and_can_be_repeated(spark, odd, tmp_pat
 @pytest.mark.parametrize("sentences", ["text", "transform(sentences, s -> struct(s.idx, s.tokens))"])
 def test_import_refuses_input_without_the_annotation_layout(spark, odd, tmp_path, sentences):
     with pytest.raises(InvalidCall, match="sentences"):
-        import_annotations(odd.frame(spark, "parsed_articles").withColumn("sentences", F.expr(sentences)), str(tmp_path))
+        import_annotations(
+            odd.frame(spark, "parsed_articles").withColumn("sentences", F.expr(sentences)), str(tmp_path)
+        )

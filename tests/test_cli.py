@@ -49,14 +49,21 @@ def test_trained_models_serve_an_extraction(spark, sample, inbox, tmp_path):
 def test_rules_are_run_and_the_invalid_ones_reported(spark, odd, tmp_path, capsys):
     (tmp_path / "xml").mkdir()
     (tmp_path / "xml" / "main.xml").write_text(XML_FILES["main.xml"][1], encoding="utf-8")
-    tables = ["--rules", table_path(odd.folder, "extraction_rules"), "--input", table_path(odd.folder, "parsed_articles")]
+    tables = [
+        "--rules",
+        table_path(odd.folder, "extraction_rules"),
+        "--input",
+        table_path(odd.folder, "parsed_articles"),
+    ]
     main(["rules", *tables, "--dictionaries", str(tmp_path / "xml"), "--output", str(tmp_path / "out")])
-    rules_for_other_files = 2
-    assert capsys.readouterr().out.count("was skipped") == sum(rule[2] != "ok" for rule in RULES) + rules_for_other_files
+    invalid, for_other_files = sum(rule[2] != "ok" for rule in RULES), 2
+    assert capsys.readouterr().out.count("was skipped") == invalid + for_other_files
     assert not Table(spark, tmp_path / "out" / "matches").read().isEmpty()
 
 
-@pytest.mark.parametrize("call", [["entity", "SHIP", "true"], ["entity", "DATE", "yes"], ["token_pattern", "(["], ["relation_verb", "say"]])
+@pytest.mark.parametrize(
+    "call", [["entity", "SHIP", "true"], ["entity", "DATE", "yes"], ["token_pattern", "(["], ["relation_verb", "say"]]
+)
 def test_a_bad_call_is_a_usage_error_and_writes_nothing(spark, inbox, call):
     with pytest.raises(SystemExit, match="2"):
         _extract(inbox, *call)

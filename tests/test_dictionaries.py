@@ -1,6 +1,5 @@
 """Dictionary matching beyond the broadcast limit, stored dictionaries and XML files."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from factmill import ENTITY_TYPES, DictionaryExtractor
@@ -36,7 +35,9 @@ def test_a_dictionary_too_large_to_broadcast_is_joined(spark, data):
 
 def test_the_join_also_runs_on_a_stream(spark, odd, tmp_path):
     matches = _by_join(spark, odd)(stream_table(spark, odd.folder, "posts")).select(_MATCH_COLUMNS)
-    assert_same_rows(start_appending(matches, str(tmp_path), "found").wait().read("found"), odd.sql(DICTIONARY_LARGE_MATCH))
+    assert_same_rows(
+        start_appending(matches, str(tmp_path), "found").wait().read("found"), odd.sql(DICTIONARY_LARGE_MATCH)
+    )
 
 
 def test_splitting_crowded_buckets_loses_no_similar_pair(spark, data):
@@ -56,7 +57,9 @@ def test_the_edits_of_a_hot_term_are_replayed_across_blocks(spark, odd):
         lists, outcomes = apply_edits(entries, edits)
     entries, edits = entries.toArrow().to_pylist(), edits.toArrow().to_pylist()
     assert_same_rows(lists, _listing(entries, edits))
-    assert_same_rows(outcomes.where("outcome = 'applied'").select("edit_id"), zip(brute_force.edited_lists(entries, edits)[1]))
+    assert_same_rows(
+        outcomes.where("outcome = 'applied'").select("edit_id"), zip(brute_force.edited_lists(entries, edits)[1])
+    )
 
 
 def test_a_stored_dictionary_applies_each_edit_once(spark, odd, tmp_path):
@@ -77,7 +80,9 @@ def test_a_refresh_searches_only_for_new_terms_and_a_second_changes_nothing(spar
     for _ in range(2):
         table.refresh(posts, terms(watchlist, ["PERSON", "LOCATION"]))
     assert table.version == 1
-    assert_same_rows(table.read().groupBy("entity").agg(F.max("post_id") < 100), [("PERSON", True), ("LOCATION", False)])
+    assert_same_rows(
+        table.read().groupBy("entity").agg(F.max("post_id") < 100), [("PERSON", True), ("LOCATION", False)]
+    )
 
 
 def test_a_folder_of_xml_files_is_loaded_and_rejections_are_listed(spark, tmp_path):
@@ -97,7 +102,9 @@ def test_a_folder_of_xml_files_is_loaded_and_rejections_are_listed(spark, tmp_pa
     ]
     assert_same_rows(entries, expected)
     assert lists["main.xml"]["LOCATION"] == ["Elm", "Port Elm", "Elm", "Май"]
-    assert_same_rows(rejected.where("problem != ''").select("file_name"), [(name,) for name in lists if not lists[name]])
+    assert_same_rows(
+        rejected.where("problem != ''").select("file_name"), [(name,) for name in lists if not lists[name]]
+    )
 
 
 def test_the_audit_tells_each_way_of_breaking_the_format(spark, odd):
@@ -109,5 +116,13 @@ def test_the_audit_tells_each_way_of_breaking_the_format(spark, odd):
 
 def test_a_file_that_passes_the_audit_can_be_loaded(spark, sample):
     statuses = dict(row[:2] for row in rows_of(dictionary_file_audit(spark, sample.folder)))
-    loads = {(statuses[one["file_name"]], bool(brute_force.xml_lists(one["xml_text"]))) for one in sample["dictionary_files"]}
-    assert loads == {("valid", True), ("invalid", True), ("invalid", False), ("malformed", False), ("unreadable", False)}
+    loads = {
+        (statuses[one["file_name"]], bool(brute_force.xml_lists(one["xml_text"]))) for one in sample["dictionary_files"]
+    }
+    assert loads == {
+        ("valid", True),
+        ("invalid", True),
+        ("invalid", False),
+        ("malformed", False),
+        ("unreadable", False),
+    }

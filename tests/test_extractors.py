@@ -44,7 +44,9 @@ def _document(written):
 
 def annotated(spark, *documents):
     schema = StructType.fromDDL("row int, text string").add("sentences", sentences_type())
-    return spark.createDataFrame([(k, *(_document(one) if one else (None, None))) for k, one in enumerate(documents)], schema)
+    return spark.createDataFrame(
+        [(k, *(_document(one) if one else (None, None))) for k, one in enumerate(documents)], schema
+    )
 
 
 def found(extractor, df):
@@ -91,7 +93,9 @@ class TestDictionary:
 
     @pytest.fixture
     def texts(self, spark):
-        return spark.createDataFrame(enumerate(["Elmish Elm, oak", "A&B in Oak at noon", "", None]), "row int, text string")
+        return spark.createDataFrame(
+            enumerate(["Elmish Elm, oak", "A&B in Oak at noon", "", None]), "row int, text string"
+        )
 
     def test_an_entry_matches_once_per_listing_and_also_inside_a_word(self, spark, path, texts):
         extractor = DictionaryExtractor.from_xml(spark, "location", path, details=["entry_pos", "begin_char"])
@@ -128,7 +132,10 @@ class TestGraphs:
             None,
         )
 
-    _BOTH = [*((0, who, what, "donated") for who in ("Ana", "Bo") for what in ("tents", "pumps")), (4, "Bo", "Gloves", "donated")]
+    _BOTH = [
+        *((0, who, what, "donated") for who in ("Ana", "Bo") for what in ("tents", "pumps")),
+        (4, "Bo", "Gloves", "donated"),
+    ]
 
     def test_a_relation_pattern_keeps_equal_triples(self, rows):
         pattern = "{lemma:donate}=verb ?>/nsubj|agent|xsubj|NNP/ {}=subject >/dobj|iobj|nsubjpass/ {}=object"
@@ -184,21 +191,30 @@ class TestTokenPatterns:
 
     def test_an_unmatched_group_is_null_and_an_empty_match_is_none(self, spark):
         rows = annotated(spark, "a b c a")
-        assert found(TokenPatternExtractor("([word:a])? ([word:b]*)"), rows) == [(0, "a b", "a", "b"), (0, "a", "a", None)]
+        assert found(TokenPatternExtractor("([word:a])? ([word:b]*)"), rows) == [
+            (0, "a b", "a", "b"),
+            (0, "a", "a", None),
+        ]
 
     def test_quotes_and_backslashes_in_a_regex_are_taken_literally(self, spark):
-        assert found(TokenPatternExtractor(r"[word:/\w+'s|\$\{x}/]"), annotated(spark, "it's ${x} its")) == [(0, "it's"), (0, "${x}")]
+        assert found(TokenPatternExtractor(r"[word:/\w+'s|\$\{x}/]"), annotated(spark, "it's ${x} its")) == [
+            (0, "it's"),
+            (0, "${x}"),
+        ]
 
     def test_a_list_can_be_of_any_length(self, spark):
         rows = annotated(spark, " , ".join(f"p{k}//LOCATION" for k in range(20_000)) + " end")
-        ((_, whole, first, last),) = found(TokenPatternExtractor("([ner:LOCATION]+) (?:[word:/,/] ([ner:LOCATION]+))+"), rows)
+        ((_, whole, first, last),) = found(
+            TokenPatternExtractor("([ner:LOCATION]+) (?:[word:/,/] ([ner:LOCATION]+))+"), rows
+        )
         assert (whole.count(","), first, last) == (19_999, "p0", "p19999")
         assert len(found(TokenPatternExtractor("[]* [word:end]"), rows)) == 1
 
     @pytest.mark.parametrize("seed", range(30))
     def test_random_patterns_match_like_a_backtracking_search(self, spark, seed):
         make = random.Random(seed)
-        pattern, written = _random_pattern(make), [" ".join(make.choices("aabbc", k=make.randint(1, 9))) for _ in range(60)]
+        pattern = _random_pattern(make)
+        written = [" ".join(make.choices("aabbc", k=make.randint(1, 9))) for _ in range(60)]
         rows = annotated(spark, *written)
         expected = [
             (row["row"], *(brute_force.surface(row["text"], tokens) for tokens in groups))
@@ -256,12 +272,16 @@ def test_a_call_that_does_not_fit_its_input_is_refused_before_reading(spark):
 
 
 def test_input_columns_of_any_type_and_name_pass_through(spark, odd):
-    schema = "`the.text` string, match array<int>, word map<string,int>, entry decimal(5,2), i timestamp, s struct<a:int>"
+    schema = (
+        "`the.text` string, match array<int>, word map<string,int>, entry decimal(5,2), i timestamp, s struct<a:int>"
+    )
     row = ("Ana Ruiz says no", [1, None], {"k": 1}, Decimal("1.50"), datetime(2025, 3, 1, tzinfo=UTC), (None,))
     df = spark.createDataFrame([row], schema)
     annotator = RuleAnnotator(odd.frame(spark, "gazetteer"), odd.frame(spark, "lexicon"))
     names = spark.createDataFrame([("PERSON", "Ana Ruiz")], ["entity", "entry"])
-    for extractor in (EntityExtractor("PERSON", True), DictionaryExtractor("PERSON", names), TokenPatternExtractor("[ner:PERSON]+")):
+    for extractor in (
+        EntityExtractor("PERSON", True), DictionaryExtractor("PERSON", names), TokenPatternExtractor("[ner:PERSON]+")
+    ):
         result = extractor(df, "the.text", annotator)
         assert result.columns == [*df.columns, "match_2"]
         assert rows_of(result) == [(*rows_of(df)[0], "Ana Ruiz")]

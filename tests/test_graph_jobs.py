@@ -82,8 +82,8 @@ def _argument_rows(article, sentence):
     tokens, edges = sentence["tokens"], brute_force.edges_of(sentence)
     for gov, reln, dep in edges:
         if reln in brute_force.SUBJECTS + brute_force.OBJECTS:
-            members = {dep}
-            while more := {to for at, name, to in edges if at in members and name != "conj_and" and to != gov} - members:
+            members, usable = {dep}, [(at, to) for at, name, to in edges if name != "conj_and" and to != gov]
+            while more := {to for at, to in usable if at in members} - members:
                 members |= more
             phrase = brute_force.spell(tokens[i] for i in sorted(members))
             yield article["article_id"], sentence["idx"], gov, reln, dep, tokens[gov]["word"], phrase, len(members)
@@ -103,7 +103,9 @@ def _path_rows(article, sentence):
         for entity in ("PERSON", "ORGANIZATION")
     )
     for person in persons:
-        paths = _breadth_first({person: ""}, lambda at, path: [(to, f"{path} {step}".strip()) for to, step in steps[at]])
+        paths = _breadth_first(
+            {person: ""}, lambda at, path: [(to, f"{path} {step}".strip()) for to, step in steps[at]]
+        )
         for head in paths.keys() & organizations:
             yield article["article_id"], sentence["idx"], person, head, *paths[head]
 
@@ -117,7 +119,9 @@ def test_entity_dependency_paths(spark, data):
 def arcs():
     """A random graph in which a hub has a third of the arcs."""
     make = random.Random(3)
-    return sorted({(make.choice(["hub", *(f"n{make.randrange(40)}",) * 2]), f"n{make.randrange(60)}") for _ in range(90)})
+    return sorted(
+        {(make.choice(["hub", *(f"n{make.randrange(40)}",) * 2]), f"n{make.randrange(60)}") for _ in range(90)}
+    )
 
 
 def test_pagerank_across_blocks(spark, arcs):
@@ -129,7 +133,9 @@ def test_pagerank_across_blocks(spark, arcs):
 
 def test_nearest_sources_across_blocks(spark, arcs):
     sources = ["n1", "n2", "n3", "n4", "unlinked"]
-    expected = _breadth_first({one: one for one in sources}, lambda at, origin: [(b, origin) for a, b in arcs if a == at])
+    expected = _breadth_first(
+        {one: one for one in sources}, lambda at, origin: [(b, origin) for a, b in arcs if a == at]
+    )
     found = nearest_sources(
         spark.createDataFrame(arcs, ["source", "target"]), spark.createDataFrame(zip(sources), ["node"]), 30
     )

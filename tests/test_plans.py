@@ -18,7 +18,9 @@ _NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 @pytest.fixture
 def skewed(spark):
     """Key 0 has a third of the rows."""
-    return spark.range(0, 30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "hash(id) AS value")
+    return spark.range(0, 30_000, numPartitions=6).selectExpr(
+        "if(id % 3 = 0, 0, id % 5000) AS key", "hash(id) AS value"
+    )
 
 
 def test_a_hot_group_is_numbered_in_blocks_of_equal_weight(spark, skewed):
@@ -26,7 +28,9 @@ def test_a_hot_group_is_numbered_in_blocks_of_equal_weight(spark, skewed):
         sizes = [size for _, size in in_blocks(skewed, ["key"], ["value"]).groupBy(BLOCK).count().collect()]
         numbered = with_position(skewed, ["key"], ["value"], "k")
     assert max(sizes) < 30_000 / 8
-    assert_same_rows(numbered, skewed.withColumn("k", F.row_number().over(Window.partitionBy("key").orderBy("value")) - 1))
+    assert_same_rows(
+        numbered, skewed.withColumn("k", F.row_number().over(Window.partitionBy("key").orderBy("value")) - 1)
+    )
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, skewed):
@@ -44,10 +48,14 @@ def test_tiles_give_the_same_pairs_as_a_plain_join(spark, skewed):
     right = left.toDF("key", "other")
     assert_same_rows(tiled_join(left, right, ["key"], tile=16), left.join(right, "key"))
     sized = left.join(left.groupBy("key").count(), "key")
-    assert_same_rows(pairs_in_tiles(sized, ["key"], "count", F.col("value"), 16), left.join(right, "key").where("value < other"))
+    assert_same_rows(
+        pairs_in_tiles(sized, ["key"], "count", F.col("value"), 16), left.join(right, "key").where("value < other")
+    )
 
 
-@pytest.mark.parametrize(("limit", "fits"), [(SizeLimit(100, 1000), True), (SizeLimit(99, 1000), False), (SizeLimit(100, 99), False)])
+@pytest.mark.parametrize(
+    ("limit", "fits"), [(SizeLimit(100, 1000), True), (SizeLimit(99, 1000), False), (SizeLimit(100, 99), False)]
+)
 def test_only_a_table_within_its_limit_is_fetched_or_broadcast(spark, skewed, limit, fits):
     table = spark.range(100).toDF("key")
     assert (limit.fetch(table) is not None) == fits
