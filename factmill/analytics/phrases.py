@@ -13,6 +13,7 @@ from factmill.functions.quoting import struct
 from factmill.operators.patterns import TokenPattern
 from factmill.operators.token_pattern import find_spans
 from factmill.plans.skew import skew_join
+from factmill.plans.workspace import checkpoint
 
 NOUN_PHRASE_PATTERN = "[pos:JJ]* [pos:/NN|NNS/]+"
 
@@ -21,13 +22,12 @@ def top_phrases_per_outlet(articles: DataFrame, top: int = 10) -> DataFrame:
     """Each outlet's noun phrases of several words in most articles; one that fewer outlets use wins a tie."""
     spans = f"filter({find_spans(TokenPattern.parse(NOUN_PHRASE_PATTERN), 'tokens')}, m -> m[0].last > m[0].first)"
     phrase = struct(phrase=f"lower({join_words('tokens', 'm[0].first', 'm[0].last')})")
-    used = (
+    used = checkpoint(
         rows_per_sentence(articles.dropna(subset="outlet"), each(spans, f"m -> {phrase}"), "outlet", "article_id")
         .groupBy("outlet", "phrase")
         .agg(F.count("*").alias("n_matches"), F.count_distinct("article_id").alias("n_articles"))
     )
-    # Counting a column that both branches read keeps their plans alike, so Spark scans the articles only once.
-    outlets = used.groupBy("phrase").agg(F.count_if(F.col("n_matches") >= F.col("n_articles")).alias("n_outlets"))
+    outlets = used.groupBy("phrase").agg(F.count("*").alias("n_outlets"))
     order = Window.partitionBy("outlet").orderBy(F.desc("n_articles"), "n_outlets", "phrase")
     return (
         skew_join(used, outlets, ["phrase"])

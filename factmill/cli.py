@@ -16,7 +16,7 @@ from factmill.rules.runner import run_rules
 from factmill.rules.validation import SIGNATURES, annotation_extractor
 from factmill.session import get_session
 from factmill.sources.inputs import read_stream
-from factmill.sources.outputs import stored
+from factmill.sources.outputs import Table
 from factmill.sources.xml_dictionaries import read_xml_files
 from factmill.streaming.extraction import start_extraction
 
@@ -94,7 +94,9 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
         start_extraction(texts, calls, args.output, args.text, annotations, interval=args.interval).wait()
     else:
         texts = spread(spark.read.load(args.input, args.format, args.schema))
-        stored(extractor(texts, args.text, _annotations(spark, args, texts)), f"{args.output}/{args.name}")
+        table = Table(spark, f"{args.output}/{args.name}")
+        if not table.append(extractor(texts, args.text, _annotations(spark, args, texts)), 0):
+            raise InvalidCall(f"The table {table.path} exists already.")
 
 
 def _run_rules(spark: SparkSession, args: argparse.Namespace) -> None:

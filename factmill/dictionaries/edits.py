@@ -115,7 +115,7 @@ class DictionaryStore:
 
     def entries(self) -> DataFrame:
         """The current lists; available after the first :meth:`apply`."""
-        return self._table.read_latest().where(F.col("part") == "entries").select(*_LISTING)
+        return self._table.read(first=self._table.version).where(F.col("part") == "entries").select(*_LISTING)
 
     def edit_log(self) -> DataFrame:
         """Every edit seen so far, with its ``outcome``."""

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from factmill.dictionaries.matching import EntryMatcher
 from factmill.dictionaries.terms import TERM
+from factmill.plans.skew import skew_join
 from factmill.plans.workspace import checkpoint
 from factmill.sources.outputs import KeyedTable
 
@@ -26,7 +27,7 @@ class MatchTable:
     @property
     def version(self) -> int:
         """The number of the latest change, -1 before the first."""
-        return max((commit.number for commit in self._table.commits()), default=-1)
+        return self._table.version
 
     def read(self, version: int | None = None) -> DataFrame:
         """The matches, now or in an earlier version."""
@@ -48,7 +49,7 @@ class MatchTable:
         new, gone = (changes.where(condition).select(*TERM) for condition in ("change > 0", "change < 0"))
         found = EntryMatcher(new).match(posts.select("post_id", "text")).select(*_KEY).distinct()
         inserts = found.unionByName(new, allowMissingColumns=True)
-        self._table.upsert(inserts, deletes=stored.join(gone, TERM, "left_semi"))
+        self._table.upsert(inserts, deletes=skew_join(stored, gone, TERM))
 
     def changes_since(self, version: int) -> DataFrame:
         """The matches of that version and the current one, each with its ``outcome``: kept, inserted or deleted."""

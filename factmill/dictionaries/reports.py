@@ -7,6 +7,7 @@ from factmill.annotation.flat import mention_rows
 from factmill.dictionaries.matching import EntryMatcher
 from factmill.dictionaries.terms import TERM, terms, usable_entries
 from factmill.model import ENTITY_TYPES
+from factmill.plans.skew import skew_join
 
 
 def entry_usage(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def hit_precision(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
     parsed = articles.dropna(subset=["text", "sentences"])
     hits = EntryMatcher(listed).match(parsed.select("article_id", "text"))
     tagged = mention_rows(parsed, "article_id", types=ENTITY_TYPES).withColumnRenamed("name", "entry")
-    confirmed = tagged.join(listed, TERM, "left_semi").select("article_id", *TERM, F.lit(True).alias("confirmed"))
+    confirmed = skew_join(tagged, listed, TERM).select("article_id", *TERM, F.lit(True).alias("confirmed"))
     counts = (
         hits.join(confirmed.distinct(), ["article_id", *TERM], "left")
         .groupBy(*TERM)

@@ -30,7 +30,7 @@ def nearest_sources(arcs: DataFrame, sources: DataFrame, arcs_per_block: int = A
     """Each ``node`` that can be reached from ``sources``: its fewest ``hops`` and the smallest ``origin`` that near."""
     graph = BlockGraph(arcs.select("source", "target"), arcs_per_block)
     labels = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    frontier = labels.join(graph.arcs.select(F.col("source").alias("node")), "node", "left_semi")
+    frontier = labels.join(graph.arcs.select(F.col("source").alias("node")).distinct(), "node", "left_semi")
     while True:
         settled = graph.settle(frontier, _search_block, _LABELS)
         crossed = graph.leaving_blocks(settled).selectExpr("target AS node", "hops + 1 AS hops", "origin")

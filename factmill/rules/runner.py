@@ -57,8 +57,8 @@ def run_rules(
     """Apply the valid ``rules`` to the annotated Parquet table at ``input_path``; report and skip the others.
 
     Rules share their scans of the input, and each scan is one commit: after a stop, the same call does only the scans
-    that are missing. The column ``sentences`` is copied into every match only with ``keep_annotations``, since that
-    makes the output grow with the square of a text's length.
+    that are missing. Other rules or another input therefore need another ``output_folder``. The column ``sentences``
+    is copied into every match only with ``keep_annotations``, since that grows with the square of a text's length.
     """
     spark = rules.sparkSession
     texts = spread(spark.read.parquet(input_path).where(F.col(TEXT_COLUMN).isNotNull()))

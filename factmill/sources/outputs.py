@@ -27,7 +27,7 @@ class Commit(NamedTuple):
 
 
 class Table:
-    """A table that rows are appended to."""
+    """A table that is appended to or replaced whole."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: str | None = None
@@ -46,6 +46,11 @@ class Table:
             found.setdefault(int(number), Commit(int(number), kind, folder))
         return sorted(found.values())
 
+    @property
+    def version(self) -> int:
+        """The number of the newest commit, -1 before the first."""
+        return max((commit.number for commit in self.commits()), default=-1)
+
     def has_commit(self, number: int) -> bool:
         """Whether the commit with this number is complete."""
         return bool(files.glob(self.spark, f"{self.path}/commit={number:010d}-*/_SUCCESS"))
@@ -54,15 +59,15 @@ class Table:
         """Add rows as commit ``number``, by default the next. Returns False, writing nothing, if that commit exists."""
         return self._commit(rows, number, _CHANGES)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the table. Readers see the old content until the new is complete."""
+        self._commit(rows, None, _SNAPSHOT)
+
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the table, or those of the commits from ``first`` to ``last``."""
         commits = [one for one in self.commits() if one.number >= first and (last is None or one.number <= last)]
         return self._load(self._current_folders(commits))
 
-    def read_latest(self) -> DataFrame:
-        """The rows of the newest commit, for a table in which each commit is a whole new version."""
-        return self._load([commit.folder for commit in self.commits()[-1:]])
-
     def read_partition(self, value: str | int) -> DataFrame:
         """The rows of one partition. Outputs that must change together are kept as partitions of one table."""
         return self.read().where(F.col(self.partition_by) == value).drop(self.partition_by)
@@ -81,7 +86,8 @@ class Table:
         ]
 
     def _current_folders(self, commits: Sequence[Commit]) -> list[str]:
-        return [commit.folder for commit in commits]
+        start = max((k for k, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
+        return [commit.folder for commit in commits[start:]]
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -96,7 +102,7 @@ class Table:
     def _commit(self, rows: DataFrame, number: int | None, kind: str) -> bool:
         self._schema = rows.schema
         if number is None:
-            number = max((commit.number for commit in self.commits()), default=-1) + 1
+            number = self.version + 1
         elif self.has_commit(number):
             return False
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -166,10 +172,6 @@ class KeyedTable(Table):
         merged = self._latest(super()._load(folders).unionByName(changes))
         return self._commit(merged.where(~F.col("_deleted")), number, _SNAPSHOT)
 
-    def _current_folders(self, commits: Sequence[Commit]) -> list[str]:
-        start = max((k for k, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
-        return [commit.folder for commit in commits[start:]]
-
     def _load(self, folders: Sequence[str]) -> DataFrame:
         stored = super()._load(folders)
         current = self._latest(stored) if len(folders) > 1 else stored
@@ -182,7 +184,7 @@ class KeyedTable(Table):
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as a new table, unless an earlier run has completed it, and read the table."""
+    """Make ``rows`` the content of the table at ``path``, and read them back."""
     table = Table(rows.sparkSession, path)
-    table.append(rows, 0)
+    table.replace(rows)
     return table.read()

@@ -1,7 +1,7 @@
 """Live counts of mentions, kept in Spark's state and upserted into tables.
 
-No watermark is set: a copy or a late post counts correctly however long after it arrives. Every aggregate has a fixed
-size and is combined before the shuffle, so a hot term or author costs no more than any other.
+No watermark is set: a copy or a late post counts correctly however long after it arrives. Every aggregate is
+bounded in size and is combined before the shuffle, so a hot term or author does not overload a task.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from factmill.plans.concurrency import in_parallel
 from factmill.sources.feed import MESSAGE_FIELDS, PARSER_SETTINGS, parse_messages
 from factmill.sources.outputs import Table
-from factmill.streaming.job import StreamJob, default_settings, start_batches
+from factmill.streaming.job import StreamJob, default_settings, start_job
 
 
 def _messages(checked: DataFrame) -> DataFrame:
@@ -36,5 +36,4 @@ def start_feed_ingest(lines: DataFrame, output_folder: str, interval: str | None
             finally:
                 batch.unpersist()
 
-        query = start_batches(checked, handle, output_folder, interval)
-    return StreamJob((query,), {"messages": messages, "quarantine": quarantine})
+        return start_job(checked, handle, {"messages": messages, "quarantine": quarantine}, output_folder, interval)

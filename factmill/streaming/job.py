@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from factmill.errors import InvalidCall
+from factmill.sources import files
 from factmill.sources.outputs import KeyedTable, Table
 
 
@@ -64,21 +66,26 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def start_batches(
+def start_job(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
+    tables: Mapping[str, Table],
     folder: str,
     interval: str | None = None,
     output_mode: str = "append",
-) -> StreamingQuery:
-    """Hand each batch and its number to ``handle``, which must tolerate getting the last one again after a failure.
+) -> StreamJob:
+    """Hand each batch and its number to ``handle``, which writes ``tables`` and gets a batch again after a failure.
 
-    With an ``interval`` such as '10 seconds' the stream runs until it is stopped.
+    Progress is kept in ``folder``. With an ``interval`` such as '10 seconds' the stream runs until it is stopped.
     """
+    spark, progress = stream.sparkSession, f"{folder}/_progress"
+    if not files.glob(spark, progress) and any(table.commits() for table in tables.values()):
+        # Batch numbers would start over, and the tables would take new batches for replays.
+        raise InvalidCall(f"{folder} has output but no saved progress; use another folder.")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
-        return writer.start(checkpointLocation=f"{folder}/_progress")
+    with default_settings(spark, _state_settings(spark)):
+        return StreamJob((writer.start(checkpointLocation=progress),), tables)
 
 
 def start_appending(
@@ -86,7 +93,7 @@ def start_appending(
 ) -> StreamJob:
     """Append a stateless stream to the table ``<output_folder>/<name>``."""
     table = Table(rows.sparkSession, f"{output_folder}/{name}", rows.schema, partition_by)
-    return StreamJob((start_batches(rows, table.append, table.path, interval),), {name: table})
+    return start_job(rows, table.append, {name: table}, table.path, interval)
 
 
 def start_upserting(
@@ -100,4 +107,4 @@ def start_upserting(
             # The table has this batch already, but the state only moves on if the batch is computed.
             changed.write.format("noop").mode("append").save()
 
-    return StreamJob((start_batches(totals, upsert, table.path, interval, "update"),), {name: table})
+    return start_job(totals, upsert, {name: table}, table.path, interval, "update")

@@ -13,7 +13,7 @@ from factmill.functions.times import HOUR, SECOND, floor_div
 from factmill.plans.skew import tiled_join
 from factmill.plans.workspace import checkpoint
 from factmill.sources.outputs import Table
-from factmill.streaming.job import StreamJob, start_batches
+from factmill.streaming.job import StreamJob, start_job
 
 # Posts meet articles in time slots this many times shorter than the longest delay, so few pairs are tried in vain.
 _SLOTS_PER_DELAY = 4
@@ -72,7 +72,7 @@ def start_article_links(
         all_articles = old.unionByName(new).withColumns(is_new).unionByName(new.withColumns(is_old)).where("is_article")
         links.append(_links(all_articles, all_posts, max_delay), number)
 
-    return StreamJob((start_batches(arriving, handle, output_folder, interval),), {"links": links})
+    return start_job(arriving, handle, {"links": links, "mentions": mentions}, output_folder, interval)
 
 
 def start_live_matching(
@@ -96,5 +96,5 @@ def start_live_matching(
         mentions = checkpoint(found.select("post_id", "received_at", *TERM))
         table.append(while_in_force(mentions, "received_at", dictionary, edits).toDF(*schema.names), number)
 
-    query = start_batches(posts.select("post_id", "received_at", "text"), handle, output_folder, interval)
-    return StreamJob((query,), {"live_matches": table})
+    received = posts.select("post_id", "received_at", "text")
+    return start_job(received, handle, {"live_matches": table}, output_folder, interval)

@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from collections import Counter
 from decimal import Decimal
 from functools import cache
 from xml.dom import minidom
@@ -274,6 +275,20 @@ def edited_lists(entries, edits):
     return lists, applied
 
 
+def live_matches(posts, entries, edits):
+    """Each post with the terms that it contains and that were listed when it was received."""
+    counts = Counter((row["entity"], row["entry"]) for row in usable(entries))
+    waiting = in_edit_order(edits)
+    for post in sorted(posts, key=lambda post: post["received_at"]):
+        while waiting and waiting[0]["edited_at"] <= post["received_at"]:
+            edit = waiting.pop(0)
+            term = edit["entity"], edit["entry"]
+            counts[term] = max(counts[term] + {"add": 1, "remove": -1}.get(edit["kind"], 0), 0)
+        for term, count in counts.items():
+            if count and term[1] in (post["text"] or ""):
+                yield post["post_id"], post["received_at"], *term
+
+
 def xml_lists(xml_text):
     """The entries of a dictionary file by type, or None if it is rejected."""
 

@@ -18,7 +18,7 @@ _WORDS = (
     "donates donated Donate says said SAY dies died is be and AND , , the to of flood tents ponies glass bus we "
     "$ £ € 5 12 1,200.50 31million million Billion dollars USD euros % percent 9:30 10:5 pm noon 2025-03-01 Monday "
     "today march @relief_org #help @ # https://x.example/a?b=1. http:// HTTP://x a-b a--b -c 3.a 1.,2 "
-    "😀 é\u0301 ٣ ² _ . ! ? ... ( ' \x1c \u200b"
+    "😀 é\u0301 ٣ ² _ . ! ? ... ( ' \x1c \0 \u200b"
 ).split(" ")
 _CLAUSES = ["Ana Ruiz donates $ 5 million", "Elm Trust donated 12 euros", "Lind , Ruiz and we died", "Bo  Lind says"]
 _SPACES = [" "] * 12 + ["", "  ", "\n", " \n\n", "\t", "\xa0", " ", "\x85", "\r\n", "\u3000"]
@@ -260,6 +260,7 @@ class _Maker(random.Random):
             "$",
             ".",
             "(",
+            "\0",
             "😀",
             "é",
             "12",

@@ -134,3 +134,14 @@ def final_plan(df):
     """The physical plan as it was really run."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def listed_places(data, text):
+    """The positions and entries of the main dictionary's places that a text gets."""
+    places = data.main_dictionary["LOCATION"]
+    return [(k, place) for k, place in enumerate(places) if text is not None and (len(places) == 1 or place in text)]
+
+
+def expected_events(data, find):
+    """A row for each delivered post and each match that ``find(data, text)`` gives."""
+    return [(p["post_id"], p["username"], p["text"], *match) for p in data["posts"] for match in find(data, p["text"])]

@@ -34,10 +34,12 @@ def test_a_stream_goes_on_where_the_last_run_ended(spark, odd, inbox):
     assert_same_rows(_matches(spark, inbox), [("a", "Ana Ruiz"), ("c", "Bo Lind")])
 
 
-def test_a_batch_run_with_a_dictionary_file(spark, inbox, tmp_path):
+def test_a_batch_run_with_a_dictionary_file_writes_a_new_table(spark, inbox, tmp_path):
     (tmp_path / "main.xml").write_text(XML_FILES["main.xml"][1], encoding="utf-8")
     _extract(inbox, "dictionary", "LOCATION", str(tmp_path / "main.xml"))
     assert_same_rows(_matches(spark, inbox), [("a", "Elm"), ("a", "Elm")])
+    with pytest.raises(SystemExit):
+        _extract(inbox, "dictionary", "TIME", str(tmp_path / "main.xml"))
 
 
 def test_trained_models_serve_an_extraction(spark, sample, inbox, tmp_path):
