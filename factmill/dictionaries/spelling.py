@@ -32,9 +32,10 @@ def misspellings(articles: DataFrame, dictionary: DataFrame, min_length: int = 6
     The join is on whole forms with a hole, so it produces the answers and nothing else, however alike the names are.
     """
     listed = terms(dictionary)
+    longest = dictionary.select(F.max(F.length("entry"))).scalar()
     unlisted = (
         mention_rows(articles)
-        .where(F.length("name") >= min_length)
+        .where(F.length("name").between(min_length, longest + 1))
         .groupBy("entity", "name")
         .agg(F.count("*").alias("n_mentions"))
         .join(listed.toDF("entity", "name"), ["entity", "name"], "left_anti")

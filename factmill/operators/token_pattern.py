@@ -1,37 +1,65 @@
 """Matching a pattern against the token sequence of each sentence.
 
-Each token is spelled as a short code of fixed width: a start mark, a yes or no for each test of the pattern, and its
-position. The pattern becomes an ordinary regular expression over these codes, so Spark's regex engine does the search,
-and the first and last code of a match tell which tokens it covers.
+Each token is spelled as a short code of fixed width: a start mark, a yes or no for each single-token element of the
+pattern, and its position. The pattern becomes an ordinary regular expression over these codes, so Spark's regex
+functions do the search, and the first and last code of a match tell which tokens it covers.
+
+A token gets a yes only if it passes the element's test *and* the tokens after it can complete the match, which one
+fold from right to left works out. The search therefore never has to take a choice back: it runs in linear time and
+without recursion on sentences of any length.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from factmill.functions.arrays import each, flat_map, let
+from factmill.functions.arrays import each, flat_map, let, scan
 from factmill.functions.quoting import Sql, literal, struct
 from factmill.functions.text import cut
 from factmill.model import Layer
 from factmill.operators.base import AnnotationExtractor
-from factmill.operators.patterns import TokenPattern, TokenTest, layers_read_by
+from factmill.operators.patterns import Element, TokenPattern, TokenTest, layers_read_by
+
+# An element is identified by its position in each group around it. The empty path stands for the end of a match.
+_Path = tuple[int, ...]
+_END: _Path = ()
 
 _DIGITS = 9
 
 
-def _as_regex(pattern: TokenPattern, tests: Sequence[TokenTest], is_tail: bool = True) -> str:
-    """``is_tail`` tells that nothing after ``pattern`` can fail, so that its own tail need never give tokens back."""
+def _openers(element: Element, path: _Path) -> set[_Path]:
+    """The single-token elements that can match the first token of ``element``."""
+    if isinstance(element.body, TokenTest):
+        return {path}
+    found = set()
+    for k, inner in enumerate(element.body.elements):
+        found |= _openers(inner, (*path, k))
+        if inner.required_tests:
+            break
+    return found
+
+
+def _single_tokens(
+    pattern: TokenPattern, path: _Path, after: set[_Path]
+) -> Iterator[tuple[_Path, TokenTest, set[_Path]]]:
+    """Each single-token element with its test and what can come next; ``after`` is what can follow ``pattern``."""
+    for k, element in reversed(list(enumerate(pattern.elements))):
+        openers = _openers(element, (*path, k))
+        followers = after | openers if element.repeat in ("*", "+") else after
+        if isinstance(element.body, TokenTest):
+            yield (*path, k), element.body, followers
+        else:
+            yield from _single_tokens(element.body, (*path, k), followers)
+        after = openers if element.required_tests else openers | after
+
+
+def _as_regex(pattern: TokenPattern, path: _Path, flag_order: Sequence[_Path]) -> str:
     parts = []
     for k, element in enumerate(pattern.elements):
-        settled = is_tail and not any(later.required_tests for later in pattern.elements[k + 1 :])
         if isinstance(element.body, TokenTest):
-            body = "<" + "".join("y" if test == element.body else "." for test in tests) + f".{{{_DIGITS}}}"
+            body = "<" + "".join("y" if one == (*path, k) else "." for one in flag_order) + f".{{{_DIGITS}}}"
         else:
-            body = _as_regex(element.body, tests, settled)
-            if element.repeat and element.body.group_count and not settled:
-                # A dead alternative makes Java restore inner groups when it gives back a repetition of fixed length.
-                body += "|(?!)"
-        # A possessive repetition runs in a loop; a greedy one over a group of varying length uses the call stack.
-        repeat = element.repeat + ("+" if element.repeat and settled else "")
-        parts.append(f"({'' if element.capture else '?:'}{body}){repeat}")
+            body = _as_regex(element.body, (*path, k), flag_order)
+        possessive = "+" if element.repeat in ("*", "+") else ""
+        parts.append(f"({'' if element.capture else '?:'}{body}){element.repeat}{possessive}")
     return "".join(parts)
 
 
@@ -41,19 +69,27 @@ def find_spans(pattern: TokenPattern, tokens: Sql) -> Sql:
     A match is an array of the ``first`` and ``last`` token of the whole match and then of each capturing group, null
     for a group without tokens. A repeated group gives its last repetition.
     """
-    tests = pattern.tests
-    flags = "".join(f"if({test.on('token')}, 'y', 'n'), " for test in tests)
-    codes = each(tokens, f"(token, i) -> concat('<', {flags}lpad(string(i), {_DIGITS}, '0'))")
-    regex = literal(_as_regex(pattern, tests))
+    paths, tests, followers = zip(*_single_tokens(pattern, (), {_END}))
+
+    def flag(test: TokenTest, following: set[_Path]) -> Sql:
+        next_flags = (f"substring({{state}}, {k}, 1) = 'y'" for k, path in enumerate(paths, 1) if path in following)
+        return f"if({test.on('item')} AND ({'TRUE' if _END in following else ' OR '.join(next_flags)}), 'y', 'n')"
+
+    from_the_right = scan(f"reverse({tokens})", "''", f"concat({', '.join(map(flag, tests, followers))})")
+    codes = each(
+        f"slice(reverse({from_the_right}), 1, size({tokens}))",
+        f"(flags, i) -> concat('<', flags, lpad(string(i), {_DIGITS}, '0'))",
+    )
+    regex = literal(_as_regex(pattern, (), paths))
     groups = ", ".join(f"regexp_extract_all(code, {regex}, {group})" for group in range(pattern.group_count + 1))
     covered = struct(
-        first=f"int(substring(captures[k], {len(tests) + 2}, {_DIGITS}))", last=f"int(right(captures[k], {_DIGITS}))"
+        first=f"int(substring(captures[k], {len(paths) + 2}, {_DIGITS}))", last=f"int(right(captures[k], {_DIGITS}))"
     )
     spans = each("groups", f"captures -> if(captures[k] = '', NULL, {covered})")
     search = let(
         code=f"array_join({codes}, '')",
         groups=f"array({groups})",
-        then=f"filter(transform(groups[0], (_, k) -> {spans}), spans -> spans[0] IS NOT NULL)",
+        then=f"array_compact(transform(groups[0], (whole, k) -> if(whole = '', NULL, {spans})))",
     )
     # Most sentences lack a token that every match needs, and plain values are the cheapest to look for.
     required = sorted(dict.fromkeys(pattern.required_tests), key=lambda test: test.regex is not None)

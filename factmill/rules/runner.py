@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from factmill.annotation.imported import require_annotations
 from factmill.dictionaries.matching import EntryMatcher
 from factmill.functions.arrays import each
-from factmill.functions.quoting import identifier, struct
+from factmill.functions.quoting import identifier, literal, struct
 from factmill.operators.base import free_names
 from factmill.plans.sizing import SizeLimit, spread
 from factmill.plans.workspace import checkpoint
@@ -114,13 +114,14 @@ def _annotation_matches(
 
 def _dictionary_matches(texts: DataFrame, rules: Sequence[_Rule], xml_files: DataFrame) -> DataFrame:
     """The lists of all dictionary rules are searched as one dictionary. A list of one entry labels every text."""
-    wanted = texts.sparkSession.createDataFrame(
-        [(rule.rule_id, rule.values[0].upper(), rule.values[1]) for rule in rules],
-        "rule_id bigint, entity string, file_name string",
+    calls = (
+        struct(rule_id=f"{rule.rule_id}L", type=literal(rule.values[0].upper()), file=literal(rule.values[1]))
+        for rule in rules
     )
+    readers = f"filter(array({', '.join(calls)}), call -> call.type = entity AND call.file = file_name).rule_id"
     used_files = xml_files.where(F.col("file_name").isin([rule.values[1] for rule in rules]))
-    lists = listed_entries(parse_files(used_files)).join(wanted, ["file_name", "entity"])
-    entries = checkpoint(lists.select("rule_id", F.col("entry").alias("_entry")))
+    lists = listed_entries(parse_files(used_files))
+    entries = checkpoint(lists.selectExpr(f"explode({readers}) AS rule_id", "entry AS _entry"))
 
     single = entries.groupBy("rule_id").agg(F.count("*").alias("n"), F.min("_entry")).where("n = 1").collect()
     searched = entries.where(~F.col("rule_id").isin([row.rule_id for row in single]))

@@ -165,8 +165,7 @@ class TestGraphs:
 def _random_pattern(make, depth=0):
     def element():
         if depth < 2 and make.random() < 0.4:
-            # A token at its end keeps a group from matching nothing, where regex engines differ about repetitions.
-            body = f"({make.choice(['', '?:'])}{_random_pattern(make, depth + 1)} [word:/a|b/])"
+            body = f"({make.choice(['', '?:'])}{_random_pattern(make, depth + 1)})"
         else:
             body = make.choice(["[]", "[word:a]", "[word:b]", "[word:/b|c/]"])
         return body + make.choice(["", "", "*", "+", "?"])
@@ -208,7 +207,11 @@ class TestTokenPatterns:
             TokenPatternExtractor("([ner:LOCATION]+) (?:[word:/,/] ([ner:LOCATION]+))+"), rows
         )
         assert (whole.count(","), first, last) == (19_999, "p0", "p19999")
-        assert len(found(TokenPatternExtractor("[]* [word:end]"), rows)) == 1
+        assert len(found(TokenPatternExtractor("(?:[word:/,/] ([ner:LOCATION]+))+ [word:end]"), rows)) == 1
+
+    def test_nested_repetitions_that_cannot_match_do_not_blow_up(self, spark):
+        rows = annotated(spark, "b " + "a " * 20_000)
+        assert found(TokenPatternExtractor("([word:a]+ []*)+ [word:b]"), rows) == []
 
     @pytest.mark.parametrize("seed", range(30))
     def test_random_patterns_match_like_a_backtracking_search(self, spark, seed):
