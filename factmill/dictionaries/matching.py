@@ -17,6 +17,7 @@ from factmill.plans.workspace import checkpoint, written
 
 AUTOMATON_LIMIT = SizeLimit(rows=250_000, bytes=12 * 2**20)
 
+_MAX_COPIES_IN_BATCH = 64
 _ANCHOR_WIDTHS = (1, 2, 4, 8)
 _MAX_FILTER_SLOTS = 2**22
 
@@ -26,6 +27,7 @@ class EntryMatcher:
 
     def __init__(self, entries: DataFrame, entry: str = "entry", limit: SizeLimit = AUTOMATON_LIMIT):
         content = limit.fetch(entries)
+        self._columns = entries.columns
         self._method = _FilteredJoin(entries, entry) if content is None else _Automaton(entries, entry, content)
 
     def match(self, df: DataFrame, text: str = "text", offset: str = "begin_char") -> DataFrame:
@@ -33,7 +35,8 @@ class EntryMatcher:
 
         It has the columns of both and ``offset``, where the first occurrence begins, in code points.
         """
-        return self._method.match(df, F.col(identifier(text))).withColumnRenamed("_offset", offset)
+        found = self._method.match(df, F.col(identifier(text)))
+        return found.select(*map(identifier, df.columns + self._columns), F.col("_offset").alias(offset))
 
 
 class _Automaton:
@@ -48,6 +51,12 @@ class _Automaton:
             automaton.add_word(value, (rows[0], len(value) - 1))
         automaton.make_automaton()
         copies = {rows[0]: rows for rows in rows_of.values() if len(rows) > 1}
+
+        # A batch's result is held in memory. If an entry is listed very often, a join streams out the copies instead.
+        self._entry, self._joined_rows = entry, None
+        if any(len(rows) > _MAX_COPIES_IN_BATCH for rows in copies.values()):
+            self._joined_rows = F.broadcast(entries)
+            entries, content, copies = entries.select(entry), content.select([entry]), {}
         shared = entries.sparkSession.sparkContext.broadcast((automaton, copies, content))
 
         @F.arrow_udf(ArrayType(StructType([*entries.schema.toNullable()]).add("_offset", "integer")))
@@ -57,7 +66,8 @@ class _Automaton:
         self._find = find_entries
 
     def match(self, df: DataFrame, text: Column) -> DataFrame:
-        return df.select("*", F.inline(self._find(text)))
+        found = df.select("*", F.inline(self._find(text)))
+        return found if self._joined_rows is None else found.join(self._joined_rows, self._entry)
 
 
 def _find_entries(
@@ -105,36 +115,40 @@ class _FilteredJoin:
         slots = self._entries.groupBy(self._slot(key).alias("_slot")).agg(F.bit_or(bits).alias(name))
         return F.broadcast(checkpoint(slots))
 
-    def match(self, df: DataFrame, text: Column) -> DataFrame:
-        by_width = {}
+    def _lengths_by_anchor_width(self) -> Column:
+        lengths = {}
         for length in sorted(self._lengths) or [1]:
-            by_width.setdefault(max(width for width in _ANCHOR_WIDTHS if width <= length), []).append(length)
-        classes = ", ".join(f"({width}, array({', '.join(map(str, lengths))}))" for width, lengths in by_width.items())
+            lengths.setdefault(max(width for width in _ANCHOR_WIDTHS if width <= length), []).append(str(length))
+        return F.array(*(F.expr(f"({width}, array({', '.join(listed)}))") for width, listed in lengths.items()))
 
-        spelled, start, length, piece = F.col("_bytes"), F.col("_start"), F.col("_length"), F.col("_piece")
-        anchors = (
+    def _possible_pieces(self, df: DataFrame, text: Column) -> DataFrame:
+        """A row for each substring ``_piece``, at byte ``_start``, that passes the first filter."""
+        spelled, start, length = F.col("_bytes"), F.col("_start"), F.col("_length")
+        return (
             df.withColumn("_bytes", text.cast("binary"))
             .withColumn("_start", F.explode(F.sequence(F.lit(0), F.length(spelled))))
-            .select("*", F.inline(F.expr(f"array({classes})")).alias("_width", "_lengths"))
+            .select("*", F.inline(self._lengths_by_anchor_width()).alias("_width", "_lengths"))
             .withColumn("_slot", self._slot(F.substring(spelled, start + 1, F.col("_width"))))
             .join(self._length_filter, "_slot")
-        )
-        pieces = (
-            anchors.withColumn("_length", F.explode("_lengths"))
+            .withColumn("_length", F.explode("_lengths"))
             .where(F.col("_length_bits").bitwiseAND(_bit(length)) != 0)
             .where(start + length <= F.length(spelled))
             .withColumn("_piece", F.substring(spelled, start + 1, length))
-            .withColumn("_slot", self._slot(piece))
-            .join(self._entry_filter, "_slot")
         )
+
+    def match(self, df: DataFrame, text: Column) -> DataFrame:
+        piece = F.col("_piece")
+        passes = F.col("_entry_bits").bitwiseAND(_signature(piece)) == _signature(piece)
         # Keeping only the first occurrence gives one row per text and entry without an aggregation.
         before = F.call_function("substring_index", text, piece.cast("string"), F.lit(1))
-        passes = F.col("_entry_bits").bitwiseAND(_signature(piece)) == _signature(piece)
-        likely = pieces.where(F.when(passes, F.octet_length(before) == start)).select(
-            *map(identifier, df.columns), piece.cast("string").alias(self._entry), F.length(before).alias("_offset")
+        likely = (
+            self._possible_pieces(df, text)
+            .withColumn("_slot", self._slot(piece))
+            .join(self._entry_filter, "_slot")
+            .where(F.when(passes, F.octet_length(before) == F.col("_start")))
+            .withColumns({self._entry: piece.cast("string"), "_offset": F.length(before)})
         )
-        hits = skew_join(likely, self._entries, [self._entry])
-        return hits.select(*map(identifier, df.columns), *self._entries.columns, "_offset")
+        return skew_join(likely, self._entries, [self._entry])
 
 
 def _anchor_width(length: Column) -> Column:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,17 +69,17 @@ def run_rules(
     report.append(validate_rules(rules, xml_files), 0)
     valid = _valid_rules(report.read(), [*inputs, "rule_id"])
 
-    nothing = texts.select(*inputs, F.lit(None).cast("long").alias("rule_id")).limit(0)
-    table = Table(spark, f"{output_folder}/matches", nothing.schema, partition_by="rule_id")
-    results = list(dict.fromkeys(name for rule in valid for name in rule.columns))
-    blank = nothing.withColumns(dict.fromkeys(results, F.lit(None).cast("string")))
-    for number, first in enumerate(range(0, len(valid), rules_per_scan)):
-        group, parts = valid[first : first + rules_per_scan], [blank]
+    results = dict.fromkeys((name for rule in valid for name in rule.columns), F.lit(None).cast("string"))
+    layout = texts.select(*inputs).withColumns({"rule_id": F.lit(None).cast("long"), **results}).limit(0)
+    table = Table(spark, f"{output_folder}/matches", layout.schema, partition_by="rule_id")
+    for number, group in enumerate(batched(valid, rules_per_scan)):
+        matches = layout
         if by_annotation := [rule for rule in group if rule.extractor != "dictionary"]:
-            parts.append(_annotation_matches(texts, inputs, by_annotation, results))
+            matches = matches.unionByName(_annotation_matches(texts, inputs, by_annotation, list(results)))
         if by_dictionary := [rule for rule in group if rule.extractor == "dictionary"]:
-            parts.append(_dictionary_matches(texts.select(*inputs), by_dictionary, xml_files))
-        table.append(reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts), number)
+            found = _dictionary_matches(texts.select(*inputs), by_dictionary, xml_files)
+            matches = matches.unionByName(found, allowMissingColumns=True)
+        table.append(matches, number)
     return RuleOutputs(report.read(), table, {rule.rule_id: inputs + rule.columns for rule in valid})
 
 

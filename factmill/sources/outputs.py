@@ -3,7 +3,7 @@
 Every write goes to a fresh folder ``commit=<number>-<kind>-<attempt>`` and counts once Spark has marked that folder as
 complete. A half-written folder is never read, and a commit number is used only once, so a replayed write changes
 nothing. No file is ever overwritten or removed; :meth:`Table.obsolete_folders` tells a retention job what may go.
-A table has one writer at a time.
+A table has one writer at a time, and one that a stream numbers by its batches has no other.
 """
 
 import uuid
@@ -147,8 +147,9 @@ class KeyedTable(Table):
         schema: StructType | None = None,
         snapshot_every: int = 32,
     ):
-        stored = schema and StructType([*schema]).add("_deleted", "boolean").add("_version", "long")
-        super().__init__(spark, path, stored)
+        if schema is not None:
+            schema = StructType([*schema]).add("_deleted", "boolean").add("_version", "long")
+        super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._snapshot_every = snapshot_every
 
@@ -173,14 +174,14 @@ class KeyedTable(Table):
         return self._commit(merged.where(~F.col("_deleted")), number, _SNAPSHOT)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        stored = super()._load(folders)
-        current = self._latest(stored) if len(folders) > 1 else stored
+        history = super()._load(folders)
+        current = self._latest(history) if len(folders) > 1 else history
         return current.where(~F.col("_deleted")).drop("_deleted", "_version")
 
-    def _latest(self, stored: DataFrame) -> DataFrame:
-        others = [name for name in stored.columns if name not in self.keys]
-        latest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*others), "_version").alias("_row"))
-        return latest.select(*self.keys, "_row.*").select(*stored.columns)
+    def _latest(self, history: DataFrame) -> DataFrame:
+        others = [name for name in history.columns if name not in self.keys]
+        latest = history.groupBy(*self.keys).agg(F.max_by(F.struct(*others), "_version").alias("_row"))
+        return latest.select(*self.keys, "_row.*").select(*history.columns)
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:

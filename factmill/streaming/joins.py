@@ -84,16 +84,19 @@ def start_live_matching(
 ) -> StreamJob:
     """Append to ``live_matches`` the entries in each post that were in force when it was received.
 
-    ``read_edits`` is called for every batch, so new edits take effect without a restart. An edit must be readable
-    before the posts that were received after it.
+    ``read_edits`` gives the growing log of edits and is called for every batch, so new ones take effect without a
+    restart. An edit must be readable before the posts that were received after it.
     """
     schema = StructType.fromDDL("post_id bigint, received_at timestamp, entity string, match string")
     table = Table(posts.sparkSession, f"{output_folder}/live_matches", schema)
+    matcher, edits_seen = None, None
 
     def handle(batch: DataFrame, number: int) -> None:
+        nonlocal matcher, edits_seen
         edits = read_edits(batch.sparkSession)
-        found = EntryMatcher(terms_ever_listed(dictionary, edits)).match(batch)
-        mentions = checkpoint(found.select("post_id", "received_at", *TERM))
+        if (count := edits.count()) != edits_seen:
+            matcher, edits_seen = EntryMatcher(terms_ever_listed(dictionary, edits)), count
+        mentions = checkpoint(matcher.match(batch).select("post_id", "received_at", *TERM))
         table.append(while_in_force(mentions, "received_at", dictionary, edits).toDF(*schema.names), number)
 
     received = posts.select("post_id", "received_at", "text")

@@ -40,6 +40,13 @@ def test_the_join_also_runs_on_a_stream(spark, odd, tmp_path):
     )
 
 
+def test_an_entry_that_is_listed_very_often_gives_a_row_for_each_copy(spark):
+    dictionary = spark.range(3000).selectExpr("id", "'PERSON' AS entity", "if(id % 3 = 0, 'Bo', 'Ana' || id) AS entry")
+    texts = spark.createDataFrame([("Ana22 and Bo",), ("nobody",)], ["text"])
+    matches = DictionaryExtractor("PERSON", dictionary, details=["id", "begin_char"])(texts).drop("text")
+    assert_same_rows(matches, [("Ana2", 2, 0), ("Ana22", 22, 0), *(("Bo", k, 10) for k in range(0, 3000, 3))])
+
+
 def test_splitting_crowded_buckets_loses_no_similar_pair(spark, data):
     assert_same_rows(similar_entries(data.frame(spark, "dictionary_entries"), crowded=1), data.sql(SIMILAR_ENTRIES))
 
