@@ -15,9 +15,11 @@ from factmill.functions.arrays import each, let, paint
 from factmill.functions.quoting import Sql, identifier, is_in, literal, struct
 from factmill.functions.text import piece_offsets, sentence_pieces, token_borders, words
 from factmill.model import EDGE, NO_ENTITY, TOKEN, Layer
+from factmill.plans.concurrency import in_parallel
 from factmill.plans.lookup import INLINE_LIMIT
 from factmill.plans.sizing import SizeLimit
 
+_FROM_LEXICON = Layer.LEMMAS | Layer.EDGES
 _NO_EDGES = f"CAST(NULL AS array<{EDGE.simpleString()}>)"
 
 Splitter = Callable[[DataFrame, str, str], DataFrame]
@@ -50,7 +52,7 @@ class Annotator(ABC):
         """
 
     def require(self, layers: Layer) -> None:
-        """Refuse layers that this annotator cannot fill."""
+        """Refuse layers that this annotator cannot fill, and load what the others need."""
         if missing := layers & ~self.provides:
             raise InvalidCall(f"The annotator does not provide {missing.name}.")
 
@@ -68,6 +70,7 @@ class RuleAnnotator(Annotator):
         splitter: Splitter = split_by_rule,
         limit: SizeLimit = INLINE_LIMIT,
     ):
+        self._spark = next((table.sparkSession for table in (gazetteer, lexicon) if table is not None), None)
         self._splitter = splitter
         self.provides = Layer.OFFSETS
         self._gazetteer = self._lexicon = None
@@ -76,7 +79,13 @@ class RuleAnnotator(Annotator):
             self.provides |= Layer.ENTITIES
         if lexicon is not None:
             self._lexicon = Lexicon(lexicon, limit)
-            self.provides |= Layer.LEMMAS | Layer.EDGES
+            self.provides |= _FROM_LEXICON
+
+    def require(self, layers: Layer) -> None:
+        super().require(layers)
+        sources = ((self._gazetteer, Layer.ENTITIES), (self._lexicon, _FROM_LEXICON))
+        if loads := [word_list.load for word_list, filled in sources if layers & filled]:
+            in_parallel(self._spark, *loads)
 
     def annotate(
         self,
@@ -102,7 +111,7 @@ class RuleAnnotator(Annotator):
             per_text["all_names"] = "_names"
             per_sentence |= {"names": paint("all_names[idx]"), "numbers": paint(numeric_spans("sentence"))}
             fields["ner"] = f"coalesce(get(names, i), get(numbers, i), {literal(NO_ENTITY)})"
-        if layers & (Layer.LEMMAS | Layer.EDGES):
+        if layers & _FROM_LEXICON:
             df = self._lexicon.with_readings(df, "_words", "_readings")
             per_text["all_readings"] = "_readings"
             per_sentence["readings"] = "all_readings[idx]"

@@ -1,6 +1,6 @@
 """Names of persons, places and organizations, found by comparing tokens with a list of known phrases."""
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +22,24 @@ class Gazetteer:
     """
 
     def __init__(self, names: DataFrame, limit: SizeLimit = INLINE_LIMIT):
-        self._phrases = (
+        phrases = (
             names.where(F.col("entity").isin(*NAME_TYPES))
             .selectExpr("entity", f"{text.words('phrase')} AS words")
             .where("array_size(words) > 0")
         )
-        self._limit = limit
-
-    @cached_property
-    def _lookups(self) -> list[Lookup]:
         longest_first = F.expr("sort_array(collect_set(size(words)), FALSE) AS value")
         winner = F.min_by("entity", F.array_position(F.lit(list(NAME_TYPES)), F.col("entity"))).alias("value")
-        lengths = self._phrases.groupBy(F.expr("get(words, 0) AS key")).agg(longest_first)
-        types = self._phrases.groupBy(F.expr("array_join(words, ' ') AS key")).agg(winner)
-        return in_parallel(types.sparkSession, *(partial(Lookup, table, self._limit) for table in (lengths, types)))
+        self._lengths = phrases.groupBy(F.expr("get(words, 0) AS key")).agg(longest_first)
+        self._types = phrases.groupBy(F.expr("array_join(words, ' ') AS key")).agg(winner)
+        self._limit = limit
+        self._lookups = None
+
+    def load(self) -> list[Lookup]:
+        """Read the gazetteer, unless that has been done. Gives the lengths by first word and the types by phrase."""
+        if self._lookups is None:
+            reads = (partial(Lookup, table, self._limit) for table in (self._lengths, self._types))
+            self._lookups = in_parallel(self._types.sparkSession, *reads)
+        return self._lookups
 
     def with_spans(self, df: DataFrame, words: Sql, output: str) -> DataFrame:
         """Add the name spans of ``words``, which holds one array of words per sentence.
@@ -47,7 +51,7 @@ class Gazetteer:
         stretches = flat_map("options", f"(lengths, i) -> {starting_here}")
         chosen = without_overlaps("array_compact(found)")
 
-        lengths, types = self._lookups
+        lengths, types = self.load()
         df = lengths.map(df, words, key="item", result="value", output="_lengths")
         df = types.map(
             df,

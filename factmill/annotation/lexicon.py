@@ -1,7 +1,6 @@
 """Base forms and parts of speech from a lexicon, with spelling rules for the words it lacks."""
 
 from collections.abc import Collection
-from functools import cached_property
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -42,18 +41,21 @@ class Lexicon:
         commonest = F.expr("min_by(struct(lemma, pos), struct(~freq, lemma, pos))")
         self._best = readings.groupBy(F.col("form").alias("key")).agg(commonest.alias("value"))
         self._limit = limit
+        self._lookup = None
 
-    @cached_property
-    def _lookup(self) -> Lookup:
-        return Lookup(self._best, self._limit)
+    def load(self) -> Lookup:
+        """Read the lexicon, unless that has been done."""
+        if self._lookup is None:
+            self._lookup = Lookup(self._best, self._limit)
+        return self._lookup
 
     def with_readings(self, df: DataFrame, words: Sql, output: str) -> DataFrame:
         """Add a struct of ``lemma`` and ``pos`` for each of ``words``, which holds one array of words per sentence."""
-        return self._lookup.map(df, words, "lower(item)", f"coalesce(value, {guess_reading('item', 'key')})", output)
+        return self.load().map(df, words, "lower(item)", f"coalesce(value, {guess_reading('item', 'key')})", output)
 
     def forms_of(self, lemmas: Collection[str]) -> list[str] | None:
         """Every lower-case word that may get one of the lemmas; None if the lexicon is too large to hold."""
-        content = self._lookup.content
+        content = self.load().content
         if content is None:
             return None
         listed = content.filter(pc.field("value", "lemma").isin(list(lemmas)))["key"].to_pylist()

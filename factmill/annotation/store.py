@@ -1,10 +1,13 @@
 """Posts annotated once and stored by day, so that any number of extractions can reuse the work."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.annotation.annotator import Annotator
 from factmill.functions.times import utc_date
+from factmill.plans.concurrency import in_parallel
 from factmill.plans.sizing import spread
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import written
@@ -50,8 +53,10 @@ class AnnotationStore:
         Revisions of unknown posts or kinds go to ``set_aside``.
         """
         stored = self.posts.read()
-        self._set_aside(revisions, stored)
+        steps = (partial(step, revisions, stored) for step in (self._apply, self._set_aside))
+        in_parallel(stored.sparkSession, *steps)
 
+    def _apply(self, revisions: DataFrame, stored: DataFrame) -> None:
         version = F.struct("revised_at", "revision_id")
         winners = (
             revisions.where(F.col("kind").isin(*_KINDS))

@@ -1,4 +1,4 @@
-"""The annotators, the annotation store and the import of outside annotations."""
+"""The annotators, the annotation store and the import of outside annotations. The texts are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F

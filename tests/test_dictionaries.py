@@ -1,4 +1,4 @@
-"""Dictionary matching beyond the broadcast limit, stored dictionaries and XML files."""
+"""Dictionary matching beyond the broadcast limit, stored dictionaries and XML files. The names are made up."""
 
 from pyspark.sql import functions as F
 
