@@ -1,34 +1,17 @@
 """Connected components of an undirected graph.
 
-Tasks first reduce bounded blocks of links to stars, which removes most links of a dense graph. The stars of different
-blocks are then merged by alternating the two star steps of Kiveris et al., "Connected components in MapReduce and
-beyond" (2014), which takes a logarithmic number of iterations even on long chains.
+The two star steps of Kiveris et al., "Connected components in MapReduce and beyond" (2014), alternate until every
+component is a star around its smallest node. That takes a logarithmic number of iterations even on long chains. Each
+step is an aggregation and a join whose hot keys are split, so no task ever holds all links of a hub.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factmill.graphs.blocks import ARCS_PER_BLOCK, block_count
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import written
 
 
-def _stars_of_block(links: pd.DataFrame) -> pd.DataFrame:
-    parent = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for ends in zip(links["a"], links["b"]):
-        smaller, larger = sorted(map(root, ends))
-        parent[larger] = smaller
-    return pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "hub"])
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it. In a link, ``hub`` is the smaller end."""
     smallest = links.groupBy(F.col("node").alias("via")).agg(F.min("hub").alias("smallest"))
@@ -44,24 +27,19 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node either has one hub or is a hub."""
-    roles = links.select("node").union(links.select("hub").distinct())
-    return roles.groupBy("node").count().where("count > 1").isEmpty()
+    ends = links.select(F.posexplode(F.array("hub", "node")).alias("has_hub", "node"))
+    roles = ends.groupBy("node").agg(F.max("has_hub").alias("has_hub"), F.count("*").alias("links"))
+    return roles.where("has_hub = 1 AND links > 1").isEmpty()
 
 
-def connected_components(links: DataFrame, links_per_block: int = ARCS_PER_BLOCK) -> DataFrame:
-    """Each ``node`` of links between the strings ``a`` and ``b``, with the smallest node of its ``component``.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` of links between ``a`` and ``b``, with the smallest node of its ``component``.
 
-    A link from a node to itself makes that node known without connecting it.
+    Nodes are of any ordered type and not null. A link from a node to itself makes it known without connecting it.
     """
-    links = written(links.select("a", "b").distinct())
-    blocks = block_count(links, links_per_block)
-    by_block = links.groupBy(F.pmod(F.xxhash64("a", "b"), F.lit(blocks)))
-    local = written(by_block.applyInPandas(_stars_of_block, "node string, hub string"))
-    if blocks == 1:
-        return local.withColumnRenamed("hub", "component")
-
-    stars = local.where("node != hub")
+    links = written(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("hub")).distinct())
+    stars = links.where("node != hub")
     while not _are_stars(stars):
-        stars = written(_small_star(written(_large_star(stars))))
-    alone = local.select("node", F.col("node").alias("hub"))
+        stars = written(_small_star(_large_star(stars)))
+    alone = links.select(F.col("hub").alias("node"), "hub")
     return written(stars.unionByName(alone).groupBy("node").agg(F.min("hub").alias("component")))

@@ -1,49 +1,36 @@
 """Weighted PageRank, run to convergence."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factmill.graphs.blocks import ARCS_PER_BLOCK, BlockGraph
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import written
 
+# Iterations in one plan. They share one shuffle of the arcs, and only the last of them is stored and measured.
+_STEPS_PER_CUT = 8
 
-def pagerank(
-    arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, arcs_per_block: int = ARCS_PER_BLOCK
-) -> DataFrame:
+
+def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The ``score`` of each ``node`` of distinct arcs (``source``, ``target``, ``weight``). Scores sum to 1.
 
     Random jumps, and the scores of nodes without outgoing arcs, go to all nodes evenly. Scores are therefore
     proportional to the solution of ``mass = 1 + damping * inflow(mass)``, which needs no global sum while iterating.
-    ``arcs`` is read several times.
+    Masses only rise, so iteration ends when their total has risen by less than the share ``tolerance``.
+    ``arcs`` is read twice.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and less than 1.")
     totals = arcs.groupBy("source").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
-    graph = BlockGraph(skew_join(arcs, totals, ["source"]).select("source", "target", share), arcs_per_block)
-
-    def solve_block(nodes: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
-        source, target = map(pd.Index(nodes["node"]).get_indexer, (inside["source"], inside["target"]))
-        base, shares = 1 + nodes["from_outside"].to_numpy(), inside["share"].to_numpy()
-        mass, change = base, np.inf
-        while change > tolerance / 1000 * mass.sum():
-            previous, mass = mass, base + np.bincount(target, mass[source] * shares, len(base))
-            change = np.abs(mass - previous).sum()
-        return pd.DataFrame({"node": nodes["node"], "mass": mass})
+    shares = written(skew_join(arcs, totals, ["source"]).select(F.col("source").alias("node"), "target", share))
+    jumps = written(shares.selectExpr("explode(array(node, target)) AS node", "1D AS mass").distinct())
 
-    inflows = arcs.selectExpr("explode(array(source, target)) AS node", "0D AS from_outside").distinct()
+    masses, total = jumps, 0.0
     while True:
-        masses = graph.settle(inflows, solve_block, "node string, mass double")
-        total = masses.agg(F.sum("mass")).collect()[0][0]
-        if graph.blocks == 1:
-            break
-        sent = graph.leaving_blocks(masses).selectExpr("target AS node", "mass * share AS now", "0D AS before")
-        inflows = written(
-            sent.unionByName(inflows.selectExpr("node", "0D AS now", "from_outside AS before"))
-            .groupBy("node")
-            .agg(F.sum("now").alias("from_outside"), F.abs(F.sum("now") - F.sum("before")).alias("change"))
-        )
-        if inflows.agg(F.sum("change")).collect()[0][0] <= tolerance * total:
-            break
-    return masses.select("node", (F.col("mass") / F.lit(total)).alias("score"))
+        for _ in range(_STEPS_PER_CUT):
+            sent = skew_join(shares, masses, ["node"]).selectExpr("target AS node", "mass * share AS mass")
+            masses = sent.unionByName(jumps).groupBy("node").agg(F.sum("mass").alias("mass"))
+        masses = written(masses)
+        before, total = total, masses.agg(F.sum("mass")).first()[0] or 0.0
+        if total - before <= tolerance * total:
+            return masses.select("node", F.try_divide("mass", F.lit(total)).alias("score"))

@@ -1,47 +1,25 @@
 """Breadth-first search from many sources at once."""
 
-import heapq
+import itertools
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factmill.graphs.blocks import ARCS_PER_BLOCK, BlockGraph
+from factmill.plans.skew import skew_join
 from factmill.plans.workspace import written
 
-_LABELS = "node string, hops int, origin string"
 
+def nearest_sources(arcs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each ``node`` that can be reached from ``sources``: its fewest ``hops`` and the smallest ``origin`` that near.
 
-def _search_block(frontier: pd.DataFrame, arcs: pd.DataFrame) -> pd.DataFrame:
-    targets = {}
-    for source, target in zip(arcs["source"], arcs["target"]):
-        targets.setdefault(source, []).append(target)
-    queue, best = sorted(zip(frontier["hops"], frontier["origin"], frontier["node"])), {}
-    while queue:
-        hops, origin, node = heapq.heappop(queue)
-        if node not in best:
-            best[node] = (node, hops, origin)
-            for target in targets.get(node, ()):
-                heapq.heappush(queue, (hops + 1, origin, target))
-    return pd.DataFrame(best.values(), columns=["node", "hops", "origin"])
-
-
-def nearest_sources(arcs: DataFrame, sources: DataFrame, arcs_per_block: int = ARCS_PER_BLOCK) -> DataFrame:
-    """Each ``node`` that can be reached from ``sources``: its fewest ``hops`` and the smallest ``origin`` that near."""
-    graph = BlockGraph(arcs.select("source", "target"), arcs_per_block)
-    labels = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    frontier = labels.join(graph.arcs.select(F.col("source").alias("node")).distinct(), "node", "left_semi")
-    while True:
-        settled = graph.settle(frontier, _search_block, _LABELS)
-        crossed = graph.leaving_blocks(settled).selectExpr("target AS node", "hops + 1 AS hops", "origin")
-        offers = labels.unionByName(settled).withColumn("is_open", F.lit(False))
-        # On a tie a label that has been passed on wins, so only a real improvement opens a node again.
-        merged = written(
-            offers.unionByName(crossed.withColumn("is_open", F.lit(True)))
-            .groupBy("node")
-            .agg(F.min(F.struct("hops", "origin", "is_open")).alias("best"))
-            .select("node", "best.*")
-        )
-        labels, frontier = merged.drop("is_open"), merged.where("is_open").drop("is_open")
+    Each hop joins the arcs (``source``, ``target``) with the nodes that the hop before it reached first.
+    """
+    arcs = written(arcs.select(F.col("source").alias("node"), "target"))
+    reached = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
+    for hops in itertools.count():
+        frontier = reached.where(F.col("hops") == hops)
         if frontier.isEmpty():
-            return labels
+            return reached
+        offers = skew_join(arcs, frontier, ["node"]).selectExpr("target AS node", "hops + 1 AS hops", "origin")
+        best = reached.unionByName(offers).groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best"))
+        reached = written(best.select("node", "best.*"))
