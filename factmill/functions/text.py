@@ -4,7 +4,7 @@ Both patterns take in the white space before their piece, so the pieces tile the
 Repeated groups are possessive, which keeps matching linear and off the call stack for texts of any length.
 """
 
-from factmill.functions.arrays import each, let, scan
+from factmill.functions.arrays import between, each, let, scan
 from factmill.functions.quoting import Sql, literal, struct
 
 SPACE = r"\p{IsWhite_Space}"
@@ -18,6 +18,8 @@ _SENTENCE = literal(rf"\G{SPACE}*+(?!\z)(?:[^.!?\n]+|[.!?](?!{SPACE}))*+[.!?]?")
 _LEADING_SPACE = literal(rf"\A{SPACE}*")
 _UP_TO_LAST_MARK = literal(rf"(?s)\A.*{NO_SPACE}")
 
+_CHUNK = 256
+
 
 def sentence_pieces(text: Sql) -> Sql:
     """Cut a text before line feeds and after ``. ! ?`` that white space follows. No piece is blank."""
@@ -69,3 +71,19 @@ def is_figure(word: Sql) -> Sql:
 def cut(text: Sql, begin: Sql, end: Sql) -> Sql:
     """The text between two offsets, as far as it reaches."""
     return f"substring({text}, greatest({begin}, 0) + 1, {end} - greatest({begin}, 0))"
+
+
+def chunks(text: Sql) -> Sql:
+    """A text in pieces of equal length, for many calls of :func:`cut_chunks`: :func:`cut` walks from the start."""
+    return f"regexp_extract_all({text}, {literal(f'(?s).{{0,{_CHUNK}}}')}, 0)"
+
+
+def cut_chunks(pieces: Sql, begin: Sql, end: Sql) -> Sql:
+    """Like :func:`cut` on the text whose :func:`chunks` are given, in a time that does not depend on the offsets."""
+    around = between(pieces, "_chunk", f"greatest(_chunk, least(int(_end DIV {_CHUNK}), size({pieces}) - 1))")
+    return let(
+        _begin=f"greatest({begin}, 0)",
+        _end=end,
+        _chunk=f"least(int(_begin DIV {_CHUNK}), size({pieces}) - 1)",
+        then=f"substring(array_join({around}, ''), _begin - _chunk * {_CHUNK} + 1, _end - _begin)",
+    )

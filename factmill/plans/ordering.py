@@ -31,10 +31,18 @@ def earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_totals_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **sums: Column) -> DataFrame:
+    """Add a column for each of ``sums``: its total over the earlier rows of the group, 0 in the first row.
+
+    Keys and summed values must not be null, and ``order`` must leave no ties. Without keys all rows are one group.
+    """
+    blocks = in_blocks(df, keys, order)
+    per_block = blocks.groupBy(*keys, BLOCK).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    inherited = {name: F.coalesce(F.sum(name).over(earlier_blocks(keys)), F.lit(0)) for name in sums}
+    totals = {name: F.col(name) + F.sum(value).over(within_block(keys, order)) - value for name, value in sums.items()}
+    return blocks.join(per_block.withColumns(inherited), [*keys, BLOCK]).withColumns(totals).select(*df.columns, *sums)
+
+
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 0. Keys must not be null, and ``order`` must leave no ties."""
-    blocks = in_blocks(df, keys, order)
-    rows_before = F.coalesce(F.sum("count").over(earlier_blocks(keys)), F.lit(0))
-    offsets = blocks.groupBy(*keys, BLOCK).count().select(*keys, BLOCK, rows_before.alias("_offset"))
-    position = F.col("_offset") + F.row_number().over(within_block(keys, order)) - 1
-    return blocks.join(offsets, [*keys, BLOCK]).select(*df.columns, position.alias(name))
+    return with_totals_before(df, keys, order, **{name: F.lit(1)})

@@ -25,9 +25,8 @@ class SizeLimit:
         return rows <= self.rows and (size or 0) <= self.bytes
 
     def fetch(self, df: DataFrame) -> pa.Table | None:
-        """The whole table if it is within the limit, else None. At most one row too many is ever read."""
-        table = df.limit(self.rows + 1).toArrow()
-        return table if table.num_rows <= self.rows and table.nbytes <= self.bytes else None
+        """The whole table if it is within the limit, else None. It is measured before any row leaves the executors."""
+        return df.toArrow() if self.admits(df) else None
 
 
 BROADCAST_LIMIT = SizeLimit(rows=1_000_000, bytes=64 * 2**20)
@@ -48,10 +47,11 @@ def spread(df: DataFrame, *cluster_by: str, bytes_per_core: int = SMALLEST_SPLIT
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(df) < cores * bytes_per_core and len(df.inputFiles()) < cores:
+    if estimated_bytes(df) < cores * bytes_per_core and len(df.inputFiles()) < cores:
         return df.repartitionByRange(cores, *cluster_by) if cluster_by else df.repartition(cores)
     return df.repartitionByRange(*cluster_by) if cluster_by else df
 
 
-def _estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's guess at a table's size, which costs no job. It is the file size for a plain scan."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
