@@ -60,7 +60,7 @@ class Annotator(ABC):
 class RuleAnnotator(Annotator):
     """Annotates with built-in expressions only: a gazetteer gives entity tags, a lexicon lemmas and edges.
 
-    With word lists within ``limit`` the whole annotation is a projection, which also runs on streams.
+    With word lists within ``limit`` the whole annotation is a projection. Lists of any size work on streams.
     """
 
     def __init__(

@@ -1,26 +1,45 @@
 """Looking up every token of a row in a table, without taking the row apart where that can be avoided."""
 
 import json
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
 from factmill.functions.arrays import each, let
 from factmill.functions.quoting import Sql
 from factmill.plans.sizing import SizeLimit
 from factmill.plans.skew import skew_join
+from factmill.plans.workspace import new_folder
+from factmill.sources.files import in_task, qualified
 
 INLINE_LIMIT = SizeLimit(rows=100_000, bytes=4 * 2**20)
 
 _KEYS_PER_BUCKET = 3
 
 
+def _stored_values(keys: pa.Array, folder: str) -> pa.Array:
+    """Replace the keys in nested lists by their values. The stored table is scanned, and only their rows are kept."""
+    if pa.types.is_list(keys.type):
+        borders = np.cumsum([0, *keys.value_lengths().fill_null(0).to_numpy()])
+        return pa.ListArray.from_arrays(borders, _stored_values(keys.flatten(), folder), mask=keys.is_null())
+    file_system, path = in_task(folder)
+    rows = pq.read_table(path, filesystem=file_system, filters=pc.field("key").isin(keys.unique()), use_threads=False)
+    return rows["value"].take(pc.index_in(keys, rows["key"], skip_nulls=True)).combine_chunks()
+
+
 class Lookup:
     """A table of unique string ``key`` and any ``value``, consulted for the elements of nested arrays.
 
-    A table within ``limit`` becomes a constant of the plan, so rows are served where they are: no shuffle, and legal
-    on streams. A larger table, whose ``content`` is None, is joined with the exploded keys of a batch DataFrame.
+    A table within ``limit`` becomes a constant of the plan, so rows are served where they are, without a shuffle.
+    A larger table, whose ``content`` is None, is joined with the exploded keys. A stream could not put its rows
+    together again without state, so for a stream the table is stored, and each batch of rows reads its own keys.
     """
 
     def __init__(self, table: DataFrame, limit: SizeLimit = INLINE_LIMIT):
@@ -35,7 +54,12 @@ class Lookup:
         null for a key that the table lacks.
         """
         if self._buckets is None:
-            return self._map_by_join(df, items, key, result, output)
+            keyed = df.withColumn("_items", F.expr(items))
+            keys = F.expr(f"transform(_items, items -> transform(items, item -> {key}))")
+            found = self._found_in_store(keyed, keys) if df.isStreaming else self._found_by_join(keyed, keys)
+            served = let(key=key, then=result)
+            mapped = f"zip_with(_items, _found, (items, found) -> zip_with(items, found, (item, value) -> {served}))"
+            return found.withColumn(output, F.expr(mapped)).drop("_items", "_found")
         served = let(key=key, value="try_element_at(_buckets[pmod(hash(key), size(_buckets))], key)", then=result)
         mapped = each(items, f"items -> {each('items', f'item -> {served}')}")
         return df.withColumn("_buckets", self._buckets).withColumn(output, F.expr(mapped)).drop("_buckets")
@@ -48,33 +72,43 @@ class Lookup:
         layout = f"array<map<string,{self._table.schema['value'].dataType.simpleString()}>>"
         return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), layout)
 
-    def _map_by_join(self, df: DataFrame, items: Sql, key: Sql, result: Sql, output: str) -> DataFrame:
+    @cached_property
+    def _folder(self) -> str:
+        spark = self._table.sparkSession
+        folder = qualified(spark, new_folder(spark, "lookup"))
+        self._table.write.parquet(folder)
+        return folder
+
+    def _found_in_store(self, df: DataFrame, keys: Column) -> DataFrame:
+        folder, layout = self._folder, ArrayType(ArrayType(self._table.schema.toNullable()["value"].dataType))
+
+        @F.arrow_udf(layout)
+        def look_up(keys: pa.Array) -> pa.Array:
+            return _stored_values(keys, folder).cast(to_arrow_type(layout))
+
+        # A generator of one row keeps the nested lambdas out of the Python call, where Spark cannot plan them.
+        return df.withColumn("_found", F.explode(F.array(keys))).withColumn("_found", look_up("_found"))
+
+    def _found_by_join(self, df: DataFrame, keys: Column) -> DataFrame:
         # A digest of its keys identifies a row: unlike a generated id it is the same when a task is run again.
-        rows = (
-            df.withColumn("_items", F.expr(items))
-            .withColumn("_keys", F.expr(f"transform(_items, items -> transform(items, item -> {key}))"))
-            .withColumn("_digest", F.unhex(F.sha2(F.to_json("_keys"), 256)))
-        )
+        rows = df.withColumn("_keys", keys).withColumn("_digest", F.unhex(F.sha2(F.to_json("_keys"), 256)))
 
         def in_order(position: str) -> Column:
             # An empty array explodes into one row without a position, which the slice leaves out again.
             gathered = F.sort_array(F.collect_list(F.struct(position, "value")))["value"]
             return F.slice(gathered, 1, F.count(position).cast("int"))
 
-        keys = (
+        exploded = (
             rows.select("_digest", "_keys")
             .distinct()
             .select("_digest", F.posexplode_outer("_keys").alias("outer", "keys"))
             .select("_digest", "outer", F.posexplode_outer("keys").alias("inner", "key"))
         )
         values = (
-            skew_join(keys, self._table, ["key"], "left")
+            skew_join(exploded, self._table, ["key"], "left")
             .groupBy("_digest", "outer")
             .agg(in_order("inner").alias("value"))
             .groupBy("_digest")
             .agg(in_order("outer").alias("_found"))
         )
-        served = let(key=key, then=result)
-        mapped = f"zip_with(_items, _found, (items, found) -> zip_with(items, found, (item, value) -> {served}))"
-        joined = skew_join(rows, values, ["_digest"], "left")
-        return joined.withColumn(output, F.expr(mapped)).drop("_items", "_keys", "_digest", "_found")
+        return skew_join(rows, values, ["_digest"], "left").drop("_keys", "_digest")

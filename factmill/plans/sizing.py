@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Spark cuts files into splits between these two sizes.
@@ -20,13 +20,26 @@ class SizeLimit:
 
     def admits(self, df: DataFrame) -> bool:
         """Measure a table. Its bytes are those of its rows written out as text."""
-        row_bytes = F.octet_length(F.struct(*df.columns).cast("string"))
-        rows, size = df.agg(F.count("*"), F.sum(row_bytes)).collect()[0]
+        rows, size = df.agg(F.count("*"), F.sum(_row_bytes())).collect()[0]
         return rows <= self.rows and (size or 0) <= self.bytes
 
     def fetch(self, df: DataFrame) -> pa.Table | None:
-        """The whole table if it is within the limit, else None. It is measured before any row leaves the executors."""
-        return df.toArrow() if self.admits(df) else None
+        """The whole table if it is within the limit, else None.
+
+        At most one row too many is read. These rows are measured on an executor, which sends only nulls if they
+        are too large.
+        """
+        part = F.spark_partition_id().alias("part")
+        head = df.limit(self.rows + 1).coalesce(1).select(F.struct("*").alias("row"), _row_bytes().alias("bytes"), part)
+        whole = Window.partitionBy("part")
+        fits = (F.count("*").over(whole) <= self.rows) & (F.sum("bytes").over(whole) <= self.bytes)
+        judged = head.select(fits.alias("fits"), F.when(fits, F.col("row")).alias("row"))
+        rows = judged.select("fits", "row.*").toArrow()
+        return rows.remove_column(0) if not rows or rows[0][0].as_py() else None
+
+
+def _row_bytes() -> Column:
+    return F.octet_length(F.struct("*").cast("string"))
 
 
 BROADCAST_LIMIT = SizeLimit(rows=1_000_000, bytes=64 * 2**20)

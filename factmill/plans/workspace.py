@@ -13,7 +13,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="factmill-")
     if context.getCheckpointDir() is None:
@@ -32,12 +32,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write a result as a table and read it back.
 
     Loops use this instead of :func:`checkpoint`: a checkpoint keeps the size estimate of its plan, which every join
     multiplies, while a table gives the optimizer the true size.
     """
     path = new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

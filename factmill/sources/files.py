@@ -1,5 +1,8 @@
-"""Read-only questions to whichever file system a path names."""
+"""Small requests to whichever file system a path names."""
 
+from collections.abc import Iterable
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -30,3 +33,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
+
+
+def make_folders(spark: SparkSession, path: str, inside: Iterable[str] = ()) -> None:
+    """Make a folder, those above it and the named ones ``inside`` it, unless they exist."""
+    file_system, location = _locate(spark, path)
+    for folder in (location, *(location.suffix(f"/{name}") for name in inside)):
+        file_system.mkdirs(folder)
+
+
+def in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """For Python code on an executor: the Arrow file system of a :func:`qualified` path, and the path within it."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
