@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from factmill.errors import InvalidCall
-from factmill.functions.arrays import between, length, let, sorted_distinct
-from factmill.functions.quoting import Sql, literal
+from factmill.functions.arrays import length, let, sorted_distinct
+from factmill.functions.quoting import Sql
+from factmill.functions.text import chunks, cut_chunks
 from factmill.model import Layer, sentences_type
 from factmill.sources.outputs import Table
 
 FAULTS = ("bad_offsets", "missing_tags", "broken_edges", "repeated_edges", "missing_graphs")
 
-_CHUNK = 256
-
 
 def require_columns(df: DataFrame, expected: StructType) -> None:
     """Refuse a table that lacks one of the expected columns or nested fields. Further fields are welcome."""
@@ -41,18 +40,20 @@ def _differences(actual: DataType, expected: DataType, path: str) -> list[str]:
     return problems
 
 
+def fully_annotated(df: DataFrame) -> DataFrame:
+    """The rows that have a text, sentences, and a graph for each of these."""
+    return df.where("text IS NOT NULL AND forall(sentences, s -> s.edges IS NOT NULL)")
+
+
 def _total(per_sentence: Sql) -> Sql:
     return f"coalesce(aggregate(sentences, 0, (total, s) -> total + {per_sentence}), 0)"
 
 
 def _bad_offsets() -> Sql:
-    # Reaching an offset means walking the string, so the text is cut into chunks that can be addressed directly.
-    chunks = f"regexp_extract_all(text, {literal(f'(?s).{{0,{_CHUNK}}}')}, 0)"
-    around = between("chunks", f"int(t.begin_char DIV {_CHUNK})", f"int(t.end_char DIV {_CHUNK})")
-    spelled = f"substring(array_join({around}, ''), t.begin_char % {_CHUNK} + 1, t.end_char - t.begin_char)"
+    spelled = cut_chunks("pieces", "t.begin_char", "t.end_char")
     inside = "0 <= t.begin_char AND t.begin_char <= t.end_char AND t.end_char <= text_length"
     misplaced = f"filter(s.tokens, t -> if({inside}, NOT {spelled} <=> t.word, TRUE))"
-    return let(text_length="length(text)", chunks=chunks, then=_total(length(misplaced)))
+    return let(text_length="length(text)", pieces=chunks("text"), then=_total(length(misplaced)))
 
 
 def with_fault_counts(articles: DataFrame) -> DataFrame:

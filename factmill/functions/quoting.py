@@ -29,7 +29,17 @@ def struct(**fields: Sql) -> Sql:
     return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"
 
 
+def anchored(regex: str) -> str:
+    r"""A Java regex that matches only whole values. An open ``\Q`` is closed, or it would quote the anchor too."""
+    closed = re.sub(r"(?s)(\\Q.*?)(?:\\E|\Z)|\\.", lambda one: rf"{one[1]}\E" if one[1] else one[0], regex)
+    return rf"\A(?:{closed})\z"
+
+
+def compiled_forms(regexes: Iterable[str]) -> list[str]:
+    """What must compile for :func:`fully_matches` to be safe: ``a)(b`` does so only anchored, others only bare."""
+    return [form for regex in regexes for form in (regex, anchored(regex))]
+
+
 def fully_matches(expression: Sql, regex: str) -> Sql:
     """Whether a regular expression matches the whole value."""
-    anchored = rf"\A(?:{regex})\z"
-    return f"{expression} RLIKE {literal(anchored)}"
+    return f"{expression} RLIKE {literal(anchored(regex))}"

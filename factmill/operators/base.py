@@ -13,7 +13,7 @@ from factmill.annotation.annotator import Annotator
 from factmill.annotation.imported import require_annotations, require_columns
 from factmill.errors import BadPattern, InvalidCall, UnknownType
 from factmill.functions.arrays import each
-from factmill.functions.quoting import Sql, identifier, struct
+from factmill.functions.quoting import Sql, compiled_forms, identifier, struct
 from factmill.model import ENTITY_TYPES, Layer
 
 Annotations = str | Annotator
@@ -125,7 +125,7 @@ class AnnotationExtractor(Extractor):
             annotations.require(self.layers)
         else:
             require_annotations(df, annotations, self.layers)
-        for regex in self.regexes:
+        for regex in compiled_forms(self.regexes):
             try:
                 df.sparkSession._jvm.java.util.regex.Pattern.compile(regex)
             except IllegalArgumentException as error:

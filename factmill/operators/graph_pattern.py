@@ -1,26 +1,53 @@
 """Matching a pattern against the dependency graph of each sentence."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from factmill.functions.arrays import flat_map, let, or_one_null, product
+from factmill.functions.arrays import each, flat_map, length, let, or_one_null, product
 from factmill.functions.dependencies import by_governor, sound_edges
 from factmill.functions.quoting import Sql, fully_matches, struct
 from factmill.model import Layer
 from factmill.operators.base import AnnotationExtractor
-from factmill.operators.patterns import Branch, GraphPattern, layers_read_by
+from factmill.operators.patterns import Branch, GraphPattern, Node, layers_read_by
 
 
 def _fits(branch: Branch) -> Sql:
     return f"({fully_matches('edge.reln', branch.relation)} AND {branch.node.test.on('get(s.tokens, edge.dep)')})"
 
 
+def _could_be_used(governor: Node, branches: Sequence[Branch]) -> Sql:
+    """Whether ``edge`` fits any relation at or below a node, going by its own two ends."""
+    here = f"{governor.test.on('get(s.tokens, edge.gov)')} AND ({' OR '.join(map(_fits, branches))})"
+    return " OR ".join([here, *(_could_be_used(one.node, one.branches) for one in branches if one.branches)])
+
+
+def _choices(branches: Sequence[Branch], governor: Sql) -> dict[str, Sql]:
+    """For each branch the ways to follow it from a token: edges, each with a way for every branch below it.
+
+    A negated branch, and an optional one that cannot be followed, have the one way null.
+    """
+    choices = {}
+    for k, branch in enumerate(branches):
+        ways = f"filter(get(outgoing, {governor}), edge -> {_fits(branch)})"
+        if below := _choices(branch.branches, "step.dep"):
+            way = struct(reln="step.reln", dep="step.dep", **{name: name for name in below})
+            ways = flat_map(ways, f"step -> {product(**below, then=way)}")
+        if branch.negated:
+            ways = f"if({length(ways)} = 0, array(NULL), array())"
+        choices[f"way{k}"] = or_one_null(ways) if branch.optional else ways
+    return choices
+
+
+def _named_values(branches: Sequence[Branch], path: Sql = "") -> Iterator[tuple[str | None, Sql]]:
+    for k, branch in enumerate(branches):
+        way = f"{path}way{k}"
+        yield from [(branch.name, f"{way}.reln"), (branch.node.name, f"s.tokens[{way}.dep].word")]
+        yield from _named_values(branch.branches, f"{way}.")
+
+
 def _bindings(pattern: GraphPattern) -> dict[str, Sql]:
-    """What each name stands for, in order of first appearance, given ``root`` and ``edge0``, ``edge1``, ..."""
-    named = [(pattern.root.name, "root.word")]
-    for k, branch in enumerate(pattern.branches):
-        named += [(branch.name, f"edge{k}.reln"), (branch.node.name, f"s.tokens[edge{k}.dep].word")]
+    """What each name stands for, in order of first appearance, given ``root`` and ``way0``, ``way1``, ..."""
     bindings = {}
-    for name, value in named:
+    for name, value in [(pattern.root.name, "root.word"), *_named_values(pattern.branches)]:
         if name is not None:
             bindings.setdefault(name, value)
     return bindings
@@ -29,8 +56,9 @@ def _bindings(pattern: GraphPattern) -> dict[str, Sql]:
 class GraphPatternExtractor(AnnotationExtractor):
     """Gives a row for each token that passes the first test and each choice of one fitting edge per relation.
 
-    ``match`` is the first node's word, and each name in the pattern adds a column. An optional relation stays unbound,
-    with its names null, only if no edge fits it.
+    ``match`` is the first node's word, and each name in the pattern adds a column. An edge fits only if the relations
+    below its node can be matched too. An optional relation stays unbound, with its names null, only if no edge fits it,
+    and a negated one demands that none does.
     """
 
     known_details = ("match_pos", "sentence_idx", "token_idx")
@@ -64,16 +92,11 @@ class GraphPatternExtractor(AnnotationExtractor):
         branches = self.pattern.branches
         match = struct(sentence_idx="s.idx", token_idx="root.i", bound=f"array({', '.join(self._values)})")
         if not branches:
-            return f"transform(roots, root -> {match})"
+            return each("roots", f"root -> {match}")
 
-        choices = {}
-        for k, branch in enumerate(branches):
-            fitting = f"filter(get(outgoing, root.i), edge -> {_fits(branch)})"
-            choices[f"edge{k}"] = or_one_null(fitting) if branch.optional else fitting
-        needs_edge = not all(branch.optional for branch in branches)
+        needs_edge = not all(branch.optional or branch.negated for branch in branches)
         roots = "filter(roots, root -> get(outgoing, root.i) IS NOT NULL)" if needs_edge else "roots"
-        relevant = f"{self.pattern.root.test.on('get(s.tokens, edge.gov)')} AND ({' OR '.join(map(_fits, branches))})"
         return let(
-            outgoing=by_governor(sound_edges("s.tokens", "s.edges", relevant)),
-            then=flat_map(roots, f"root -> {product(**choices, then=match)}"),
+            outgoing=by_governor(sound_edges("s.tokens", "s.edges", _could_be_used(self.pattern.root, branches))),
+            then=flat_map(roots, f"root -> {product(**_choices(branches, 'root.i'), then=match)}"),
         )

@@ -8,11 +8,16 @@ a node. Every relation leads from the first node. Nodes and relations may end in
 
 A *token pattern* is a sequence of ``[test]``, ``(pattern)`` and ``(?:pattern)``, each with an optional greedy ``*``,
 ``+`` or ``?``.
+
+That is the *basic* syntax. Beyond it, tests that must all pass are joined as in ``{lemma:a;pos:b}`` and
+``[lemma:a & pos:b]``, ``!>/regex/`` demands that no edge fits, a node in parentheses has relations of its own, and an
+element can be repeated ``{m}``, ``{m,}`` or ``{m,n}`` times.
 """
 
+import itertools
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -21,53 +26,74 @@ from factmill.functions.quoting import Sql, fully_matches, literal
 from factmill.model import Layer, layer_of
 
 _ATTRIBUTES = ("word", "lemma", "pos", "ner")
-_TEST = rf"(?:(?P<attribute>{'|'.join(_ATTRIBUTES)}):(?:(?P<value>\w+)|/(?P<regex>[^/]*)/))?"
-_NODE = re.compile(rf"\{{{_TEST}\}}(?:=(?P<name>\w+))?")
-_RELATION = re.compile(r" +(?P<optional>\?)?>/(?P<regex>[^/]*)/(?:=(?P<name>\w+))? +")
-_ELEMENT_START = re.compile(rf"\[{_TEST}\]|(?P<group>\((?P<plain>\?:)? *)")
+_TEST = re.compile(rf"(?P<attribute>{'|'.join(_ATTRIBUTES)}):(?:(?P<value>\w+)|/(?P<regex>[^/]*)/)")
+_NODE_START, _NODE_AND, _NODE_END = re.compile(r"\{"), re.compile(r" *; *"), re.compile(r"\}(?:=(?P<name>\w+))?")
+_TOKEN_START, _TOKEN_AND, _TOKEN_END = re.compile(r"\["), re.compile(r" *& *"), re.compile(r"\]")
+_RELATION = re.compile(r" +(?P<mode>[?!]?)>/(?P<regex>[^/]*)/(?:=(?P<name>\w+))? +")
+_BRANCHING_START = re.compile(r"\( *")
+_GROUP_START = re.compile(r"\((?P<plain>\?:)? *")
 _GROUP_END = re.compile(r" *\)")
 _REPEAT = re.compile(r"[*+?]?")
+_COUNT = re.compile(r"\{(?P<least>[0-9]{1,9})(?P<comma>,(?P<most>[0-9]{1,9})?)?\}")
 _SEPARATOR = re.compile(r" +(?=[\[(])")
 _END = re.compile(r"\Z")
 
+# Counted repetitions are written out, and each single-token element becomes an expression of the plan.
+_MAX_WRITTEN_OUT = 64
+
 
 @dataclass(frozen=True)
 class TokenTest:
-    """A condition on one attribute of a token; without an attribute, any token passes."""
+    """A condition on one attribute of a token, and those that must ``also`` hold. Without any, every token passes."""
 
     attribute: str | None = None
     value: str | None = None
     regex: str | None = None
+    also: tuple["TokenTest", ...] = ()
 
     def __post_init__(self):
         if self.attribute not in (None, *_ATTRIBUTES):
             raise BadPattern(f"A test reads one of {', '.join(_ATTRIBUTES)}, not {self.attribute!r}.")
 
+    @property
+    def conditions(self) -> tuple["TokenTest", ...]:
+        """The test as conditions on one attribute each."""
+        own = (replace(self, also=()),) if self.attribute else ()
+        return (*own, *(condition for other in self.also for condition in other.conditions))
+
     def on(self, token: Sql) -> Sql:
-        """The condition as an expression."""
-        if self.attribute is None:
-            return "TRUE"
-        attribute = f"{token}.{self.attribute}"
-        return f"{attribute} = {literal(self.value)}" if self.regex is None else fully_matches(attribute, self.regex)
+        """The test as an expression."""
+        parts = (
+            f"{token}.{one.attribute} = {literal(one.value)}"
+            if one.regex is None
+            else fully_matches(f"{token}.{one.attribute}", one.regex)
+            for one in self.conditions
+        )
+        return f"({' AND '.join(parts) or 'TRUE'})"
 
     @property
     def lemmas(self) -> tuple[str, ...]:
         """The one lemma that passes, if the test names it."""
-        return (self.value,) if self.attribute == "lemma" and self.regex is None else ()
+        return tuple(one.value for one in self.conditions if one.attribute == "lemma" and one.regex is None)[:1]
+
+    @property
+    def regexes(self) -> tuple[str, ...]:
+        """The regular expressions in the test."""
+        return tuple(one.regex for one in self.conditions if one.regex is not None)
 
 
 def layers_read_by(tests: Iterable[TokenTest]) -> Layer:
     """The annotation layers that some tests look at."""
-    return reduce(or_, (layer_of(test.attribute) for test in tests if test.attribute), Layer.WORDS)
+    return reduce(or_, (layer_of(one.attribute) for test in tests for one in test.conditions), Layer.WORDS)
 
 
 class _Cursor:
     """Reads a written pattern from left to right."""
 
-    def __init__(self, written: str):
+    def __init__(self, written: str, basic: bool):
         if not isinstance(written, str):
             raise InvalidCall(f"The pattern must be a constant string, not {written!r}.")
-        self._written, self._position = written.strip(" "), 0
+        self._written, self._position, self._basic = written.strip(" "), 0, basic
 
     def accept(self, piece: re.Pattern) -> re.Match | None:
         if found := piece.match(self._written, self._position):
@@ -79,9 +105,18 @@ class _Cursor:
             return found
         raise BadPattern(f"Expected {what} at position {self._position} of the pattern {self._written!r}.")
 
+    def beyond_basic(self, what: str) -> None:
+        if self._basic:
+            raise BadPattern(f"The basic syntax has no {what}, as at position {self._position} of {self._written!r}.")
 
-def _test_in(found: re.Match) -> TokenTest:
-    return TokenTest(found["attribute"], found["value"], found["regex"])
+    def test(self, joiner: re.Pattern) -> TokenTest:
+        if not (first := self.accept(_TEST)):
+            return TokenTest()
+        others = []
+        while self.accept(joiner):
+            self.beyond_basic("joined tests")
+            others.append(TokenTest(**self.expect(_TEST, "a test").groupdict()))
+        return TokenTest(**first.groupdict(), also=tuple(others))
 
 
 @dataclass(frozen=True)
@@ -94,12 +129,27 @@ class Node:
 
 @dataclass(frozen=True)
 class Branch:
-    """An edge whose name matches ``relation``, from the first node to ``node``. If named, it gives the edge's name."""
+    """An edge whose name matches ``relation`` and that leads to ``node``, from which further ``branches`` may lead.
+
+    If named, it gives the edge's name.
+    """
 
     relation: str
     node: Node = Node()
     optional: bool = False
     name: str | None = None
+    negated: bool = False
+    branches: tuple["Branch", ...] = ()
+
+    def __post_init__(self):
+        if self.negated and (self.optional or any(one.name or one.node.name for one in _descend([self]))):
+            raise BadPattern("A negated relation binds nothing, so it can neither be optional nor hold a name.")
+
+
+def _descend(branches: Iterable[Branch]) -> Iterator[Branch]:
+    for branch in branches:
+        yield branch
+        yield from _descend(branch.branches)
 
 
 @dataclass(frozen=True)
@@ -110,39 +160,56 @@ class GraphPattern:
     branches: tuple[Branch, ...] = ()
 
     @classmethod
-    def parse(cls, written: str) -> "GraphPattern":
-        """Read the written form."""
-        cursor = _Cursor(written)
-
-        def node() -> Node:
-            found = cursor.expect(_NODE, "a node")
-            return Node(_test_in(found), found["name"])
-
-        root, branches = node(), []
-        while relation := cursor.accept(_RELATION):
-            branches.append(Branch(relation["regex"], node(), bool(relation["optional"]), relation["name"]))
+    def parse(cls, written: str, basic: bool = False) -> "GraphPattern":
+        """Read the written form; with ``basic``, refuse anything beyond the basic syntax."""
+        cursor = _Cursor(written, basic)
+
+        def operand() -> GraphPattern:
+            if cursor.accept(_BRANCHING_START):
+                cursor.beyond_basic("parentheses")
+                inner = with_relations()
+                cursor.expect(_GROUP_END, "a closing parenthesis")
+                return inner
+            cursor.expect(_NODE_START, "a node")
+            return cls(Node(cursor.test(_NODE_AND), cursor.expect(_NODE_END, "the end of a node")["name"]))
+
+        def with_relations() -> GraphPattern:
+            first, branches = operand(), []
+            while relation := cursor.accept(_RELATION):
+                if negated := relation["mode"] == "!":
+                    cursor.beyond_basic("negation")
+                optional, below = relation["mode"] == "?", operand()
+                branches.append(
+                    Branch(relation["regex"], below.root, optional, relation["name"], negated, below.branches)
+                )
+            return cls(first.root, (*first.branches, *branches))
+
+        pattern = with_relations()
         cursor.expect(_END, "a relation and a node")
-        return cls(root, tuple(branches))
+        return pattern
 
     @property
     def nodes(self) -> tuple[Node, ...]:
         """All nodes, the first one first."""
-        return (self.root, *(branch.node for branch in self.branches))
+        return (self.root, *(branch.node for branch in _descend(self.branches)))
 
     @property
     def regexes(self) -> tuple[str, ...]:
         """The regular expressions in the pattern."""
-        in_nodes = (node.test.regex for node in self.nodes if node.test.regex is not None)
-        return (*in_nodes, *(branch.relation for branch in self.branches))
+        in_nodes = (regex for node in self.nodes for regex in node.test.regexes)
+        return (*in_nodes, *(branch.relation for branch in _descend(self.branches)))
 
 
 @dataclass(frozen=True)
 class Element:
-    """One token or a group in a token pattern. ``repeat`` is empty, ``*``, ``+`` or ``?``."""
+    """One token or a group in a token pattern. ``repeat`` is empty, ``*``, ``+`` or ``?``.
+
+    A capturing group has its number, from 1, in ``capture``. The copies that :meth:`counted` makes share theirs.
+    """
 
     body: "TokenTest | TokenPattern"
     repeat: str = ""
-    capture: bool = False
+    capture: int = 0
 
     @property
     def required_tests(self) -> tuple[TokenTest, ...]:
@@ -151,6 +218,22 @@ class Element:
             return ()
         return (self.body,) if isinstance(self.body, TokenTest) else self.body.required_tests
 
+    @property
+    def width(self) -> int:
+        """The number of single-token elements in this one."""
+        return 1 if isinstance(self.body, TokenTest) else sum(inner.width for inner in self.body.elements)
+
+    def counted(self, least: int, most: int | None) -> "Element":
+        """A group that matches this element from ``least`` to ``most`` times, greedily. None sets no upper bound."""
+        if most is not None and most < max(least, 1):
+            raise BadPattern(f"A repetition cannot go from {least} to {most} times.")
+        if (most or least) * self.width > _MAX_WRITTEN_OUT:
+            raise BadPattern(f"A counted repetition may stand for at most {_MAX_WRITTEN_OUT} elements; use * or +.")
+        further = () if most else (Element(TokenPattern((self,)), "*"),)
+        for _ in range(least, most or 0):
+            further = (Element(TokenPattern((self, *further)), "?"),)
+        return Element(TokenPattern((self,) * least + further))
+
 
 @dataclass(frozen=True)
 class TokenPattern:
@@ -159,16 +242,27 @@ class TokenPattern:
     elements: tuple[Element, ...]
 
     @classmethod
-    def parse(cls, written: str) -> "TokenPattern":
-        """Read the written form."""
-        cursor = _Cursor(written)
+    def parse(cls, written: str, basic: bool = False) -> "TokenPattern":
+        """Read the written form; with ``basic``, refuse anything beyond the basic syntax."""
+        cursor, numbers = _Cursor(written, basic), itertools.count(1)
 
-        def element() -> Element:
-            start = cursor.expect(_ELEMENT_START, "a token or a group")
-            body = sequence() if start["group"] else _test_in(start)
-            if start["group"]:
+        def once() -> Element:
+            if group := cursor.accept(_GROUP_START):
+                capture, body = 0 if group["plain"] else next(numbers), sequence()
                 cursor.expect(_GROUP_END, "the end of a group")
-            return Element(body, cursor.accept(_REPEAT)[0], bool(start["group"]) and not start["plain"])
+                return Element(body, capture=capture)
+            cursor.expect(_TOKEN_START, "a token or a group")
+            test = cursor.test(_TOKEN_AND)
+            cursor.expect(_TOKEN_END, "the end of a token")
+            return Element(test)
+
+        def element() -> Element:
+            single = once()
+            if not (count := cursor.accept(_COUNT)):
+                return replace(single, repeat=cursor.accept(_REPEAT)[0])
+            cursor.beyond_basic("counted repetition")
+            most = count["most"] if count["comma"] else count["least"]
+            return single.counted(int(count["least"]), most and int(most))
 
         def sequence() -> TokenPattern:
             elements = [element()]
@@ -190,19 +284,24 @@ class TokenPattern:
     def tests(self) -> tuple[TokenTest, ...]:
         """The distinct tests that not every token passes."""
         bodies = (element.body for element in self._walk())
-        return tuple(dict.fromkeys(body for body in bodies if isinstance(body, TokenTest) and body.attribute))
+        return tuple(dict.fromkeys(body for body in bodies if isinstance(body, TokenTest) and body.conditions))
 
     @property
     def required_tests(self) -> tuple[TokenTest, ...]:
         """The tests that some token of every match passes."""
         return tuple(test for element in self.elements for test in element.required_tests)
 
+    @property
+    def captures(self) -> tuple[int, ...]:
+        """The number of each capturing group, in the order in which they open."""
+        return tuple(element.capture for element in self._walk() if element.capture)
+
     @property
     def group_count(self) -> int:
-        """The number of capturing groups."""
-        return sum(element.capture for element in self._walk())
+        """The number of capturing groups as written."""
+        return max(self.captures, default=0)
 
     @property
     def regexes(self) -> tuple[str, ...]:
         """The regular expressions in the pattern."""
-        return tuple(test.regex for test in self.tests if test.regex is not None)
+        return tuple(regex for test in self.tests for regex in test.regexes)

@@ -49,6 +49,15 @@ def graph_optional_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_articles(spark, data_dir, GraphPatternExtractor(pattern, details=["sentence_idx"]))
 
 
+def graph_nested_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intended donations: who plans, hopes, wants or decides to donate what, and to whom, unless that is denied."""
+    pattern = (
+        "{lemma:/plan|hope|want|decide/;pos:/VB|VBG|VBP|VBZ/} !>/neg/ {} >/nsubj/ {}=donor "
+        ">/xcomp/ ({lemma:donate} >/dobj/ {}=gift ?>/prep_to/ {}=recipient)"
+    )
+    return _from_articles(spark, data_dir, GraphPatternExtractor(pattern, details=["sentence_idx"]))
+
+
 def relations_all_verbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subject, object and verb for every verb that has both; also the SQL view ``verb_relations``."""
     pattern = "{}=verb >/nsubj|agent/ {}=subject >/dobj/ {}=object"
@@ -74,6 +83,15 @@ def token_pattern_repeated_group(spark: SparkSession, data_dir: str) -> DataFram
     return _from_articles(spark, data_dir, TokenPatternExtractor(pattern, details=["match_pos"]))
 
 
+def token_pattern_counted_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who gave how many of which goods, with a few other words allowed in between."""
+    pattern = (
+        "([ner:/PERSON|ORGANIZATION/]+) []{0,2} [lemma:/donate|give|send|offer/ & pos:/VBD|VBN|VBP|VBZ/] []{0,3} "
+        "([ner:NUMBER]) ([pos:/JJ|NN|NNS/ & ner:/O|MISC/]{1,3})"
+    )
+    return _from_articles(spark, data_dir, TokenPatternExtractor(pattern, details=["match_pos"]))
+
+
 def chained_extractors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One extractor fed with another's output: the amounts in articles that name a watched organization."""
     watched = DictionaryExtractor("ORGANIZATION", read_table(spark, data_dir, "watchlist"), details=["watch_id"])

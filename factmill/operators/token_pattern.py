@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 from factmill.functions.arrays import each, flat_map, let, scan
 from factmill.functions.quoting import Sql, literal, struct
-from factmill.functions.text import cut
+from factmill.functions.text import chunks, cut_chunks
 from factmill.model import Layer
 from factmill.operators.base import AnnotationExtractor
 from factmill.operators.patterns import Element, TokenPattern, TokenTest, layers_read_by
@@ -80,19 +80,23 @@ def find_spans(pattern: TokenPattern, tokens: Sql) -> Sql:
         f"slice(reverse({from_the_right}), 1, size({tokens}))",
         f"(flags, i) -> concat('<', flags, lpad(string(i), {_DIGITS}, '0'))",
     )
-    regex = literal(_as_regex(pattern, (), paths))
-    groups = ", ".join(f"regexp_extract_all(code, {regex}, {group})" for group in range(pattern.group_count + 1))
+    regex, numbers = literal(_as_regex(pattern, (), paths)), (0, *pattern.captures)
+    groups = ", ".join(f"regexp_extract_all(code, {regex}, {group})" for group in range(len(numbers)))
     covered = struct(
         first=f"int(substring(captures[k], {len(paths) + 2}, {_DIGITS}))", last=f"int(right(captures[k], {_DIGITS}))"
     )
     spans = each("groups", f"captures -> if(captures[k] = '', NULL, {covered})")
+    if numbers != tuple(range(len(numbers))):
+        # Of the copies of a counted group, the one that matched last speaks for all.
+        copies = ([f"copies[{k}]" for k, own in enumerate(numbers) if own == n] for n in range(max(numbers) + 1))
+        spans = let(copies=spans, then=f"array({', '.join(f'array_max(array({", ".join(one)}))' for one in copies)})")
     search = let(
         code=f"array_join({codes}, '')",
         groups=f"array({groups})",
         then=f"array_compact(transform(groups[0], (whole, k) -> if(whole = '', NULL, {spans})))",
     )
     # Most sentences lack a token that every match needs, and plain values are the cheapest to look for.
-    required = sorted(dict.fromkeys(pattern.required_tests), key=lambda test: test.regex is not None)
+    required = sorted(dict.fromkeys(pattern.required_tests), key=lambda test: len(test.regexes))
     possible = " AND ".join(f"exists({tokens}, token -> {test.on('token')})" for test in required)
     return f"if({possible or 'TRUE'}, {search}, NULL)"
 
@@ -111,8 +115,12 @@ class TokenPatternExtractor(AnnotationExtractor):
         self.regexes = self.pattern.regexes
 
     def matches(self, text: Sql, sentences: Sql) -> Sql:
-        covered = cut("whole_text", "s.tokens[one.first].begin_char", "s.tokens[one.last].end_char")
-        match = struct(sentence_idx="s.idx", texts=each("spans", f"one -> {covered}"))
+        extent = struct(begin_char="s.tokens[one.first].begin_char", end_char="s.tokens[one.last].end_char")
+        match = struct(sentence_idx="s.idx", extents=each("spans", f"one -> {extent}"))
         found = flat_map(sentences, f"s -> {each(find_spans(self.pattern, 's.tokens'), f'spans -> {match}')}")
-        rows = self._rows(found, [f"m.texts[{k}]" for k in range(len(self.results))], sentence_idx="m.sentence_idx")
-        return let(whole_text=text, then=f"if(whole_text IS NULL, NULL, {rows})")
+        extents = (f"m.extents[{k}]" for k in range(len(self.results)))
+        texts = [cut_chunks("pieces", f"{one}.begin_char", f"{one}.end_char") for one in extents]
+        rows = let(pieces=chunks("whole_text"), then=self._rows("located", texts, sentence_idx="m.sentence_idx"))
+        return let(
+            whole_text=text, located=found, then=f"if(whole_text IS NOT NULL AND size(located) > 0, {rows}, NULL)"
+        )

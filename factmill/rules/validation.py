@@ -1,6 +1,7 @@
 """Checking registered extraction calls before any text is read.
 
 A rule names an ``extractor`` and lists ``args``, each a ``kind`` (string, bool, int or column) and a ``val``.
+Its patterns keep to the basic syntax of :mod:`factmill.operators.patterns`.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factmill.errors import BadDictionary, BadPattern, InvalidCall
+from factmill.functions.quoting import compiled_forms
 from factmill.functions.row_wise import row_wise
 from factmill.operators.base import AnnotationExtractor, Extractor, entity_types
 from factmill.operators.entities import EntityExtractor
@@ -73,7 +75,7 @@ def _check_call(extractor: str | None, args: list[dict | None] | None) -> dict:
             entity_types(values[0])
             return verdict | {"columns": Extractor.results, "file_name": values[1]}
         if extractor in _PATTERN_TYPES:
-            verdict["regexes"] = _PATTERN_TYPES[extractor].parse(values[0]).regexes
+            verdict["regexes"] = compiled_forms(_PATTERN_TYPES[extractor].parse(values[0], basic=True).regexes)
         return verdict | {"columns": annotation_extractor(extractor, values).columns}
     except InvalidCall as error:
         return verdict | {"status": error.status, "message": f"Argument 1 ({SIGNATURES[extractor][0][0]}): {error}"}

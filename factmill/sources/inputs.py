@@ -22,6 +22,7 @@ SCHEMAS = {
     "post_revisions": "revision_id bigint, post_id bigint, revised_at timestamp, kind string, text string",
     "feed_lines": "line_id bigint, file_name string, payload string",
     "parsed_articles": article_schema(),
+    "labelled_posts": f"post_id bigint, text string, sentences {sentences_type().simpleString()}",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "dictionary_entries": "entry_id bigint, entity string, entry string",
     "dictionary_edits": "edit_id bigint, edited_at timestamp, kind string, entity string, entry string",

@@ -175,34 +175,65 @@ def edges_of(sentence):
     return sorted({edge for edge in listed if edge[0] in known and edge[2] in known and edge[1] is not None})
 
 
+def _passes_one(test, token):
+    attribute, value = test.split(":", 1)
+    if token[attribute] is None or value[0] != "/":
+        return token[attribute] == value
+    expression, _, quoted = value[1:-1].partition(r"\Q")
+    return bool(re.fullmatch(expression + re.escape(quoted), token[attribute]))
+
+
 def passes(test, token):
     """``test`` is written as in a pattern."""
-    if not test:
-        return True
-    attribute, value = test.split(":", 1)
-    if token[attribute] is None:
-        return False
-    return bool(re.fullmatch(value[1:-1], token[attribute])) if value[0] == "/" else token[attribute] == value
+    return all(_passes_one(one, token) for one in re.split(";| & ", test) if one)
+
+
+@cache
+def _pattern_tree(pattern):
+    """A node is its test, its name and its relations, each a mode, an expression, a name and a node."""
+    governors, pieces = [], r"(?:([?!]?)>/(.*?)/(?:=(\w+))? )?(\(?)\{(.*?)\}(?:=(\w+))?(\)*)"
+    for *relation, opens, test, name, closes in re.findall(pieces, pattern):
+        node = (test, name, [])
+        if governors:
+            governors[-1][2].append((*relation, node))
+        if opens or not governors:
+            governors.append(node)
+        del governors[len(governors) - len(closes) :]
+    return governors[0]
+
+
+def _unbound(edge_name, node):
+    below = (_unbound(name, inner) for *_, name, inner in node[2])
+    return {edge_name: None, node[1]: None} | {name: None for one in below for name in one}
+
+
+def _bindings(node, token, tokens, edges):
+    test, name, relations = node
+    if not passes(test, token):
+        return []
+    options = []
+    for mode, expression, edge_name, below in relations:
+        fitting = [
+            {edge_name: reln} | bound
+            for gov, reln, dep in edges
+            if gov == token["i"] and re.fullmatch(expression, reln)
+            for bound in _bindings(below, tokens[dep], tokens, edges)
+        ]
+        otherwise = [_unbound(edge_name, below)] * (not fitting)
+        options.append({"": fitting, "?": fitting + otherwise, "!": otherwise}[mode])
+    choices = ([{name: token["word"]}, *choice] for choice in itertools.product(*options))
+    return [
+        {key: next(one[key] for one in choice if key in one) for part in choice for key in part} for choice in choices
+    ]
 
 
 def graph_matches(pattern, sentences):
-    """For each match a dict of ``match`` and the names in the pattern."""
-    (root_test, root_name), *nodes = re.findall(r"\{(.*?)\}(?:=(\w+))?", pattern)
-    relations = re.findall(r"(\??)>/(.*?)/(?:=(\w+))?", pattern)
+    """For each match a dict of ``match`` and the names in the pattern, in order of first appearance."""
     for sentence in sentences or []:
         tokens, edges = sentence["tokens"] or [], edges_of(sentence)
-        for root in (token for token in tokens if passes(root_test, token)):
-            options = []
-            for (optional, expression, edge_name), (test, name) in zip(relations, nodes):
-                fitting = [
-                    {edge_name: reln, name: tokens[dep]["word"]}
-                    for gov, reln, dep in edges
-                    if gov == root["i"] and re.fullmatch(expression, reln) and passes(test, tokens[dep])
-                ]
-                options.append(fitting or ([{edge_name: None, name: None}] if optional else []))
-            for choice in itertools.product(*options):
-                bound = {name: value for one in choice for name, value in one.items()}
-                yield {"match": root["word"], root_name: root["word"], **bound}
+        for root in tokens:
+            for bound in _bindings(_pattern_tree(pattern), root, tokens, edges):
+                yield {"match": root["word"]} | {name: value for name, value in bound.items() if name}
 
 
 def verb_triples(lemma, sentences):
@@ -231,6 +262,26 @@ def surface(text, tokens):
     return text[max(tokens[0]["begin_char"], 0) : max(tokens[-1]["end_char"], 0)] if tokens else None
 
 
+def rule_matches(rule, text, sentences, dictionaries):
+    """The result values of each match of a valid rule."""
+    extractor, first, second = rule["extractor"], *(arg["val"] for arg in rule["args"][:2])
+    if text is None:
+        return []
+    if extractor == "entity":
+        found = [run for _, run in entity_runs(all_tokens(sentences), [first.upper()])]
+        parts = [run[:1] + run[1:][-1:] for run in found] if second == "true" else [[t] for run in found for t in run]
+        return [(spell(tokens),) for tokens in parts]
+    if extractor == "dictionary":
+        entries = dictionaries[second][first.upper()]
+        return [(entry,) for entry in entries if len(entries) == 1 or entry in text]
+    if extractor == "token_pattern":
+        return [tuple(surface(text, tokens) for tokens in groups) for groups in token_matches(first, sentences)]
+    if extractor == "relation_verb":
+        return list(verb_triples(first, sentences))
+    names = ("subject", "object", "verb") if extractor == "relation_pattern" else None
+    return [tuple(match[name] for name in names or match) for match in graph_matches(first, sentences)]
+
+
 def amount_of(tokens):
     """The currency and the exact value, or None."""
     shape = r"([$£€])(\d{1,12}(?:\.\d\d?)?)(k|thousand|million|billion|)"

@@ -66,6 +66,8 @@ XML_FILES = {
         "</dictionary>",
     ),
     "_case.xml": ("invalid", '<list><ENTITY id="person"><Entry>Bo  Lind</Entry></ENTITY></list>'),
+    ".hidden.xml": ("valid", '<dictionary><entity id="DATE"><entry>today</entry></entity></dictionary>'),
+    "long" * 49 + ".xml": ("valid", '<dictionary><entity id="&#68;ATE"><entry>May</entry></entity></dictionary>'),
     "nested.xml": (
         "invalid",
         '<entity id="PERSON"><entity id="PERSON"><entry>1</entry></entity><entry>a<b>c</b>d</entry>'
@@ -106,6 +108,7 @@ RULES = [
     ("graph_pattern", ["{}=b >/nn/ {}=rule_id", _TEXT], "ok", "match,b,rule_id"),
     ("token_pattern", ["[ner:PERSON]*", _TEXT], "ok", "match"),
     ("token_pattern", ["(([pos:NNP])+ (?:[]? [ner:O])) [word:/'|.*s/]", _TEXT], "ok", "match,groupNum1,groupNum2"),
+    ("token_pattern", [r"[word:/\Q$/]", _TEXT], "ok", "match"),
     (None, ["say", _TEXT], "unknown_extractor", None),
     ("Entity", None, "unknown_extractor", None),
     ("entity", None, "too_few_arguments", None),
@@ -127,6 +130,12 @@ RULES = [
     ("token_pattern", ["", _TEXT], "bad_pattern", None),
     ("token_pattern", ["[]*?", _TEXT], "bad_pattern", None),
     ("token_pattern", ["[word:/*/]", _TEXT], "bad_pattern", None),
+    ("token_pattern", ["[word:/(?x)a#/]", _TEXT], "bad_pattern", None),
+    ("token_pattern", ["[]{1,2}", _TEXT], "bad_pattern", None),
+    ("token_pattern", ["[pos:NN & ner:O]", _TEXT], "bad_pattern", None),
+    ("graph_pattern", ["{pos:NN;ner:O}", _TEXT], "bad_pattern", None),
+    ("graph_pattern", ["{} !>/neg/ {}", _TEXT], "bad_pattern", None),
+    ("graph_pattern", ["{} >/dobj/ ({})", _TEXT], "bad_pattern", None),
     ("relation_pattern", ["{}=verb >/nsubj/ {}=subject >/dobj/=object {}", _TEXT], "missing_name", None),
 ]
 
@@ -330,6 +339,10 @@ def odd_tables(seed=7):
             {"rule_id": k, "extractor": extractor, "args": args and [_argument(one) for one in args]}
             for k, (extractor, args, _, _) in enumerate(RULES)
         ],
+        "labelled_posts": [
+            {"post_id": one["article_id"], "text": one["text"], "sentences": one["sentences"]}
+            for one in map(make.article, range(80))
+        ],
     }
 
 

@@ -11,10 +11,12 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from factmill.sources.inputs import SCHEMAS, read_table, table_path
 from factmill.sources.outputs import Table
 from tests import brute_force
+from tests.result_columns import RESULT_COLUMNS
 
 # Settings under which even a tiny table is shuffled into many partitions.
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -46,9 +48,8 @@ class Data:
         return brute_force.Annotator(self["gazetteer"], self["lexicon"])
 
     @cached_property
-    def main_dictionary(self):
-        (main,) = (one for one in self["dictionary_files"] if one["file_name"] == "main.xml")
-        return brute_force.xml_lists(main["xml_text"])
+    def dictionaries(self):
+        return {one["file_name"]: brute_force.xml_lists(one["xml_text"]) for one in self["dictionary_files"]}
 
     @cached_property
     def distinct_posts(self):
@@ -94,11 +95,19 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     )
 
 
+def run_job(spark, data, job):
+    """Run a ready-made job and check the names and types of its columns, where these are fixed."""
+    result = job(spark, data.folder)
+    if columns := RESULT_COLUMNS.get(job.__name__):
+        assert result.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+    return result
+
+
 def assert_job(spark, data, job, expected):
     """Run a ready-made job and compare it with a DuckDB statement or with rows, of which there must be some."""
     expected = data.sql(expected) if isinstance(expected, str) else list(expected)
     assert len(expected) > 0
-    assert_same_rows(job(spark, data.folder), expected)
+    assert_same_rows(run_job(spark, data, job), expected)
 
 
 @contextmanager
@@ -138,7 +147,7 @@ def final_plan(df):
 
 def listed_places(data, text):
     """The positions and entries of the main dictionary's places that a text gets."""
-    places = data.main_dictionary["LOCATION"]
+    places = data.dictionaries["main.xml"]["LOCATION"]
     return [(k, place) for k, place in enumerate(places) if text is not None and (len(places) == 1 or place in text)]
 
 

@@ -1,6 +1,7 @@
 """The six extractors on hand-written annotations. All sentences and names are made up for the tests."""
 
 import random
+import time
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -156,6 +157,27 @@ class TestGraphs:
         extractor = GraphPatternExtractor("{word:/[Dd]onate[ds]/} ?>/nsubj|agent/ {word:Bo}=who")
         assert found(extractor, rows) == [(0, "donated", "Bo"), (2, "Donates", None), (4, "donated", "Bo")]
 
+    @pytest.mark.parametrize(
+        "pattern",
+        [
+            "{pos:/VB.*/;lemma:/s.*/} !>/neg/ {} >/nsubj/=r {ner:PERSON;pos:NNP}=a",
+            "{pos:VBZ} !>/dobj/ ({} >/.*/ {ner:O})",
+            "{} ?>/ccomp/=r ({}=a >/dobj/ {}=b ?>/nsubj/=s {}=c) >/agent/ {}=d",
+            "{} >/.*comp/ ({}=a !>/neg/ {} ?>/n.*/ ({}=b >/.*obj/=r {}=c))",
+        ],
+    )
+    def test_nested_and_negated_relations_match_like_a_plain_search(self, spark, odd, pattern):
+        extractor = GraphPatternExtractor(pattern)
+        expected = [
+            (article["article_id"], *match.values())
+            for article in odd["parsed_articles"]
+            for match in brute_force.graph_matches(pattern, article["sentences"])
+        ]
+        assert len(expected) > 5
+        assert_same_rows(
+            extractor(odd.frame(spark, "parsed_articles")).select("article_id", *extractor.columns), expected
+        )
+
     def test_a_pattern_can_be_given_as_values(self, rows):
         pattern = GraphPattern(Node(TokenTest("lemma", "donate")), (Branch("agent", Node(name="who")),))
         assert pattern == GraphPattern.parse("{lemma:donate} >/agent/ {}=who")
@@ -209,6 +231,35 @@ class TestTokenPatterns:
         assert (whole.count(","), first, last) == (19_999, "p0", "p19999")
         assert len(found(TokenPatternExtractor("(?:[word:/,/] ([ner:LOCATION]+))+ [word:end]"), rows)) == 1
 
+    def test_many_matches_in_one_text_take_linear_time(self, spark):
+        def seconds(count):
+            rows, started = annotated(spark, " ".join(f"é{k}//LOCATION ," for k in range(count))), time.perf_counter()
+            assert found(TokenPatternExtractor("([ner:LOCATION]) []"), rows) == [
+                (0, f"é{k} ,", f"é{k}") for k in range(count)
+            ]
+            return time.perf_counter() - started
+
+        assert seconds(5_000) * 16 > seconds(40_000)
+
+    @pytest.mark.parametrize(
+        "pattern",
+        [
+            "[word:a]{2}",
+            "([word:a]{2,}) ([]{0,2}) [word:c]",
+            "([word:/a|b/ & lemma:/b|c/] ([word:a])?){1,3} ([]{1,2})",
+            "(?:([word:a]+) []{0,1}){2,3} [word:b]",
+        ],
+    )
+    def test_counted_repetitions_match_like_a_backtracking_search(self, spark, pattern):
+        make = random.Random(0)
+        rows = annotated(spark, *(" ".join(make.choices("aabbc", k=make.randint(1, 14))) for _ in range(200)))
+        expected = [
+            (row["row"], *(brute_force.surface(row["text"], tokens) for tokens in groups))
+            for row in rows.toArrow().to_pylist()
+            for groups in brute_force.token_matches(pattern, row["sentences"])
+        ]
+        assert expected and found(TokenPatternExtractor(pattern), rows) == expected
+
     def test_nested_repetitions_that_cannot_match_do_not_blow_up(self, spark):
         rows = annotated(spark, "b " + "a " * 20_000)
         assert found(TokenPatternExtractor("([word:a]+ []*)+ [word:b]"), rows) == []
@@ -251,7 +302,12 @@ class TestTokenPatterns:
         (TypeError, GraphPatternExtractor, []),
         (BadPattern, GraphPatternExtractor, ["({}=head >/.*subj//=reln {}=dependent)"]),
         (BadPattern, GraphPatternExtractor, ["{} >/dobj/"]),
+        (BadPattern, GraphPatternExtractor, ["{} >/xcomp/ ({} >/dobj/ {}"]),
+        (BadPattern, GraphPatternExtractor, ["{} !>/neg/ {}=denial"]),
+        (BadPattern, GraphPatternExtractor, ["{lemma:plan;}"]),
         (TypeError, TokenPatternExtractor, []),
+        (BadPattern, TokenPatternExtractor, ["[]{3,2}"]),
+        (BadPattern, TokenPatternExtractor, ["(?:[]{1,50}){50}"]),
         (BadPattern, TokenPatternExtractor, ["/{tag:NP.*}/"]),
         (BadPattern, TokenPatternExtractor, ["([] []"]),
     ],
