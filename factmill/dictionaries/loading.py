@@ -9,10 +9,15 @@ from factmill.sources.xml_dictionaries import listed_entries, parse_files, read_
 
 
 def load_xml_folder(spark: SparkSession, xml_folder: str, output_folder: str) -> tuple[DataFrame, DataFrame]:
+    """Apply :func:`load_xml_files` to every file in or below a folder, whatever its name."""
+    return load_xml_files(read_xml_files(spark, xml_folder), output_folder)
+
+
+def load_xml_files(xml_files: DataFrame, output_folder: str) -> tuple[DataFrame, DataFrame]:
     """Write and return two tables: ``entries`` of all usable files, and ``rejected_files`` with their problems."""
-    parsed = checkpoint(parse_files(read_xml_files(spark, xml_folder)))
+    parsed = checkpoint(parse_files(xml_files))
     entries, rejected = in_parallel(
-        spark,
+        xml_files.sparkSession,
         lambda: stored(listed_entries(parsed), f"{output_folder}/entries"),
         lambda: stored(rejected_files(parsed), f"{output_folder}/rejected_files"),
     )
