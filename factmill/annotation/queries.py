@@ -66,7 +66,7 @@ def shallow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_per_sentence(annotated, each("edges", f"e -> {edge}"), "post_id")
 
 
-def _built_store(spark: SparkSession, data_dir: str) -> AnnotationStore:
+def built_store(spark: SparkSession, data_dir: str) -> AnnotationStore:
     store = AnnotationStore(spark, new_folder(spark, "annotations"), rule_annotator(spark, data_dir))
     store.build(read_table(spark, data_dir, "posts"))
     return store
@@ -75,12 +75,12 @@ def _built_store(spark: SparkSession, data_dir: str) -> AnnotationStore:
 def annotation_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotate all posts once, store them by day and describe what the store holds."""
     counts = [f"{length('sentences')} AS n_sentences", f"{length('flatten(sentences.tokens)')} AS n_tokens", _N_EDGES]
-    return _built_store(spark, data_dir).read().selectExpr("post_id", "received_day", *counts, _TAGGED)
+    return built_store(spark, data_dir).read().selectExpr("post_id", "received_day", *counts, _TAGGED)
 
 
 def annotation_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the store, merge edits and deletions into it without annotating other posts again, and describe it."""
-    store = _built_store(spark, data_dir)
+    store = built_store(spark, data_dir)
     store.merge(read_table(spark, data_dir, "post_revisions"))
     return store.read().selectExpr("post_id", "revision_id", "text", _N_EDGES, _TAGGED)
 

@@ -1,8 +1,9 @@
 """Posts annotated once and stored by day, so that any number of extractions can reuse the work."""
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factmill.annotation.annotator import Annotator
@@ -13,7 +14,10 @@ from factmill.plans.skew import skew_join
 from factmill.plans.workspace import written
 from factmill.sources.outputs import KeyedTable, PartitionedTable
 
-_DAY = "received_day"
+DAY = "received_day"
+STORE_COLUMNS = ("revision_id", "revised_at", "sentences")
+"""What the store adds to a post besides its day."""
+
 _KINDS = ("edit", "delete")
 
 
@@ -22,23 +26,45 @@ class AnnotationStore:
 
     Each row remembers the revision that it reflects, and a deleted post stays behind as a marker without text. A merge
     can therefore tell what is newer, which makes the order, the batching and the repetition of merges irrelevant.
+    It appends the changed rows to their days, and readers take these in place of the older ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, annotator: Annotator):
         self._annotator = annotator
-        self.posts = PartitionedTable(spark, f"{path}/posts", _DAY)
+        self.posts = PartitionedTable(spark, f"{path}/posts", DAY)
         self.set_aside = KeyedTable(spark, f"{path}/revisions_set_aside", ["revision_id"])
 
     def read(self) -> DataFrame:
         """The posts that are not deleted. A filter on ``received_day`` reads only those days."""
-        return self.posts.read().where(~F.col("deleted")).drop("deleted")
+        return self._current().where(~F.col("deleted")).drop("deleted")
+
+    def days(self, condition: Column) -> list[date]:
+        """The stored days that meet a condition on ``received_day``."""
+        return sorted(day for (day,) in self.posts.read().select(DAY).where(condition).distinct().collect())
+
+    def _current(self) -> DataFrame:
+        built, changes = self.posts.read_layers()
+        if changes is None:
+            return built
+        newest_first = Window.partitionBy(DAY, "post_id").orderBy(F.desc("revised_at"), F.desc("revision_id"))
+        latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        return latest.unionByName(built.join(changes.select(DAY, "post_id"), [DAY, "post_id"], "left_anti"))
+
+    def compact(self, changed_share: float = 0.25) -> None:
+        """Rewrite the days in which changes make up more than this share of the stored rows, without annotating."""
+        built, changes = self.posts.read_layers()
+        if changes is not None:
+            rows = built.selectExpr(DAY, "0 AS changed").union(changes.selectExpr(DAY, "1"))
+            due = rows.groupBy(DAY).agg(F.avg("changed").alias("share")).where(F.col("share") > changed_share)
+            if days := [day for day, _ in due.collect()]:
+                self.posts.replace_partitions(self._current().where(F.col(DAY).isin(days)))
 
     def build(self, posts: DataFrame) -> None:
         """Annotate posts and replace the days on which they were received; other days are not touched.
 
         A rebuilt day holds the posts as given. Merging its revisions again brings them back.
         """
-        distinct = spread(posts.dropDuplicates(["post_id"]).withColumn(_DAY, utc_date("received_at")), _DAY, "post_id")
+        distinct = spread(posts.dropDuplicates(["post_id"]).withColumn(DAY, utc_date("received_at")), DAY, "post_id")
         unrevised = {
             "revision_id": F.lit(None).cast("long"),
             "revised_at": F.lit(None).cast("timestamp"),
@@ -49,10 +75,10 @@ class AnnotationStore:
     def merge(self, revisions: DataFrame) -> None:
         """Apply edits and deletions: per post the latest ``revised_at`` wins, then the highest ``revision_id``.
 
-        Only edited posts are annotated again, and only days with a change are rewritten, all in one commit.
-        Revisions of unknown posts or kinds go to ``set_aside``.
+        Only edited posts are annotated again, and only their rows are written, in one commit; a day is rewritten once
+        enough of it has changed. Revisions of unknown posts or kinds go to ``set_aside``.
         """
-        stored = self.posts.read()
+        stored = self._current()
         steps = (partial(step, revisions, stored) for step in (self._apply, self._set_aside))
         in_parallel(stored.sparkSession, *steps)
 
@@ -67,11 +93,9 @@ class AnnotationStore:
         changed = written(
             stored.drop("sentences").join(winners, "post_id").where(is_newer).withColumns(_revised()).drop("winner")
         )
-        days = [day for (day,) in changed.select(_DAY).distinct().collect()]
-        if days:
-            unchanged = stored.where(F.col(_DAY).isin(days)).join(changed.select("post_id"), "post_id", "left_anti")
-            annotated = self._annotator.annotate(spread(changed, _DAY, "post_id"))
-            self.posts.replace_partitions(unchanged.unionByName(annotated))
+        if not changed.isEmpty():
+            self.posts.append(self._annotator.annotate(spread(changed, DAY, "post_id")))
+            self.compact()
 
     def _set_aside(self, revisions: DataFrame, stored: DataFrame) -> None:
         checked = skew_join(revisions, stored.select("post_id", F.lit(True).alias("known")), ["post_id"], "left")

@@ -8,6 +8,7 @@ A table has one writer at a time, and one that a stream numbers by its batches h
 
 import uuid
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,8 @@ class Table:
         for marker in files.glob(self.spark, f"{self.path}/commit=*/_SUCCESS"):
             folder = marker.rpartition("/")[0]
             number, kind, _ = folder.rpartition("=")[2].split("-")
-            found.setdefault(int(number), Commit(int(number), kind, folder))
+            if kind == _SNAPSHOT or int(number) not in found:
+                found[int(number)] = Commit(int(number), kind, folder)
         return sorted(found.values())
 
     @property
@@ -63,6 +65,16 @@ class Table:
         """Make ``rows`` the content of the table. Readers see the old content until the new is complete."""
         self._commit(rows, None, _SNAPSHOT)
 
+    def compact(self) -> None:
+        """Fold all commits of an appended table but the newest, which a stream may replay, into one of large files.
+
+        It takes the number of the last of them, and their folders become obsolete.
+        """
+        earlier = self.commits()[:-1]
+        if len(self._current_folders(earlier)) > 1:
+            rows = Table._load(self, self._current_folders(earlier))
+            self._write(rows.hint("rebalance"), self._folder_for(earlier[-1].number, _SNAPSHOT))
+
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the table, or those of the commits from ``first`` to ``last``."""
         commits = [one for one in self.commits() if one.number >= first and (last is None or one.number <= last)]
@@ -105,31 +117,46 @@ class Table:
             number = self.version + 1
         elif self.has_commit(number):
             return False
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(f"{self.path}/commit={number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
+        self._write(rows, self._folder_for(number, kind))
         return True
 
+    def _folder_for(self, number: int, kind: str) -> str:
+        return f"{self.path}/commit={number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, "append", self.partition_by)
+
 
 class PartitionedTable(Table):
-    """A table whose partitions are replaced whole; all partitions of one write change together."""
+    """A table whose partitions are replaced whole or appended to; all partitions of one write change together."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str, schema: StructType | None = None):
+        super().__init__(spark, path, schema, partition_by)
+
+    def replace_partitions(self, rows: DataFrame, also: Sequence[date | int] = ()) -> None:
+        """Replace the partitions that occur in ``rows``, and ``also`` some that may not. Leave the others alone."""
+        self._schema, folder = rows.schema, self._folder_for(self.version + 1, _SNAPSHOT)
+        files.make_folders(self.spark, folder, [f"{self.partition_by}={value}" for value in also])
+        self._write(rows, folder)
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str):
-        super().__init__(spark, path, partition_by=partition_by)
+    def compact(self) -> None:
+        """Write all partitions anew, each in large files."""
+        self.replace_partitions(self.read().hint("rebalance", self.partition_by))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others alone."""
-        self._commit(rows, None, _CHANGES)
+    def read_layers(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows with which each partition was last replaced, and the rows appended since, if there are any."""
+        folders = self._current_folders(self.commits())
+        appended = [folder for folder in folders if f"-{_CHANGES}-" in folder.split("/")[-2]]
+        return self._load(sorted({*folders} - {*appended})), self._load(appended) if appended else None
 
     def _current_folders(self, commits: Sequence[Commit]) -> list[str]:
-        complete = {commit.folder for commit in commits}
-        latest = {}
+        kinds, current = {commit.folder: commit.kind for commit in commits}, {}
         for folder in files.glob(self.spark, f"{self.path}/commit=*/{self.partition_by}=*"):
             commit, _, partition = folder.rpartition("/")
-            if commit in complete:
-                latest[partition] = folder
-        return list(latest.values())
+            if commit in kinds:
+                current[partition] = [*current.get(partition, ()), folder] if kinds[commit] == _CHANGES else [folder]
+        return [folder for folders in current.values() for folder in folders]
 
 
 class KeyedTable(Table):
