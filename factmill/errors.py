@@ -21,3 +21,7 @@ class BadPattern(InvalidCall):
 
 class MissingName(InvalidCall):
     status = "missing_name"
+
+
+class BadModel(InvalidCall):
+    status = "bad_model"

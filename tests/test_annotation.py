@@ -3,12 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from factmill import EntityExtractor, ExternalAnnotator, InvalidCall, RuleAnnotator, VerbRelationExtractor
+from factmill import (
+    EntityExtractor,
+    ExternalAnnotator,
+    GraphPatternExtractor,
+    InvalidCall,
+    RuleAnnotator,
+    VerbRelationExtractor,
+)
 from factmill.annotation.imported import import_annotations
-from factmill.annotation.store import AnnotationStore
+from factmill.annotation.store import DAY, AnnotationStore
 from factmill.functions.times import utc_date
 from factmill.plans.sizing import SizeLimit
-from factmill.sources.inputs import stream_table
+from factmill.sources.inputs import SCHEMAS, stream_table
 from tests import brute_force
 from tests.odd_tables import START
 from tests.support import assert_same_rows, final_plan, rows_of
@@ -49,12 +56,25 @@ def test_an_extractor_runs_on_a_stream_with_any_sink(spark, odd, annotator, tmp_
     )
 
 
+def test_word_lists_too_large_to_inline_work_on_a_plain_stream(spark, odd, word_lists, annotator, tmp_path):
+    filler = spark.range(200_000)
+    gazetteer = word_lists[0].union(filler.selectExpr("'Name' || id || ' Filler'", "'PERSON'"))
+    large = RuleAnnotator(gazetteer, word_lists[1].union(filler.selectExpr("'form' || id", "'lemma'", "'NN'", "id")))
+    extractor = GraphPatternExtractor("{lemma:/say|donate/} >/nsubj/ {ner:/PERSON|ORGANIZATION/}=who")
+    writer = extractor(stream_table(spark, odd.folder, "posts"), annotations=large).writeStream
+    query = writer.trigger(availableNow=True).start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "state"))
+    query.awaitTermination()
+    expected = rows_of(extractor(odd.frame(spark, "posts"), annotations=annotator))
+    assert expected and not query.lastProgress["stateOperators"]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
+
+
 def test_a_python_model_can_supply_the_annotations(spark):
     def load_model():
         def sentence(line):
             return {"tokens": [{"word": word, "ner": "PERSON" if word.istitle() else "O"} for word in line.split()]}
 
-        return lambda texts: [[sentence(line) for line in text.splitlines()] for text in texts]
+        return lambda text: [sentence(line) for line in text.splitlines()]
 
     texts = spark.createDataFrame(
         [(1, "so\nsays Ana Ruiz"), (2, None), (3, ""), (4, "so\nsays Ana Ruiz")], ["id", "text"]
@@ -62,6 +82,8 @@ def test_a_python_model_can_supply_the_annotations(spark):
     extractor = EntityExtractor("PERSON", False, details=["sentence_idx", "token_idx"])
     matches = extractor(texts.coalesce(1), annotations=ExternalAnnotator(load_model)).drop("text")
     assert rows_of(matches) == [(1, "Ana", 1, 1), (1, "Ruiz", 1, 2), (4, "Ana", 1, 1), (4, "Ruiz", 1, 2)]
+    with pytest.raises(Exception, match="The model failed on a text. TypeError"):
+        extractor(texts, annotations=ExternalAnnotator(lambda: len)).collect()
 
 
 class TestStore:
@@ -86,6 +108,29 @@ class TestStore:
         store.build(odd.frame(spark, "posts"))
         assert_same_rows(store.read(), before)
 
+    def test_an_edit_writes_one_row_until_its_day_is_compacted_or_rebuilt(self, spark, odd, store):
+        def edit(number):
+            store.merge(
+                spark.createDataFrame([(number, 5, START, "edit", f"Edit {number}")], SCHEMAS["post_revisions"])
+            )
+            assert rows_of(store.read().where("post_id = 5").select("text")) == [(f"Edit {number}",)]
+
+        built = store.read()
+        for number in (1, 2):
+            edit(number)
+        assert set(built.inputFiles()) < set(store.read().inputFiles())
+        assert store.posts.read().count() == built.count() + 2
+
+        edited = store.read()
+        store.compact(changed_share=0)
+        assert store.posts.read_layers()[1] is None and len(
+            store.posts.read(first=3).groupBy(DAY).count().collect()
+        ) == 1
+        assert_same_rows(store.read(), edited)
+        edit(3)
+        store.build(odd.frame(spark, "posts"))
+        assert_same_rows(store.read(), built)
+
     def test_revisions_can_be_merged_in_any_order_and_again(self, spark, odd, annotator, store, tmp_path):
         revisions = odd.frame(spark, "post_revisions")
         store.merge(revisions)
