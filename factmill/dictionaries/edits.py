@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from factmill.dictionaries.terms import TERM, is_usable, usable_entries
 from factmill.plans.ordering import BLOCK, earlier_blocks, in_blocks, with_position, within_block
+from factmill.plans.sizing import broadcast_if_small
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import checkpoint
 from factmill.sources.outputs import Table
@@ -93,7 +94,8 @@ def while_in_force(rows: DataFrame, instant: str, dictionary: DataFrame, edits:
     """The rows whose term is listed after all edits up to and including their ``instant``.
 
     Each distinct term and instant joins the replay as an event that changes nothing and reads the balance, which makes
-    this as-of join a sort instead of a comparison of every row with every edit of its term. ``rows`` is read twice.
+    this as-of join a sort instead of a comparison of every row with every edit of its term. Only the terms of
+    ``rows``, which is read several times, are replayed.
     """
     after_simultaneous_edits = F.lit(2**63 - 1)
     readings = (
@@ -101,7 +103,9 @@ def while_in_force(rows: DataFrame, instant: str, dictionary: DataFrame, edits:
         .distinct()
         .withColumns({"sequence": after_simultaneous_edits, "delta": F.lit(0)})
     )
-    replayed = _replay(_events(dictionary, edits).select(*readings.columns).unionByName(readings))
+    mentioned = broadcast_if_small(rows.select(*TERM).distinct())
+    events = _events(dictionary, edits).join(mentioned, TERM, "left_semi")
+    replayed = _replay(events.select(*readings.columns).unionByName(readings))
     in_force = replayed.where("delta = 0 AND listed > 0").select(*TERM, F.col("edited_at").alias(instant))
     return skew_join(rows, in_force, [*TERM, instant])
 

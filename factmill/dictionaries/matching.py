@@ -38,6 +38,15 @@ class EntryMatcher:
         found = self._method.match(df, F.col(identifier(text)))
         return found.select(*map(identifier, df.columns + self._columns), F.col("_offset").alias(offset))
 
+    def match_in_groups(self, df: DataFrame, text: str = "text", output: str = "found") -> DataFrame:
+        """Like :meth:`match` in as few rows as need no shuffle: ``output`` is a non-empty array of dictionary rows.
+
+        A text may get several such arrays, but equal texts get equal ones.
+        """
+        grouped = self._method.groups(df, F.col(identifier(text)))
+        rows = F.transform("_found", lambda one: F.struct(*(one[name].alias(name) for name in self._columns)))
+        return grouped.select(*map(identifier, df.columns), rows.alias(output))
+
 
 class _Automaton:
     """For a dictionary of checked size: an Aho-Corasick automaton on every executor. Nothing is shuffled."""
@@ -69,6 +78,16 @@ class _Automaton:
         found = df.select("*", F.inline(self._find(text)))
         return found if self._joined_rows is None else found.join(self._joined_rows, self._entry)
 
+    def groups(self, df: DataFrame, text: Column) -> DataFrame:
+        if self._joined_rows is not None:
+            return _one_by_one(self.match(df, text), self._joined_rows)
+        # Behind a generator the filter cannot be pushed down, where it would search each text a second time.
+        return df.withColumn("_found", F.explode(F.array(self._find(text)))).where("size(_found) > 0")
+
+
+def _one_by_one(matches: DataFrame, entries: DataFrame) -> DataFrame:
+    return matches.withColumn("_found", F.array(F.struct(*map(identifier, entries.columns))))
+
 
 def _find_entries(
     texts: pa.Array, automaton: ahocorasick.Automaton, copies: dict[int, list[int]], content: pa.Table
@@ -150,6 +169,9 @@ class _FilteredJoin:
         )
         return skew_join(likely, self._entries, [self._entry])
 
+    def groups(self, df: DataFrame, text: Column) -> DataFrame:
+        return _one_by_one(self.match(df, text), self._entries)
+
 
 def _anchor_width(length: Column) -> Column:
     return F.coalesce(*(F.when(length >= width, width) for width in reversed(_ANCHOR_WIDTHS)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,14 +65,17 @@ def pairs_in_tiles(members: DataFrame, group: Sequence[str], size: str, member:
     return left.join(right, [*group, "_row", "_column"]).where(F.col("a") < F.col("b")).select(*group, "a", "b")
 
 
-def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-
 def first_copies(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Each distinct row of a stream once; ``keys`` are enough columns to tell rows apart, which keeps the state small.
 
     On a stream Spark shuffles every copy to the task that owns its key, so each task first drops its own repeats.
     """
-    return stream.mapInArrow(_distinct_within_batches, stream.schema).dropDuplicates(list(keys or stream.columns))
+    keys = list(keys or stream.columns)
+
+    def distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(distinct_within_batches, stream.schema).dropDuplicates(keys)

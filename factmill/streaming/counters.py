@@ -2,6 +2,10 @@
 
 No watermark is set: a copy or a late post counts correctly however long after it arrives. Every aggregate is
 bounded in size and is combined before the shuffle, so a hot term or author does not overload a task.
+
+Each text is searched once and goes no further. A stream that branched would search it again for each branch, so what
+has to be counted in different ways becomes different rows of one stream, which one step makes distinct. ``interval``
+and ``state_partitions`` are those of :func:`factmill.streaming.job.start_job`.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,8 +13,9 @@ from pyspark.sql import functions as F
 
 from factmill.dictionaries.matching import EntryMatcher
 from factmill.dictionaries.terms import TERM, terms
-from factmill.functions.arrays import flat_map, sorted_distinct
+from factmill.functions.arrays import each, flat_map, sorted_distinct
 from factmill.functions.mentions import names
+from factmill.functions.quoting import struct
 from factmill.functions.times import HOUR, MINUTE, slot
 from factmill.plans.skew import first_copies
 from factmill.streaming.job import StreamJob, start_appending, start_upserting
@@ -19,28 +24,45 @@ SESSION_GAP = 30 * MINUTE
 
 
 def _mentions(posts: DataFrame, watched_terms: DataFrame, *keep: str) -> DataFrame:
-    return EntryMatcher(watched_terms).match(posts.select(*keep, "text")).select(*keep, *watched_terms.columns)
+    """Some columns of the posts that mention a term, with the terms in the array ``found``."""
+    return EntryMatcher(watched_terms).match_in_groups(posts.select(*keep, "text")).drop("text")
+
+
+def _once_per_post(mentions: DataFrame, *unless: str) -> DataFrame:
+    """A row for each post and term, however often the post is delivered, ``unless`` further columns tell it apart."""
+    distinct = first_copies(mentions.withColumn("terms", F.xxhash64("found")), ["post_id", "terms", *unless])
+    return distinct.select("*", F.inline("found"))
 
 
-def start_totals(posts: DataFrame, watchlist: DataFrame, output_folder: str, interval: str | None = None) -> StreamJob:
+def start_totals(
+    posts: DataFrame,
+    watchlist: DataFrame,
+    output_folder: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamJob:
     """Keep the table ``totals``: per term its deliveries, its distinct posts and their latest time."""
-    delivered = posts.select("post_id", "posted_at", "text")
-    distinct = first_copies(delivered, ["post_id"])
-    both = distinct.withColumn("is_post", F.lit(True)).unionByName(delivered.withColumn("is_post", F.lit(False)))
+    # Each delivery goes on twice: as the post, and under a ticket of its own that no copy shares.
+    mentions = _mentions(posts, terms(watchlist), "post_id", "posted_at").withColumn("ticket", F.uuid())
     totals = (
-        _mentions(both, terms(watchlist), "is_post", "posted_at")
+        _once_per_post(mentions.withColumn("ticket", F.explode(F.array("ticket", F.lit(None)))), "ticket")
         .groupBy(*TERM)
         .agg(
-            F.count_if(~F.col("is_post")).alias("n_deliveries"),
-            F.count_if("is_post").alias("n_posts"),
+            F.count("ticket").alias("n_deliveries"),
+            F.count_if(F.col("ticket").isNull()).alias("n_posts"),
             F.max("posted_at").alias("last_posted_at"),
         )
     )
-    return start_upserting(totals, output_folder, "totals", TERM, interval)
+    return start_upserting(totals, output_folder, "totals", TERM, interval, state_partitions)
 
 
 def start_hourly_counts(
-    posts: DataFrame, watchlist: DataFrame, output_folder: str, tolerance: int = HOUR, interval: str | None = None
+    posts: DataFrame,
+    watchlist: DataFrame,
+    output_folder: str,
+    tolerance: int = HOUR,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """Keep the table ``hourly_counts``: distinct posts per term and UTC hour.
 
@@ -50,14 +72,10 @@ def start_hourly_counts(
     delay = F.unix_micros("received_at") - F.unix_micros("posted_at")
     reason = F.when(delay.isNull(), "undated").when(delay > tolerance, "late").when(delay < -tolerance, "early")
     on_time = posts.where(reason.isNull()).withColumn("hour_start", F.timestamp_micros(slot("posted_at", HOUR) * HOUR))
-    distinct = first_copies(on_time.select("post_id", "hour_start", "text"), ["post_id"])
-    counts = (
-        _mentions(distinct, terms(watchlist), "hour_start")
-        .groupBy("hour_start", *TERM)
-        .agg(F.count("*").alias("n_posts"))
-    )
+    keys, mentions = ["hour_start", *TERM], _mentions(on_time, terms(watchlist), "post_id", "hour_start")
+    counts = _once_per_post(mentions).groupBy(*keys).agg(F.count("*").alias("n_posts"))
     set_aside = posts.withColumn("reason", reason).where(reason.isNotNull())
-    counting = start_upserting(counts, output_folder, "hourly_counts", ["hour_start", *TERM], interval)
+    counting = start_upserting(counts, output_folder, "hourly_counts", keys, interval, state_partitions)
     return counting | start_appending(set_aside, output_folder, "set_aside", interval)
 
 
@@ -68,17 +86,20 @@ def start_place_alerts(
     hours: int = 6,
     min_users: int = 3,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """Keep the table ``alerts``: windows, sliding by the hour, in which several authors mention a watched place."""
-    places = terms(watchlist, ["LOCATION"]).select("entry")
     dated = posts.dropna(subset="posted_at").withColumn("hour", slot("posted_at", HOUR))
-    mentions = _mentions(dated, places, "post_id", "username", "hour")
-    windows = F.explode(F.sequence(F.col("hour") - hours + 1, "hour")).alias("start")
-    # A stream cannot count distinct values, so posts and authors are each made distinct first and then counted.
-    new_posts = first_copies(mentions.drop("username"), ["post_id", "entry"]).select("entry", windows, "post_id")
-    new_users = first_copies(mentions.dropna(subset="username").select("entry", windows, "username"))
+    mentions = _mentions(dated, terms(watchlist, ["LOCATION"]).select("entry"), "post_id", "username", "hour")
+    # A stream cannot count distinct values, so posts and authors are each made distinct first and then counted:
+    # a post once for all its windows, an author in each window.
+    first = f"hour - {hours - 1}"
+    as_post = struct(first=first, last="hour", post_id="post_id", username="NULL")
+    as_author = struct(first="start", last="start", post_id="NULL", username="username")
+    roles = f"inline(concat(array({as_post}), {each(f'sequence({first}, hour)', f'start -> {as_author}')}))"
     alerts = (
-        new_posts.unionByName(new_users, allowMissingColumns=True)
+        first_copies(mentions.select("*", F.inline("found")).selectExpr("entry", roles))
+        .withColumn("start", F.explode(F.sequence("first", "last")))
         .groupBy("entry", "start")
         .agg(F.count("username").alias("n_users"), F.count("post_id").alias("n_posts"))
         .where(F.col("n_users") >= min_users)
@@ -90,10 +111,12 @@ def start_place_alerts(
             "n_posts",
         )
     )
-    return start_upserting(alerts, output_folder, "alerts", ["place", "window_start"], interval)
+    return start_upserting(alerts, output_folder, "alerts", ["place", "window_start"], interval, state_partitions)
 
 
-def start_first_mentions(articles: DataFrame, output_folder: str, interval: str | None = None) -> StreamJob:
+def start_first_mentions(
+    articles: DataFrame, output_folder: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamJob:
     """Keep the table ``register``: per name the earliest dated article that mentions it, and how many do."""
     named = F.inline(F.expr(sorted_distinct(flat_map("sentences", f"s -> {names('s.tokens')}"))))
     register = (
@@ -103,11 +126,16 @@ def start_first_mentions(articles: DataFrame, output_folder: str, interval: str
         .agg(F.min("article").alias("first"), F.count("*").alias("n_articles"))
         .select("entity", "name", "first.article_id", "first.outlet", "first.published_at", "n_articles")
     )
-    return start_upserting(register, output_folder, "register", ["entity", "name"], interval)
+    return start_upserting(register, output_folder, "register", ["entity", "name"], interval, state_partitions)
 
 
 def start_activity(
-    posts: DataFrame, watchlist: DataFrame, output_folder: str, gap: int = SESSION_GAP, interval: str | None = None
+    posts: DataFrame,
+    watchlist: DataFrame,
+    output_folder: str,
+    gap: int = SESSION_GAP,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """Keep the table ``activity``, from which :func:`sessions` reads each author's sessions.
 
@@ -116,10 +144,11 @@ def start_activity(
     """
     dated = posts.dropna(subset=["username", "posted_at"]).withColumn("slot", slot("posted_at", gap))
     mentions = _mentions(dated, terms(watchlist), "username", "slot", "post_id", "posted_at")
-    new_posts = first_copies(mentions.drop(*TERM), ["post_id"])
-    mentioned = mentions.select("username", "slot", F.concat_ws(":", *TERM).alias("term"))
+    as_post = struct(post_id="post_id", posted_at="posted_at", term="NULL")
+    as_term = struct(post_id="NULL", posted_at="NULL", term="concat_ws(':', one.entity, one.entry)")
+    roles = f"inline(concat(array({as_post}), {each('found', f'one -> {as_term}')}))"
     activity = (
-        new_posts.unionByName(mentioned, allowMissingColumns=True)
+        first_copies(mentions.selectExpr("username", "slot", roles))
         .groupBy("username", "slot")
         .agg(
             F.min("posted_at").alias("first_posted_at"),
@@ -128,7 +157,7 @@ def start_activity(
             F.collect_set("term").alias("terms"),
         )
     )
-    return start_upserting(activity, output_folder, "activity", ["username", "slot"], interval)
+    return start_upserting(activity, output_folder, "activity", ["username", "slot"], interval, state_partitions)
 
 
 def sessions(activity: DataFrame, gap: int = SESSION_GAP) -> DataFrame:

@@ -1,7 +1,7 @@
 """Starting streams that write to output tables exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,15 @@ from factmill.errors import InvalidCall
 from factmill.sources import files
 from factmill.sources.outputs import KeyedTable, Table
 
+_PARTITIONS, _STORE = "spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore"
+
+# Rows may come again or late without limit, so state keeps growing: keep it on disk and save only changes.
+_STATE_DEFAULTS = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    _PARTITIONS: "16",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -44,26 +53,24 @@ class StreamJob:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream keeps those in force when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a while. A stream keeps those in force when it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Rows may come again or late without limit, so state keeps growing: keep it on disk and save only changes."""
-    store = "spark.sql.streaming.stateStore"
-    return {
-        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply, for a while, those of some settings that the session leaves open."""
+    return _settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
 
 
 def start_job(
@@ -73,10 +80,13 @@ def start_job(
     folder: str,
     interval: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """Hand each batch and its number to ``handle``, which writes ``tables`` and gets a batch again after a failure.
 
     Progress is kept in ``folder``. With an ``interval`` such as '10 seconds' the stream runs until it is stopped.
+    ``state_partitions`` is fixed for good at the first start, so choose it for the largest state that you expect. It
+    defaults to the session's number of shuffle partitions if that is set, and else to 16.
     """
     spark, progress = stream.sparkSession, f"{folder}/_progress"
     if not files.glob(spark, progress) and any(table.commits() for table in tables.values()):
@@ -84,7 +94,8 @@ def start_job(
         raise InvalidCall(f"{folder} has output but no saved progress; use another folder.")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    with default_settings(spark, _state_settings(spark)):
+    chosen = {_PARTITIONS: str(state_partitions)} if state_partitions else {}
+    with _settings(spark, chosen), default_settings(spark, _STATE_DEFAULTS):
         return StreamJob((writer.start(checkpointLocation=progress),), tables)
 
 
@@ -97,7 +108,12 @@ def start_appending(
 
 
 def start_upserting(
-    totals: DataFrame, output_folder: str, name: str, keys: Sequence[str], interval: str | None = None
+    totals: DataFrame,
+    output_folder: str,
+    name: str,
+    keys: Sequence[str],
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """After each batch, upsert the rows of a streaming aggregation that changed into ``<output_folder>/<name>``."""
     table = KeyedTable(totals.sparkSession, f"{output_folder}/{name}", keys, totals.schema)
@@ -107,4 +123,4 @@ def start_upserting(
             # The table has this batch already, but the state only moves on if the batch is computed.
             changed.write.format("noop").mode("append").save()
 
-    return start_job(totals, upsert, {name: table}, table.path, interval, "update")
+    return start_job(totals, upsert, {name: table}, table.path, interval, "update", state_partitions)

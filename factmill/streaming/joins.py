@@ -1,6 +1,7 @@
 """Joining the post stream with data that changes too: a stream of articles, and a dictionary under edit."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from factmill.dictionaries.edits import terms_ever_listed, while_in_force
 from factmill.dictionaries.matching import EntryMatcher
 from factmill.dictionaries.terms import TERM, terms
 from factmill.functions.times import HOUR, SECOND, floor_div
-from factmill.plans.skew import tiled_join
-from factmill.plans.workspace import checkpoint
+from factmill.plans.skew import skew_join, tiled_join
+from factmill.plans.workspace import checkpoint, written
+from factmill.sources import files
 from factmill.sources.outputs import Table
 from factmill.streaming.job import StreamJob, start_job
 
@@ -34,6 +36,32 @@ def _links(articles: DataFrame, posts: DataFrame, max_delay: int) -> DataFrame:
     )
 
 
+class MentionHistory:
+    """The mentions of all batches so far, in a folder for each period of ``width`` microseconds.
+
+    A batch that is replayed is appended again. That does no harm, since readers take each mention once.
+    """
+
+    def __init__(self, path: str, width: int):
+        self._path, self._period = path, floor_div(F.col("at"), max(width, 1)).alias("period")
+
+    def append(self, mentions: DataFrame, number: int) -> None:
+        """Add the mentions of one batch."""
+        rows = mentions.select("*", F.lit(number).cast("long").alias("batch"), self._period)
+        rows.hint("rebalance", "period").write.parquet(self._path, "append", "period")
+
+    def near(self, mentions: DataFrame, before: int) -> DataFrame:
+        """The mentions of earlier batches with a person of these, in the same period or one next to it."""
+        spark, around = mentions.sparkSession, F.explode(F.sequence(self._period - 1, self._period + 1))
+        wanted = mentions.select("person", around.alias("period")).distinct()
+        folders = (f"{self._path}/period={period}" for (period,) in wanted.select("period").distinct().collect())
+        if not (present := [folder for folder in folders if files.exists(spark, folder)]):
+            return mentions.limit(0)
+        layout = StructType([*mentions.schema]).add("batch", "long").add("period", "long")
+        earlier = spark.read.schema(layout).option("basePath", self._path).parquet(*present).where(f"batch < {before}")
+        return skew_join(earlier, wanted, ["person", "period"]).select(*mentions.columns).distinct()
+
+
 def start_article_links(
     articles: DataFrame,
     posts: DataFrame,
@@ -46,33 +74,58 @@ def start_article_links(
 
     Either side may come first and however late, so mentions are kept for good. They are kept in a table rather than in
     a stream join's state, where a famous person's rows could not be split between tasks. Each batch is joined with
-    itself and with the part of the history that is near it in time.
+    itself and with the history of its own persons, of which only the periods next to its rows are opened.
     """
     spark = posts.sparkSession
     news = articles.selectExpr("TRUE AS is_article", "article_id AS id", "unix_micros(published_at) AS at", "text")
     texts = news.union(posts.selectExpr("FALSE", "post_id", "unix_micros(posted_at)", "text"))
     persons = EntryMatcher(terms(dictionary, ["PERSON"]).select(F.col("entry").alias("person")), "person")
     arriving = persons.match(texts.dropna()).select("is_article", "id", "at", "person")
-    mentions = Table(spark, f"{output_folder}/mentions", arriving.schema)
+    history = MentionHistory(f"{output_folder}/mentions", max_delay)
     link_schema = StructType.fromDDL("article_id bigint, post_id bigint, person string, delay_seconds bigint")
     links = Table(spark, f"{output_folder}/links", link_schema)
 
     def handle(batch: DataFrame, number: int) -> None:
-        mentions.append(batch.distinct().sortWithinPartitions("at"), number)
-        new = mentions.read(number, number)
-        earliest, latest = new.agg(F.min("at"), F.max("at")).collect()[0]
-        if earliest is None:
-            return
-        old = mentions.read(last=number - 1).where(F.col("at").between(earliest - max_delay, latest + max_delay))
-        old_posts = old.where("NOT is_article").distinct()
+        new = written(batch.distinct())
+        old = history.near(new, before=number)
+        old_posts = old.where("NOT is_article")
         new_posts = new.where("NOT is_article").join(old_posts, ["id", "person"], "left_anti")
         # A new post meets every article, an old one only the new articles.
         is_new, is_old = {"post_is_new": F.lit(True)}, {"post_is_new": F.lit(False)}
         all_posts = new_posts.withColumns(is_new).unionByName(old_posts.withColumns(is_old))
         all_articles = old.unionByName(new).withColumns(is_new).unionByName(new.withColumns(is_old)).where("is_article")
         links.append(_links(all_articles, all_posts, max_delay), number)
+        history.append(new, number)
+
+    return start_job(arriving, handle, {"links": links}, output_folder, interval)
+
+
+class GrowingMatcher:
+    """Finds every term that a dictionary under edit has ever listed.
+
+    The terms known at the first call get one matcher, which is kept. Those added since get a small second one, and
+    only when they have become a sizeable share is a single one made again.
+    """
+
+    def __init__(self, dictionary: DataFrame, rebuild_share: float = 0.25):
+        self._dictionary, self._rebuild_share = dictionary, rebuild_share
+        self._settled, self._edits_seen, self.matchers = None, None, []
+
+    def match(self, texts: DataFrame, edits: DataFrame) -> DataFrame:
+        """Each row of ``texts`` with each term that it contains, given the whole log of ``edits`` as it is now."""
+        if (count := edits.count()) != self._edits_seen:
+            self._take_up(edits)
+            self._edits_seen = count
+        return reduce(DataFrame.unionByName, (matcher.match(texts) for matcher in self.matchers))
 
-    return start_job(arriving, handle, {"links": links, "mentions": mentions}, output_folder, interval)
+    def _take_up(self, edits: DataFrame) -> None:
+        if self._settled is not None:
+            recent = written(terms(edits.where("kind = 'add'")).join(self._settled, TERM, "left_anti"))
+            if recent.count() <= self._rebuild_share * self._settled.count():
+                self.matchers[1:] = [] if recent.isEmpty() else [EntryMatcher(recent)]
+                return
+        self._settled = written(terms_ever_listed(self._dictionary, edits))
+        self.matchers = [EntryMatcher(self._settled)]
 
 
 def start_live_matching(
@@ -89,14 +142,11 @@ def start_live_matching(
     """
     schema = StructType.fromDDL("post_id bigint, received_at timestamp, entity string, match string")
     table = Table(posts.sparkSession, f"{output_folder}/live_matches", schema)
-    matcher, edits_seen = None, None
+    matcher = GrowingMatcher(dictionary)
 
     def handle(batch: DataFrame, number: int) -> None:
-        nonlocal matcher, edits_seen
         edits = read_edits(batch.sparkSession)
-        if (count := edits.count()) != edits_seen:
-            matcher, edits_seen = EntryMatcher(terms_ever_listed(dictionary, edits)), count
-        mentions = checkpoint(matcher.match(batch).select("post_id", "received_at", *TERM))
+        mentions = checkpoint(matcher.match(batch, edits).select("post_id", "received_at", *TERM))
         table.append(while_in_force(mentions, "received_at", dictionary, edits).toDF(*schema.names), number)
 
     received = posts.select("post_id", "received_at", "text")

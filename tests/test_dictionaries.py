@@ -1,11 +1,13 @@
 """Dictionary matching beyond the broadcast limit, stored dictionaries and XML files. The names are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from factmill import ENTITY_TYPES, DictionaryExtractor
 from factmill.dictionaries.edits import DictionaryStore, apply_edits
 from factmill.dictionaries.loading import load_xml_folder
 from factmill.dictionaries.match_table import MatchTable
+from factmill.dictionaries.matching import AUTOMATON_LIMIT, EntryMatcher
 from factmill.dictionaries.portable_sql import SIMILAR_ENTRIES
 from factmill.dictionaries.queries import dictionary_file_audit
 from factmill.dictionaries.similarity import similar_entries
@@ -16,7 +18,7 @@ from factmill.sources.inputs import stream_table
 from factmill.streaming.job import start_appending
 from tests import brute_force
 from tests.odd_tables import START, XML_FILES
-from tests.support import MANY_PARTITIONS, assert_same_rows, final_plan, rows_of, settings
+from tests.support import MANY_PARTITIONS, assert_same_rows, final_plan, rows_of, run_job, settings
 
 _MATCH_COLUMNS = ["post_id", "entry_id", "entity", "match", "begin_char"]
 
@@ -95,7 +97,9 @@ def test_a_refresh_searches_only_for_new_terms_and_a_second_changes_nothing(spar
 def test_a_folder_of_xml_files_is_loaded_and_rejections_are_listed(spark, tmp_path):
     folder = tmp_path / "xml"
     folder.mkdir()
-    files = {name.lstrip("_"): xml for name, (_, xml) in XML_FILES.items() if xml is not None}
+    files = {name: xml for name, (_, xml) in XML_FILES.items() if xml is not None}
+    files["_older/main.xml"] = files["main.xml"]
+    (folder / "_older").mkdir()
     for name, xml in files.items():
         (folder / name).write_text(xml, encoding="latin-1" if "ISO-8859-1" in xml else "utf-8")
     entries, rejected = load_xml_folder(spark, str(folder), str(tmp_path / "out"))
@@ -114,15 +118,29 @@ def test_a_folder_of_xml_files_is_loaded_and_rejections_are_listed(spark, tmp_pa
     )
 
 
+@pytest.mark.parametrize("name", ["_x.xml", ".x.xml", "[x] *.xml"])
+def test_a_dictionary_file_may_have_any_name(spark, tmp_path, name):
+    (tmp_path / name).write_text(XML_FILES["main.xml"][1], encoding="utf-8")
+    extractor = DictionaryExtractor.from_xml(spark, "TIME", str(tmp_path / name))
+    assert rows_of(extractor(spark.createDataFrame([("never mind",)], ["text"]))) == [("never mind", "never")]
+
+
+@pytest.mark.parametrize("limit", [AUTOMATON_LIMIT, SizeLimit(rows=1, bytes=1)], ids=["automaton", "join"])
+def test_matches_in_groups_are_the_same_matches(spark, odd, limit):
+    matcher, posts = EntryMatcher(terms(odd.frame(spark, "watchlist")), limit=limit), odd.frame(spark, "posts")
+    grouped = matcher.match_in_groups(posts).select("post_id", F.inline_outer("found"))
+    assert_same_rows(grouped, matcher.match(posts).select("post_id", "entity", "entry"))
+
+
 def test_the_audit_tells_each_way_of_breaking_the_format(spark, odd):
-    verdicts = {row[0]: row[1:] for row in rows_of(dictionary_file_audit(spark, odd.folder))}
+    verdicts = {row[0]: row[1:] for row in rows_of(run_job(spark, odd, dictionary_file_audit))}
     assert {name: verdict[0] for name, verdict in verdicts.items()} == {name: one[0] for name, one in XML_FILES.items()}
     assert verdicts["main.xml"][1:] == (4, 8) and verdicts["nested.xml"][1:] == (2, 3)
     assert verdicts["_case.xml"][1:] == (0, 0) and verdicts["cut.xml"][1:] == (None, None)
 
 
 def test_a_file_that_passes_the_audit_can_be_loaded(spark, sample):
-    statuses = dict(row[:2] for row in rows_of(dictionary_file_audit(spark, sample.folder)))
+    statuses = dict(row[:2] for row in rows_of(run_job(spark, sample, dictionary_file_audit)))
     loads = {
         (statuses[one["file_name"]], bool(brute_force.xml_lists(one["xml_text"]))) for one in sample["dictionary_files"]
     }
