@@ -1,11 +1,13 @@
 """The command line: run one extraction call or a table of rules, and train models."""
 
 import argparse
+import pkgutil
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from factmill.annotation.annotator import RuleAnnotator
+from factmill.annotation.external import ExternalAnnotator
 from factmill.errors import InvalidCall
 from factmill.learning.annotator import LearnedAnnotator, train_annotator
 from factmill.operators.base import Annotations, Extractor
@@ -34,6 +36,7 @@ def _add_extract(commands: argparse._SubParsersAction) -> None:
     shared.add_argument("--gazetteer", help="Parquet table of names for the rule-based annotator")
     shared.add_argument("--lexicon", help="Parquet table of word forms for the rule-based annotator")
     shared.add_argument("--models", help="folder of trained models to annotate with instead")
+    shared.add_argument("--user-model", help="or 'module:function', which the executors call to load your own model")
     shared.set_defaults(run=_extract)
 
     extract = commands.add_parser("extract", help="run one extraction call on a table or a stream")
@@ -58,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--dictionaries", required=True, help="folder of the XML dictionaries that rules name")
     rules.add_argument("--input", required=True, help="Parquet table with the columns text and sentences")
     rules.add_argument("--output", required=True, help="folder for the report and the matches")
+    rules.add_argument("--omit", nargs="*", default=(), help="input columns not to repeat in every match")
     rules.set_defaults(run=_run_rules)
 
     train = commands.add_parser("train", help="train taggers and a parser on parsed articles")
@@ -79,6 +83,10 @@ def _extractor(spark: SparkSession, args: argparse.Namespace) -> Extractor:
 def _annotations(spark: SparkSession, args: argparse.Namespace, texts: DataFrame) -> Annotations:
     if args.models:
         return LearnedAnnotator(spark, args.models)
+    if name := args.user_model:
+        annotator = ExternalAnnotator(lambda: pkgutil.resolve_name(name)())
+        annotator.try_loading(spark)
+        return annotator
     if "sentences" in texts.columns and not (args.gazetteer or args.lexicon):
         return "sentences"
     return RuleAnnotator(*(path and spark.read.parquet(path) for path in (args.gazetteer, args.lexicon)))
@@ -101,7 +109,7 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_rules(spark: SparkSession, args: argparse.Namespace) -> None:
     rules, xml_files = spark.read.parquet(args.rules), read_xml_files(spark, args.dictionaries)
-    outputs = run_rules(rules, xml_files, args.input, args.output)
+    outputs = run_rules(rules, xml_files, args.input, args.output, args.omit)
     for rule in outputs.report.where("status != 'ok'").orderBy("rule_id").collect():
         print(f"Rule {rule.rule_id} was skipped ({rule.status}). {rule.message}")
 

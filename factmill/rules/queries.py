@@ -1,22 +1,45 @@
 """Ready-made jobs on the registered rules."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factmill.annotation.queries import built_store, rule_annotator
+from factmill.annotation.store import DAY
 from factmill.plans.workspace import new_folder
-from factmill.rules.runner import run_rules
+from factmill.rules.accuracy import rule_scores
+from factmill.rules.runner import run_rules, run_rules_on_store
 from factmill.rules.validation import validate_rules
 from factmill.sources.inputs import read_table, table_path
 
 
+def _rules_and_uploads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("extraction_rules", "dictionary_files")]
+
+
 def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every registered call before any text is read, and work out the columns that it adds."""
-    rules, uploads = (read_table(spark, data_dir, name) for name in ("extraction_rules", "dictionary_files"))
-    return validate_rules(rules, uploads).select("rule_id", "status", "result_columns")
+    return validate_rules(*_rules_and_uploads(spark, data_dir)).select("rule_id", "status", "result_columns")
 
 
 def run_registered_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all valid rules over the parsed articles, store their matches and count them per rule and article."""
-    rules, uploads = (read_table(spark, data_dir, name) for name in ("extraction_rules", "dictionary_files"))
-    outputs = run_rules(rules, uploads, table_path(data_dir, "parsed_articles"), new_folder(spark, "rule-matches"))
-    return outputs.table.read().groupBy("rule_id", "article_id").agg(F.count("*").alias("n_matches"))
+    articles, folder = table_path(data_dir, "parsed_articles"), new_folder(spark, "rule-matches")
+    outputs = run_rules(*_rules_and_uploads(spark, data_dir), articles, folder)
+    return outputs.all_matches("article_id").groupBy("rule_id", "article_id").agg(F.count("*").alias("n_matches"))
+
+
+def stored_post_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the annotated posts, then run all valid rules over the days before mid-March 2025 and over the others."""
+    store, folder = built_store(spark, data_dir), new_folder(spark, "stored-matches")
+    early = F.col(DAY) < date(2025, 3, 15)
+    for days in (early, ~early):
+        outputs = run_rules_on_store(*_rules_and_uploads(spark, data_dir), store, days, folder)
+    return outputs.all_matches("post_id", DAY)
+
+
+def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid rule's precision and recall on raw posts, against what it finds in their hand-made annotations."""
+    labelled = read_table(spark, data_dir, "labelled_posts")
+    return rule_scores(*_rules_and_uploads(spark, data_dir), labelled, rule_annotator(spark, data_dir))

@@ -1,49 +1,79 @@
-"""Running every valid registered rule over annotated texts."""
+"""Running every valid registered rule over annotated texts, into one output table per rule."""
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from factmill.annotation.imported import require_annotations
-from factmill.dictionaries.matching import EntryMatcher
-from factmill.functions.arrays import each
-from factmill.functions.quoting import identifier, literal, struct
+from factmill.annotation.store import DAY, STORE_COLUMNS, AnnotationStore
+from factmill.functions.quoting import identifier
 from factmill.operators.base import free_names
-from factmill.plans.sizing import SizeLimit, spread
-from factmill.plans.workspace import checkpoint
-from factmill.rules.validation import TEXT_COLUMN, annotation_extractor, validate_rules
-from factmill.sources.outputs import Table
-from factmill.sources.xml_dictionaries import listed_entries, parse_files
-
-_LOG = logging.getLogger(__name__)
-
-# Rules become expressions of a plan, so they have to be few enough to be read into it.
-_RULE_LIMIT = SizeLimit(rows=100_000, bytes=64 * 2**20)
-
-
-@dataclass(frozen=True)
-class _Rule:
-    rule_id: int
-    extractor: str
-    values: list[str]
-    columns: list[str]
+from factmill.plans.concurrency import in_parallel
+from factmill.plans.sizing import spread
+from factmill.plans.workspace import written
+from factmill.rules.rule_set import RULES_PER_SCAN, Rule, find_matches, valid_rules
+from factmill.rules.validation import validate_rules
+from factmill.sources.outputs import PartitionedTable, Table, stored
 
 
 @dataclass(frozen=True)
 class RuleOutputs:
-    """What a run has written. In ``table`` each rule has its own folder ``rule_id=<id>``."""
+    """What a run has written: the ``report`` on all rules, and a table ``matches/rule_<id>`` for each valid one.
+
+    Such a table has the columns of ``inputs`` and then the rule's own result columns.
+    """
 
     report: DataFrame
-    table: Table
-    columns: dict[int, list[str]]
+    inputs: StructType
+    tables: dict[int, Table]
 
     def matches(self, rule_id: int) -> DataFrame:
-        """One rule's matches with the input columns and its own result columns."""
-        return self.table.read_partition(rule_id).select(*map(identifier, self.columns[rule_id]))
+        """One rule's matches."""
+        return self.tables[rule_id].read()
+
+    def all_matches(self, *keep: str) -> DataFrame:
+        """The matches of all rules as ``rule_id``, some input columns and the array ``result_values``."""
+
+        def uniform(rule_id: int | None, rows: DataFrame) -> DataFrame:
+            values = F.array(*(identifier(name) for name in rows.columns if name not in self.inputs.names))
+            rule = F.lit(rule_id).cast("long").alias("rule_id")
+            return rows.select(rule, *keep, values.cast("array<string>").alias("result_values"))
+
+        nothing = uniform(None, self.report.sparkSession.createDataFrame([], self.inputs).limit(0))
+        return reduce(DataFrame.union, (uniform(rule_id, self.matches(rule_id)) for rule_id in self.tables), nothing)
+
+
+def _outputs(report: DataFrame, inputs: StructType, folder: str, table: Callable) -> tuple[list[Rule], RuleOutputs]:
+    rules, tables = valid_rules(report), {}
+    for rule in rules:
+        results = [StructField(name, StringType()) for name in free_names(rule.columns, inputs.names)]
+        path = f"{folder}/matches/rule_{rule.rule_id}"
+        tables[rule.rule_id] = table(report.sparkSession, path, schema=StructType([*inputs, *results]))
+    return rules, RuleOutputs(report, inputs, tables)
+
+
+def _scan(
+    texts: DataFrame,
+    rules: Sequence[Rule],
+    xml_files: DataFrame,
+    outputs: RuleOutputs,
+    write: Callable[[Table, DataFrame], object],
+) -> None:
+    """Read the texts once for all these rules. Each table is then written from its own part of what was found."""
+    found = written(find_matches(texts, outputs.inputs.names, rules, xml_files), partition_by="rule_id")
+
+    def write_rule(rule: Rule) -> None:
+        own = found.where(F.col("rule_id") == rule.rule_id).select("input", F.explode("matches").alias("values"))
+        results = (
+            F.col("values")[k].alias(name) for k, name in enumerate(free_names(rule.columns, outputs.inputs.names))
+        )
+        write(outputs.tables[rule.rule_id], own.select("input.*", *results))
+
+    in_parallel(texts.sparkSession, *(partial(write_rule, rule) for rule in rules))
 
 
 def run_rules(
@@ -51,82 +81,37 @@ def run_rules(
     xml_files: DataFrame,
     input_path: str,
     output_folder: str,
-    keep_annotations: bool = False,
-    rules_per_scan: int = 32,
+    omit: Sequence[str] = (),
+    rules_per_scan: int = RULES_PER_SCAN,
 ) -> RuleOutputs:
     """Apply the valid ``rules`` to the annotated Parquet table at ``input_path``; report and skip the others.
 
-    Rules share their scans of the input, and each scan is one commit: after a stop, the same call does only the scans
-    that are missing. Other rules or another input therefore need another ``output_folder``. The column ``sentences``
-    is copied into every match only with ``keep_annotations``, since that grows with the square of a text's length.
+    Each rule's table is one commit: after a stop, the same call runs only the rules that are missing. Other rules or
+    another input therefore need another ``output_folder``. Every match repeats all input columns but those to
+    ``omit``; for ``sentences`` that grows with the square of a text's length, so omit it unless it is needed.
     """
     spark = rules.sparkSession
-    texts = spread(spark.read.parquet(input_path).where(F.col(TEXT_COLUMN).isNotNull()))
-    require_annotations(texts)
-    inputs = [name for name in texts.columns if keep_annotations or name != "sentences"]
-
-    report = Table(spark, f"{output_folder}/report")
+    texts, report = spread(spark.read.parquet(input_path)), Table(spark, f"{output_folder}/report")
     report.append(validate_rules(rules, xml_files), 0)
-    valid = _valid_rules(report.read(), [*inputs, "rule_id"])
-
-    results = dict.fromkeys((name for rule in valid for name in rule.columns), F.lit(None).cast("string"))
-    layout = texts.select(*inputs).withColumns({"rule_id": F.lit(None).cast("long"), **results}).limit(0)
-    table = Table(spark, f"{output_folder}/matches", layout.schema, partition_by="rule_id")
-    for number, group in enumerate(batched(valid, rules_per_scan)):
-        matches = layout
-        if by_annotation := [rule for rule in group if rule.extractor != "dictionary"]:
-            matches = matches.unionByName(_annotation_matches(texts, inputs, by_annotation, list(results)))
-        if by_dictionary := [rule for rule in group if rule.extractor == "dictionary"]:
-            found = _dictionary_matches(texts.select(*inputs), by_dictionary, xml_files)
-            matches = matches.unionByName(found, allowMissingColumns=True)
-        table.append(matches, number)
-    return RuleOutputs(report.read(), table, {rule.rule_id: inputs + rule.columns for rule in valid})
-
-
-def _valid_rules(report: DataFrame, taken: Sequence[str]) -> list[_Rule]:
-    verdicts = _RULE_LIMIT.fetch(report)
-    if verdicts is None:
-        raise ValueError(f"One run takes at most {_RULE_LIMIT.rows} rules; split the rule table.")
-    valid, spellings = [], {}
-    for verdict in verdicts.sort_by("rule_id").to_pylist():
-        if verdict["status"] != "ok":
-            _LOG.info("Skipping rule %(rule_id)s (%(status)s): %(message)s", verdict)
-            continue
-        # All rules share one schema, in which names that differ only in case must be the same column.
-        names = [spellings.setdefault(n.lower(), n) for n in free_names(verdict["result_columns"].split(","), taken)]
-        values = [arg and arg["val"] for arg in verdict["args"]]
-        valid.append(_Rule(verdict["rule_id"], verdict["extractor"], values, names))
-    if skipped := verdicts.num_rows - len(valid):
-        _LOG.warning("%d of %d rules are invalid and skipped; the report tells why.", skipped, verdicts.num_rows)
-    return valid
-
-
-def _annotation_matches(
-    texts: DataFrame, inputs: Sequence[str], rules: Sequence[_Rule], results: Sequence[str]
-) -> DataFrame:
-    found = []
-    for rule in rules:
-        values = dict.fromkeys(results, "string(NULL)") | {name: f"m._{k}" for k, name in enumerate(rule.columns)}
-        matches = annotation_extractor(rule.extractor, rule.values).matches(TEXT_COLUMN, "sentences")
-        found.append(each(matches, f"m -> {struct(rule_id=f'{rule.rule_id}L', **values)}"))
-    return texts.select(*inputs, F.inline(F.expr(f"flatten(array_compact(array({', '.join(found)})))")))
-
-
-def _dictionary_matches(texts: DataFrame, rules: Sequence[_Rule], xml_files: DataFrame) -> DataFrame:
-    """The lists of all dictionary rules are searched as one dictionary. A list of one entry labels every text."""
-    calls = (
-        struct(rule_id=f"{rule.rule_id}L", type=literal(rule.values[0].upper()), file=literal(rule.values[1]))
-        for rule in rules
-    )
-    readers = f"filter(array({', '.join(calls)}), call -> call.type = entity AND call.file = file_name).rule_id"
-    used_files = xml_files.where(F.col("file_name").isin([rule.values[1] for rule in rules]))
-    lists = listed_entries(parse_files(used_files))
-    entries = checkpoint(lists.selectExpr(f"explode({readers}) AS rule_id", "entry AS _entry"))
-
-    single = entries.groupBy("rule_id").agg(F.count("*").alias("n"), F.min("_entry")).where("n = 1").collect()
-    searched = entries.where(~F.col("rule_id").isin([row.rule_id for row in single]))
-    found = EntryMatcher(searched, "_entry").match(texts, TEXT_COLUMN, offset="_offset").drop("_offset")
-    if single:
-        labels = [F.struct(F.lit(rule_id).cast("long"), F.lit(entry)) for rule_id, _, entry in single]
-        found = found.union(texts.select("*", F.inline(F.array(*labels))))
-    return found.withColumnRenamed("_entry", rules[0].columns[0])
+    valid, outputs = _outputs(report.read(), texts.drop(*omit).schema, output_folder, Table)
+    for group in batched((rule for rule in valid if not outputs.tables[rule.rule_id].has_commit(0)), rules_per_scan):
+        _scan(texts, group, xml_files, outputs, lambda table, rows: table.append(rows, 0))
+    return outputs
+
+
+def run_rules_on_store(
+    rules: DataFrame, xml_files: DataFrame, store: AnnotationStore, days: Column, output_folder: str
+) -> RuleOutputs:
+    """Apply the valid ``rules`` to the stored posts of the ``days``, a condition on ``received_day``.
+
+    Only those days are read, and nothing is annotated. In each rule's table they replace what an earlier run found on
+    them, and other days stay. Matches have the columns of the posts and their day.
+    """
+    report = stored(validate_rules(rules, xml_files), f"{output_folder}/report")
+    chosen = store.days(days)
+    posts = store.read().where(F.col(DAY).isin(chosen))
+    table = partial(PartitionedTable, partition_by=DAY)
+    valid, outputs = _outputs(report, posts.drop(*STORE_COLUMNS).schema, output_folder, table)
+    for group in batched(valid, RULES_PER_SCAN):
+        _scan(posts, group, xml_files, outputs, lambda table, rows: table.replace_partitions(rows, chosen))
+    return outputs

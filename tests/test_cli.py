@@ -60,7 +60,18 @@ def test_rules_are_run_and_the_invalid_ones_reported(spark, odd, tmp_path, capsy
     main(["rules", *tables, "--dictionaries", str(tmp_path / "xml"), "--output", str(tmp_path / "out")])
     invalid, for_other_files = sum(rule[2] != "ok" for rule in RULES), 2
     assert capsys.readouterr().out.count("was skipped") == invalid + for_other_files
-    assert not Table(spark, tmp_path / "out" / "matches").read().isEmpty()
+    assert not Table(spark, tmp_path / "out" / "matches" / "rule_0").read().isEmpty()
+
+
+def test_a_model_of_the_users_own_is_named_by_module_and_function(spark, inbox, tmp_path):
+    (tmp_path / "own_tagger.py").write_text(
+        "def load():\n    return lambda text: [{'tokens': [{'word': text.split()[-1], 'ner': 'LOCATION'}]}]\n"
+    )
+    spark.sparkContext.addPyFile(str(tmp_path / "own_tagger.py"))
+    with pytest.raises(SystemExit, match="2"):
+        _extract(inbox, "entity", "location", "false", "--user-model", "own_tagger:missing")
+    _extract(inbox, "entity", "location", "false", "--user-model", "own_tagger:load")
+    assert_same_rows(_matches(spark, inbox), [("a", "Elm")])
 
 
 @pytest.mark.parametrize(
