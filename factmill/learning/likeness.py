@@ -7,7 +7,7 @@ from factmill.annotation.flat import rows_per_sentence
 from factmill.functions.arrays import each, flat_map, let, product
 from factmill.functions.dependencies import grouped_by_governor, named_any, sound_edges
 from factmill.functions.mentions import mentions, names_by_token
-from factmill.functions.quoting import Sql, struct
+from factmill.functions.quoting import Sql, literal, struct
 from factmill.graphs.components import connected_components
 from factmill.learning.neighbours import context_vectors, nearest_neighbours
 from factmill.model import ARGUMENT_RELATIONS, SUBJECT_RELATIONS
@@ -17,6 +17,9 @@ from factmill.plans.workspace import checkpoint
 # Every occurrence of an item has this context besides its real ones, so one aggregation also counts occurrences.
 _OCCURRENCE = "''"
 
+# The lemmas that a pattern can name.
+_PATTERN_VALUE = literal(r"\A[\p{L}\p{N}_]+\z")
+
 
 def _frequent(occurrences: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     """From rows of ``item`` and ``contexts``: the frequent items with their ``count``, and their context counts."""
@@ -26,8 +29,8 @@ def _frequent(occurrences: DataFrame, min_count: int) -> tuple[DataFrame, DataFr
     return items, skew_join(counts.where(f"context != {_OCCURRENCE}"), items.select("item"), ["item"])
 
 
-def similar_names(articles: DataFrame, top: int = 5, min_mentions: int = 5) -> DataFrame:
-    """For each frequent name, the frequent names with the most similar words around them; spelling plays no part."""
+def name_vectors(articles: DataFrame, min_mentions: int = 5) -> DataFrame:
+    """Each frequent name as a vector of the words around its mentions; spelling plays no part."""
 
     def word_at(position: Sql) -> Sql:
         # Neighbouring names are too rare to compare, so any capitalized word counts as the same one.
@@ -45,7 +48,12 @@ def similar_names(articles: DataFrame, top: int = 5, min_mentions: int = 5) -> D
     )
     occurrences = each(mentions("tokens"), f"one -> {struct(item='one.name', contexts=contexts)}")
     _, counts = _frequent(rows_per_sentence(articles, occurrences), min_mentions)
-    return nearest_neighbours(context_vectors(counts), top).withColumnRenamed("item", "name")
+    return context_vectors(counts)
+
+
+def similar_names(articles: DataFrame, top: int = 5, min_mentions: int = 5) -> DataFrame:
+    """For each frequent name, the frequent names with the most similar words around them."""
+    return nearest_neighbours(name_vectors(articles, min_mentions), top).withColumnRenamed("item", "name")
 
 
 def _path_occurrences(articles: DataFrame) -> DataFrame:
@@ -70,7 +78,7 @@ def _path_occurrences(articles: DataFrame) -> DataFrame:
     verb = "get(tokens, edge.gov)"
     is_argument = (
         f"({named_any(*ARGUMENT_RELATIONS)} OR edge.reln RLIKE '^prep_[a-z_]+$') "
-        f"AND startswith({verb}.pos, 'VB') AND {verb}.lemma RLIKE '^[A-Za-z0-9_]+$' "
+        f"AND startswith({verb}.pos, 'VB') AND {verb}.lemma RLIKE {_PATTERN_VALUE} "
         "AND NOT coalesce(get(tokens, edge.dep).ner, '') IN ('DATE', 'TIME')"
     )
     verbs = grouped_by_governor(sound_edges("tokens", "edges", is_argument))

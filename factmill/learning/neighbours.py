@@ -1,12 +1,13 @@
 """Finding items that occur in like contexts.
 
 An item is a vector of its contexts, weighted by how telling they are and hashed into a fixed number of dimensions.
-Items are sorted by the sides of random hyperplanes that they lie on (Charikar, "Similarity estimation techniques from
-rounding algorithms", 2002), which puts like vectors close together. That order is cut into blocks of equal, bounded
-size and each block is searched exactly; several independent orders make up for the cuts.
+Neighbours are found by NN-descent (Dong et al., "Efficient k-nearest neighbor graph construction for generic
+similarity measures", 2011): the neighbours of an item are likely to be neighbours of each other. Items are compared
+only within small *circles*, at every size of input, so the work grows linearly. The first circles are runs of items
+on the same sides of random hyperplanes; in each later round every item's closest acquaintances form one.
 """
 
-import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from factmill.plans.ordering import with_position
 from factmill.plans.skew import skew_join
-from factmill.plans.workspace import checkpoint
+from factmill.plans.workspace import written
 
 _DIMENSIONS = 512
 _HYPERPLANES = 32
@@ -38,9 +39,10 @@ def context_vectors(counts: DataFrame) -> DataFrame:
     )
 
 
-def _unit_rows(dimensions: pd.Series, values: pd.Series) -> np.ndarray:
+def _unit_rows(dimensions: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> np.ndarray:
     matrix = np.zeros((len(dimensions), _DIMENSIONS))
-    matrix[np.repeat(np.arange(len(dimensions)), dimensions.map(len)), np.hstack(dimensions)] = np.hstack(values)
+    rows = np.repeat(np.arange(len(dimensions)), list(map(len, dimensions)))
+    matrix[rows, np.concatenate(list(dimensions))] = np.concatenate(list(values))
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
 
 
@@ -50,37 +52,54 @@ def _sides(dimensions: pd.Series, values: pd.Series) -> pd.Series:
     return pd.Series(list(above @ (1 << np.arange(_HYPERPLANES))))
 
 
-def _in_blocks(vectors: DataFrame, count: int, blocks: int) -> DataFrame:
-    if blocks == 1:
-        return vectors.withColumns({"order": F.lit(0), "block": F.lit(0)})
+def _first_circles(vectors: DataFrame, size: int) -> DataFrame:
+    """Cut several orders of the items into runs of at least ``size``, or of all items if there are fewer."""
+    count = vectors.count()
     sides = F.pandas_udf(_sides, "array<long>")("dimensions", "values")
-    copies = vectors.select("*", F.posexplode(sides).alias("order", "sides"))
+    copies = vectors.select("item", F.posexplode(sides).alias("order", "sides"))
     ordered = with_position(copies, ["order"], ["sides", "item"], "k")
-    return ordered.withColumn("block", F.expr(f"k * {blocks} DIV {count}"))
+    return ordered.selectExpr(f"(order, k * {max(count // size, 1)} DIV {max(count, 1)}) AS circle", "item")
 
 
-def nearest_neighbours(vectors: DataFrame, top: int, block_size: int = 2048) -> DataFrame:
-    """For each ``item``, ``top`` others as ``neighbour``, with their ``ranking`` from 1 and cosine ``similarity``."""
+def _closest(pairs: DataFrame, of: str, other: str, count: int) -> DataFrame:
+    ranking = F.row_number().over(Window.partitionBy(of).orderBy(F.desc("similarity"), other))
+    return pairs.withColumn("ranking", ranking).where(F.col("ranking") <= count)
 
-    def search_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("item")
-        items, rows = block["item"].to_numpy(), _unit_rows(block["dimensions"], block["values"])
-        cosines = np.clip((rows @ rows.T).round(9), -1, 1)
-        np.fill_diagonal(cosines, -np.inf)
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(top, len(items) - 1)]
-        own, other = np.repeat(np.arange(len(items)), best.shape[1]), best.ravel()
-        return pd.DataFrame({"item": items[own], "neighbour": items[other], "similarity": cosines[own, other]})
 
-    vectors = checkpoint(vectors)
-    count = vectors.count()
-    closest_first = Window.partitionBy("item").orderBy(F.desc("similarity"), "neighbour")
-    return (
-        _in_blocks(vectors, count, max(math.ceil(count / block_size), 1))
-        .groupBy("order", "block")
-        .applyInPandas(search_block, "item string, neighbour string, similarity double")
-        .repartition("item")
-        .groupBy("item", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
-        .select("item", F.row_number().over(closest_first).alias("ranking"), "neighbour", "similarity")
-        .where(F.col("ranking") <= top)
+def _meet(circles: DataFrame, vectors: DataFrame, pool: int) -> DataFrame:
+    """Each item with the ``pool`` most similar others that share a circle with it."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for items, dimensions, values in batch.itertuples(index=False):
+                rows = _unit_rows(dimensions, values)
+                cosines = np.clip((rows @ rows.T).round(9), -1, 1)
+                np.fill_diagonal(cosines, -np.inf)
+                best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(pool, len(items) - 1)]
+                own, other = np.repeat(np.arange(len(items)), best.shape[1]), best.ravel()
+                found.append((items[own], items[other], cosines[own, other]))
+            yield pd.DataFrame(dict(zip(("item", "neighbour", "similarity"), map(np.concatenate, zip(*found)))))
+
+    members = F.sort_array(F.collect_list(F.struct(*vectors.columns))).alias("members")
+    gathered = skew_join(circles, vectors, ["item"]).groupBy("circle").agg(members)
+    compared = gathered.select(*(f"members.{name}" for name in ("item", "dimensions", "values"))).mapInPandas(
+        compare, "item string, neighbour string, similarity double"
     )
+    pairs = compared.groupBy("item", "neighbour").agg(F.max("similarity").alias("similarity"))
+    return written(_closest(pairs, "item", "neighbour", pool))
+
+
+def nearest_neighbours(vectors: DataFrame, top: int, pool: int = 20, rounds: int = 3) -> DataFrame:
+    """For each ``item``, ``top`` others as ``neighbour``, with their ``ranking`` from 1 and cosine ``similarity``.
+
+    The search is approximate. It finds more with more ``rounds`` and with a larger ``pool`` of candidates per item.
+    """
+    vectors, pool = written(vectors.select("item", "dimensions", "values")), max(pool, top)
+    graph = _meet(_first_circles(vectors, 2 * pool), vectors, pool)
+    for _ in range(rounds):
+        # An item is in its own circle, so what it has found stays unless something closer turns up.
+        chosen = graph.selectExpr("item AS circle", "explode(array(item, neighbour)) AS item")
+        choosing = _closest(graph, "neighbour", "item", pool).select("neighbour", "item")
+        graph = _meet(chosen.union(choosing).distinct(), vectors, pool)
+    return graph.where(F.col("ranking") <= top).select("item", "ranking", "neighbour", "similarity")

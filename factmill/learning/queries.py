@@ -3,22 +3,37 @@
 Where a job reports ``held_out``, every fifth article was kept out of training, so that accuracy can be read off.
 """
 
+import logging
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factmill.annotation.external import ExternalAnnotator, Model
 from factmill.annotation.flat import rows_per_sentence, token_rows
+from factmill.learning import baseline
 from factmill.learning.annotator import LearnedAnnotator, train_annotator
 from factmill.learning.likeness import relation_groups, similar_names
 from factmill.learning.parser import ArgumentParser
+from factmill.learning.scoring import triple_scores
 from factmill.learning.splitter import SentenceSplitter
 from factmill.learning.taggers import EntityTagger, Lemmatizer, PosTagger, TokenTagger
 from factmill.model import ENTITY_TYPES, Layer
 from factmill.operators.entities import EntityExtractor
+from factmill.operators.relations import TRIPLE, VerbRelationExtractor
+from factmill.plans.concurrency import in_parallel
 from factmill.plans.skew import first_copies
 from factmill.plans.workspace import new_folder
-from factmill.sources.inputs import read_articles, read_post_texts, stream_table
+from factmill.sources import files
+from factmill.sources.inputs import read_articles, read_post_texts, read_table, stream_table
+from factmill.sources.outputs import stored
 from factmill.streaming.extraction import start_extraction
 
+_LOG = logging.getLogger(__name__)
+
+_PARSE = Layer.LEMMAS | Layer.ENTITIES | Layer.EDGES
+
 
 def _marked_articles(spark: SparkSession, data_dir: str, layers: Layer) -> DataFrame:
     return read_articles(spark, data_dir, layers).withColumn("held_out", F.col("article_id") % 5 == 0)
@@ -85,9 +100,53 @@ def stream_learned_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read("learned_entities").selectExpr("post_id", "sentence_idx", "token_idx", "match AS word", "entity")
 
 
-def annotate_with_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts in the layout that all extractors read, from taggers and a parser trained on the user's articles."""
-    return _learned_annotator(spark, data_dir, Layer.ALL).annotate(read_post_texts(spark, data_dir))
+def stream_learned_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subjects and objects of 'say' and 'donate' in the post stream by a trained parser, passives included.
+
+    Its scores on the hand-labelled posts are logged, and stored as ``scores`` beside the output.
+    """
+    annotator = _learned_annotator(spark, data_dir, _PARSE)
+    verbs, folder = ["say", "donate"], new_folder(spark, "extraction")
+    call = {"learned_relations": VerbRelationExtractor(verbs, details=["lemma"])}
+    job = start_extraction(stream_table(spark, data_dir, "posts"), call, folder, annotations=annotator).wait()
+    triples = job.read("learned_relations").select("post_id", "username", "text", "lemma", *TRIPLE)
+
+    labelled, posts = (read_table(spark, data_dir, name) for name in ("labelled_posts", "posts"))
+    scores = triple_scores(triples, labelled.join(posts, ["post_id", "text"], "left_semi"), verbs)
+    _LOG.info("On the labelled posts: %s", stored(scores, f"{folder}/scores").first().asDict())
+    return triples
+
+
+def stream_user_model_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of persons in the post stream, by a tagger that is saved beforehand and plugged in as user code."""
+    folder = files.qualified(spark, new_folder(spark, "user-model"))
+    baseline.save_word_tags(read_articles(spark, data_dir, Layer.ENTITIES), folder)
+    annotator = ExternalAnnotator(partial(baseline.load_entity_tagger, folder), Layer.OFFSETS | Layer.ENTITIES)
+
+    call = {"persons": EntityExtractor("PERSON", True, join="first_last", details=["match_pos", "full_match"])}
+    posts = stream_table(spark, data_dir, "posts")
+    job = start_extraction(posts, call, new_folder(spark, "extraction"), annotations=annotator).wait()
+    return job.read("persons").select("post_id", "username", "text", "match_pos", "match", "full_match")
+
+
+def _saved_baseline_parser(spark: SparkSession, data_dir: str) -> Callable[[], Model]:
+    articles, folder = read_articles(spark, data_dir, _PARSE), files.qualified(spark, new_folder(spark, "user-model"))
+    in_parallel(
+        spark, *(partial(save, articles, folder) for save in (baseline.save_word_tags, baseline.save_attachments))
+    )
+    return partial(baseline.load_parser, folder)
+
+
+def annotate_with_user_model(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], Model] | None = None
+) -> DataFrame:
+    """Posts in the layout that all extractors read, from the tagger and parser that ``load_model`` gives.
+
+    If none is given, the baseline model is first counted from the parsed articles and stands in.
+    """
+    annotator = ExternalAnnotator(load_model or _saved_baseline_parser(spark, data_dir))
+    annotator.try_loading(spark)
+    return annotator.annotate(read_post_texts(spark, data_dir))
 
 
 def learned_similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
