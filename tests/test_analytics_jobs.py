@@ -9,7 +9,7 @@ from factmill.analytics import portable_sql, queries
 from factmill.analytics.cooccurrence import cooccurring_names
 from factmill.analytics.facts import FactTable
 from tests import brute_force
-from tests.support import assert_job, assert_same_rows, rows_of
+from tests.support import assert_job, assert_same_rows, rows_of, run_job
 
 
 @pytest.mark.parametrize(
@@ -80,7 +80,7 @@ def test_reach_is_close_to_the_number_of_authors(spark, data):
             if post["username"] is not None and post["posted_at"] and term["entry"] in (post["text"] or ""):
                 for period in ("all", post["posted_at"].date().isoformat()):
                     authors[term["entity"], term["entry"], period].add(post["username"])
-    estimates = rows_of(queries.approx_entity_reach(spark, data.folder))
+    estimates = rows_of(run_job(spark, data, queries.approx_entity_reach))
     assert sorted(row[:3] for row in estimates) == sorted(authors)
     assert all(abs(row[3] - len(authors[row[:3]])) <= 0.03 * len(authors[row[:3]]) for row in estimates)
 
@@ -94,7 +94,7 @@ def test_frequent_relations_are_within_the_stated_error(spark, data):
     ]
     counts = Counter(pair for pair in pairs if None not in pair)
     total = counts.total()
-    reported = {row[:2]: row[2:] for row in rows_of(queries.approx_frequent_relations(spark, data.folder))}
+    reported = {row[:2]: row[2:] for row in rows_of(run_job(spark, data, queries.approx_frequent_relations))}
     assert {pair for pair, count in counts.items() if count >= total / 500} <= reported.keys()
     for pair, (estimate, n_total) in reported.items():
         assert n_total == total and counts[pair] >= total / 1000 and abs(estimate - counts[pair]) <= total / 1000
@@ -106,7 +106,7 @@ def test_amount_quantiles_are_real_amounts_of_the_right_rank(spark, data):
         for _, run in brute_force.entity_runs(sentence["tokens"], ["MONEY"]):
             if found := brute_force.amount_of(run):
                 amounts[found[0]].append(found[1])
-    rows = rows_of(queries.approx_amount_quantiles(spark, data.folder))
+    rows = rows_of(run_job(spark, data, queries.approx_amount_quantiles))
     assert sorted(row[:2] for row in rows) == [(currency, p) for currency in sorted(amounts) for p in (25, 50, 90, 99)]
     for currency, percentile, count, amount in rows:
         ordered = sorted(amounts[currency])
