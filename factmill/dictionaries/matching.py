@@ -55,9 +55,13 @@ class _Automaton:
         rows_of = {}
         for row, value in enumerate(content[entry].to_pylist()):
             rows_of.setdefault(value, []).append(row)
-        automaton = ahocorasick.Automaton()
+        # The automaton reports every occurrence, which for an entry of one character would be a step per letter.
+        automaton, characters = ahocorasick.Automaton(), {}
         for value, rows in rows_of.items():
-            automaton.add_word(value, (rows[0], len(value) - 1))
+            if len(value) == 1:
+                characters[value] = rows[0]
+            else:
+                automaton.add_word(value, (rows[0], len(value) - 1))
         automaton.make_automaton()
         copies = {rows[0]: rows for rows in rows_of.values() if len(rows) > 1}
 
@@ -66,7 +70,7 @@ class _Automaton:
         if any(len(rows) > _MAX_COPIES_IN_BATCH for rows in copies.values()):
             self._joined_rows = F.broadcast(entries)
             entries, content, copies = entries.select(entry), content.select([entry]), {}
-        shared = entries.sparkSession.sparkContext.broadcast((automaton, copies, content))
+        shared = entries.sparkSession.sparkContext.broadcast((automaton, characters, copies, content))
 
         @F.arrow_udf(ArrayType(StructType([*entries.schema.toNullable()]).add("_offset", "integer")))
         def find_entries(texts: pa.Array) -> pa.Array:
@@ -90,12 +94,17 @@ def _one_by_one(matches: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _find_entries(
-    texts: pa.Array, automaton: ahocorasick.Automaton, copies: dict[int, list[int]], content: pa.Table
+    texts: pa.Array,
+    automaton: ahocorasick.Automaton,
+    characters: dict[str, int],
+    copies: dict[int, list[int]],
+    content: pa.Table,
 ) -> pa.Array:
     rows, begins, borders = [], [], [0]
     for text in texts.to_pylist():
-        first_seen = {}
-        for end, (row, reach) in automaton.iter(text) if text and content.num_rows else ():
+        present = characters.keys() & text if text and characters else ()
+        first_seen = {characters[character]: text.find(character) for character in sorted(present)}
+        for end, (row, reach) in automaton.iter(text) if text and len(automaton) else ():
             first_seen.setdefault(row, end - reach)
         for row, begin in first_seen.items():
             listed = copies.get(row, (row,))

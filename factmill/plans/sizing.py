@@ -50,6 +50,18 @@ def broadcast_if_small(df: DataFrame, limit: SizeLimit = BROADCAST_LIMIT) -> Dat
     return F.broadcast(df) if limit.admits(df) else df
 
 
+def without_copies(df: DataFrame, key: str, limit: SizeLimit = BROADCAST_LIMIT) -> DataFrame:
+    """The distinct rows of a table in which rows with the same ``key``, which is never null, are equal.
+
+    The repeated keys are found from that column alone. If they are within the limit, only their rows are shuffled.
+    """
+    repeated = limit.fetch(df.groupBy(key).count().where("count > 1").select(key))
+    if repeated is None:
+        return df.distinct()
+    repeated = F.broadcast(df.sparkSession.createDataFrame(repeated))
+    return df.join(repeated, key, "left_anti").union(df.join(repeated, key, "left_semi").distinct())
+
+
 def spread(df: DataFrame, *cluster_by: str, bytes_per_core: int = SMALLEST_SPLIT) -> DataFrame:
     """Use every core for the costly row-wise work that follows.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from factmill.model import Layer, sentences_type
-from factmill.plans.sizing import LARGEST_SPLIT, spread
+from factmill.plans.sizing import LARGEST_SPLIT, spread, without_copies
 from factmill.sources import files
 
 
@@ -51,7 +51,7 @@ def read_articles(spark: SparkSession, data_dir: str, layers: Layer) -> DataFram
 
 def read_post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``post_id`` and ``text`` of each post, once however often it was delivered, ready for annotation."""
-    return spread(read_table(spark, data_dir, "posts").select("post_id", "text").distinct())
+    return spread(without_copies(read_table(spark, data_dir, "posts").select("post_id", "text"), "post_id"))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

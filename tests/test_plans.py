@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from factmill.plans.ordering import BLOCK, in_blocks, with_position
-from factmill.plans.sizing import SizeLimit, broadcast_if_small, spread
+from factmill.plans.sizing import SizeLimit, broadcast_if_small, spread, without_copies
 from factmill.plans.skew import pairs_in_tiles, skew_join, tiled_join
 from factmill.plans.workspace import new_folder, shared_folder, written
 from tests.support import MANY_PARTITIONS, assert_same_rows, final_plan, settings
@@ -63,6 +63,13 @@ def test_only_a_table_within_its_limit_is_fetched_or_broadcast(spark, skewed, li
         assert ("Broadcast" in final_plan(skew_join(skewed, broadcast_if_small(table, limit), ["key"]))) == fits
 
 
+@pytest.mark.parametrize("limit", [SizeLimit(100, 1000), SizeLimit(1, 1000)])
+def test_copies_are_dropped_whether_or_not_their_keys_can_be_broadcast(spark, limit):
+    rows = spark.range(200).selectExpr("id AS key", "string(id) AS text")
+    assert_same_rows(without_copies(rows.union(rows.where("key % 9 = 0")), "key", limit), rows)
+    assert_same_rows(without_copies(rows, "key", limit), rows)
+
+
 def test_only_a_small_input_is_shuffled_to_use_all_cores(spark, sample):
     posts = sample.frame(spark, "posts")
     assert spread(posts).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
