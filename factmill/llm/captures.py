@@ -25,7 +25,7 @@ def _owners(records: DataFrame) -> DataFrame:
 
 
 def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFrame:
-    """One row per capture: ``capture_id``, ``part``, its ``response`` and its ``requests``, ``metadata`` and ``others``.
+    """One row per capture: ``capture_id``, ``part``, ``response``, ``requests``, ``metadata`` and ``others``.
 
     Records are nested with all their columns; ``record_id``, ``record_type`` and ``concurrent_to`` are the ones read.
     Each response, revisit or resource is a capture, and any other record joins the nearest of them, on a tie that with
@@ -72,6 +72,7 @@ def with_originals(captures: DataFrame) -> DataFrame:
     """
     refers_to = F.when(F.col("response.record_type") == "revisit", F.col("response.refers_to"))
     rows = captures.select(F.struct("*").alias("capture"), refers_to.alias("refers_to"))
-    originals = captures.where("part = 0").select(F.col("capture_id").alias("refers_to"), F.struct("*").alias("original"))
+    originals = captures.where("part = 0").selectExpr("capture_id AS refers_to", "struct(*) AS original")
     revisits = skew_join(rows.where("refers_to IS NOT NULL"), originals, ["refers_to"], "left")
-    return revisits.unionByName(rows.where("refers_to IS NULL"), allowMissingColumns=True).select("capture.*", "original")
+    both = revisits.unionByName(rows.where("refers_to IS NULL"), allowMissingColumns=True)
+    return both.select("capture.*", "original")

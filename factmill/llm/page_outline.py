@@ -24,6 +24,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by how they are laid out.
 _BREAKS = {"br", "hr"}
@@ -87,6 +88,11 @@ def _read_attributes(source: str) -> tuple[str, frozenset[str]]:
     return re.sub("[0-9]+", "0", " ".join(names)), frozenset(marks)
 
 
+def _decoded(text: str) -> str:
+    # Python refuses to read a number of thousands of digits, and eight already lie beyond Unicode.
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+
+
 class PageReader:
     """Reads pages, remembering the attributes that it has met, since the pages of a site repeat them."""
 
@@ -146,7 +152,7 @@ class PageReader:
             if link_depth > len(path):
                 link_depth = 0
             if text:
-                run.append(html.unescape(text))
+                run.append(_decoded(text) if "&" in text else text)
                 linked += len(run[-1]) if link_depth else 0
         end_block()
         return nodes, blocks

@@ -70,7 +70,8 @@ class SecretLedger:
             .agg(F.flatten(F.collect_list(F.expr(current))).alias("findings"))
         )
         ordered = in_text_order("coalesce(findings, array())", [rule.kind for rule in rules])
-        return skew_join(places, findings, ["blob"], "left").select("place.*", "blob", F.expr(ordered).alias("findings"))
+        reported = skew_join(places, findings, ["blob"], "left")
+        return reported.select("place.*", "blob", F.expr(ordered).alias("findings"))
 
     def _unseen(self, places: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Each blob that some rule has yet to see, with a flag per rule and the one place to take its text from."""

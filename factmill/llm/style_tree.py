@@ -103,7 +103,8 @@ def _kept_nodes(nodes: list[dict], threshold: float, use_markup: bool) -> list[b
     for k, node in reversed(list(enumerate(nodes))):
         if node["role"] == FURNITURE:
             continue
-        own_chars, content = node["chars"] / node["pages"], _entropy(node["text_repetition"], node["chars"], node["pages"])
+        own_chars = node["chars"] / node["pages"]
+        content = _entropy(node["text_repetition"], node["chars"], node["pages"])
         if use_markup and own_chars:
             content *= 1 - node["linked"] / node["chars"]
         main_text = max(main_text, (content * own_chars, content))
@@ -162,4 +163,5 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, use_markup: bool
     verdicts = written(layouts.select("layout", row_wise(kept_nodes, "array<boolean>")("nodes").alias("kept")))
 
     judged = skew_join(outlines.select("page_id", "url", "layout", "blocks"), side_table(verdicts), ["layout"], "left")
-    return judged.selectExpr("page_id", "url", "array_join(filter(blocks, block -> kept[block.node]).text, ' ') AS text")
+    text = F.expr("array_join(filter(blocks, block -> kept[block.node]).text, ' ')")
+    return judged.select("page_id", "url", text.alias("text"))

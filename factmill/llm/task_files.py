@@ -8,27 +8,28 @@ that a reader would see.
 import uuid
 
 import pyarrow as pa
-from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from factmill.sources.files import exists, in_task, qualified
 
 # Spark's readers pass over names that begin with an underscore, so the manifest is not taken for one of the files.
 MANIFEST = "_manifest/files"
 
 
+def unused_folder(spark: SparkSession, folder: str) -> str:
+    """The absolute path of a folder to write to. One that already has a manifest is refused."""
+    if exists(spark, f"{folder}/{MANIFEST}"):
+        raise FileExistsError(f"{folder} has already been written to.")
+    return qualified(spark, folder)
+
+
 def attempt_name(number: int, suffix: str) -> str:
     """A file name that sorts by ``number`` and that no other attempt uses."""
     return f"part-{number:08d}-{uuid.uuid4().hex}{suffix}"
 
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path within it, for a path as Hadoop spells it."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
-
-
 def create(uri: str) -> pa.NativeFile:
     """Open a new file for writing, making its folder if need be."""
-    system, path = locate(uri)
+    system, path = in_task(uri)
     system.create_dir(path.rpartition("/")[0])
     return system.open_output_stream(path, compression=None, buffer_size=2**20)

@@ -27,13 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factmill.llm import rans, task_files
+from factmill.llm import rans
+from factmill.llm.task_files import MANIFEST, attempt_name, create, unused_folder
 from factmill.llm.tokenizing import TextEncoder
 from factmill.llm.words import as_strings, borders, text_batches
 from factmill.plans.ordering import with_totals_before
 from factmill.plans.sizing import estimated_bytes
 from factmill.plans.workspace import written
-from factmill.sources import files
+from factmill.sources.files import in_task, qualified
 
 _MAGIC = b"RANS"
 _COUNTS = "<4s4I"
@@ -63,7 +64,7 @@ class _Frame:
     """The frame that a row of the manifest points to."""
 
     def __init__(self, folder: str, entry: dict):
-        system, path = task_files.locate(f"{folder}/{entry['file']}")
+        system, path = in_task(f"{folder}/{entry['file']}")
         with system.open_input_file(path) as file:
             data = file.read_at(entry["length"], entry["offset"])
         magic, n_docs, without_id, n_ids, n_blocks = struct.unpack_from(_COUNTS, data.ljust(_COUNTS_SIZE))
@@ -107,8 +108,8 @@ class TokenFiles:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = files.qualified(spark, folder)
-        self.manifest = spark.read.parquet(f"{self.folder}/{task_files.MANIFEST}")
+        self.folder = qualified(spark, folder)
+        self.manifest = spark.read.parquet(f"{self.folder}/{MANIFEST}")
 
     @classmethod
     def write(
@@ -127,7 +128,7 @@ class TokenFiles:
         job is submitted. A folder that already has a manifest is refused.
         """
         spark = docs.sparkSession
-        folder = files.qualified(spark, folder)
+        folder = unused_folder(spark, folder)
         definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
         def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +137,8 @@ class TokenFiles:
             # A task has one core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             frames = _frames(itertools.chain([first], batches), TextEncoder(definition.value, end_id), frame_bytes)
-            name, entries = task_files.attempt_name(TaskContext.get().partitionId(), ".rans"), []
-            with task_files.create(f"{folder}/{name}") as file:
+            name, entries = attempt_name(TaskContext.get().partitionId(), ".rans"), []
+            with create(f"{folder}/{name}") as file:
                 for n_tokens, frame in frames:
                     entries.append({"file": name, "offset": file.tell(), "length": len(frame), "n_tokens": n_tokens})
                     file.write(frame)
@@ -151,7 +152,7 @@ class TokenFiles:
         )
         frames = written(ordered.mapInArrow(write_file, _FRAMES))
         manifest = with_totals_before(frames, [], ["file", "offset"], start=F.col("n_tokens"))
-        manifest.write.parquet(f"{folder}/{task_files.MANIFEST}")
+        manifest.write.parquet(f"{folder}/{MANIFEST}")
         return cls(spark, folder)
 
     def documents(self) -> DataFrame:

@@ -16,11 +16,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factmill.llm import task_files
 from factmill.llm.tables import side_table
+from factmill.llm.task_files import MANIFEST, attempt_name, create, unused_folder
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import written
-from factmill.sources import files
+from factmill.sources.files import exists, in_task, qualified
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
@@ -45,9 +45,8 @@ def with_revisits(records: DataFrame, prefer: str, min_bytes: int = 1000) -> Dat
     sizeable = records.where((F.col("record_type") == "response") & (F.length("payload") >= min_bytes))
     digests = written(sizeable.select("record_id", F.col(prefer).alias("rank"), F.sha2("payload", 256).alias("digest")))
     originals = digests.groupBy("digest").agg(F.max(F.struct("rank", "record_id"))["record_id"].alias("original"))
-    revisits = side_table(
-        written(skew_join(digests, originals, ["digest"]).where("record_id != original").select("record_id", "original"))
-    )
+    copies = skew_join(digests, originals, ["digest"]).where("record_id != original")
+    revisits = side_table(written(copies.select("record_id", "original")))
     changes = {
         "record_type": F.lit("revisit"),
         "refers_to": revisits["original"],
@@ -96,13 +95,13 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> N
     A null head or payload is empty. A record without an id, type or date gets a new id, the type 'resource' and the
     present time; other null fields are left out. A folder that already has a manifest is refused.
     """
-    folder = files.qualified(records.sparkSession, folder)
+    folder = unused_folder(records.sparkSession, folder)
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (batch := next(batches, None)) is None:
             return
-        name = task_files.attempt_name(TaskContext.get().partitionId(), ".warc.gz")
-        with task_files.create(f"{folder}/{name}") as file:
+        name = attempt_name(TaskContext.get().partitionId(), ".warc.gz")
+        with create(f"{folder}/{name}") as file:
             while batch is not None:
                 for record in batch["record"]:
                     file.write(zlib.compress(record.as_buffer(), compression_level, _GZIP))
@@ -110,11 +109,11 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> N
         yield pa.record_batch({"file": [name]})
 
     manifest = records.select(_serialized().alias("record")).mapInArrow(write_file, "file string")
-    manifest.write.parquet(f"{folder}/{task_files.MANIFEST}")
+    manifest.write.parquet(f"{folder}/{MANIFEST}")
 
 
 def _split_file(uri: str) -> Iterator[tuple[bytes, bytes, bytes, bytes]]:
-    system, path = task_files.locate(uri)
+    system, path = in_task(uri)
     with io.BufferedReader(system.open_input_stream(path), 2**16) as stream:
         for number, version in enumerate(filter(bytes.strip, stream)):
             lines = []
@@ -143,8 +142,8 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _archive_paths(spark: SparkSession, folder: str) -> DataFrame:
-    folder = files.qualified(spark, folder)
-    if files.exists(spark, manifest := f"{folder}/{task_files.MANIFEST}"):
+    folder = qualified(spark, folder)
+    if exists(spark, manifest := f"{folder}/{MANIFEST}"):
         return spark.read.parquet(manifest).select(F.concat(F.lit(f"{folder}/"), "file").alias("path"))
     listed = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     return listed.select("path")

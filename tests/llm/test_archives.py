@@ -34,7 +34,9 @@ def test_records_come_back_as_they_were_written(spark, tmp_path):
     rows = [_record(f"urn:{k}", "response", payload=payload) for k, payload in enumerate(payloads)]
     rows += [_record("urn:m", "metadata", "urn:0", "urn:1", payload=b"a\r\n\r\nb", uri=None)] * 2
     write_warc(_table(spark, rows), str(tmp_path))
-    assert gzip.decompress(min(tmp_path.glob("*.warc.gz")).read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+    assert gzip.decompress(min(tmp_path.glob("*.warc.gz")).read_bytes()).startswith(
+        b"WARC/1.1\r\nWARC-Type: response\r\n"
+    )
     # What a lost task might leave behind.
     (tmp_path / "part-00000000-lost.warc.gz").write_bytes(b"half")
     assert_same_rows(read_warc(spark, str(tmp_path)), rows)
@@ -50,7 +52,8 @@ def test_null_fields_line_breaks_and_an_empty_table(spark, tmp_path):
 
 
 def test_files_of_other_writers_are_read_and_cut_ones_refused(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type:resource\r\nWARC-Date: never\r\nContent-Type: text/plain;\r\n\tx=1\r\ncontent-length: 4\r\n\r\nbody"
+    record = b"WARC/1.0\r\nwarc-type:resource\r\nWARC-Date: never\r\nContent-Type: text/plain;\r\n\tx=1\r\n"
+    record += b"content-length: 4\r\n\r\nbody"
     (tmp_path / "a b.warc").write_bytes((record + b"\r\n\r\n") * 2)
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(record))
     rows = read_warc(spark, str(tmp_path)).collect()
@@ -67,7 +70,11 @@ def test_links_are_followed_in_both_directions_and_a_crowded_capture_is_split(sp
     rows = [
         *(_record("a", "response"), _record("a-request", "request", "a"), _record("a-2", "metadata", "a")),
         *[_record("a-1", "metadata", "a", "a-request", None)] * 2,
-        *(_record("b", "revisit", "b-request"), _record("b-request", "request"), _record("b-1", "metadata", "b-request")),
+        *(
+            _record("b", "revisit", "b-request"),
+            _record("b-request", "request"),
+            _record("b-1", "metadata", "b-request"),
+        ),
         *(_record("c", "resource", "a"), _record("shared", None, "c", "b"), _record("lost", "request", "missing")),
         *(_record("hot", "response"), *(_record(f"hot-{k}", "metadata", "hot") for k in range(300))),
     ]
@@ -85,7 +92,9 @@ def test_links_are_followed_in_both_directions_and_a_crowded_capture_is_split(sp
 
 
 def test_large_repeated_payloads_become_revisits_of_the_preferred_record(spark):
-    payloads = {"1": b"x" * 1000, "3": b"x" * 1000, "2": b"x" * 1000, "4": b"y" * 999, "5": b"y" * 999, "6": b"z" * 1000}
+    payloads = {
+        "1": b"x" * 1000, "3": b"x" * 1000, "2": b"x" * 1000, "4": b"y" * 999, "5": b"y" * 999, "6": b"z" * 1000
+    }
     records = _table(spark, [_record(name, "response", payload=payload) for name, payload in payloads.items()])
     stored = written(with_revisits(records, prefer="record_id"))
     assert stored.dtypes == records.dtypes

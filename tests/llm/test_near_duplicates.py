@@ -38,7 +38,9 @@ def test_the_threshold_chains_and_odd_texts(spark):
     at, below, drifting, long = prose(1, 404), prose(2, 404), prose(3, 400), prose(4, 150_000)
     texts = [at, at[:304], below, below[:303], *(drifting[k : k + 200] for k in range(180, -1, -20))]
     texts = [" ".join(words) for words in [*texts, long, edited(long, 5, 900)]]
-    texts += [None, None, "", " \t\n", "One two", "one\tTWO ", "one two three", "É", "é", "a b", "a b", "x " * 9, "x " * 5]
+    texts += [
+        None, None, "", " \t\n", "One two", "one\tTWO ", "one two three", "É", "é", "a b", "a b", "x " * 9, "x " * 5
+    ]
     assert _assert_groups(spark, texts) == 5 + 11
 
 

@@ -21,7 +21,8 @@ def _digits(found):
 
 def _is_card(found):
     digits = _digits(found)[::-1]
-    return 12 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * one, 10)) for one in digits[1::2])) % 10 == 0
+    checksum = sum(digits[::2]) + sum(sum(divmod(2 * one, 10)) for one in digits[1::2])
+    return 12 <= len(digits) <= 19 and checksum % 10 == 0
 
 
 _PLAIN_RULES = [
@@ -71,9 +72,13 @@ def test_the_sample_documents(spark, sample):
 
 
 def test_odd_texts_and_rows(spark, tmp_path):
-    parts = ["ana", "@", "@x.y", ".", "_", "-", " ", "+", "+4", "(", "1.2.", "255", "256", "007", "4111 1111 1111 1111", "😀é"]
+    parts = [
+        "ana", "@", "@x.y", ".", "_", "-", " ", "+", "+4", "(", "1.2.", "255", "256", "007", "4111 1111 1111 1111", "😀é"
+    ]
     make = random.Random(1)
-    texts = ["".join(make.choices(parts, k=40)) for _ in range(500)] + [None, "", "a@b.c_d@e.f", "1.2.3.4@x.y", "1.2.3.4.5"]
+    texts = ["".join(make.choices(parts, k=40)) for _ in range(500)] + [
+        None, "", "a@b.c_d@e.f", "1.2.3.4@x.y", "1.2.3.4.5"
+    ]
     documents(spark, [*texts, (0, texts[0]), (None, "a@b.c")]).write.parquet(str(tmp_path / "documents.parquet"))
     expected = list(_reports({doc_id: text or "" for doc_id, text in enumerate(texts)}))
     assert all(any(row[column] for row in expected) for column in range(1, 5))
@@ -97,7 +102,9 @@ def test_telling_terms_are_generalised_where_that_is_safe_and_else_removed(spark
 
 def test_very_long_texts_overlapping_spans_and_an_empty_table(spark):
     untouched = ["7" * 200_000, "a" * 200_000 + " @", "1 " * 100_000, "+1" + "(" * 200_000]
-    texts = [*untouched, "".join(f"é p{k}@example.org " for k in range(10_000)), "a@" + "b." * 100_000, "at 1.2.3.4@x.y!"]
+    texts = [
+        *untouched, "".join(f"é p{k}@example.org " for k in range(10_000)), "a@" + "b." * 100_000, "at 1.2.3.4@x.y!"
+    ]
     expected = [*untouched, "é [EMAIL] " * 10_000, "[EMAIL].", "at [EMAIL]!"]
     assert_same_rows(sanitize(documents(spark, texts)).select("doc_id", "text"), enumerate(expected))
     assert sanitize(documents(spark, [])).isEmpty()

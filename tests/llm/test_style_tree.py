@@ -30,8 +30,8 @@ def test_the_sample_pages(spark, sample):
 @pytest.mark.parametrize("use_markup", [False, True])
 def test_entropy_removes_templates_that_no_markup_gives_away(spark, use_markup):
     templates = [
-        "<div><p>Home<p>News<p>Contact us</div><div><h1>{0}</h1><p>{1}<p>{2}<div>Tell a friend</div></div><div>{3}</div>",
-        "<table><tr><td class=q1>Welcome to our site<tr><td>{3}<td><b>{0}</b><br>{1}<br>{2}<td>All rights reserved</table>",
+        "<div><p>Home<p>News<p>Contact</div><div><h1>{0}</h1><p>{1}<p>{2}<div>Tell a friend</div></div><div>{3}</div>",
+        "<table><tr><td class=q1>Welcome here<tr><td>{3}<td><b>{0}</b><br>{1}<br>{2}<td>All rights reserved</table>",
     ]
     rows, expected = [], []
     for k in range(120):
@@ -51,8 +51,9 @@ def test_markup_decides_on_hosts_with_a_single_page(spark):
         None: "",
         "": "",
         "plain &lt;text&gt; &amp;c &#x1F600; 1 < 2": "plain <text> &c 😀 1 < 2",
-        "<head><title>T</title><style>p{}</style><script>if (a<b) x='</p>'</script></head><P>a<B>b</b>c<!-- <p>no -->d": "abcd",
-        '<p title="a > b">one\n\t two&nbsp;three<br>four</p>five<ul><li>six<li>seven</ul>': "one two three four five six seven",
+        "<head><title>T</title><style>p{}</style><script>if (a<b) x='</p>'</script></head>a": "a",
+        "<P>a<B>b</b>c<!-- <p>no -->d": "abcd",
+        '<p title="a > b">1\n\t 2&nbsp;3<br>4</p>5<ul><li>6<li>7</ul>': "1 2 3 4 5 6 7",
         "<nav>Menu</nav><footer>Foot</footer><article></article>": "",
         "<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Body <a href=x>link</a>."
         "<span class=ad>Buy <span>it</span> now</span></p><form>Mail<button>Go</button></form></article>"
@@ -61,7 +62,8 @@ def test_markup_decides_on_hosts_with_a_single_page(spark):
         "<form><div class='page sidebar-left'><h1>Title</h1><p>The whole page is one form.<div class=sidebar>Side": (
             "Title The whole page is one form."
         ),
-        "<div><a href=1>Home</a> | <a href=2>News</a></div><div class=has-comments>Only this stays.</div>": "Only this stays.",
+        "<div><a href=1>Home</a> | <a href=2>News</a></div><div class=has-comments>This stays.</div>": "This stays.",
+        f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
         "<div>" * 5000 + "deep": "deep",
         f"<article><p>{long}</p></article><script>never closed": long,
     }
@@ -72,11 +74,15 @@ def test_markup_decides_on_hosts_with_a_single_page(spark):
 
 def test_an_article_that_all_pages_of_a_host_share_stays(spark):
     text = " ".join(prose(1, 80))
-    rows = [(k, "http://mirror.example/", f"<div class=ad>Advert {k}</div><article><p>{text}</article>") for k in range(30)]
+    rows = [
+        (k, "http://mirror.example/", f"<div class=ad>Advert {k}</div><article><p>{text}</article>") for k in range(30)
+    ]
     assert_same_rows(_extract(spark, rows), [(k, text) for k in range(30)])
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<script ", "</div>", "<p><b>", "<a b=c='"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<script ", "</div>", "<p><b>", "<a b=c='"]
+)
 def test_broken_markup_is_read_in_linear_time(piece):
     started = time.process_time()
     PageReader().read(piece * 100_000)

@@ -15,7 +15,7 @@ from factmill.llm.token_files import TokenFiles
 from tests.llm.corpus import documents, prose
 from tests.support import assert_job, assert_same_rows
 
-_PARTS = [*"ab Z09.,;!?'-\n\r\t\x00\x1cé×ßàя中😀́\x85   　", " ", "\n", "'s", "'ll", "<|endoftext|>"]
+_PARTS = [*"ab Z09.,;!?'-%(_\n\r\t\x00\x1cé×ßàя中😀́\x85   　", " ", "\n", "'s", "'ll", "<|endoftext|>"]
 
 
 def _encoded(tokenizer, texts, end_id=0):
@@ -70,7 +70,9 @@ def test_the_sample_documents(spark, sample, tokenizer_path):
 def test_odd_rows_random_access_and_damage(spark, tokenizer_path, tmp_path):
     rows = [(None, "no id"), (-5, None), (0, ""), (1, "twice"), (1, "twice"), (2, " ".join(prose(1, 100_000)))]
     rows += [(2**40 + k, " ".join(prose(k, k))) for k in range(200)]
-    folder, encoded = tmp_path / "odd name 100%", _encoded(Tokenizer.from_file(tokenizer_path), [row[1] for row in rows])
+    folder, encoded = tmp_path / "odd name 100%", _encoded(
+        Tokenizer.from_file(tokenizer_path), [row[1] for row in rows]
+    )
     files = TokenFiles.write(documents(spark, rows[::-1]), str(folder), tokenizer_path, 0, n_files=3, frame_bytes=9000)
     first, *others = sorted(folder.glob("*.rans"))
     # What a lost task might leave behind.

@@ -20,10 +20,10 @@ def test_updates_follow_the_rule_for_one_coordinate_at_a_time():
         present = np.flatnonzero(make.random(6) < 0.6).tolist() or [0]
         label = int(2 in present)
         learner.learn(z, n, np.array(present), np.array([len(present)]), np.array([label]), 0.0)
-        weights = {
-            k: (math.copysign(0.4, plain_z[k]) - plain_z[k]) / ((1 + plain_n[k] ** 0.5) / 0.3 + 0.2) * (abs(plain_z[k]) > 0.4)
-            for k in present
-        }
+        weights = dict.fromkeys(present, 0.0)
+        for k in present:
+            if abs(plain_z[k]) > 0.4:
+                weights[k] = (math.copysign(0.4, plain_z[k]) - plain_z[k]) / ((1 + plain_n[k] ** 0.5) / 0.3 + 0.2)
         error = 1 / (1 + math.exp(-sum(weights.values()))) - label
         for k, weight in weights.items():
             plain_z[k] += error - ((plain_n[k] + error**2) ** 0.5 - plain_n[k] ** 0.5) / 0.3 * weight
@@ -42,10 +42,8 @@ def test_held_out_documents_are_classified_well(spark, sample):
     assert len(rows) == len(data["documents"])
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows.values())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows.values())
-    clean, toxic = (
-        np.array([rows[one["doc_id"]].score for one in data["labels"] if rows[one["doc_id"]].held_out and one["toxic"] == label])
-        for label in (0, 1)
-    )
+    scored = [(rows[one["doc_id"]].score, one["toxic"]) for one in data["labels"] if rows[one["doc_id"]].held_out]
+    clean, toxic = (np.array([score for score, given in scored if given == label]) for label in (0, 1))
     assert (toxic[:, None] > clean).mean() > 0.97
     assert (toxic >= 0.5).mean() > 0.75 and (clean >= 0.5).mean() < 0.01
 
@@ -54,7 +52,9 @@ def test_held_out_documents_are_classified_well(spark, sample):
 def insults(spark):
     """Made up: every text has both words, and is toxic only if one other word lies between them."""
     texts = [prose(k, 8) + ["utter", *prose(-k, 1 if k % 3 == 0 else 4), "turnip"] for k in range(6000)]
-    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(5000)] + [(5001, None)], "doc_id long, label int")
+    labels = spark.createDataFrame(
+        [(k, int(k % 3 == 0)) for k in range(5000)] + [(5001, None)], "doc_id long, label int"
+    )
     return documents(spark, map(" ".join, texts)), labels
 
 

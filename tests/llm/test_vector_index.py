@@ -22,7 +22,9 @@ def _as_queries(vectors):
 def _nearest(vectors):
     for query_id, query in vectors.items():
         if query_id % 100 == 0:
-            others = [(math.dist(query, one), k) for k, one in vectors.items() if k != query_id and len(one) == len(query)]
+            others = [
+                (math.dist(query, one), k) for k, one in vectors.items() if k != query_id and len(one) == len(query)
+            ]
             yield from ((query_id, rank, k, distance) for rank, (distance, k) in enumerate(sorted(others)[:10], 1))
 
 
@@ -38,7 +40,9 @@ def test_recall_over_shards_with_noise_clusters_and_a_third_of_copies(spark, tmp
     points[2::3] = points[2]
     vectors = _table(spark, enumerate(points.tolist()))
     index = VectorIndex.build(vectors, str(tmp_path / "index"), shard_size=3000)
-    stored = index.nodes.selectExpr("sum(size(vec_ids))", "count(DISTINCT shard)", "max(level)", "min(size(links))").first()
+    stored = index.nodes.selectExpr(
+        "sum(size(vec_ids))", "count(DISTINCT shard)", "max(level)", "min(size(links))"
+    ).first()
     assert stored[:2] == (9000, 3) and stored[2] >= 2 and stored[3] == 32
 
     found = index.search(_as_queries(vectors), exclude_own=True, block_size=40).collect()

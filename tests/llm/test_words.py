@@ -13,7 +13,9 @@ from tests.llm.corpus import documents
 TEXTS = st.lists(st.none() | st.text("aAbZ09 \t\n\x0b\x00.-éÉ 😀", max_size=40))
 
 
-@given(TEXTS, st.sampled_from([(BETWEEN_SPACES, r"[^\x20\x09-\x0D]+"), (LETTERS_AND_DIGITS, r"[a-z0-9\x80-\U0010ffff]+")]))
+@given(
+    TEXTS, st.sampled_from([(BETWEEN_SPACES, r"[^\x20\x09-\x0D]+"), (LETTERS_AND_DIGITS, r"[a-z0-9\x80-\U0010ffff]+")])
+)
 @settings(deadline=None)
 def test_words_are_those_of_a_regex_and_hash_alike_only_if_equal(texts, reading):
     words = Words(pa.array(["cut off", *texts], pa.string())[1:], reading[0])
@@ -28,7 +30,9 @@ def test_words_are_those_of_a_regex_and_hash_alike_only_if_equal(texts, reading)
 @settings(deadline=None)
 def test_batches_keep_all_rows_and_do_not_depend_on_the_incoming_ones(texts, rows_per_batch):
     table = pa.table({"text": pa.array(texts, pa.string())})
-    cut, whole = ([one["text"].to_pylist() for one in text_batches(table.to_batches(n), 70)] for n in (rows_per_batch, 999))
+    cut, whole = (
+        [one["text"].to_pylist() for one in text_batches(table.to_batches(n), 70)] for n in (rows_per_batch, 999)
+    )
     assert cut == whole and sum(cut, []) == texts
 
 
