@@ -82,7 +82,8 @@ def test_odd_rows_random_access_and_damage(spark, tokenizer_path, tmp_path):
 
     everything = np.concatenate(encoded).astype("<u4")
     for start, stop in [(70_000, 70_001), (100_000, len(everything) + 9), (5, 5)]:
-        assert b"".join(ids for _, ids in sorted(files.between(start, stop).collect())) == everything[start:stop].tobytes()
+        stretches = sorted(files.between(start, stop).collect())
+        assert b"".join(ids for _, ids in stretches) == everything[start:stop].tobytes()
 
     # Damage made for the test: one bit in a frame's directory, then one in a block.
     sound = first.read_bytes()

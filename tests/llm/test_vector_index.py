@@ -54,7 +54,8 @@ def test_recall_over_shards_with_noise_clusters_and_a_third_of_copies(spark, tmp
 
 
 def test_unusable_vectors_ties_other_lengths_and_an_empty_table(spark, tmp_path):
-    usable = {0: [1.0, 0.0], 5: [1.0, 1.0], 3: [1.0, -1.0], 4: [1.0, 0.0], 6: [3e38, 0.0], -100: [2.0], 7: [5.0], 100: [1.0] * 3}
+    usable = {0: [1.0, 0.0], 5: [1.0, 1.0], 3: [1.0, -1.0], 4: [1.0, 0.0], 6: [3e38, 0.0]}
+    usable |= {-100: [2.0], 7: [5.0], 100: [1.0] * 3}
     unusable = {200: None, 300: [], 400: [0.0, -0.0], 500: [1.0, None], 600: [1.0, math.nan], 700: [-math.inf, 1.0]}
     vectors = _table(spark, [*usable.items(), *unusable.items(), (5, [1.0, 1.0]), (None, [1.0, 0.0])])
     index = VectorIndex.build(vectors, str(tmp_path / "index"))
