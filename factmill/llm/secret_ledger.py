@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from factmill.functions.quoting import identifier, is_in, literal
 from factmill.llm.spans import Rule, in_text_order
-from factmill.llm.tables import side_table
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import written
 from factmill.sources.outputs import Table
@@ -90,5 +89,5 @@ class SecretLedger:
             for k, rule in enumerate(rules)
         )
         texts = addressed.select("blob", F.xxhash64("place").alias("holder"), "text")
-        due = texts.join(side_table(unseen), ["blob", "holder"])
+        due = texts.join(unseen, ["blob", "holder"])
         self.scans.append(due.select("blob", applied.alias("rules"), F.concat(*found).alias("findings")).distinct())
