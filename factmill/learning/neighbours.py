@@ -4,7 +4,7 @@ An item is a vector of its contexts, weighted by how telling they are and hashed
 Neighbours are found by NN-descent (Dong et al., "Efficient k-nearest neighbor graph construction for generic
 similarity measures", 2011): the neighbours of an item are likely to be neighbours of each other. Items are compared
 only within small *circles*, at every size of input, so the work grows linearly. The first circles are runs of items
-on the same sides of random hyperplanes; in each later round every item's closest acquaintances form one.
+on the same sides of random hyperplanes; in each iteration every item's closest acquaintances form one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -90,14 +90,14 @@ def _meet(circles: DataFrame, vectors: DataFrame, pool: int) -> DataFrame:
     return written(_closest(pairs, "item", "neighbour", pool))
 
 
-def nearest_neighbours(vectors: DataFrame, top: int, pool: int = 20, rounds: int = 3) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, top: int, pool: int = 20, iterations: int = 3) -> DataFrame:
     """For each ``item``, ``top`` others as ``neighbour``, with their ``ranking`` from 1 and cosine ``similarity``.
 
-    The search is approximate. It finds more with more ``rounds`` and with a larger ``pool`` of candidates per item.
+    The search is approximate. It finds more with more ``iterations`` and a larger ``pool`` of candidates per item.
     """
     vectors, pool = written(vectors.select("item", "dimensions", "values")), max(pool, top)
     graph = _meet(_first_circles(vectors, 2 * pool), vectors, pool)
-    for _ in range(rounds):
+    for _ in range(iterations):
         # An item is in its own circle, so what it has found stays unless something closer turns up.
         chosen = graph.selectExpr("item AS circle", "explode(array(item, neighbour)) AS item")
         choosing = _closest(graph, "neighbour", "item", pool).select("neighbour", "item")

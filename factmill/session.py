@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each column operation triples the time it takes to build an annotation plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same plans again and again, more of them than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     **PARSER_SETTINGS,
 }
 
