@@ -5,8 +5,8 @@ the resemblance and containment of documents", 1997). Inverted lists of the reta
 smallest values of a pair's union estimate its Jaccard similarity, and the full sets confirm it.
 
 No large group is ever paired up. Equal sets are represented by one document. In a long list every member is compared
-only with a leader, which settles a group of near copies in linear time. Long lists that still span several groups
-after that are finished exactly, on the full sets of their members.
+only with a leader, which settles a group of near copies in linear time. What the leaders leave open is then
+finished exactly, on the full sets of the members of long lists.
 """
 
 import itertools
@@ -20,9 +20,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factmill.graphs.components import connected_components
-from factmill.llm.tables import identified, only, without
+from factmill.llm.tables import identified, side_table, without
 from factmill.llm.words import BETWEEN_SPACES, GOLDEN, Words, as_lists, borders, ranges, scramble, text_batches
 from factmill.plans.skew import skew_join, tiled_join
 from factmill.plans.workspace import written
@@ -78,83 +79,96 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def sketch(docs: DataFrame, shingle_words: int, size: int | None) -> DataFrame:
-    """Per document ``n_shingles``, a ``digest`` of its set, and its ``size`` smallest ``hashes``, or all of them."""
+    """Replace ``text`` by ``n_shingles``, a ``digest`` of its set, and its ``size`` smallest ``hashes``, or all."""
 
     def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             sets = list(_shingle_sets(batch["text"], shingle_words))
             retained = [hashes[:size] for hashes in sets]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": pa.array(map(len, sets), pa.int64()),
-                    "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-                    "hashes": as_lists(np.concatenate(retained), borders(list(map(len, retained)))),
-                }
+            yield (
+                batch.drop_columns("text")
+                .append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
+                .append_column("digest", pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()))
+                .append_column("hashes", as_lists(np.concatenate(retained), borders(list(map(len, retained)))))
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(sketch_batches, "doc_id long, n_shingles long, digest binary, hashes array<long>")
+    added = StructType.fromDDL("n_shingles long, digest binary, hashes array<long>")
+    return docs.mapInArrow(sketch_batches, StructType([*docs.drop("text").schema, *added]))
 
 
-def _rarest_first(postings: DataFrame) -> DataFrame:
-    """Add ``left``: how many of the document's values are at least as common as this one, itself included.
+def _with_left(postings: DataFrame, *rarity: str) -> DataFrame:
+    """Put each document's values in one common order and add ``left``: how many it has from this one on.
 
-    If this is the rarest value that two documents share, they share no more than either has left.
+    If this is the first value that two documents share, they share no more than either has left. That holds in any
+    order, but the fewer documents share the early values, the fewer have to meet.
     """
-    by_rarity = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "value")
-    return postings.withColumn("left", F.row_number().over(by_rarity))
+    backwards = Window.partitionBy("doc_id").orderBy(*map(F.desc, rarity), "value")
+    return postings.withColumn("left", F.row_number().over(backwards))
+
+
+def _shared(postings: DataFrame) -> DataFrame:
+    """The postings whose ``value`` has several ``holders``."""
+    holders = postings.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
+    return skew_join(postings, holders, ["value"])
 
 
 def _inverted_lists(sketches: DataFrame, rule: Resemblance) -> DataFrame:
-    """The entries (``value``, ``doc_id``) of the lists, each with its list's number of ``members`` and ``leader``.
+    """The entries (``value``, ``doc_id``) of the lists, each with its list's number of ``holders``.
 
     A document is listed only under those values that could be the rarest one it shares with a partner. That keeps it
     out of the lists of common passages, unless they make up much of it.
     """
     postings = sketches.select("doc_id", F.size("hashes").alias("retained"), F.explode("hashes").alias("value"))
-    shared = written(postings.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"))
-    # Among near copies, the one whose values are held most widely is closest to their common original.
-    typicality = F.sum(F.log2("holders")).over(Window.partitionBy("doc_id")) / F.col("retained")
-    entries = written(
-        _rarest_first(skew_join(postings, shared, ["value"]))
-        .withColumn("typicality", typicality)
-        .where(F.col("left") * rule.sketch_size >= F.col("retained") * rule.least_agreement)
-        .select("value", "doc_id", "typicality")
-    )
-    leader = F.max(F.struct("typicality", "doc_id"))["doc_id"]
-    lists = entries.groupBy("value").agg(F.count("*").alias("members"), leader.alias("leader")).where("members > 1")
-    return written(skew_join(entries.drop("typicality"), lists, ["value"]))
-
-
-def _overlaps(entries: DataFrame, rule: Resemblance) -> DataFrame:
-    """The pairs that meet in a short list, and each member of long lists with the leader that it meets most often."""
-    short = entries.where(F.col("members") <= rule.short_list)
-    met = short.selectExpr("value", "doc_id AS a").join(short.selectExpr("value", "doc_id AS b"), "value")
-    led = (
-        entries.where((F.col("members") > rule.short_list) & (F.col("doc_id") != F.col("leader")))
-        .groupBy("doc_id")
-        .agg(F.mode("leader", deterministic=True).alias("leader"))
-    )
-    return met.where("a < b").select("a", "b").union(led)
+    early = F.col("left") * rule.sketch_size >= F.col("retained") * rule.least_agreement
+    return written(_shared(written(_with_left(_shared(postings), "holders").where(early).select("value", "doc_id"))))
+
+
+def _followers(long_lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member of long lists with its ``leader``: the most typical member of most of its lists.
+
+    Typicality is the cosine between a set and the sum of all sets. Among near copies it is highest for their common
+    original, and among texts that share a passage for the one that has least else.
+    """
+    postings = _shared(sets.select("doc_id", "n_shingles", F.explode("hashes").alias("value")))
+    typicality = (F.sum("holders") / F.sqrt(F.max("n_shingles"))).alias("typicality")
+    ranked = long_lists.join(postings.groupBy("doc_id").agg(typicality), "doc_id")
+    leaders = ranked.groupBy("value").agg(F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("leader"))
+    led = skew_join(long_lists, leaders, ["value"])
+    return written(led.groupBy("doc_id").agg(F.mode("leader", deterministic=True).alias("leader")))
+
+
+def _placed(followers: DataFrame, components: DataFrame) -> DataFrame:
+    """Each follower with its ``group``, the number of followers in that, and its leader's group as its ``camp``."""
+    for key, name in (("doc_id", "group"), ("leader", "camp")):
+        followers = skew_join(followers, components.toDF(key, name), [key], "left")
+        followers = followers.withColumn(name, F.coalesce(name, key))
+    followers = written(followers)
+    return skew_join(followers, followers.groupBy("group").agg(F.count("*").alias("group_size")), ["group"])
 
 
 def _overlaps_across_groups(sets: DataFrame, rule: Resemblance) -> DataFrame:
     """Every pair from different groups that the shingles found in several groups could suffice to link.
 
     This is the positional prefix filter of Xiao et al., "Efficient similarity joins for near duplicate detection"
-    (2008), and it loses no link. A pair is formed from the side of the smaller group, so the members of the largest
-    group in a list never meet each other.
+    (2008), and it loses no link. Shingles that reach across camps, such as those of a stock line, come last, so they
+    do not bring two crowds together. A pair is formed from the side of the smaller group, so the members of the
+    largest group in a list never meet each other.
     """
     size, left = F.col("n_shingles"), F.col("left")
-    postings = sets.select("doc_id", "n_shingles", "group", "group_size", F.explode("hashes").alias("value"))
+    postings = sets.select("doc_id", size, "group", "group_size", "camp", F.explode("hashes").alias("value"))
     crossing = (
-        postings.groupBy("value")
-        .agg(F.count("*").alias("holders"), (F.min("group") != F.max("group")).alias("crosses"))
+        postings.groupBy("value", "camp")
+        .agg(F.count("*").alias("n"), F.min("group").alias("lowest"), F.max("group").alias("highest"))
+        .groupBy("value")
+        .agg(
+            F.sum("n").alias("holders"),
+            (F.sum("n") - F.max("n")).alias("strangers"),
+            (F.min("lowest") < F.max("highest")).alias("crosses"),
+        )
         .where("crosses")
     )
     entries = written(
-        _rarest_first(skew_join(postings, crossing, ["value"]))
+        _with_left(skew_join(postings, crossing, ["value"]), "strangers", "holders")
         .where(rule.reached(left, size, left))
         .select("value", "doc_id", size, left, F.struct("group_size", "group").alias("standing"))
     )
@@ -170,17 +184,13 @@ def _overlaps_across_groups(sets: DataFrame, rule: Resemblance) -> DataFrame:
     )
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("explode(array(a, b)) AS doc_id").distinct()
-
-
 def _with_hashes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for end in "ab":
         pairs = skew_join(pairs, sets.selectExpr(f"doc_id AS {end}", f"hashes AS of_{end}"), [end])
     return pairs
 
 
-def _links_among(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+def _links_among(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     """The pairs that pass the estimate from their union sketch, and then the test on their full sets."""
     pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     if pairs.isEmpty():
@@ -188,24 +198,33 @@ def _links_among(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, rule:
     common = F.array_intersect("of_a", "of_b")
     union_sketch = F.slice(F.sort_array(F.array_union("of_a", "of_b")), 1, rule.sketch_size)
     agreement = F.size(F.array_intersect(union_sketch, common))
-    likely = written(
-        _with_hashes(pairs, only(sketches, _ends(pairs)))
+    likely = (
+        _with_hashes(pairs, sets.withColumn("hashes", F.slice("hashes", 1, rule.sketch_size)))
         .where(agreement * rule.sketch_size >= F.size(union_sketch) * rule.least_agreement)
         .select("a", "b")
     )
-    sets = written(sketch(only(texts, _ends(likely)), rule.shingle_words, None))
     confirmed = _with_hashes(likely, sets).where(rule.reached(F.size(common), F.size("of_a"), F.size("of_b")))
     return written(confirmed.select("a", "b"))
 
 
-def _unsettled(long_lists: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of those long lists that span several groups, with their ``group`` and its size among them."""
-    placed = skew_join(long_lists, components.toDF("doc_id", "group"), ["doc_id"], "left").select(
-        "value", "doc_id", F.coalesce("group", "doc_id").alias("group")
-    )
-    mixed = placed.groupBy("value").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
-    members = skew_join(placed, mixed, ["value"]).select("doc_id", "group").distinct()
-    return written(skew_join(members, members.groupBy("group").agg(F.count("*").alias("group_size")), ["group"]))
+def _groups(sketches: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """Each linked ``node`` among documents with distinct sets, with the smallest id of its ``component``."""
+    entries, is_short = _inverted_lists(sketches, rule), F.col("holders") <= rule.short_list
+    # Texts are read once more, for the full sets of the documents that share any list.
+    listed = written(entries.groupBy("doc_id").agg(F.bool_or(~is_short).alias("crowded")))
+    sets = written(sketch(texts.join(side_table(listed), "doc_id"), rule.shingle_words, None))
+
+    one, other = (entries.where(is_short).selectExpr("value", f"doc_id AS {end}") for end in "ab")
+    overlaps, long_lists = one.join(other, "value").where("a < b").select("a", "b"), entries.where(~is_short)
+    if long_lists.isEmpty():
+        return connected_components(_links_among(overlaps, sets, rule))
+
+    crowd = sets.where("crowded")
+    followers = _followers(long_lists, crowd)
+    components = connected_components(_links_among(overlaps.union(followers.where("doc_id != leader")), sets, rule))
+    remaining = _overlaps_across_groups(written(crowd.join(_placed(followers, components), "doc_id")), rule)
+    further = _links_among(remaining, crowd, rule)
+    return components if further.isEmpty() else connected_components(further.union(components))
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
@@ -223,16 +242,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
         skew_join(filled.select("doc_id", "digest"), originals, ["digest"]).where("doc_id != node").drop("digest")
     )
 
-    entries = _inverted_lists(without(filled, copies.select("doc_id")), rule)
-    components = connected_components(_links_among(_overlaps(entries, rule), sketches, texts, rule))
-
-    unsettled = _unsettled(entries.where(F.col("members") > rule.short_list), components)
-    if not unsettled.isEmpty():
-        sets = sketch(only(texts, unsettled.select("doc_id")), rule.shingle_words, None)
-        pairs = _overlaps_across_groups(written(sets.join(unsettled, "doc_id")), rule)
-        further = _links_among(pairs, sketches, texts, rule)
-        if not further.isEmpty():
-            components = connected_components(further.union(components))
+    components = _groups(without(filled, copies.select("doc_id")), texts, rule)
 
     members = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
     placed = skew_join(members.withColumn("node", F.coalesce("node", "doc_id")), components, ["node"], "left")
