@@ -41,7 +41,7 @@ _COUNTS = "<4s4I"
 _COUNTS_SIZE = struct.calcsize(_COUNTS)
 _FRAMES = "file string, offset long, length long, n_tokens long"
 
-_TEXT_AT_ONCE = 4 * 2**20
+_TEXT_AT_ONCE = 2**20
 _INPUT_PER_FILE = 64 * 2**20
 _FRAMES_PER_TASK = 16
 
@@ -119,7 +119,7 @@ class TokenFiles:
         tokenizer_path: str,
         end_id: int,
         n_files: int | None = None,
-        frame_bytes: int = 8 * 2**20,
+        frame_bytes: int = 4 * 2**20,
     ) -> "TokenFiles":
         """Encode every row of ``docs`` (``doc_id``, ``text``) whole, end it with ``end_id`` and write it, in id order.
 

@@ -7,19 +7,21 @@ The ids are those of encoding the whole text. Any other kind of tokenizer is giv
 
 import itertools
 import json
+from array import array
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from factmill.llm.words import as_bytes, as_strings, borders, ranges
+from factmill.llm.words import as_bytes, as_strings
 
-_BLANKS, _MARKS = b" \n", b".,;:!?"
+# ASCII punctuation, less the marks that special tokens are usually spelled with.
+_BLANKS, _MARKS = b" \n", rb"""!"#$%&'()*+,-./:;=?@\^`{}~"""
 _MAYBE_BLANK, _VISIBLE, _LETTER = range(3)
 
 # Once more pieces than this are remembered, the later half is forgotten. Common words turn up early.
-_REMEMBERED_PIECES = 2**20
-_PIECES_PER_CALL = 2**12
+_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 600_000, 32
+_PIECES_PER_CALL = 256
 
 
 def _kinds_by_last_bytes() -> np.ndarray:
@@ -36,8 +38,8 @@ def _kinds_by_last_bytes() -> np.ndarray:
 def _splits_into_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     plain_specials = not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"].encode()) & {*_BLANKS, *_MARKS}
-        for token in definition["added_tokens"]
+        one["lstrip"] or one["rstrip"] or one["single_word"] or set(one["content"].encode()) & {*_BLANKS, *_MARKS}
+        for one in definition["added_tokens"]
     )
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     return byte_level and plain_specials and not splitter["add_prefix_space"] and not definition["normalizer"]
@@ -51,18 +53,17 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._kinds = _kinds_by_last_bytes() if _splits_into_words(json.loads(definition)) else None
-        self._pieces, self._ids, self._edges = pa.array([], pa.string()), np.empty(0, np.uint32), borders([])
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and how many each has. A null text counts as empty."""
         data, text_edges = as_bytes(texts)
-        if self._kinds is None:
-            ids, edges = self._ask_library(as_strings(data, text_edges))
-        else:
-            cuts = self._cuts(data, text_edges)
-            ids, piece_edges = self._look_up(as_strings(data, cuts))
-            edges = piece_edges[np.searchsorted(cuts, text_edges)]
-        return np.insert(ids, edges[1:], self._end_id), np.diff(edges) + 1
+        cuts = text_edges if self._kinds is None else self._cuts(data, text_edges)
+        pieces = as_strings(data, cuts).dictionary_encode()
+        encoded = pa.array(self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        ids, piece_edges = as_bytes(encoded.take(pieces.indices))
+        edges = piece_edges[np.searchsorted(cuts, text_edges)] // 4
+        return np.insert(ids.view(np.uint32), edges[1:], self._end_id), np.diff(edges) + 1
 
     def _cuts(self, data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
         """Cut between texts, where white space begins, before a mark after a letter, and after a lone line feed."""
@@ -77,23 +78,20 @@ class TextEncoder:
         is_cut[places] = is_cut[lines[visible]] = is_cut[text_edges] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        known = len(self._pieces) if len(self._pieces) <= _REMEMBERED_PIECES else _REMEMBERED_PIECES // 2
-        # Pieces are numbered by first appearance, so the known ones keep their numbers and the new ones follow.
-        numbered = pa.concat_arrays([self._pieces[:known], pieces]).dictionary_encode()
-        new_ids, new_edges = self._ask_library(numbered.dictionary[known:])
-        self._pieces = numbered.dictionary
-        self._ids = np.concatenate((self._ids[: self._edges[known]], new_ids))
-        self._edges = np.concatenate((self._edges[:known], self._edges[known] + new_edges))
-        numbers = numbered.indices[known:].to_numpy()
-        counts = np.diff(self._edges)[numbers]
-        return self._ids[ranges(self._edges[numbers], counts)], borders(counts)
-
-    def _ask_library(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.empty(0, np.uint32)], []
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL].to_pylist()
-            encoded = [one.ids for one in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
-            counts += map(len, encoded)
-        return np.concatenate(ids), borders(counts)
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        if len(self._known) > _REMEMBERED_PIECES:
+            self._known = dict(itertools.islice(self._known.items(), _REMEMBERED_PIECES // 2))
+        found = list(map(self._known.get, pieces))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(new, self._ask_library([pieces[k] for k in new])):
+            found[k] = ids
+            if len(pieces[k]) <= _LONGEST_REMEMBERED:
+                self._known[pieces[k]] = ids
+        return found
+
+    def _ask_library(self, pieces: list[str]) -> list[bytes]:
+        return [
+            array("I", encoded.ids).tobytes()
+            for some in itertools.batched(pieces, _PIECES_PER_CALL)
+            for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
