@@ -3,11 +3,14 @@
 import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from factmill.llm import tables
 from factmill.llm.tables import identified
 from factmill.llm.words import BETWEEN_SPACES, LETTERS_AND_DIGITS, Words, text_batches
+from factmill.plans.sizing import SizeLimit
 from tests.llm.corpus import documents
 
 TEXTS = st.lists(st.none() | st.text("aAbZ09 \t\n\x0b\x00.-éÉ 😀", max_size=40))
@@ -36,7 +39,9 @@ def test_batches_keep_all_rows_and_do_not_depend_on_the_incoming_ones(texts, row
     assert cut == whole and sum(cut, []) == texts
 
 
-def test_each_id_keeps_the_same_one_row_however_rows_are_dealt(spark):
+@pytest.mark.parametrize("limit", [tables.SIDE_TABLE_LIMIT, SizeLimit(rows=0, bytes=0)], ids=["broadcast", "shuffle"])
+def test_each_id_keeps_the_same_one_row_however_rows_are_dealt(spark, monkeypatch, limit):
+    monkeypatch.setattr(tables, "SIDE_TABLE_LIMIT", limit)
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (2, None), (None, "d"), (3, None)])
     first, second = (sorted(identified(one).collect()) for one in (docs, docs.orderBy("text").coalesce(1)))
     assert first == second and [row.doc_id for row in first] == [1, 2, 3]
