@@ -12,12 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factmill.functions.arrays import let
+from factmill.functions.arrays import between, each, flat_map, let, paint, runs, span
+from factmill.functions.quoting import struct
 from factmill.llm.spans import Rule, in_text_order, replace_spans
 from factmill.llm.tables import identified, side_table
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import written
 
+_OCTETS = "forall(split(found, '[.]'), part -> double(part) <= 255)"
 _DIGITS = "regexp_replace(found, '[^0-9]', '')"
 _LUHN = let(
     digits=f"transform(split(reverse({_DIGITS}), ''), (digit, place) -> int(digit) * (1 + place % 2))",
@@ -27,7 +29,7 @@ _LUHN = let(
 # Repeats are possessive and a match is tried only where a run begins, so long runs cost neither time nor stack.
 IDENTIFIER_RULES = (
     Rule("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", keyword="@"),
-    Rule("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", "forall(split(found, '[.]'), part -> double(part) <= 255)"),
+    Rule("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _OCTETS),
     Rule("card", r"[0-9](?:[\x20-]?[0-9])++", f"if(length({_DIGITS}) BETWEEN 12 AND 19, {_LUHN}, FALSE)"),
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 9 AND 15", keyword="+"),
 )
@@ -51,23 +53,23 @@ class Disclosure:
 def _open_terms(marked: DataFrame, reach: int) -> DataFrame:
     """The terms outside all mentions, with offsets and the ``entities`` within reach.
 
-    Terms meet only the mentions in their own stretch of the text, so a long list of addresses costs linear time.
+    The mentions are first indexed by stretch of text, so even a long list of addresses costs linear time.
     """
-    zones = F.expr(f"explode(sequence((start - {reach}) DIV {reach}, (end + {reach}) DIV {reach})) AS zone")
-    mentions = (
-        marked.select("doc_id", F.inline("mentions"))
-        .select("doc_id", zones, F.struct("start", "end", "entity").alias("mention"))
-        .groupBy("doc_id", "zone")
-        .agg(F.collect_list("mention").alias("near"))
+    stretches = f"sequence(greatest(one.start - {reach}, 0) DIV {reach}, (one.end + {reach}) DIV {reach})"
+    listed = each(stretches, f"k -> {struct(stretch='int(k)', mention='one')}")
+    gathered = span("run.label", "run.label", f"{between('ordered', 'run.first', 'run.last')}.mention")
+    within_reach = f"filter(near, one -> term.start BETWEEN one.start - {reach} AND one.end + {reach}).entity"
+    placed = let(
+        near=f"get(by_stretch, int(term.start DIV {reach}))",
+        then=f"""if(exists(near, one -> one.start <= term.start AND term.end <= one.end), NULL,
+            {struct(start="term.start", end="term.end", term="term.term", entities=within_reach)})""",
     )
-    terms = marked.select("doc_id", "content", F.inline(F.expr(TERM.spans("text", term="lower(found)"))))
-    within_reach = f"filter(near, one -> start BETWEEN one.start - {reach} AND one.end + {reach}).entity AS entities"
-    return (
-        terms.withColumn("zone", F.expr(f"start DIV {reach}"))
-        .join(mentions, ["doc_id", "zone"], "left")
-        .where("near IS NULL OR NOT exists(near, one -> one.start <= start AND end <= one.end)")
-        .selectExpr("doc_id", "content", "start", "end", "term", within_reach)
+    terms = let(
+        ordered=f"sort_array({flat_map('mentions', f'one -> {listed}')})",
+        by_stretch=paint(each(runs("ordered.stretch"), f"run -> {gathered}")),
+        then=f"array_compact({each(TERM.spans('text', term='lower(found)'), f'term -> {placed}')})",
     )
+    return marked.select("doc_id", "content", F.inline(F.expr(terms)))
 
 
 def _vocabulary(texts: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
@@ -100,7 +102,8 @@ def _unsafe_terms(
     def unsafe(pairs: DataFrame) -> DataFrame:
         prior = F.try_divide("count", F.lit(n_docs))
         disclosure = F.try_divide(F.log(F.col("together") / F.col("uses")) - F.log(prior), -F.log(prior))
-        worst = pairs.where(F.col("texts") >= limits.min_texts).groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+        attested = pairs.where(F.col("texts") >= limits.min_texts)
+        worst = attested.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
         return worst.where(F.col("disclosure") >= limits.threshold)
 
     # A broader term stands for all terms under it, and for itself, so it is judged by the sums of their counts.
@@ -113,12 +116,12 @@ def _unsafe_terms(
     sums = (F.sum(name).alias(name) for name in ("together", "texts"))
     broad_pairs = pooled(pairs).groupBy("term", "entity", "count").agg(*sums)
     broad_uses = pooled(vocabulary).groupBy("term").agg(F.sum("uses").alias("uses"))
-    too_narrow = unsafe(skew_join(broad_pairs, broad_uses, ["term"])).selectExpr("term AS broader", "TRUE AS too_narrow")
-    judged = skew_join(unsafe(pairs).join(vocabulary, "term"), too_narrow, ["broader"], "left")
+    narrow = unsafe(skew_join(broad_pairs, broad_uses, ["term"])).selectExpr("term AS broader", "TRUE AS too_narrow")
+    judged = skew_join(unsafe(pairs).join(vocabulary, "term"), narrow, ["broader"], "left")
     return written(judged.selectExpr("term", "disclosure", "if(too_narrow, NULL, broader) AS broader"))
 
 
-def _span(kind: Column, replacement: Column, disclosure: Column) -> Column:
+def _edit(kind: Column, replacement: Column, disclosure: Column) -> Column:
     fields = {"kind": kind, "replacement": replacement, "disclosure": disclosure}
     return F.struct("start", "end", *(value.alias(name) for name, value in fields.items())).alias("span")
 
@@ -140,15 +143,18 @@ def sanitize(
     texts = identified(docs.select("doc_id", "text"))
     # Spacing, brackets and case do not make an identifier another one.
     found = (F.expr(rule.spans("text", entity="xxhash64(lower(translate(found, ' ()-', '')))")) for rule in rules)
-    scanned = texts.select("*", F.xxhash64("text").alias("content"), F.explode(F.array(F.concat(*found))).alias("mentions"))
+    # Behind a generator the filter cannot be pushed down, where it would scan each text a second time.
+    mentions = F.explode(F.array(F.concat(*found))).alias("mentions")
+    scanned = texts.select("*", F.xxhash64("text").alias("content"), mentions)
     marked = written(scanned if everywhere else scanned.where("size(mentions) > 0"))
-    terms = written(_open_terms(marked, limits.reach))
+    terms = _open_terms(marked, limits.reach)
     unsafe = _unsafe_terms(texts, marked, terms, taxonomy, limits)
 
     placeholder = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
-    direct = marked.select("doc_id", F.inline("mentions")).select("doc_id", _span(F.col("kind"), placeholder, F.lit(1.0)))
+    identifiers = marked.select("doc_id", F.inline("mentions"))
+    direct = identifiers.select("doc_id", _edit(F.col("kind"), placeholder, F.lit(1.0)))
     indirect = skew_join(terms, side_table(unsafe), ["term"]).select(
-        "doc_id", _span(F.lit(TERM.kind), F.coalesce("broader", F.lit("[REMOVED]")), F.col("disclosure"))
+        "doc_id", _edit(F.lit(TERM.kind), F.coalesce("broader", F.lit("[REMOVED]")), F.col("disclosure"))
     )
     spans = direct.union(indirect).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     ordered = in_text_order("coalesce(spans, array())", [rule.kind for rule in (*rules, TERM)])
