@@ -72,7 +72,7 @@ class Table:
         """
         earlier = self.commits()[:-1]
         if len(self._current_folders(earlier)) > 1:
-            rows = Table._load(self, self._current_folders(earlier))
+            rows = self._load(self._current_folders(earlier))
             self._write(rows.hint("rebalance"), self._folder_for(earlier[-1].number, _SNAPSHOT))
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
@@ -134,7 +134,7 @@ class PartitionedTable(Table):
     def __init__(self, spark: SparkSession, path: str, partition_by: str, schema: StructType | None = None):
         super().__init__(spark, path, schema, partition_by)
 
-    def replace_partitions(self, rows: DataFrame, also: Sequence[date | int] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, also: Sequence[date | int | str] = ()) -> None:
         """Replace the partitions that occur in ``rows``, and ``also`` some that may not. Leave the others alone."""
         self._schema, folder = rows.schema, self._folder_for(self.version + 1, _SNAPSHOT)
         files.make_folders(self.spark, folder, [f"{self.partition_by}={value}" for value in also])
@@ -200,6 +200,9 @@ class KeyedTable(Table):
         merged = self._latest(super()._load(folders).unionByName(changes))
         return self._commit(merged.where(~F.col("_deleted")), number, _SNAPSHOT)
 
+    def compact(self) -> None:
+        """Does nothing: this table folds its own changes."""
+
     def _load(self, folders: Sequence[str]) -> DataFrame:
         history = super()._load(folders)
         current = self._latest(history) if len(folders) > 1 else history
