@@ -89,7 +89,8 @@ def find_spans(pattern: TokenPattern, tokens: Sql) -> Sql:
     if numbers != tuple(range(len(numbers))):
         # Of the copies of a counted group, the one that matched last speaks for all.
         copies = ([f"copies[{k}]" for k, own in enumerate(numbers) if own == n] for n in range(max(numbers) + 1))
-        spans = let(copies=spans, then=f"array({', '.join(f'array_max(array({", ".join(one)}))' for one in copies)})")
+        latest = ", ".join(f"array_max(array({', '.join(one)}))" for one in copies)
+        spans = let(copies=spans, then=f"array({latest})")
     search = let(
         code=f"array_join({codes}, '')",
         groups=f"array({groups})",
