@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factmill.graphs.components import connected_components
-from factmill.llm.tables import identified, side_table, without
+from factmill.llm.tables import identified, in_small_batches, side_table, without
 from factmill.llm.words import BETWEEN_SPACES, GOLDEN, Words, as_lists, borders, ranges, scramble, text_batches
 from factmill.plans.skew import skew_join, tiled_join
 from factmill.plans.workspace import written
@@ -93,7 +93,7 @@ def sketch(docs: DataFrame, shingle_words: int, size: int | None) -> DataFrame:
             )
 
     added = StructType.fromDDL("n_shingles long, digest binary, hashes array<long>")
-    return docs.mapInArrow(sketch_batches, StructType([*docs.drop("text").schema, *added]))
+    return in_small_batches(docs).mapInArrow(sketch_batches, StructType([*docs.drop("text").schema, *added]))
 
 
 def _with_left(postings: DataFrame, *rarity: str) -> DataFrame:

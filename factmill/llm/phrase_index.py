@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from factmill.llm.tables import identified
+from factmill.llm.tables import identified, in_small_batches
 from factmill.llm.words import LETTERS_AND_DIGITS, Words, as_bytes, as_strings, borders, ranges, text_batches
 from factmill.plans.workspace import written
 
@@ -124,7 +124,7 @@ class PhraseIndex:
                 yield from _index_segment(segment)
 
         texts = identified(docs.select(F.col("doc_id").cast("long"), "text"))
-        rows = texts.mapInArrow(index, from_arrow_schema(_LAYOUT))
+        rows = in_small_batches(texts).mapInArrow(index, from_arrow_schema(_LAYOUT))
         rows.write.option("parquet.block.size", 32 * 2**20).parquet(path)
         return cls(docs.sparkSession, path)
 

@@ -9,12 +9,25 @@ from factmill.sources.inputs import table_path
 # A list of ids within this limit is sent to the texts. Beyond it the texts are shuffled.
 SIDE_TABLE_LIMIT = SizeLimit(rows=500_000, bytes=16 * 2**20)
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Prepare texts to be handed to Python: unless the session sets a size for Arrow batches, it gets one of 2 MiB.
+
+    A task holds several copies of a batch outside the JVM's heap, which at Spark's default of 64 MiB is more than
+    anything the operators need themselves.
+    """
+    if texts.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        texts.sparkSession.conf.set(_ARROW_BATCH_BYTES, 2 * 2**20)
+    return texts
+
+
 def side_table(df: DataFrame) -> DataFrame:
     """Prepare a narrow table for a join with texts: it is measured, and broadcast only if it is within the limit."""
     return broadcast_if_small(df, SIDE_TABLE_LIMIT)

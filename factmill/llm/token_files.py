@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.llm import rans
+from factmill.llm.tables import in_small_batches
 from factmill.llm.task_files import MANIFEST, attempt_name, create, unused_folder
 from factmill.llm.tokenizing import TextEncoder
 from factmill.llm.words import as_strings, borders, text_batches
@@ -150,7 +151,7 @@ class TokenFiles:
             .repartitionByRange(n_files or _file_count(docs), *order)
             .sortWithinPartitions(*order)
         )
-        frames = written(ordered.mapInArrow(write_file, _FRAMES))
+        frames = written(in_small_batches(ordered).mapInArrow(write_file, _FRAMES))
         manifest = with_totals_before(frames, [], ["file", "offset"], start=F.col("n_tokens"))
         manifest.write.parquet(f"{folder}/{MANIFEST}")
         return cls(spark, folder)

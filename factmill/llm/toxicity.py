@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factmill.llm.tables import identified
+from factmill.llm.tables import identified, in_small_batches
 from factmill.llm.words import GOLDEN, LETTERS_AND_DIGITS, Words, text_batches
 from factmill.plans.workspace import checkpoint, written
 
@@ -118,7 +118,7 @@ class ToxicityModel:
                 scores.append(_probabilities(table[buckets], counts))
             return pa.array(np.concatenate(scores))
 
-        return docs.withColumn(output, toxicity("text"))
+        return in_small_batches(docs).withColumn(output, toxicity("text"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a Parquet table of one row."""
@@ -176,7 +176,7 @@ def train_toxicity(
             active = np.union1d(known, np.flatnonzero((z > learner.l1) | (z < -learner.l1)))
             yield pa.record_batch([active, z[active], n[active]], _STATE)
 
-        states = examples.mapInArrow(learn_shard, "bucket long, z double, n double")
+        states = in_small_batches(examples).mapInArrow(learn_shard, "bucket long, z double, n double")
         # Sums of decimals do not depend on the order in which the shards arrive.
         means = (F.avg(F.col(name).cast("decimal(30,12)")).cast("double").alias(name) for name in "zn")
         return states.groupBy("bucket").agg(*means).toArrow()
