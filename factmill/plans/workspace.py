@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/factmill/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed when the block ends. Nothing may still have to read it then."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a result once, for several readers."""
     shared_folder(df.sparkSession)

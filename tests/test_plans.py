@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from factmill.plans.ordering import BLOCK, in_blocks, with_position
 from factmill.plans.sizing import SizeLimit, broadcast_if_small, spread, without_copies
 from factmill.plans.skew import pairs_in_tiles, skew_join, tiled_join
-from factmill.plans.workspace import new_folder, shared_folder, written
+from factmill.plans.workspace import new_folder, scratch_folder, shared_folder, written
+from factmill.sources import files
 from tests.support import MANY_PARTITIONS, assert_same_rows, final_plan, settings
 
 _NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -83,6 +84,13 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
             assert all(str(tmp_path) in path for path in written(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_folder_goes_and_takes_nothing_else_with_it(spark):
+    with scratch_folder(spark, "x") as folder:
+        spark.range(3).write.parquet(folder)
+        kept = written(spark.read.parquet(folder))
+    assert not files.exists(spark, folder) and kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
