@@ -15,7 +15,7 @@ from factmill.llm.phrase_index import PhraseIndex
 from factmill.llm.tables import identified, read_corpus_table, without
 from factmill.llm.token_files import TokenFiles
 from factmill.llm.toxicity import ToxicityModel, train_toxicity
-from factmill.plans.workspace import new_folder, written
+from factmill.plans.workspace import new_folder, scratch_folder, written
 
 TOXIC_FROM = 0.5
 SOURCE_WEIGHTS, MIX_SCALE, MAX_COPIES = (3, 1, 2), 1.5, 2
@@ -34,9 +34,9 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 
 
 def benchmark_overlap(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Index the documents and search them for the benchmark."""
-    index = PhraseIndex.build(docs, new_folder(spark, "phrase-index"))
-    return contamination(index, read_corpus_table(spark, data_dir, "benchmark"))
+    """Index the documents and search them for the benchmark. The index, larger than the texts, is not kept."""
+    with scratch_folder(spark, "phrase-index") as folder:
+        return written(contamination(PhraseIndex.build(docs, folder), read_corpus_table(spark, data_dir, "benchmark")))
 
 
 def mix_plan(docs: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without any passage of the benchmark, one row for each id. Texts without words stay."""
     docs = identified(docs)
-    return without(docs, written(benchmark_overlap(spark, docs, data_dir).where("contaminated").select("doc_id")))
+    return without(docs, benchmark_overlap(spark, docs, data_dir).where("contaminated").select("doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
