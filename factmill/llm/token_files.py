@@ -44,7 +44,7 @@ _FRAMES = "file string, offset long, length long, n_tokens long"
 
 _TEXT_AT_ONCE = 2**20
 _INPUT_PER_FILE = 64 * 2**20
-_FRAMES_PER_TASK = 16
+_FRAMES_PER_TASK = 32
 
 
 def _pack_frame(doc_ids: pa.Array, lengths: np.ndarray, tokens: np.ndarray) -> bytes:
@@ -90,6 +90,8 @@ class _Frame:
 def _frames(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, frame_bytes: int) -> Iterator[tuple[int, bytes]]:
     """The number of tokens and the bytes of each frame."""
     for docs in text_batches(batches, frame_bytes):
+        # Arrow keeps what it has freed, also in earlier tasks of this worker, and the tokenizer cannot use that.
+        pa.default_memory_pool().release_unused()
         encoded = (encoder.encode(some["text"]) for some in text_batches([docs], _TEXT_AT_ONCE))
         tokens, lengths = map(np.concatenate, zip(*encoded))
         yield len(tokens), _pack_frame(docs["doc_id"], lengths, tokens)
@@ -120,7 +122,7 @@ class TokenFiles:
         tokenizer_path: str,
         end_id: int,
         n_files: int | None = None,
-        frame_bytes: int = 4 * 2**20,
+        frame_bytes: int = 2 * 2**20,
     ) -> "TokenFiles":
         """Encode every row of ``docs`` (``doc_id``, ``text``) whole, end it with ``end_id`` and write it, in id order.
 
