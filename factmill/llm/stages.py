@@ -69,13 +69,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return apply_mix(docs, mix_plan(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Write all rows to token files, read these back, and give each row's ``start``, ``n_tokens`` and ``ids_crc32``.
 
-    ``folder`` tells where the files are. ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    The files go to ``folder``, by default a new one in the shared folder, and a column of that name tells where they
+    are. ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    tokens = TokenFiles.write(docs, new_folder(spark, "tokens"), tokenizer, END_ID)
+    tokens = TokenFiles.write(docs, folder or new_folder(spark, "tokens"), tokenizer, END_ID)
     return tokens.documents().select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), F.lit(tokens.folder).alias("folder")
     )
