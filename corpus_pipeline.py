@@ -1,10 +1,16 @@
 """From raw documents to training tokens: filter, de-duplicate, decontaminate, mix and encode."""
 
+import argparse
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factmill.llm import stages
 from factmill.llm.tables import read_corpus_table
 from factmill.plans.workspace import written
+from factmill.session import get_session
+from factmill.sources.outputs import Table
 
 STAGES = [
     ("toxicity", stages.remove_toxic),
@@ -21,3 +27,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFrame]:
+    """Apply all stages and keep each one's result, and the token files, under ``output``. Returns the results by stage.
+
+    Called again with the same ``output``, it goes on after the last stage that was completed, so a run that failed
+    costs only the stage that it was in. Other documents or settings need another ``output``.
+    """
+    *selections, (last, encode) = STAGES
+    encode = partial(encode, folder=f"{output}/tokens-{uuid.uuid4().hex[:12]}")
+    docs, results = read_corpus_table(spark, data_dir, "documents"), {}
+    for name, stage in [*selections, (last, encode)]:
+        table = Table(spark, f"{output}/{name}")
+        if not table.has_commit(0):
+            table.append(stage(spark, docs, data_dir), 0)
+        results[name] = docs = spark.read.parquet(table.commits()[0].folder)
+    return results
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print the number of rows after each stage."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage and the token files")
+    args = parser.parse_args()
+    for name, result in run_into(get_session("corpus-pipeline"), args.data_dir, args.output).items():
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
