@@ -34,8 +34,9 @@ _POSITION = np.dtype("<u4")
 
 _MATCHES = "phrase string, doc_id long, first_word long, last_word long"
 
-# Possible beginnings of matches that a task tests at once.
-_CANDIDATES = 2**20
+# Bytes of text that a task splits into words at once, and possible beginnings of matches that it tests at once.
+_SPLIT_AT_ONCE = 2**19
+_CANDIDATES = 2**18
 
 
 def words_of(text: Column | str) -> Column:
@@ -44,14 +45,29 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
 
 
+def _numbered_words(docs: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A segment's terms, each word's term number, and each text's number of words.
+
+    Splitting takes many times the memory of the text that is split, so it is done on a few texts at a time.
+    """
+    split = (Words(some["text"], LETTERS_AND_DIGITS) for some in text_batches([docs], _SPLIT_AT_ONCE))
+    strings, counts = zip(*((words.strings(), words.counts) for words in split))
+    chunks = pa.chunked_array(strings).dictionary_encode().chunks or [strings[0].dictionary_encode()]
+    numbers = np.concatenate([chunk.indices for chunk in chunks], dtype=np.int64)
+    return chunks[-1].dictionary, numbers, np.concatenate(counts)
+
+
 def _index_segment(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    words = Words(docs["text"], LETTERS_AND_DIGITS)
-    encoded = words.strings().dictionary_encode()
-    terms, codes = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
-    positions = np.sort((codes << 32) + np.arange(len(codes))).astype(_POSITION)
-    postings = as_strings(positions, borders(np.bincount(codes)) * _POSITION.itemsize, pa.binary())
+    terms, keys, n_words = _numbered_words(docs)
+    # Arrow keeps what it has freed, and NumPy cannot use that.
+    pa.default_memory_pool().release_unused()
+    edges = borders(np.bincount(keys)) * _POSITION.itemsize
+    keys <<= 32
+    keys += np.arange(len(keys), dtype=_POSITION)
+    keys.sort()
+    postings = as_strings(keys.astype(_POSITION), edges, pa.binary())
     doc_ids, no_lists = docs["doc_id"].to_numpy(), pa.nulls(len(terms), pa.list_(pa.int64()))
-    yield pa.RecordBatch.from_pylist([{"segment": doc_ids[0], "doc_ids": doc_ids, "n_words": words.counts}], _LAYOUT)
+    yield pa.RecordBatch.from_pylist([{"segment": doc_ids[0], "doc_ids": doc_ids, "n_words": n_words}], _LAYOUT)
     yield pa.record_batch([np.full(len(terms), doc_ids[0]), terms, postings, no_lists, no_lists], _LAYOUT)
 
 
