@@ -11,9 +11,10 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from factmill.llm.words import as_bytes, as_strings
+from factmill.llm.words import as_bytes, as_strings, borders
 
 # ASCII punctuation, less the marks that special tokens are usually spelled with.
 _BLANKS, _MARKS = b" \n", rb"""!"#$%&'()*+,-./:;=?@\^`{}~"""
@@ -22,6 +23,7 @@ _MAYBE_BLANK, _VISIBLE, _LETTER = range(3)
 # Once more pieces than this are remembered, the later half is forgotten. Common words turn up early.
 _REMEMBERED_PIECES, _LONGEST_REMEMBERED = 600_000, 32
 _PIECES_PER_CALL = 256
+_KNOWN = pa.schema({"piece": pa.string(), "ids": pa.binary()})
 
 
 def _kinds_by_last_bytes() -> np.ndarray:
@@ -53,15 +55,14 @@ class TextEncoder:
         self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and how many each has. A null text counts as empty."""
         data, text_edges = as_bytes(texts)
         cuts = text_edges if self._kinds is None else self._cuts(data, text_edges)
         pieces = as_strings(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, piece_edges = as_bytes(encoded.take(pieces.indices))
+        ids, piece_edges = as_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
         edges = piece_edges[np.searchsorted(cuts, text_edges)] // 4
         return np.insert(ids.view(np.uint32), edges[1:], self._end_id), np.diff(edges) + 1
 
@@ -78,20 +79,23 @@ class TextEncoder:
         is_cut[places] = is_cut[lines[visible]] = is_cut[text_edges] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, pieces: list[str]) -> list[bytes]:
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of some distinct pieces. Only these are hashed; the many known ones are merely scanned."""
         if len(self._known) > _REMEMBERED_PIECES:
-            self._known = dict(itertools.islice(self._known.items(), _REMEMBERED_PIECES // 2))
-        found = list(map(self._known.get, pieces))
-        new = [k for k, ids in enumerate(found) if ids is None]
-        for k, ids in zip(new, self._ask_library([pieces[k] for k in new])):
-            found[k] = ids
-            if len(pieces[k]) <= _LONGEST_REMEMBERED:
-                self._known[pieces[k]] = ids
-        return found
-
-    def _ask_library(self, pieces: list[str]) -> list[bytes]:
-        return [
-            array("I", encoded.ids).tobytes()
-            for some in itertools.batched(pieces, _PIECES_PER_CALL)
-            for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+            self._known = self._known[: _REMEMBERED_PIECES // 2]
+        places = pc.index_in(self._known["piece"], pieces)
+        met, ids_met = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(pieces)), met)
+        learned = self._ask_library(pieces.take(new))
+        is_short = pc.less_equal(pc.utf8_length(learned["piece"]), _LONGEST_REMEMBERED)
+        self._known = pa.concat_tables([self._known, learned.filter(is_short)])
+        ids = pa.concat_arrays([*ids_met.chunks, *learned["ids"].chunks])
+        return ids.take(np.argsort(np.concatenate((met, new))))
+
+    def _ask_library(self, pieces: pa.Array) -> pa.Table:
+        ids, sizes = array("I"), []
+        for some in itertools.batched(pieces.to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
+            for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoded.ids)
+                sizes.append(len(encoded))
+        return pa.table([pieces, as_strings(np.asarray(ids), 4 * borders(sizes), pa.binary())], _KNOWN)
