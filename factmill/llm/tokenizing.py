@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from factmill.llm.words import as_bytes, as_strings, borders
 
@@ -22,7 +23,7 @@ _MAYBE_BLANK, _VISIBLE, _LETTER = range(3)
 
 # Once more pieces than this are remembered, the later half is forgotten. Common words turn up early.
 _REMEMBERED_PIECES, _LONGEST_REMEMBERED = 600_000, 32
-_PIECES_PER_CALL = 256
+_PIECES_PER_RUN, _RUNS_PER_CALL = 32, 64
 _KNOWN = pa.schema({"piece": pa.string(), "ids": pa.binary()})
 
 
@@ -47,11 +48,25 @@ def _splits_into_words(definition: dict) -> bool:
     return byte_level and plain_specials and not splitter["add_prefix_space"] and not definition["normalizer"]
 
 
+def _token_widths(definition: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or None unless the tokens of a text spell out all its bytes."""
+    model = definition["model"]
+    plain = "merges" in model and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+    if not (_splits_into_words(definition) and plain and all(byte in model["vocab"] for byte in ByteLevel.alphabet())):
+        return None
+    widths = {number: len(token) for token, number in model["vocab"].items()}
+    for added in definition["added_tokens"]:
+        if widths.setdefault(added["id"], width := len(added["content"].encode())) != width:
+            return None
+    return np.bincount(list(widths), list(widths.values())).astype(np.int32)
+
+
 class TextEncoder:
     """Encodes texts with the tokenizer whose JSON ``definition`` is given, and ends each with ``end_id``."""
 
     def __init__(self, definition: str, end_id: int):
-        self._kinds = _kinds_by_last_bytes() if _splits_into_words(json.loads(definition)) else None
+        self._widths = _token_widths(json.loads(definition))
+        self._kinds = None if self._widths is None else _kinds_by_last_bytes()
         self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -93,9 +108,23 @@ class TextEncoder:
         return ids.take(np.argsort(np.concatenate((met, new))))
 
     def _ask_library(self, pieces: pa.Array) -> pa.Table:
-        ids, sizes = array("I"), []
-        for some in itertools.batched(pieces.to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
+        """Encode new pieces. The library's cost is mostly per string, so they are joined wherever it is sure to cut."""
+        data, edges = as_bytes(pieces)
+        if self._kinds is None:
+            ids, id_edges = self._encode_each(pieces)
+        else:
+            starts = edges[:-1]
+            after_visible = self._kinds[data[np.maximum(starts - 2, 0)], data[starts - 1]] >= _VISIBLE
+            joins = after_visible & np.isin(data[starts], list(_BLANKS))
+            joins[::_PIECES_PER_RUN] = False
+            ids, _ = self._encode_each(as_strings(data, np.append(starts[~joins], len(data))))
+            id_edges = np.searchsorted(borders(self._widths[ids]), edges)
+        return pa.table([pieces, as_strings(ids, 4 * id_edges, pa.binary())], _KNOWN)
+
+    def _encode_each(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = array("I"), []
+        for some in itertools.batched(strings.to_numpy(zero_copy_only=False), _RUNS_PER_CALL):
             for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 ids.fromlist(encoded.ids)
-                sizes.append(len(encoded))
-        return pa.table([pieces, as_strings(np.asarray(ids), 4 * borders(sizes), pa.binary())], _KNOWN)
+                counts.append(len(encoded))
+        return np.asarray(ids), borders(counts)
