@@ -3,7 +3,7 @@
 Identifiers are found by rule, and each distinct one is a protected entity. Following Sánchez and Batet, "C-sanitized:
 a privacy model for document redaction and sanitization" (2016), a term discloses the share ``PMI(entity; term) /
 IC(entity)`` of an entity's information, with all probabilities taken from document counts over the whole corpus. The
-share is 1 for a term that is never seen without the entity. Everything here runs in the JVM.
+share nears 1 for a term that is never seen without the entity. Everything here runs in the JVM.
 """
 
 from collections.abc import Sequence
@@ -42,12 +42,18 @@ class Disclosure:
     """When a term gives an entity away.
 
     A term occurs with an entity in a document if it lies within ``reach`` characters of a mention. It is unsafe if it
-    does so in at least ``min_texts`` different texts and discloses at least the share ``threshold`` of the entity.
+    discloses at least the share ``threshold`` of any entity, however rare. Against chance meetings, each term counts as
+    seen in ``smoothing`` further documents, which mention the entity only as often as the corpus does.
     """
 
     threshold: float = 0.9
     reach: int = 100
-    min_texts: int = 3
+    smoothing: float = 0.5
+
+    def share(self, together: Column, uses: Column, prior: Column) -> Column:
+        """What a term in ``uses`` documents discloses of an entity in ``together`` of these and ``prior`` of all."""
+        posterior = (together + self.smoothing * prior) / (uses + self.smoothing)
+        return F.try_divide(F.log(posterior) - F.log(prior), -F.log(prior))
 
 
 def _open_terms(marked: DataFrame, reach: int) -> DataFrame:
@@ -69,7 +75,7 @@ def _open_terms(marked: DataFrame, reach: int) -> DataFrame:
         by_stretch=paint(each(runs("ordered.stretch"), f"run -> {gathered}")),
         then=f"array_compact({each(TERM.spans('text', term='lower(found)'), f'term -> {placed}')})",
     )
-    return marked.select("doc_id", "content", F.inline(F.expr(terms)))
+    return marked.select("doc_id", F.inline(F.expr(terms)))
 
 
 def _vocabulary(texts: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
@@ -92,18 +98,16 @@ def _unsafe_terms(
     n_docs, vocabulary = texts.count(), written(_vocabulary(texts, taxonomy))
     entities = marked.select(F.explode(F.array_distinct("mentions.entity")).alias("entity")).groupBy("entity").count()
     pairs = (
-        terms.select("doc_id", "content", "term", F.explode("entities").alias("entity"))
+        terms.select("doc_id", "term", F.explode("entities").alias("entity"))
         .distinct()
         .groupBy("term", "entity")
-        .agg(F.count("*").alias("together"), F.count_distinct("content").alias("texts"))
+        .agg(F.count("*").alias("together"))
     )
     pairs = written(skew_join(skew_join(pairs, entities, ["entity"]), vocabulary, ["term"]))
 
     def unsafe(pairs: DataFrame) -> DataFrame:
-        prior = F.try_divide("count", F.lit(n_docs))
-        disclosure = F.try_divide(F.log(F.col("together") / F.col("uses")) - F.log(prior), -F.log(prior))
-        attested = pairs.where(F.col("texts") >= limits.min_texts)
-        worst = attested.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+        disclosure = limits.share(F.col("together"), F.col("uses"), F.try_divide("count", F.lit(n_docs)))
+        worst = pairs.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
         return worst.where(F.col("disclosure") >= limits.threshold)
 
     # A broader term stands for all terms under it, and for itself, so it is judged by the sums of their counts.
@@ -113,8 +117,7 @@ def _unsafe_terms(
         both = F.explode(F.array_distinct(F.array_compact(F.array("term", "broader"))))
         return skew_join(rows.withColumn("term", both), names, ["term"])
 
-    sums = (F.sum(name).alias(name) for name in ("together", "texts"))
-    broad_pairs = pooled(pairs).groupBy("term", "entity", "count").agg(*sums)
+    broad_pairs = pooled(pairs).groupBy("term", "entity", "count").agg(F.sum("together").alias("together"))
     broad_uses = pooled(vocabulary).groupBy("term").agg(F.sum("uses").alias("uses"))
     narrow = unsafe(skew_join(broad_pairs, broad_uses, ["term"])).selectExpr("term AS broader", "TRUE AS too_narrow")
     judged = skew_join(unsafe(pairs).join(vocabulary, "term"), narrow, ["broader"], "left")
@@ -145,7 +148,7 @@ def sanitize(
     found = (F.expr(rule.spans("text", entity="xxhash64(lower(translate(found, ' ()-', '')))")) for rule in rules)
     # Behind a generator the filter cannot be pushed down, where it would scan each text a second time.
     mentions = F.explode(F.array(F.concat(*found))).alias("mentions")
-    scanned = texts.select("*", F.xxhash64("text").alias("content"), mentions)
+    scanned = texts.select("*", mentions)
     marked = written(scanned if everywhere else scanned.where("size(mentions) > 0"))
     terms = _open_terms(marked, limits.reach)
     unsafe = _unsafe_terms(texts, marked, terms, taxonomy, limits)

@@ -51,12 +51,11 @@ def _reports(texts):
             for term in (term for term in terms if start - 100 <= term[0] <= end + 100):
                 together[term[3], entity].add(doc_id)
         found[doc_id] = mentions, terms
-    unsafe = {
-        term
-        for (term, entity), docs in together.items()
-        if len({texts[doc_id] for doc_id in docs}) >= 3
-        and math.log(len(docs) / uses[term] * len(texts) / mentioned[entity], len(texts) / mentioned[entity]) >= 0.9
-    }
+    unsafe = set()
+    for (term, entity), docs in together.items():
+        prior = mentioned[entity] / len(texts)
+        if math.log((len(docs) + prior / 2) / (uses[term] + 1 / 2) / prior, 1 / prior) >= 0.9:
+            unsafe.add(term)
     for doc_id, (mentions, terms) in found.items():
         base, everything = (
             ",".join(f"{_KINDS[turn]}:{start}:{end}" for start, turn, end, _ in sorted(spans))
@@ -100,6 +99,15 @@ def test_telling_terms_are_generalised_where_that_is_safe_and_else_removed(spark
     assert_same_rows(cleaned.select("doc_id", "text"), enumerate(expected))
 
 
+_NOTES = [f"Note {k}: ask who is away" for k in range(200)]
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_an_identifier_in_a_single_text_is_protected(spark, copies):
+    cleaned = sanitize(documents(spark, ["Quillfeather is ana@example.org"] * copies + _NOTES))
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate(["[REMOVED] is [EMAIL]"] * copies + _NOTES))
+
+
 def test_very_long_texts_overlapping_spans_and_an_empty_table(spark):
     untouched = ["7" * 200_000, "a" * 200_000 + " @", "1 " * 100_000, "+1" + "(" * 200_000]
     texts = [
