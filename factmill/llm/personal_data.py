@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factmill.functions.arrays import between, each, flat_map, let, paint, runs, span
-from factmill.functions.quoting import struct
+from factmill.functions.arrays import let, scan
+from factmill.functions.quoting import Sql, literal
 from factmill.llm.spans import Rule, in_text_order, replace_spans
 from factmill.llm.tables import identified, side_table
 from factmill.plans.skew import skew_join
@@ -41,13 +41,12 @@ TERM = Rule("term", r"[\p{L}\p{M}\p{N}]+")
 class Disclosure:
     """When a term gives an entity away.
 
-    A term occurs with an entity in a document if it lies within ``reach`` characters of a mention. It is unsafe if it
-    discloses at least the share ``threshold`` of any entity, however rare. Against chance meetings, each term counts as
-    seen in ``smoothing`` further documents, which mention the entity only as often as the corpus does.
+    A term occurs with an entity in each document that has both, however far apart. It is unsafe if it discloses at
+    least the share ``threshold`` of any entity, however rare. Against chance meetings, each term counts as seen in
+    ``smoothing`` further documents, which mention the entity only as often as the corpus does.
     """
 
     threshold: float = 0.9
-    reach: int = 100
     smoothing: float = 0.5
 
     def share(self, together: Column, uses: Column, prior: Column) -> Column:
@@ -56,33 +55,26 @@ class Disclosure:
         return F.try_divide(F.log(posterior) - F.log(prior), -F.log(prior))
 
 
-def _open_terms(marked: DataFrame, reach: int) -> DataFrame:
-    """The terms outside all mentions, with offsets and the ``entities`` within reach.
+def _distinct_terms(texts: DataFrame) -> DataFrame:
+    """A row for each ``doc_id`` and ``term``. Joint and single counts are both taken from these."""
+    found = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM.pattern), 0))
+    return texts.select("doc_id", F.explode(F.array_distinct(F.transform(found, F.lower))).alias("term"))
+
+
+def _entities(marked: DataFrame) -> DataFrame:
+    """A row for each ``doc_id`` and ``entity``, with the ``count`` of documents that mention it.
 
-    The mentions are first indexed by stretch of text, so even a long list of addresses costs linear time.
+    Entities that are mentioned in the very same documents have the same counts with every term, so they are taken as
+    one. A long list of names and addresses then does not pair each name with each address.
     """
-    stretches = f"sequence(greatest(one.start - {reach}, 0) DIV {reach}, (one.end + {reach}) DIV {reach})"
-    listed = each(stretches, f"k -> {struct(stretch='int(k)', mention='one')}")
-    gathered = span("run.label", "run.label", f"{between('ordered', 'run.first', 'run.last')}.mention")
-    within_reach = f"filter(near, one -> term.start BETWEEN one.start - {reach} AND one.end + {reach}).entity"
-    placed = let(
-        near=f"get(by_stretch, int(term.start DIV {reach}))",
-        then=f"""if(exists(near, one -> one.start <= term.start AND term.end <= one.end), NULL,
-            {struct(start="term.start", end="term.end", term="term.term", entities=within_reach)})""",
-    )
-    terms = let(
-        ordered=f"sort_array({flat_map('mentions', f'one -> {listed}')})",
-        by_stretch=paint(each(runs("ordered.stretch"), f"run -> {gathered}")),
-        then=f"array_compact({each(TERM.spans('text', term='lower(found)'), f'term -> {placed}')})",
-    )
-    return marked.select("doc_id", F.inline(F.expr(terms)))
+    mentioned = marked.select("doc_id", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    counts = mentioned.groupBy("entity").agg(F.expr("count(*) AS count"), F.expr("bit_xor(xxhash64(doc_id)) AS docs"))
+    return skew_join(mentioned, counts, ["entity"]).selectExpr("doc_id", "docs AS entity", "count").distinct()
 
 
 def _vocabulary(texts: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     """Each ``term`` of the corpus with the number of documents that have it, ``uses``, and its ``broader`` term."""
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM.pattern), 0))
-    terms = texts.select(F.explode(F.array_distinct(F.transform(found, F.lower))).alias("term"))
-    counts = terms.groupBy("term").agg(F.count("*").alias("uses"))
+    counts = _distinct_terms(texts).groupBy("term").agg(F.count("*").alias("uses"))
     # A number such as a postal code or a year is generalised to its first two digits.
     rounded = F.when(F.col("term").rlike(r"\A[0-9]{3,}\z"), F.expr("rpad(left(term, 2), length(term), '*')"))
     if taxonomy is None:
@@ -91,25 +83,22 @@ def _vocabulary(texts: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     return counts.join(listed, "term", "left").withColumn("broader", F.coalesce("broader", rounded))
 
 
-def _unsafe_terms(
-    texts: DataFrame, marked: DataFrame, terms: DataFrame, taxonomy: DataFrame | None, limits: Disclosure
-) -> DataFrame:
+def _unsafe_terms(texts: DataFrame, marked: DataFrame, taxonomy: DataFrame | None, limits: Disclosure) -> DataFrame:
     """Each unsafe ``term`` with its highest ``disclosure``, and its ``broader`` term if that one is safe."""
-    n_docs, vocabulary = texts.count(), written(_vocabulary(texts, taxonomy))
-    entities = marked.select(F.explode(F.array_distinct("mentions.entity")).alias("entity")).groupBy("entity").count()
-    pairs = (
-        terms.select("doc_id", "term", F.explode("entities").alias("entity"))
-        .distinct()
-        .groupBy("term", "entity")
-        .agg(F.count("*").alias("together"))
-    )
-    pairs = written(skew_join(skew_join(pairs, entities, ["entity"]), vocabulary, ["term"]))
+    vocabulary, entities = written(_vocabulary(texts, taxonomy)), side_table(written(_entities(marked)))
+    terms = written(skew_join(_distinct_terms(marked), vocabulary, ["term"]))
+    prior = F.try_divide("count", F.lit(texts.count()))
 
     def unsafe(pairs: DataFrame) -> DataFrame:
-        disclosure = limits.share(F.col("together"), F.col("uses"), F.try_divide("count", F.lit(n_docs)))
-        worst = pairs.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+        counted = pairs.groupBy("term", "uses", "entity", "count").agg(F.count("*").alias("together"))
+        disclosure = limits.share(F.col("together"), F.col("uses"), prior)
+        worst = counted.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
         return worst.where(F.col("disclosure") >= limits.threshold)
 
+    # A term that would stay under the threshold even if it were in all of an entity's documents needs no joint count.
+    rare_enough = limits.share(F.col("count"), F.col("uses"), prior) >= limits.threshold
+    telling = unsafe(skew_join(terms, entities, ["doc_id"]).where(rare_enough))
+
     # A broader term stands for all terms under it, and for itself, so it is judged by the sums of their counts.
     names = vocabulary.selectExpr("broader AS term").where("term IS NOT NULL").distinct()
 
@@ -117,10 +106,10 @@ def _unsafe_terms(
         both = F.explode(F.array_distinct(F.array_compact(F.array("term", "broader"))))
         return skew_join(rows.withColumn("term", both), names, ["term"])
 
-    broad_pairs = pooled(pairs).groupBy("term", "entity", "count").agg(F.sum("together").alias("together"))
     broad_uses = pooled(vocabulary).groupBy("term").agg(F.sum("uses").alias("uses"))
-    narrow = unsafe(skew_join(broad_pairs, broad_uses, ["term"])).selectExpr("term AS broader", "TRUE AS too_narrow")
-    judged = skew_join(unsafe(pairs).join(vocabulary, "term"), narrow, ["broader"], "left")
+    broad_terms = skew_join(pooled(terms.drop("uses")), broad_uses, ["term"])
+    narrow = unsafe(skew_join(broad_terms, entities, ["doc_id"])).selectExpr("term AS broader", "TRUE AS too_narrow")
+    judged = skew_join(telling.join(vocabulary, "term"), narrow, ["broader"], "left")
     return written(judged.selectExpr("term", "disclosure", "if(too_narrow, NULL, broader) AS broader"))
 
 
@@ -129,6 +118,15 @@ def _edit(kind: Column, replacement: Column, disclosure: Column) -> Column:
     return F.struct("start", "end", *(value.alias(name) for name, value in fields.items())).alias("span")
 
 
+def _without_covered_terms(spans: Sql) -> Sql:
+    """Ordered spans without the terms that are part of an identifier."""
+    return let(
+        ordered=spans,
+        covered=scan("ordered", "0", "greatest({state}, item.end)"),
+        then=f"filter(ordered, (one, k) -> one.kind != {literal(TERM.kind)} OR one.end > covered[k])",
+    )
+
+
 def sanitize(
     docs: DataFrame,
     rules: Sequence[Rule] = IDENTIFIER_RULES,
@@ -150,8 +148,8 @@ def sanitize(
     mentions = F.explode(F.array(F.concat(*found))).alias("mentions")
     scanned = texts.select("*", mentions)
     marked = written(scanned if everywhere else scanned.where("size(mentions) > 0"))
-    terms = _open_terms(marked, limits.reach)
-    unsafe = _unsafe_terms(texts, marked, terms, taxonomy, limits)
+    unsafe = _unsafe_terms(texts, marked, taxonomy, limits)
+    terms = marked.select("doc_id", F.inline(F.expr(TERM.spans("text", term="lower(found)"))))
 
     placeholder = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
     identifiers = marked.select("doc_id", F.inline("mentions"))
@@ -163,6 +161,6 @@ def sanitize(
     ordered = in_text_order("coalesce(spans, array())", [rule.kind for rule in (*rules, TERM)])
     return (
         texts.join(spans, "doc_id", "left")
-        .withColumn("spans", F.expr(ordered))
+        .withColumn("spans", F.expr(_without_covered_terms(ordered)))
         .select("doc_id", "spans", F.expr(replace_spans("text", "spans", "span.replacement")).alias("text"))
     )

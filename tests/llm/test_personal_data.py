@@ -1,6 +1,7 @@
 """Sanitising against Python's regular expressions and plain counting. All personal data here is made up."""
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -46,10 +47,9 @@ def _reports(texts):
         terms = [(one.start(), 4, one.end(), one[0].lower()) for one in regex.finditer(r"[\p{L}\p{M}\p{N}]+", text)]
         uses.update({term[3] for term in terms})
         mentioned.update({mention[3] for mention in mentions})
+        for term, mention in itertools.product(terms, mentions):
+            together[term[3], mention[3]].add(doc_id)
         terms = [term for term in terms if mentions and not any(m[0] <= term[0] and term[2] <= m[2] for m in mentions)]
-        for start, _, end, entity in mentions:
-            for term in (term for term in terms if start - 100 <= term[0] <= end + 100):
-                together[term[3], entity].add(doc_id)
         found[doc_id] = mentions, terms
     unsafe = set()
     for (term, entity), docs in together.items():
@@ -108,6 +108,14 @@ def test_an_identifier_in_a_single_text_is_protected(spark, copies):
     assert_same_rows(cleaned.select("doc_id", "text"), enumerate(["[REMOVED] is [EMAIL]"] * copies + _NOTES))
 
 
+def test_a_telling_term_counts_however_far_it_is_from_the_identifier(spark):
+    def letters(name, address):
+        return [f"{name}: {'ask who is away. ' * length}{address}" for length in (1, 10, 100, 1000)] + _NOTES
+
+    cleaned = sanitize(documents(spark, letters("Quillfeather", "ana@example.org")))
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate(letters("[REMOVED]", "[EMAIL]")))
+
+
 def test_very_long_texts_overlapping_spans_and_an_empty_table(spark):
     untouched = ["7" * 200_000, "a" * 200_000 + " @", "1 " * 100_000, "+1" + "(" * 200_000]
     texts = [
