@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from factmill.functions.arrays import let, scan
 from factmill.functions.quoting import Sql, literal
 from factmill.llm.spans import Rule, in_text_order, replace_spans
-from factmill.llm.tables import identified, side_table
+from factmill.llm.tables import identified, only, side_table
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import written
 
@@ -132,13 +132,13 @@ def sanitize(
     rules: Sequence[Rule] = IDENTIFIER_RULES,
     limits: Disclosure = Disclosure(),
     taxonomy: DataFrame | None = None,
-    everywhere: bool = False,
+    everywhere: bool = True,
 ) -> DataFrame:
     """For each of ``docs`` (``doc_id``, ``text``) the ``spans`` to replace, in text order, and the cleaned ``text``.
 
     An identifier is replaced by its kind, as in ``[EMAIL]``. An unsafe term is replaced by its broader term if that is
     safe, and else by ``[REMOVED]``; ``taxonomy`` (``term``, ``broader``) supplies broader terms for words. Unsafe terms
-    are replaced in the documents that mention any entity or, with ``everywhere``, in all. A span has its
+    are replaced in all documents or, if ``everywhere`` is off, only in those that mention any entity. A span has its
     ``replacement`` and its ``disclosure``. A null text has no spans and stays null.
     """
     texts = identified(docs.select("doc_id", "text"))
@@ -147,14 +147,18 @@ def sanitize(
     # Behind a generator the filter cannot be pushed down, where it would scan each text a second time.
     mentions = F.explode(F.array(F.concat(*found))).alias("mentions")
     scanned = texts.select("*", mentions)
-    marked = written(scanned if everywhere else scanned.where("size(mentions) > 0"))
-    unsafe = _unsafe_terms(texts, marked, taxonomy, limits)
-    terms = marked.select("doc_id", F.inline(F.expr(TERM.spans("text", term="lower(found)"))))
+    marked = written(scanned.where("size(mentions) > 0"))
+    unsafe = side_table(_unsafe_terms(texts, marked, taxonomy, limits))
+
+    # Offsets cost far more than a text's set of terms, so they are worked out only where there is something to replace.
+    searched = texts if everywhere else marked
+    affected = written(skew_join(_distinct_terms(searched), unsafe, ["term"]).select("doc_id").distinct())
+    terms = only(searched, affected).select("doc_id", F.inline(F.expr(TERM.spans("text", term="lower(found)"))))
 
     placeholder = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
     identifiers = marked.select("doc_id", F.inline("mentions"))
     direct = identifiers.select("doc_id", _edit(F.col("kind"), placeholder, F.lit(1.0)))
-    indirect = skew_join(terms, side_table(unsafe), ["term"]).select(
+    indirect = skew_join(terms, unsafe, ["term"]).select(
         "doc_id", _edit(F.lit(TERM.kind), F.coalesce("broader", F.lit("[REMOVED]")), F.col("disclosure"))
     )
     spans = direct.union(indirect).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))

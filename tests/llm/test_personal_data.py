@@ -49,7 +49,7 @@ def _reports(texts):
         mentioned.update({mention[3] for mention in mentions})
         for term, mention in itertools.product(terms, mentions):
             together[term[3], mention[3]].add(doc_id)
-        terms = [term for term in terms if mentions and not any(m[0] <= term[0] and term[2] <= m[2] for m in mentions)]
+        terms = [term for term in terms if not any(m[0] <= term[0] and term[2] <= m[2] for m in mentions)]
         found[doc_id] = mentions, terms
     unsafe = set()
     for (term, entity), docs in together.items():
@@ -116,6 +116,13 @@ def test_a_telling_term_counts_however_far_it_is_from_the_identifier(spark):
     assert_same_rows(cleaned.select("doc_id", "text"), enumerate(letters("[REMOVED]", "[EMAIL]")))
 
 
+def test_the_job_reports_a_telling_term_in_a_text_without_identifiers(spark, tmp_path):
+    texts = ["Ask Quillfeather.", *_NOTES, *(f"Note {k}: Quillfeather is ana@example.org" for k in range(9))]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.personal_data_spans(spark, str(tmp_path)).where("n_email = 0")
+    assert_same_rows(report.select("doc_id", "spans"), enumerate(["term:4:16"] + [""] * len(_NOTES)))
+
+
 def test_very_long_texts_overlapping_spans_and_an_empty_table(spark):
     untouched = ["7" * 200_000, "a" * 200_000 + " @", "1 " * 100_000, "+1" + "(" * 200_000]
     texts = [
