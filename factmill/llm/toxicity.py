@@ -2,7 +2,9 @@
 
 The learner is that of McMahan et al., "Ad click prediction: a view from the trenches" (2013). Every coordinate has its
 own learning rate, and the L1 term holds a weight at exactly zero until enough documents speak for it, so a model is a
-short list of weights. Shards of the examples learn side by side, and Spark averages their states after each epoch.
+short list of weights. The shards of the examples learn in turn, each from the whole state that the one before it left,
+so the evidence for a feature adds up wherever its examples lie. Shards that learned side by side would all correct the
+same errors: the sum of their changes overshoots, and the mean waters rare features down.
 """
 
 import math
@@ -17,13 +19,14 @@ from pyspark.sql import functions as F
 
 from factmill.llm.tables import identified, in_small_batches
 from factmill.llm.words import GOLDEN, LETTERS_AND_DIGITS, Words, text_batches
-from factmill.plans.workspace import checkpoint, written
+from factmill.plans.workspace import written
 
 # Bytes of text between two updates of the weights, and bytes that are scored at once.
 _MINI_BATCH = 2**14
 _SCORING_BATCH = 2**17
 
 _STATE = pa.schema([("bucket", pa.int64()), ("z", pa.float64()), ("n", pa.float64())])
+_STATE_BATCH = 2**16
 
 
 @dataclass(frozen=True)
@@ -134,7 +137,7 @@ class ToxicityModel:
 
 
 def _deal_examples(docs: DataFrame, labels: DataFrame, max_examples: int, examples_per_shard: int) -> DataFrame:
-    """The distinct pairs of ``text`` and ``label``, in shards whose content and order are the same in every run."""
+    """The distinct pairs of ``text`` and ``label``, with a ``shard`` and a ``draw`` that are the same in every run."""
     texts = identified(docs.select("doc_id", "text"))
     labelled = texts.select("doc_id", F.xxhash64("text").alias("content")).join(
         labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)"), "doc_id"
@@ -142,8 +145,29 @@ def _deal_examples(docs: DataFrame, labels: DataFrame, max_examples: int, exampl
     draws = labelled.groupBy(F.xxhash64("content", "label").alias("draw"), "label").agg(F.min("doc_id").alias("doc_id"))
     sample = written(draws.orderBy("draw").limit(max_examples))
     shards = max(1, math.ceil(sample.count() / examples_per_shard))
-    examples = texts.join(F.broadcast(sample), "doc_id").repartitionById(shards, F.pmod("draw", shards).cast("int"))
-    return checkpoint(examples.sortWithinPartitions("draw").select("text", "label"))
+    examples = texts.join(F.broadcast(sample), "doc_id").withColumn("shard", F.pmod("draw", shards).cast("int"))
+    return written(examples.select("draw", "text", "label", "shard"), partition_by="shard")
+
+
+def _learn_shard(
+    shard: DataFrame, z: np.ndarray, n: np.ndarray, features: Features, learner: Ftrl, prior: float
+) -> None:
+    """Update a state in place from the examples of one shard, which an executor goes through in the order drawn."""
+    shared = shard.sparkSession.sparkContext.broadcast((z, n))
+
+    def changed_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        old_z, old_n = shared.value
+        new_z, new_n = old_z.copy(), old_n.copy()
+        for batch in text_batches(batches, _MINI_BATCH):
+            learner.learn(new_z, new_n, *features.of(batch["text"]), batch["label"].to_numpy(), prior)
+        changed = np.flatnonzero((new_z != old_z) | (new_n != old_n))
+        yield from pa.table([changed, new_z[changed], new_n[changed]], schema=_STATE).to_batches(_STATE_BATCH)
+
+    ordered = shard.coalesce(1).sortWithinPartitions("draw").select("text", "label")
+    changes = in_small_batches(ordered).mapInArrow(changed_buckets, "bucket long, z double, n double").toArrow()
+    shared.destroy()
+    for batch in changes.to_batches():
+        buckets, z[buckets], n[buckets] = (column.to_numpy() for column in batch.columns)
 
 
 def train_toxicity(
@@ -161,30 +185,13 @@ def train_toxicity(
     ``max_examples`` examples a sample of that size is drawn by hash. Without any example, every score is 0.5.
     """
     examples = _deal_examples(docs, labels, max_examples, examples_per_shard)
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    total, toxic, shards = examples.agg(F.count("*"), F.count_if(F.col("label") == 1), F.collect_set("shard")).first()
     # The intercept is learned as a change to the log odds of the labels, so L1 pulls it toward these and not toward 0.
     prior = math.log((toxic + 1) / (total - toxic + 1))
 
-    def epoch(state: pa.Table) -> pa.Table:
-        shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in state.columns])
-
-        def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            z, n = np.zeros(features.size), np.zeros(features.size)
-            known, z[known], n[known] = shared.value
-            for batch in text_batches(batches, _MINI_BATCH):
-                learner.learn(z, n, *features.of(batch["text"]), batch["label"].to_numpy(), prior)
-            active = np.union1d(known, np.flatnonzero((z > learner.l1) | (z < -learner.l1)))
-            yield pa.record_batch([active, z[active], n[active]], _STATE)
-
-        states = in_small_batches(examples).mapInArrow(learn_shard, "bucket long, z double, n double")
-        # Sums of decimals do not depend on the order in which the shards arrive.
-        means = (F.avg(F.col(name).cast("decimal(30,12)")).cast("double").alias(name) for name in "zn")
-        return states.groupBy("bucket").agg(*means).toArrow()
-
-    state = _STATE.empty_table()
-    for _ in range(epochs):
-        state = epoch(state)
-    weights = np.zeros(features.size)
-    weights[state["bucket"].to_numpy()] = learner.weights(state["z"].to_numpy(), state["n"].to_numpy())
+    z, n = np.zeros(features.size), np.zeros(features.size)
+    for shard in sorted(shards) * epochs:
+        _learn_shard(examples.where(F.col("shard") == shard), z, n, features, learner, prior)
+    weights = learner.weights(z, n)
     weights[-1] += prior
     return ToxicityModel(features, np.flatnonzero(weights), weights[weights != 0])

@@ -74,6 +74,14 @@ def test_shards_learn_a_skip_gram_as_a_small_repeatable_model(spark, insults, tm
     assert odd[0] == odd[1] < 0.5 < odd[2]
 
 
+def test_evidence_for_a_word_adds_up_across_shards(spark):
+    # Made up: the insult has eight examples, too few in any one of the ten shards to pass the L1 threshold.
+    docs = documents(spark, [f"w{k} turnip" if k < 8 else f"w{k}" for k in range(100)])
+    labels = docs.selectExpr("doc_id", "int(doc_id < 8) AS label")
+    model = train_toxicity(docs, labels, Features(bits=16), epochs=1, examples_per_shard=10)
+    assert np.isin(model.features.of(pa.array(["turnip"]))[0][:-1], model.buckets[model.weights > 0]).all()
+
+
 def test_without_examples_every_score_is_one_half(insults):
     docs, labels = insults
     model = train_toxicity(docs.limit(0), labels, epochs=1)
