@@ -1,23 +1,29 @@
 """A small statistical model in plain Python: a baseline, and an example of what an ``ExternalAnnotator`` takes.
 
 Spark counts in parsed articles which tags each word has most often, and how a token most often attaches given the
-parts of speech around it. The two tables are all there is to the model, and each task loads them whole.
+parts of speech around it. The two tables are all there is to the model. The words grow with the corpus, so Spark looks
+them up and hands each text its own; a task loads only the attachments, which the set of tags bounds.
 """
 
+import json
+from collections.abc import Callable
+
 import pyarrow.parquet as pq
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factmill.annotation.external import Model
+from factmill.annotation.external import ExternalAnnotator, Model
 from factmill.annotation.flat import rows_per_sentence, token_rows
 from factmill.functions.arrays import each
 from factmill.functions.dependencies import sound_edges
-from factmill.functions.quoting import struct
-from factmill.model import NO_ENTITY
+from factmill.functions.quoting import identifier, literal, struct
+from factmill.model import NO_ENTITY, Layer
+from factmill.plans.lookup import INLINE_LIMIT, Lookup
+from factmill.plans.sizing import SizeLimit
 from factmill.sources.files import in_task
 
-_TOKEN = regex.compile(r"[\p{L}\p{M}\p{N}'-]+|\P{White_Space}")
+_TOKEN = regex.compile(r"[\p{L}\p{M}\p{N}'-]+|\P{IsWhite_Space}")
 _TAGS = ("lemma", "pos", "ner")
 
 
@@ -43,6 +49,35 @@ def save_attachments(articles: DataFrame, folder: str) -> None:
     best.select("around", "attachment.*").write.parquet(f"{folder}/attachments")
 
 
+def word_tags(spark: SparkSession, folder: str, limit: SizeLimit = INLINE_LIMIT) -> Lookup:
+    """The table that :func:`save_word_tags` wrote."""
+    words = spark.read.parquet(f"{folder}/words")
+    return Lookup(words.select(F.col("word").alias("key"), F.struct("*").alias("value")), limit)
+
+
+class BaselineAnnotator(ExternalAnnotator):
+    """Runs a model of this module, which is given JSON of a ``text`` and the tags of its ``known`` words."""
+
+    def __init__(self, words: Lookup, load_model: Callable[[], Model], provides: Layer = Layer.ALL):
+        super().__init__(load_model, provides)
+        self._words = words
+
+    def attempt(self, df: DataFrame, text: str, output: str, failure: str) -> DataFrame:
+        """Look up the words of each text, and then run the model."""
+        column = identifier(text)
+        words = f"array(array_distinct(regexp_extract_all(coalesce({column}, ''), {literal(_TOKEN.pattern)}, 0)))"
+        tagged = self._words.map(df, words, "item", "value", "_tagged")
+        packed = f"if({column} IS NULL, NULL, to_json({struct(text=column, known='array_compact(_tagged[0])')}))"
+        # A generator of one row keeps the nested lambdas out of the Python call, where Spark cannot plan them.
+        tagged = tagged.withColumn("_tagged", F.explode(F.array(F.expr(packed))))
+        return super().attempt(tagged, "_tagged", output, failure).drop("_tagged")
+
+
+def _unpacked(tagged: str) -> tuple[str, dict[str, dict]]:
+    given = json.loads(tagged)
+    return given["text"], {row["word"]: {name: row[name] for name in _TAGS if row.get(name)} for row in given["known"]}
+
+
 def _rows(uri: str) -> list[dict]:
     file_system, path = in_task(uri)
     return pq.read_table(path, filesystem=file_system).to_pylist()
@@ -52,10 +87,14 @@ def _tokens(text: str) -> list[dict]:
     return [{"word": one[0], "begin_char": one.start(), "end_char": one.end()} for one in _TOKEN.finditer(text)]
 
 
-def load_entity_tagger(folder: str) -> Model:
+def load_entity_tagger() -> Model:
     """A model that makes one sentence of a text and tags only entities."""
-    known = {row["word"]: row["ner"] for row in _rows(f"{folder}/words")}
-    return lambda text: [{"tokens": [one | {"ner": known.get(one["word"]) or NO_ENTITY} for one in _tokens(text)]}]
+
+    def tag(tagged: str) -> list[dict]:
+        text, known = _unpacked(tagged)
+        return [{"tokens": [one | {"ner": known.get(one["word"], {}).get("ner", NO_ENTITY)} for one in _tokens(text)]}]
+
+    return tag
 
 
 def _edges(tokens: list[dict], attachments: dict[tuple, dict]) -> list[dict]:
@@ -73,10 +112,10 @@ def _edges(tokens: list[dict], attachments: dict[tuple, dict]) -> list[dict]:
 
 def load_parser(folder: str) -> Model:
     """A model that fills all layers. A sentence ends at ``. ! ?`` before a gap, and an unknown word is a noun."""
-    known = {row["word"]: {name: row[name] for name in _TAGS if row[name]} for row in _rows(f"{folder}/words")}
     attachments = {tuple(row["around"]): row for row in _rows(f"{folder}/attachments")}
 
-    def parse(text: str) -> list[dict]:
+    def parse(tagged: str) -> list[dict]:
+        text, known = _unpacked(tagged)
         sentences = [[]]
         for token in _tokens(text):
             word, end = token["word"], token["end_char"]

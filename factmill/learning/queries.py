@@ -121,7 +121,8 @@ def stream_user_model_extraction(spark: SparkSession, data_dir: str) -> DataFram
     """The names of persons in the post stream, by a tagger that is saved beforehand and plugged in as user code."""
     folder = files.qualified(spark, new_folder(spark, "user-model"))
     baseline.save_word_tags(read_articles(spark, data_dir, Layer.ENTITIES), folder)
-    annotator = ExternalAnnotator(partial(baseline.load_entity_tagger, folder), Layer.OFFSETS | Layer.ENTITIES)
+    words = baseline.word_tags(spark, folder)
+    annotator = baseline.BaselineAnnotator(words, baseline.load_entity_tagger, Layer.OFFSETS | Layer.ENTITIES)
 
     call = {"persons": EntityExtractor("PERSON", True, join="first_last", details=["match_pos", "full_match"])}
     posts = stream_table(spark, data_dir, "posts")
@@ -129,12 +130,12 @@ def stream_user_model_extraction(spark: SparkSession, data_dir: str) -> DataFram
     return job.read("persons").select("post_id", "username", "text", "match_pos", "match", "full_match")
 
 
-def _saved_baseline_parser(spark: SparkSession, data_dir: str) -> Callable[[], Model]:
+def _saved_baseline_parser(spark: SparkSession, data_dir: str) -> ExternalAnnotator:
     articles, folder = read_articles(spark, data_dir, _PARSE), files.qualified(spark, new_folder(spark, "user-model"))
     in_parallel(
         spark, *(partial(save, articles, folder) for save in (baseline.save_word_tags, baseline.save_attachments))
     )
-    return partial(baseline.load_parser, folder)
+    return baseline.BaselineAnnotator(baseline.word_tags(spark, folder), partial(baseline.load_parser, folder))
 
 
 def annotate_with_user_model(
@@ -144,7 +145,7 @@ def annotate_with_user_model(
 
     If none is given, the baseline model is first counted from the parsed articles and stands in.
     """
-    annotator = ExternalAnnotator(load_model or _saved_baseline_parser(spark, data_dir))
+    annotator = ExternalAnnotator(load_model) if load_model else _saved_baseline_parser(spark, data_dir)
     annotator.try_loading(spark)
     return annotator.annotate(read_post_texts(spark, data_dir))
 
