@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,5 +19,5 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     They stay in the caller's job group: stopping a stream cancels them as well.
     """
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [one.result() for one in running]

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
+_STEPS: ContextVar[str | None] = ContextVar("steps", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +53,31 @@ def written(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     Loops use this instead of :func:`checkpoint`: a checkpoint keeps the size estimate of its plan, which every join
     multiplies, while a table gives the optimizer the true size.
     """
-    path = new_folder(df.sparkSession, "step")
+    return _write(df, _step_folder(df.sparkSession), partition_by)
+
+
+@contextmanager
+def scratch_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all that :func:`written` stores inside it."""
+    with scratch_folder(spark, "steps") as folder:
+        before = _STEPS.set(folder)
+        try:
+            yield
+        finally:
+            _STEPS.reset(before)
+
+
+def only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`written` for what ``job`` returns. The steps that it stored on the way are removed."""
+    path = _step_folder(spark)
+    with scratch_steps(spark):
+        return _write(job(), path)
+
+
+def _step_folder(spark: SparkSession) -> str:
+    return f"{_STEPS.get()}/{uuid.uuid4().hex}" if _STEPS.get() else new_folder(spark, "step")
+
+
+def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

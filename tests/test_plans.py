@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from factmill.plans.concurrency import in_parallel
 from factmill.plans.ordering import BLOCK, in_blocks, with_position
 from factmill.plans.sizing import SizeLimit, broadcast_if_small, spread, without_copies
 from factmill.plans.skew import pairs_in_tiles, skew_join, tiled_join
-from factmill.plans.workspace import new_folder, scratch_folder, shared_folder, written
+from factmill.plans.workspace import new_folder, only_result, scratch_folder, shared_folder, written
 from factmill.sources import files
 from tests.support import MANY_PARTITIONS, assert_same_rows, final_plan, settings
 
@@ -95,3 +96,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_the_result_of_a_job_remains(spark, tmp_path):
+    def job():
+        parts = in_parallel(spark, lambda: written(spark.range(3)), lambda: only_result(spark, lambda: spark.range(2)))
+        return written(parts[0].union(parts[1]))
+
+    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+        result = only_result(spark, job)
+    assert_same_rows(result, [(0,), (1,), (2,), (0,), (1,)])
+    assert len(list(tmp_path.glob("factmill/*"))) == 1
