@@ -99,9 +99,10 @@ def _frames(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, frame_bytes
 
 def _file_count(docs: DataFrame) -> int:
     """Few enough files that a task meets most words many times. The estimate for a join can be far too high."""
-    spark = docs.sparkSession
-    wanted = math.ceil(estimated_bytes(docs) / _INPUT_PER_FILE)
-    return max(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), spark.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(docs) <= cores * _INPUT_PER_FILE:
+        return cores
+    return max(math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _INPUT_PER_FILE), cores)
 
 
 class TokenFiles:
