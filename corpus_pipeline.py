@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factmill.llm import stages
 from factmill.llm.tables import read_corpus_table
-from factmill.plans.workspace import written
+from factmill.plans.workspace import only_result, scratch_steps
 from factmill.session import get_session
 from factmill.sources.outputs import Table
 
@@ -22,11 +22,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next stage.
+
+    Only the last result and its token files remain in the shared folder.
+    """
+
+    def all_stages() -> DataFrame:
+        docs = read_corpus_table(spark, sf_dir, "documents")
+        for _, stage in STAGES:
+            docs = only_result(spark, partial(stage, spark, docs, sf_dir))
+        return docs
+
+    return only_result(spark, all_stages)
 
 
 def run_into(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFrame]:
@@ -41,7 +48,8 @@ def run_into(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataF
     for name, stage in [*selections, (last, encode)]:
         table = Table(spark, f"{output}/{name}")
         if not table.has_commit(0):
-            table.append(stage(spark, docs, data_dir), 0)
+            with scratch_steps(spark):
+                table.append(stage(spark, docs, data_dir), 0)
         results[name] = docs = spark.read.parquet(table.commits()[0].folder)
     return results
 

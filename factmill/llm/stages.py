@@ -1,6 +1,7 @@
 """The steps from raw documents to training tokens, with the settings that the ready-made jobs use.
 
-Each step takes ``(spark, docs, data_dir)``. All but the last return rows of ``docs`` with all their columns.
+Each step takes ``(spark, docs, data_dir)``. All but the last return rows of ``docs`` with all their columns. Further
+columns may have any name, also one that a step uses itself, and an empty table gives an empty one.
 """
 
 import os
@@ -46,14 +47,20 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The rows that a classifier trained on the labelled ``documents`` does not call toxic, whatever their ids."""
+    """The rows that a classifier trained on the labelled ``documents`` does not call toxic, whatever their ids.
+
+    A null or empty text is judged by the intercept alone, so it stays unless most labelled documents are toxic.
+    """
     model = toxicity_model(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
     scored = model.score(docs.select("text", F.struct("*").alias("row")))
     return scored.where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates. Texts without words all stay."""
+    """The document with the smallest id of each group of near duplicates. Texts without words all stay.
+
+    Rows without an id are dropped, and rows that share one count as one document.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -64,7 +71,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once or twice."""
+    """Each document as often as the mix takes it: not at all, once or twice.
+
+    A null or empty text has size 0 and gets only the whole copies that its source gives every document. Null is a
+    source like any other. Rows without an id are dropped, and rows that share one count as one document.
+    """
     docs = identified(docs)
     return apply_mix(docs, mix_plan(docs))
 
@@ -75,7 +86,8 @@ def write_tokens(
     """Write all rows to token files, read these back, and give each row's ``start``, ``n_tokens`` and ``ids_crc32``.
 
     The files go to ``folder``, by default a new one in the shared folder, and a column of that name tells where they
-    are. ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    are. ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR. A null or empty text is just the end id,
+    and repeated rows are each written.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokens = TokenFiles.write(docs, folder or new_folder(spark, "tokens"), tokenizer, END_ID)

@@ -2,11 +2,15 @@
 
 The learner is that of McMahan et al., "Ad click prediction: a view from the trenches" (2013). Every coordinate has its
 own learning rate, and the L1 term holds a weight at exactly zero until enough documents speak for it, so a model is a
-short list of weights. The shards of the examples learn in turn, each from the whole state that the one before it left,
-so the evidence for a feature adds up wherever its examples lie. Shards that learned side by side would all correct the
-same errors: the sum of their changes overshoots, and the mean waters rare features down.
+short list of weights.
+
+In each epoch all shards of the examples learn side by side, starting from the broadcast weights. What a learner ends
+with is a quadratic model of its shard's loss, a slope and a curvature per coordinate. Spark adds these up in a table,
+so the evidence for a rare feature counts wherever its examples lie, while shards that all correct the same error also
+add their curvatures and do not overshoot. Only the weights that are not zero ever leave the executors.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -14,19 +18,21 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.llm.tables import identified, in_small_batches
 from factmill.llm.words import GOLDEN, LETTERS_AND_DIGITS, Words, text_batches
-from factmill.plans.workspace import written
+from factmill.plans.workspace import scratch_folder, scratch_steps, written
 
-# Bytes of text between two updates of the weights, and bytes that are scored at once.
-_MINI_BATCH = 2**14
+# The most bytes of text and the most examples between two updates of the weights, and bytes that are scored at once.
+_MINI_BATCH, _MINI_BATCH_ROWS = 2**14, 64
 _SCORING_BATCH = 2**17
 
-_STATE = pa.schema([("bucket", pa.int64()), ("z", pa.float64()), ("n", pa.float64())])
-_STATE_BATCH = 2**16
+# Evidence is counted in whole multiples of a unit, since sums of integers do not depend on their order.
+_UNIT = 1 / 16
+_EVIDENCE = pa.schema([("bucket", pa.int32()), ("slope", pa.int64()), ("curvature", pa.int64())])
+_EVIDENCE_BATCH = 2**16
 
 
 @dataclass(frozen=True)
@@ -68,17 +74,31 @@ class Features:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """A coordinate learns at the rate ``alpha / (beta + sqrt(n))``, where ``n`` sums its squared gradients."""
+    """A coordinate learns at the rate ``alpha / (beta + sqrt(n))``, where ``n`` sums its squared gradients.
+
+    Chance evidence grows with the number of shards, so when they are merged, each raises a coordinate's L1 threshold
+    by ``l1_growth`` times its own ``sqrt(n)``.
+    """
 
     alpha: float = 1.5
     beta: float = 1.5
     l1: float = 3.0
     l2: float = 0.0
+    l1_growth: float = 0.5
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights that a state stands for."""
         return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
+    def start_at(self, weights: np.ndarray) -> np.ndarray:
+        """The ``z`` that stands for some weights while ``n`` is 0."""
+        return -weights * (self.beta / self.alpha + self.l2) - np.sign(weights) * self.l1
+
+    def merged_weight(self, slope: Column, curvature: Column) -> Column:
+        """The weight for the sums, over shards and epochs, of the changes to ``z`` and of ``sqrt(n)``."""
+        excess = F.greatest(F.abs(slope) - self.l1 - self.l1_growth * curvature, F.lit(0.0))
+        return -F.signum(slope) * excess / ((self.beta + curvature) / self.alpha + self.l2)
+
     def learn(
         self, z: np.ndarray, n: np.ndarray, buckets: np.ndarray, counts: np.ndarray, labels: np.ndarray, prior: float
     ) -> None:
@@ -136,38 +156,43 @@ class ToxicityModel:
         return cls(Features(**row), buckets, weights)
 
 
-def _deal_examples(docs: DataFrame, labels: DataFrame, max_examples: int, examples_per_shard: int) -> DataFrame:
-    """The distinct pairs of ``text`` and ``label``, with a ``shard`` and a ``draw`` that are the same in every run."""
-    texts = identified(docs.select("doc_id", "text"))
+def _draw_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """A ``doc_id`` for distinct pairs of text and ``label``, with a ``draw`` that is the same in every run."""
     labelled = texts.select("doc_id", F.xxhash64("text").alias("content")).join(
         labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)"), "doc_id"
     )
     draws = labelled.groupBy(F.xxhash64("content", "label").alias("draw"), "label").agg(F.min("doc_id").alias("doc_id"))
-    sample = written(draws.orderBy("draw").limit(max_examples))
-    shards = max(1, math.ceil(sample.count() / examples_per_shard))
-    examples = texts.join(F.broadcast(sample), "doc_id").withColumn("shard", F.pmod("draw", shards).cast("int"))
-    return written(examples.select("draw", "text", "label", "shard"), partition_by="shard")
+    return written(draws.orderBy("draw").limit(max_examples))
+
+
+def _epoch(examples: DataFrame, start: ToxicityModel, learner: Ftrl, prior: float) -> DataFrame:
+    """What each shard has to say on the buckets, having gone through its examples in the order drawn."""
+    features, shared = start.features, examples.sparkSession.sparkContext.broadcast((start.buckets, start.weights))
+
+    def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (buckets, weights), (z, n) = shared.value, np.zeros((2, features.size))
+        z[buckets] = learner.start_at(weights)
+        for batch in text_batches(batches, _MINI_BATCH, _MINI_BATCH // _MINI_BATCH_ROWS):
+            learner.learn(z, n, *features.of(batch["text"]), batch["label"].to_numpy(), prior)
+        z[buckets] -= learner.start_at(weights)
+        for first in range(0, features.size, _EVIDENCE_BATCH):
+            moved = first + np.flatnonzero(np.rint(z[first : first + _EVIDENCE_BATCH] / _UNIT))
+            yield pa.record_batch([moved, *np.rint([z[moved] / _UNIT, np.sqrt(n[moved]) / _UNIT])], schema=_EVIDENCE)
 
+    def learn_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (batch.filter(pc.field("shard") == one) for batch in batches for one in batch["shard"].unique())
+        for _, shard in itertools.groupby(pieces, lambda piece: piece["shard"][0]):
+            yield from learn_shard(shard)
 
-def _learn_shard(
-    shard: DataFrame, z: np.ndarray, n: np.ndarray, features: Features, learner: Ftrl, prior: float
-) -> None:
-    """Update a state in place from the examples of one shard, which an executor goes through in the order drawn."""
-    shared = shard.sparkSession.sparkContext.broadcast((z, n))
+    return in_small_batches(examples).mapInArrow(learn_shards, "bucket int, slope long, curvature long")
 
-    def changed_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        old_z, old_n = shared.value
-        new_z, new_n = old_z.copy(), old_n.copy()
-        for batch in text_batches(batches, _MINI_BATCH):
-            learner.learn(new_z, new_n, *features.of(batch["text"]), batch["label"].to_numpy(), prior)
-        changed = np.flatnonzero((new_z != old_z) | (new_n != old_n))
-        yield from pa.table([changed, new_z[changed], new_n[changed]], schema=_STATE).to_batches(_STATE_BATCH)
 
-    ordered = shard.coalesce(1).sortWithinPartitions("draw").select("text", "label")
-    changes = in_small_batches(ordered).mapInArrow(changed_buckets, "bucket long, z double, n double").toArrow()
-    shared.destroy()
-    for batch in changes.to_batches():
-        buckets, z[buckets], n[buckets] = (column.to_numpy() for column in batch.columns)
+def _stored_shards(examples: DataFrame, shards: int, folder: str) -> DataFrame:
+    """Store the examples by ``shard`` in the order drawn. Each is one row group, which no reader splits."""
+    dealt = examples.withColumn("shard", F.pmod("draw", shards).cast("int")).repartitionById(shards, "shard")
+    ordered = dealt.sortWithinPartitions("draw").select("shard", "text", "label")
+    ordered.write.option("parquet.block.size", 2**31 - 1).parquet(folder)
+    return examples.sparkSession.read.schema(ordered.schema).parquet(folder)
 
 
 def train_toxicity(
@@ -177,21 +202,33 @@ def train_toxicity(
     learner: Ftrl = Ftrl(),
     epochs: int = 4,
     max_examples: int = 200_000,
-    examples_per_shard: int = 8_000,
+    examples_per_shard: int = 2_500,
 ) -> ToxicityModel:
     """Learn from the ``docs`` (``doc_id``, ``text``) to which ``labels`` (``doc_id``, ``label``) gives 0 or 1.
 
-    Other labels, null among them, are ignored, and copies of a text with the same label count once. Of more than
-    ``max_examples`` examples a sample of that size is drawn by hash. Without any example, every score is 0.5.
+    Other labels, null among them, and all other columns are ignored, as are rows without an id. A null text counts as
+    empty, and copies of a text with the same label count once. Of more than ``max_examples`` examples a sample of that
+    size is drawn by hash. Without any example, every score is 0.5.
     """
-    examples = _deal_examples(docs, labels, max_examples, examples_per_shard)
-    total, toxic, shards = examples.agg(F.count("*"), F.count_if(F.col("label") == 1), F.collect_set("shard")).first()
-    # The intercept is learned as a change to the log odds of the labels, so L1 pulls it toward these and not toward 0.
-    prior = math.log((toxic + 1) / (total - toxic + 1))
-
-    z, n = np.zeros(features.size), np.zeros(features.size)
-    for shard in sorted(shards) * epochs:
-        _learn_shard(examples.where(F.col("shard") == shard), z, n, features, learner, prior)
-    weights = learner.weights(z, n)
-    weights[-1] += prior
-    return ToxicityModel(features, np.flatnonzero(weights), weights[weights != 0])
+    spark, texts = docs.sparkSession, identified(docs.select("doc_id", "text"))
+    with scratch_steps(spark), scratch_folder(spark, "examples") as folder:
+        drawn = _draw_examples(texts, labels, max_examples)
+        total, toxic = drawn.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        shards = max(1, math.ceil(total / examples_per_shard))
+        examples = _stored_shards(texts.join(F.broadcast(drawn), "doc_id"), shards, folder)
+        # The intercept is learned as a change to the log odds of the labels, so L1 pulls it toward these, not toward 0.
+        prior = math.log((toxic + 1) / (total - toxic + 1))
+
+        model, state = ToxicityModel(features, np.empty(0, np.int64), np.empty(0)), None
+        weight = learner.merged_weight(F.col("slope") * _UNIT, F.col("curvature") * _UNIT)
+        for _ in range(epochs):
+            evidence = _epoch(examples, model, learner, prior)
+            evidence = evidence if state is None else evidence.union(state)
+            state = written(evidence.groupBy("bucket").sum("slope", "curvature").toDF(*evidence.columns))
+            active = state.select("bucket", weight.alias("weight")).where("weight != 0").toArrow().sort_by("bucket")
+            model = ToxicityModel(features, *(column.to_numpy() for column in active.columns))
+
+    is_intercept = model.buckets == features.size - 1
+    buckets = np.append(model.buckets[~is_intercept], features.size - 1)
+    weights = np.append(model.weights[~is_intercept], prior + model.weights[is_intercept].sum())
+    return ToxicityModel(features, buckets, weights)

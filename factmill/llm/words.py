@@ -61,15 +61,15 @@ def as_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
 
 
-def text_batches(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterable[pa.RecordBatch], size: int = 2**20, per_row: int = 16) -> Iterator[pa.RecordBatch]:
     """Deal rows into batches of about ``size`` bytes of ``text``, which bounds the arrays made from one batch.
 
-    A batch ends with the row that fills it, wherever the incoming batches end. No text is cut.
+    A batch ends with the row that fills it, wherever the incoming batches end. No text is cut. Each row counts
+    ``per_row`` bytes more than its text has, so that a batch of empty texts fills up as well.
     """
     held, room = [], size
     for batch in batches:
-        # Rows have some weight of their own, so that a batch of empty texts fills up as well.
-        filled = borders(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 16)
+        filled = borders(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + per_row)
         first = 0
         while (last := np.searchsorted(filled, filled[first] + room)) <= len(batch):
             yield pa.concat_batches([*held, batch[first:last]])

@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from factmill.llm import queries
 from factmill.llm.toxicity import Features, Ftrl, ToxicityModel, train_toxicity
 from tests.llm.corpus import documents, prose
-from tests.support import Data
+from tests.support import Data, assert_same_rows
 
 
 def test_updates_follow_the_rule_for_one_coordinate_at_a_time():
@@ -82,6 +83,43 @@ def test_evidence_for_a_word_adds_up_across_shards(spark):
     assert np.isin(model.features.of(pa.array(["turnip"]))[0][:-1], model.buckets[model.weights > 0]).all()
 
 
+def _plain_fit(shards, learner, prior, epochs):
+    """Each shard is short enough to be one mini-batch, so all its examples meet the weights that it starts from."""
+    weights, slope, curvature = Counter(), Counter(), Counter()
+    for _ in range(epochs):
+        for shard in shards:
+            gradient = Counter()
+            for buckets, label in shard:
+                error = 1 / (1 + math.exp(-prior - sum(weights[k] for k in buckets))) - label
+                gradient.update(dict.fromkeys(buckets, error))
+            for k, g in gradient.items():
+                if change := round(16 * (g - abs(g) / learner.alpha * weights[k])) / 16:
+                    slope[k] += change
+                    curvature[k] += round(16 * abs(g)) / 16
+        for k, z in slope.items():
+            excess = max(abs(z) - learner.l1 - learner.l1_growth * curvature[k], 0)
+            weights[k] = -math.copysign(excess, z) / ((learner.beta + curvature[k]) / learner.alpha + learner.l2)
+    return weights
+
+
+def test_the_whole_fit_and_the_scores_equal_plain_python(spark):
+    # Made up: "turnip" and "parsnip" are the insults.
+    texts = [" ".join([*prose(k, 5, 40), *{0: ["turnip"], 1: ["parsnip"]}.get(k % 7, [])]) for k in range(400)]
+    docs, features, learner = documents(spark, texts), Features(bits=14), Ftrl(l1=1.0, l2=0.1)
+    labelled = docs.selectExpr("doc_id", "text", "int(doc_id % 7 < 2) AS label")
+    model = train_toxicity(docs, labelled, features, learner, epochs=3, examples_per_shard=34)
+
+    buckets = [features.of(pa.array([text]))[0].tolist() for text in texts]
+    dealt = labelled.selectExpr("doc_id", "label", "pmod(xxhash64(xxhash64(text), label), 12)").collect()
+    shards = [[(buckets[k], label) for k, label, own in dealt if own == shard] for shard in range(12)]
+    toxic = sum(row.label for row in dealt)
+    prior = math.log((toxic + 1) / (len(texts) - toxic + 1))
+    weights = _plain_fit(shards, learner, prior, 3)
+    expected = [(k, 1 / (1 + math.exp(-prior - sum(weights[one] for one in own)))) for k, own in enumerate(buckets)]
+    assert len({score for _, score in expected}) > 10
+    assert_same_rows(model.score(docs).select("doc_id", "score"), expected, tolerance=1e-5)
+
+
 def test_without_examples_every_score_is_one_half(insults):
     docs, labels = insults
     model = train_toxicity(docs.limit(0), labels, epochs=1)
