@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factmill.llm import stages
 from factmill.llm.near_duplicates import near_duplicate_groups
 from factmill.llm.personal_data import IDENTIFIER_RULES, sanitize
+from factmill.llm.resampling import NgramFeatures, resample
 from factmill.llm.secret_ledger import GENERIC_RULES, SecretLedger
 from factmill.llm.spans import Rule
 from factmill.llm.style_tree import extract_main_text
@@ -91,3 +92,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth of those not too short."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    drawn = resample(docs, target, percent=10, features=NgramFeatures(longest=1), min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

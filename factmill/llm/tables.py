@@ -13,7 +13,7 @@ _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``."""
+    """Read ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` or ``conversations``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
