@@ -19,7 +19,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="factmill-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="factmill-"))
+        folder = context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from factmill.sources.feed import PARSER_SETTINGS
 
+_ANALYZER_PASSES = "spark.sql.analyzer.maxIterations"
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -27,3 +28,12 @@ def get_session(app_name: str = "factmill", local_cores: int | None = None, loca
             .config("spark.driver.memory", local_memory)
         )
     return builder.getOrCreate()
+
+
+def allow_deep_expressions(spark: SparkSession) -> None:
+    """Give the analyzer enough passes for long patterns and the parser, unless the session has set their number.
+
+    It resolves about one level of nested lambdas in a pass, and by default gives up after 100.
+    """
+    if spark.conf.get(_ANALYZER_PASSES, None) is None:
+        spark.conf.set(_ANALYZER_PASSES, 10_000)

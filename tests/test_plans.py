@@ -98,12 +98,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_only_the_result_of_a_job_remains(spark, tmp_path):
+def test_only_the_result_of_a_job_remains(spark):
     def job():
         parts = in_parallel(spark, lambda: written(spark.range(3)), lambda: only_result(spark, lambda: spark.range(2)))
         return written(parts[0].union(parts[1]))
 
-    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        result = only_result(spark, job)
-    assert_same_rows(result, [(0,), (1,), (2,), (0,), (1,)])
-    assert len(list(tmp_path.glob("factmill/*"))) == 1
+    shared = f"{shared_folder(spark)}/factmill/*"
+    before = len(files.glob(spark, shared))
+    assert_same_rows(only_result(spark, job), [(0,), (1,), (2,), (0,), (1,)])
+    assert len(files.glob(spark, shared)) == before + 1
