@@ -14,12 +14,14 @@ from factmill.operators.patterns import TokenPattern
 from factmill.operators.token_pattern import find_spans
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import checkpoint
+from factmill.session import allow_deep_expressions
 
 NOUN_PHRASE_PATTERN = "[pos:JJ]* [pos:/NN|NNS/]+"
 
 
 def top_phrases_per_outlet(articles: DataFrame, top: int = 10) -> DataFrame:
     """Each outlet's noun phrases of several words in most articles; one that fewer outlets use wins a tie."""
+    allow_deep_expressions(articles.sparkSession)
     spans = f"filter({find_spans(TokenPattern.parse(NOUN_PHRASE_PATTERN), 'tokens')}, m -> m[0].last > m[0].first)"
     phrase = struct(phrase=f"lower({join_words('tokens', 'm[0].first', 'm[0].last')})")
     used = checkpoint(

@@ -30,15 +30,16 @@ GROUP BY verb_lemma, reln, dependent_type
 """
 
 
-def publish_flat_tables(articles: DataFrame, path: str, prefix: str = "article", load: int = 0) -> None:
-    """Write one load of articles to a token and an edge table, named ``<prefix>_tokens`` and ``<prefix>_edges``."""
+def publish_flat_tables(articles: DataFrame, path: str, prefix: str = "article", load: int = 0) -> list[DataFrame]:
+    """Write one load of articles to the tables ``<prefix>_tokens`` and ``<prefix>_edges``, and return these two."""
 
-    def publish(name: str, rows: DataFrame) -> None:
+    def publish(name: str, rows: DataFrame) -> DataFrame:
         table = Table(articles.sparkSession, f"{path}/{name}")
         table.append(rows, load)
         table.publish(f"{prefix}_{name}")
+        return articles.sparkSession.table(f"{prefix}_{name}")
 
-    in_parallel(
+    return in_parallel(
         articles.sparkSession,
         lambda: publish("tokens", token_rows(articles, "article_id")),
         lambda: publish("edges", edge_rows(articles, "article_id")),

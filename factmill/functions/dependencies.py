@@ -66,6 +66,21 @@ def reachable(outgoing: Sql, start: Sql, barred: Sql) -> Sql:
     return f"sort_array({_search(origin, step, f'size({outgoing})')})"
 
 
+def turned(edges: Sql) -> Sql:
+    """Edges with their ends swapped, so that whatever leads down along them leads up along the given ones."""
+    return each(edges, f"edge -> {make_edge('edge.dep', 'edge.reln', 'edge.gov')}")
+
+
+def path_ends(outgoing: Sql, start: Sql, condition: Sql) -> Sql:
+    """Each token ``dep`` at the end of a path from ``start`` whose last ``edge`` meets a condition.
+
+    A token comes once, with the smallest ``reln`` of such last edges. On a cycle, ``start`` is among them.
+    """
+    last_edges = flat_map(reachable(outgoing, start, "-1"), f"via -> filter(get({outgoing}, via), edge -> {condition})")
+    ends = each(last_edges, f"edge -> {struct(dep='edge.dep', reln='edge.reln')}")
+    return let(ends=f"sort_array({ends})", then="filter(ends, (one, k) -> NOT one.dep <=> get(ends, k - 1).dep)")
+
+
 def two_way_steps(edges: Sql) -> Sql:
     """Index sound edges for walking both ways: ``>reln`` leads down to a dependent and ``<reln`` up to a governor."""
     down = make_edge("edge.gov", "'>' || edge.reln", "edge.dep")

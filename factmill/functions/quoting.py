@@ -41,5 +41,7 @@ def compiled_forms(regexes: Iterable[str]) -> list[str]:
 
 
 def fully_matches(expression: Sql, regex: str) -> Sql:
-    """Whether a regular expression matches the whole value."""
+    """Whether a regular expression matches the whole value. A choice of plain words is a test that scans can use."""
+    if re.fullmatch(r"\w+(?:\|\w+)*", regex):
+        return is_in(expression, regex.split("|"))
     return f"{expression} RLIKE {literal(anchored(regex))}"

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -15,6 +15,8 @@ from factmill.errors import BadPattern, InvalidCall, UnknownType
 from factmill.functions.arrays import each
 from factmill.functions.quoting import Sql, compiled_forms, identifier, struct
 from factmill.model import ENTITY_TYPES, Layer
+from factmill.operators.patterns import TokenTest
+from factmill.session import allow_deep_expressions
 
 Annotations = str | Annotator
 """Where annotations come from: the name of a column that holds them, or an annotator that makes them."""
@@ -46,6 +48,15 @@ def lemmas(value: str | Sequence[str]) -> tuple[str, ...]:
     return given
 
 
+def check_regexes(spark: SparkSession, regexes: Iterable[str]) -> None:
+    """Refuse a regular expression that the engine which will run it cannot compile."""
+    for regex in compiled_forms(regexes):
+        try:
+            spark._jvm.java.util.regex.Pattern.compile(regex)
+        except IllegalArgumentException as error:
+            raise BadPattern(f"The regular expression /{regex}/ does not parse.") from error
+
+
 def free_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
     """The wanted column names; one that is already in use gets the suffix ``_2``, ``_3`` and so on."""
     used, names = {name.lower() for name in taken}, []
@@ -83,6 +94,7 @@ class Extractor(ABC):
         if not isinstance(text, str):
             raise InvalidCall(f"The text must be given as the name of a column, not as {text!r}.")
         require_columns(df, StructType().add(text, StringType()))
+        allow_deep_expressions(df.sparkSession)
 
     def __call__(
         self,
@@ -113,6 +125,8 @@ class AnnotationExtractor(Extractor):
     layers: Layer = Layer.WORDS
     focus: tuple[str, ...] = ()
     """If not empty, only a sentence with one of these lemmas can match."""
+    required: tuple[TokenTest, ...] = ()
+    """Only a text in which each of these tests is passed by some token can match."""
     regexes: tuple[str, ...] = ()
 
     @abstractmethod
@@ -125,11 +139,7 @@ class AnnotationExtractor(Extractor):
             annotations.require(self.layers)
         else:
             require_annotations(df, annotations, self.layers)
-        for regex in compiled_forms(self.regexes):
-            try:
-                df.sparkSession._jvm.java.util.regex.Pattern.compile(regex)
-            except IllegalArgumentException as error:
-                raise BadPattern(f"The regular expression /{regex}/ does not parse.") from error
+        check_regexes(df.sparkSession, self.regexes)
 
     def _extract(self, df: DataFrame, text: str, annotations: Annotations) -> DataFrame:
         annotated, sentences = df, annotations

@@ -8,6 +8,7 @@ from factmill.functions.mentions import entity_runs, join_words
 from factmill.functions.quoting import Sql, is_in, literal, struct
 from factmill.model import Layer
 from factmill.operators.base import AnnotationExtractor, entity_types
+from factmill.operators.patterns import TokenTest
 
 _COMMON_DETAILS = ("entity", "match_pos", "begin_char", "end_char")
 
@@ -32,6 +33,7 @@ class EntityExtractor(AnnotationExtractor):
         own_details = ("full_match", "n_tokens") if grouped else ("sentence_idx", "token_idx")
         self.known_details = _COMMON_DETAILS + own_details
         super().__init__(details)
+        self.required = (TokenTest("ner", regex="|".join(self.types)),)
         self.layers = Layer.ENTITIES | (Layer.OFFSETS if {"begin_char", "end_char"} & set(details) else Layer.WORDS)
 
     def matches(self, text: Sql, sentences: Sql) -> Sql:

@@ -1,56 +1,81 @@
 """Matching a pattern against the dependency graph of each sentence."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from factmill.functions.arrays import each, flat_map, length, let, or_one_null, product
-from factmill.functions.dependencies import by_governor, sound_edges
-from factmill.functions.quoting import Sql, fully_matches, struct
+from factmill.functions.arrays import each, flat_map, length, let, or_one_null
+from factmill.functions.dependencies import by_governor, path_ends, sound_edges, turned
+from factmill.functions.quoting import Sql, struct
 from factmill.model import Layer
 from factmill.operators.base import AnnotationExtractor
-from factmill.operators.patterns import Branch, GraphPattern, Node, layers_read_by
+from factmill.operators.patterns import Branch, GraphPattern, Step, all_present, descend, layers_read_by
+
+_Bound = Mapping[int, Sql]
+"""For the nodes matched so far, by number: a struct of the token ``dep`` and the ``reln`` that led to it."""
+
+_INDEX_NAMES = {False: "outgoing", True: "incoming"}
 
 
 def _fits(branch: Branch) -> Sql:
-    return f"({fully_matches('edge.reln', branch.relation)} AND {branch.node.test.on('get(s.tokens, edge.dep)')})"
+    return f"({branch.admits('edge.reln')} AND {branch.node.test.on('get(s.tokens, edge.dep)')})"
+
 
+def _edge_indexes(pattern: GraphPattern) -> dict[str, Sql]:
+    """For each direction that the pattern uses, the edges by the token they leave, as far as any step may need them."""
+    usable = {}
+    for step in descend(pattern.steps):
+        at_both_ends = f"{pattern.nodes[step.origin].test.on('get(s.tokens, edge.gov)')} AND {_fits(step.branch)}"
+        usable.setdefault(step.branch.is_upward, []).append("TRUE" if step.branch.is_deep else at_both_ends)
+    return {
+        _INDEX_NAMES[up]: by_governor(sound_edges("s.tokens", turned("s.edges") if up else "s.edges", " OR ".join(one)))
+        for up, one in usable.items()
+    }
 
-def _could_be_used(governor: Node, branches: Sequence[Branch]) -> Sql:
-    """Whether ``edge`` fits any relation at or below a node, going by its own two ends."""
-    here = f"{governor.test.on('get(s.tokens, edge.gov)')} AND ({' OR '.join(map(_fits, branches))})"
-    return " OR ".join([here, *(_could_be_used(one.node, one.branches) for one in branches if one.branches)])
 
+def _bound_by(step: Step) -> list[int]:
+    return [inner.number for inner in descend([step]) if inner.binds]
 
-def _choices(branches: Sequence[Branch], governor: Sql) -> dict[str, Sql]:
-    """For each branch the ways to follow it from a token: edges, each with a way for every branch below it.
 
-    A negated branch, and an optional one that cannot be followed, have the one way null.
+def _ways(step: Step, bound: _Bound) -> Sql:
+    """The ways to take a step and all steps below it, each a struct with a field ``n<number>`` per node bound.
+
+    A negated step, and an optional one that cannot be taken, have the one way null.
     """
-    choices = {}
-    for k, branch in enumerate(branches):
-        ways = f"filter(get(outgoing, {governor}), edge -> {_fits(branch)})"
-        if below := _choices(branch.branches, "step.dep"):
-            way = struct(reln="step.reln", dep="step.dep", **{name: name for name in below})
-            ways = flat_map(ways, f"step -> {product(**below, then=way)}")
-        if branch.negated:
-            ways = f"if({length(ways)} = 0, array(NULL), array())"
-        choices[f"way{k}"] = or_one_null(ways) if branch.optional else ways
-    return choices
-
-
-def _named_values(branches: Sequence[Branch], path: Sql = "") -> Iterator[tuple[str | None, Sql]]:
-    for k, branch in enumerate(branches):
-        way = f"{path}way{k}"
-        yield from [(branch.name, f"{way}.reln"), (branch.node.name, f"s.tokens[{way}.dep].word")]
-        yield from _named_values(branch.branches, f"{way}.")
-
-
-def _bindings(pattern: GraphPattern) -> dict[str, Sql]:
-    """What each name stands for, in order of first appearance, given ``root`` and ``way0``, ``way1``, ..."""
-    bindings = {}
-    for name, value in [(pattern.root.name, "root.word"), *_named_values(pattern.branches)]:
-        if name is not None:
-            bindings.setdefault(name, value)
-    return bindings
+    branch, origin, fits = step.branch, f"{bound[step.origin]}.dep", _fits(step.branch)
+    if step.same_as:
+        fits += f" AND coalesce({', '.join(f'{bound[number]}.dep' for number in step.same_as)}, edge.dep) = edge.dep"
+    index, edge = _INDEX_NAMES[branch.is_upward], f"edge{step.number}"
+    edges = path_ends(index, origin, fits) if branch.is_deep else f"filter(get({index}, {origin}), edge -> {fits})"
+
+    def way(all_bound: _Bound) -> Sql:
+        return struct(**{f"n{number}": all_bound[number] for number in _bound_by(step) or [step.number]})
+
+    inside = {**bound, step.number: edge}
+    if step.below:
+        ways = flat_map(edges, f"{edge} -> {_combinations(step.below, inside, way)}")
+    else:
+        ways = each(edges, f"{edge} -> {way(inside)}")
+    if branch.negated:
+        return f"if({length(ways)} = 0, array(NULL), array())"
+    return or_one_null(ways) if branch.optional else ways
+
+
+def _combinations(steps: Sequence[Step], bound: _Bound, result: Callable[[_Bound], Sql]) -> Sql:
+    """The ``result`` for every choice of one way per step. Ways that depend on no other choice are found only once."""
+    given, independent, choices = set(bound), {}, {}
+    for step in steps:
+        way = f"way{step.number}"
+        choices[way] = _ways(step, bound)
+        if {number for inner in descend([step]) for number in inner.same_as if number < step.number} <= given:
+            independent[f"{way}s"], choices[way] = choices[way], f"{way}s"
+        bound = {**bound, **{number: f"{way}.n{number}" for number in _bound_by(step)}}
+    combined = result(bound)
+    for depth, (way, ways) in enumerate(reversed(choices.items())):
+        combined = (flat_map if depth else each)(ways, f"{way} -> {combined}")
+    return let(**independent, then=combined)
+
+
+def _token(numbers: Sequence[int]) -> Sql:
+    return f"s.tokens[coalesce({', '.join(f'found.n{number}.dep' for number in numbers)})]"
 
 
 class GraphPatternExtractor(AnnotationExtractor):
@@ -58,45 +83,60 @@ class GraphPatternExtractor(AnnotationExtractor):
 
     ``match`` is the first node's word, and each name in the pattern adds a column. An edge fits only if the relations
     below its node can be matched too. An optional relation stays unbound, with its names null, only if no edge fits it,
-    and a negated one demands that none does.
+    and a negated one demands that none does. The detail ``<name>_begin`` is the offset of a named node's word.
     """
 
-    known_details = ("match_pos", "sentence_idx", "token_idx")
-
     def __init__(self, pattern: str | GraphPattern, *, details: Sequence[str] = ()):
-        super().__init__(details)
         self.pattern = pattern if isinstance(pattern, GraphPattern) else GraphPattern.parse(pattern)
-        self.results, self._values = zip(*self._outputs(_bindings(self.pattern)))
+        bindings, offsets = {}, {}
+        for name, (kind, numbers) in self.pattern.names.items():
+            if kind == "word":
+                bindings[name], offsets[f"{name}_begin"] = f"{_token(numbers)}.word", f"{_token(numbers)}.begin_char"
+            else:
+                bindings[name] = f"found.n{numbers[0]}.reln"
+        self.known_details = ("match_pos", "sentence_idx", "token_idx", *offsets)
+        super().__init__(details)
+        self._offsets = {name: offset for name, offset in offsets.items() if name in details}
+        self.results, self._values = zip(*self._outputs(bindings))
         self.layers = layers_read_by(node.test for node in self.pattern.nodes)
         if self.pattern.branches:
             self.layers |= Layer.EDGES
-        self.focus = self.pattern.root.test.lemmas
+        if self._offsets:
+            self.layers |= Layer.OFFSETS
+        self.required = self.pattern.required_tests
+        self.focus = next((test.lemmas for test in self.required if test.lemmas), ())
         self.regexes = self.pattern.regexes
 
     def _outputs(self, bindings: dict[str, Sql]) -> list[tuple[str, Sql]]:
-        return [("match", "root.word"), *bindings.items()]
+        return [("match", f"{_token([0])}.word"), *bindings.items()]
 
     def matches(self, text: Sql, sentences: Sql) -> Sql:
+        match = struct(
+            sentence_idx="s.idx",
+            token_idx="found.n0.dep",
+            values=f"array({', '.join(self._values)})",
+            offsets=f"array({', '.join(self._offsets.values())})",
+        )
+        possible = f"size(roots) > 0 AND {all_present(self.required[1:], 's.tokens')}"
         in_sentence = let(
             roots=f"filter(s.tokens, token -> {self.pattern.root.test.on('token')})",
-            then=f"if(size(roots) > 0, {self._matches_at_roots()}, NULL)",
+            then=f"if({possible}, {each(self._found_at_roots(), f'found -> {match}')}, NULL)",
         )
         return self._rows(
             flat_map(sentences, f"s -> {in_sentence}"),
-            [f"m.bound[{k}]" for k in range(len(self._values))],
+            [f"m.values[{k}]" for k in range(len(self._values))],
             sentence_idx="m.sentence_idx",
             token_idx="m.token_idx",
+            **{name: f"m.offsets[{k}]" for k, name in enumerate(self._offsets)},
         )
 
-    def _matches_at_roots(self) -> Sql:
-        branches = self.pattern.branches
-        match = struct(sentence_idx="s.idx", token_idx="root.i", bound=f"array({', '.join(self._values)})")
-        if not branches:
-            return each("roots", f"root -> {match}")
-
-        needs_edge = not all(branch.optional or branch.negated for branch in branches)
-        roots = "filter(roots, root -> get(outgoing, root.i) IS NOT NULL)" if needs_edge else "roots"
-        return let(
-            outgoing=by_governor(sound_edges("s.tokens", "s.edges", _could_be_used(self.pattern.root, branches))),
-            then=flat_map(roots, f"root -> {product(**_choices(branches, 'root.i'), then=match)}"),
-        )
+    def _found_at_roots(self) -> Sql:
+        def found(bound: _Bound) -> Sql:
+            return struct(**{f"n{number}": node for number, node in bound.items()})
+
+        steps, start = self.pattern.steps, {0: struct(dep="root.i")}
+        if not steps:
+            return each("roots", f"root -> {found(start)}")
+        needed = next((_INDEX_NAMES[step.branch.is_upward] for step in steps if step.is_required), None)
+        roots = f"filter(roots, root -> get({needed}, root.i) IS NOT NULL)" if needed else "roots"
+        return let(**_edge_indexes(self.pattern), then=flat_map(roots, f"root -> {_combinations(steps, start, found)}"))

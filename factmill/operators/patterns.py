@@ -9,16 +9,21 @@ a node. Every relation leads from the first node. Nodes and relations may end in
 A *token pattern* is a sequence of ``[test]``, ``(pattern)`` and ``(?:pattern)``, each with an optional greedy ``*``,
 ``+`` or ``?``.
 
-That is the *basic* syntax. Beyond it, tests that must all pass are joined as in ``{lemma:a;pos:b}`` and
-``[lemma:a & pos:b]``, ``!>/regex/`` demands that no edge fits, a node in parentheses has relations of its own, and an
-element can be repeated ``{m}``, ``{m,}`` or ``{m,n}`` times.
+That is the *basic* syntax. Beyond it:
+
+- tests that must all pass are joined as in ``{lemma:a;pos:b}`` and ``[lemma:a & pos:b]``;
+- ``!>/regex/`` demands that no edge fits, and a node in parentheses has relations of its own;
+- ``</regex/`` follows an edge up to its governor, and ``>>`` and ``<<`` go down or up any number of edges, of which the
+  last must match the regex if there is one;
+- a node's name that is used again stands for the same token;
+- an element can be repeated ``{m}``, ``{m,}`` or ``{m,n}`` times, and ``|`` separates alternative sequences.
 """
 
 import itertools
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from factmill.errors import BadPattern, InvalidCall
@@ -29,17 +34,18 @@ _ATTRIBUTES = ("word", "lemma", "pos", "ner")
 _TEST = re.compile(rf"(?P<attribute>{'|'.join(_ATTRIBUTES)}):(?:(?P<value>\w+)|/(?P<regex>[^/]*)/)")
 _NODE_START, _NODE_AND, _NODE_END = re.compile(r"\{"), re.compile(r" *; *"), re.compile(r"\}(?:=(?P<name>\w+))?")
 _TOKEN_START, _TOKEN_AND, _TOKEN_END = re.compile(r"\["), re.compile(r" *& *"), re.compile(r"\]")
-_RELATION = re.compile(r" +(?P<mode>[?!]?)>/(?P<regex>[^/]*)/(?:=(?P<name>\w+))? +")
+_RELATION = re.compile(r" +(?P<mode>[?!]?)(?P<arrow>>>|<<|[<>](?=/))(?:/(?P<regex>[^/]*)/)?(?:=(?P<name>\w+))? +")
 _BRANCHING_START = re.compile(r"\( *")
 _GROUP_START = re.compile(r"\((?P<plain>\?:)? *")
 _GROUP_END = re.compile(r" *\)")
 _REPEAT = re.compile(r"[*+?]?")
 _COUNT = re.compile(r"\{(?P<least>[0-9]{1,9})(?P<comma>,(?P<most>[0-9]{1,9})?)?\}")
 _SEPARATOR = re.compile(r" +(?=[\[(])")
+_OR = re.compile(r" *\| *")
 _END = re.compile(r"\Z")
 
-# Counted repetitions are written out, and each single-token element becomes an expression of the plan.
-_MAX_WRITTEN_OUT = 64
+_ARROWS = (">", "<", ">>", "<<")
+_TIMES = {"": (1, 1), "?": (0, 1), "*": (0, None), "+": (1, None)}
 
 
 @dataclass(frozen=True)
@@ -82,6 +88,12 @@ class TokenTest:
         return tuple(one.regex for one in self.conditions if one.regex is not None)
 
 
+def all_present(tests: Iterable[TokenTest], tokens: Sql) -> Sql:
+    """Whether each of the tests is passed by some token. Plain values are the cheapest, and are looked for first."""
+    telling = sorted(dict.fromkeys(test for test in tests if test.conditions), key=lambda test: len(test.regexes))
+    return " AND ".join(f"exists({tokens}, token -> {test.on('token')})" for test in telling) or "TRUE"
+
+
 def layers_read_by(tests: Iterable[TokenTest]) -> Layer:
     """The annotation layers that some tests look at."""
     return reduce(or_, (layer_of(one.attribute) for test in tests for one in test.conditions), Layer.WORDS)
@@ -131,146 +143,218 @@ class Node:
 class Branch:
     """An edge whose name matches ``relation`` and that leads to ``node``, from which further ``branches`` may lead.
 
-    If named, it gives the edge's name.
+    ``arrow`` tells the direction, and whether any other edges may come before that one; a token that is reached in
+    several such ways counts once. If named, the branch gives the edge's name, the smallest if several fit.
     """
 
-    relation: str
+    relation: str | None
     node: Node = Node()
     optional: bool = False
     name: str | None = None
     negated: bool = False
     branches: tuple["Branch", ...] = ()
+    arrow: str = ">"
 
     def __post_init__(self):
-        if self.negated and (self.optional or any(one.name or one.node.name for one in _descend([self]))):
-            raise BadPattern("A negated relation binds nothing, so it can neither be optional nor hold a name.")
+        if self.arrow not in _ARROWS:
+            raise BadPattern(f"A relation's arrow is one of {' '.join(_ARROWS)}, not {self.arrow!r}.")
+        if self.negated and self.optional:
+            raise BadPattern("A negated relation cannot be optional.")
+
+    @property
+    def is_upward(self) -> bool:
+        """Whether edges are followed from dependent to governor."""
+        return self.arrow[0] == "<"
 
+    @property
+    def is_deep(self) -> bool:
+        """Whether any number of edges is followed."""
+        return len(self.arrow) > 1
 
-def _descend(branches: Iterable[Branch]) -> Iterator[Branch]:
-    for branch in branches:
-        yield branch
-        yield from _descend(branch.branches)
+    def admits(self, reln: Sql) -> Sql:
+        """Whether an edge of this name fits."""
+        return f"{reln} IS NOT NULL" if self.relation is None else fully_matches(reln, self.relation)
+
+
+@dataclass(frozen=True)
+class Step:
+    """A branch at its place in a pattern, whose nodes are numbered as written, from 0.
+
+    It leads from node ``origin`` to node ``number``. That must be the token of the earlier nodes in ``same_as``, unless
+    these are all unbound. A step inside a negation ``binds`` nothing, and one that ``is_required`` is in every match.
+    """
+
+    branch: Branch
+    origin: int
+    number: int
+    same_as: tuple[int, ...]
+    binds: bool
+    is_required: bool
+    below: tuple["Step", ...]
+
+
+def descend(steps: Iterable[Step]) -> Iterator[Step]:
+    """Some steps and all below them, as written."""
+    for step in steps:
+        yield step
+        yield from descend(step.below)
 
 
 @dataclass(frozen=True)
 class GraphPattern:
-    """A governing node and the branches that lead from it."""
+    """A first node and the branches that lead from it."""
 
     root: Node
     branches: tuple[Branch, ...] = ()
 
+    def __post_init__(self):
+        for step in descend(self.steps):
+            if not step.binds and (step.branch.name or (step.branch.node.name and not step.same_as)):
+                raise BadPattern("A negated relation binds nothing, so it cannot hold a new name.")
+
     @classmethod
     def parse(cls, written: str, basic: bool = False) -> "GraphPattern":
-        """Read the written form; with ``basic``, refuse anything beyond the basic syntax."""
-        cursor = _Cursor(written, basic)
+        """Read the written form; with ``basic``, refuse anything beyond the basic syntax.
 
-        def operand() -> GraphPattern:
+        In the basic syntax relations are independent of one another, and only the first node with a name bears it.
+        """
+        cursor, taken = _Cursor(written, basic), set()
+
+        def operand() -> tuple[Node, tuple[Branch, ...]]:
             if cursor.accept(_BRANCHING_START):
                 cursor.beyond_basic("parentheses")
                 inner = with_relations()
                 cursor.expect(_GROUP_END, "a closing parenthesis")
                 return inner
             cursor.expect(_NODE_START, "a node")
-            return cls(Node(cursor.test(_NODE_AND), cursor.expect(_NODE_END, "the end of a node")["name"]))
+            test, name = cursor.test(_NODE_AND), cursor.expect(_NODE_END, "the end of a node")["name"]
+            node = Node(test, None if basic and name in taken else name)
+            taken.add(name)
+            return node, ()
 
-        def with_relations() -> GraphPattern:
-            first, branches = operand(), []
+        def with_relations() -> tuple[Node, tuple[Branch, ...]]:
+            first, branches = operand()
             while relation := cursor.accept(_RELATION):
-                if negated := relation["mode"] == "!":
+                mode, arrow = relation["mode"], relation["arrow"]
+                if mode == "!":
                     cursor.beyond_basic("negation")
-                optional, below = relation["mode"] == "?", operand()
-                branches.append(
-                    Branch(relation["regex"], below.root, optional, relation["name"], negated, below.branches)
-                )
-            return cls(first.root, (*first.branches, *branches))
+                if arrow != ">":
+                    cursor.beyond_basic("upward or any-depth relations")
+                node, below = operand()
+                branches += (Branch(relation["regex"], node, mode == "?", relation["name"], mode == "!", below, arrow),)
+            return first, branches
 
-        pattern = with_relations()
+        pattern = cls(*with_relations())
         cursor.expect(_END, "a relation and a node")
         return pattern
 
+    @cached_property
+    def steps(self) -> tuple[Step, ...]:
+        """The steps that lead from the first node."""
+        numbers, bearers = itertools.count(1), {self.root.name: (0,)}
+
+        def place(branch: Branch, origin: int, binds: bool, is_required: bool) -> Step:
+            number, name, binds = next(numbers), branch.node.name, binds and not branch.negated
+            same_as = bearers.get(name, ()) if name else ()
+            is_required = is_required and binds and not branch.optional
+            if binds:
+                bearers[name] = (*same_as, number)
+            below = tuple(place(inner, number, binds, is_required) for inner in branch.branches)
+            return Step(branch, origin, number, same_as, binds, is_required, below)
+
+        return tuple(place(branch, 0, True, True) for branch in self.branches)
+
     @property
     def nodes(self) -> tuple[Node, ...]:
-        """All nodes, the first one first."""
-        return (self.root, *(branch.node for branch in _descend(self.branches)))
+        """All nodes, by their numbers."""
+        return (self.root, *(step.branch.node for step in descend(self.steps)))
+
+    @property
+    def names(self) -> dict[str, tuple[str, tuple[int, ...]]]:
+        """What each name gives, by first appearance: the 'reln' of a step, or the 'word' of the first bound node."""
+        names = {self.root.name: ("word", (0,))}
+        for step in (step for step in descend(self.steps) if step.binds):
+            names.setdefault(step.branch.name, ("reln", (step.number,)))
+            if names.get(step.branch.node.name, ("word",))[0] == "word":
+                names[step.branch.node.name] = ("word", (*step.same_as, step.number))
+        return {name: meaning for name, meaning in names.items() if name}
+
+    @property
+    def required_tests(self) -> tuple[TokenTest, ...]:
+        """The tests that some token of every match passes."""
+        return (self.root.test, *(step.branch.node.test for step in descend(self.steps) if step.is_required))
 
     @property
     def regexes(self) -> tuple[str, ...]:
         """The regular expressions in the pattern."""
         in_nodes = (regex for node in self.nodes for regex in node.test.regexes)
-        return (*in_nodes, *(branch.relation for branch in _descend(self.branches)))
+        relations = (step.branch.relation for step in descend(self.steps))
+        return (*in_nodes, *(relation for relation in relations if relation is not None))
 
 
 @dataclass(frozen=True)
 class Element:
-    """One token or a group in a token pattern. ``repeat`` is empty, ``*``, ``+`` or ``?``.
+    """One token or a group in a token pattern, from ``least`` to ``most`` times, greedily. None sets no upper bound.
 
-    A capturing group has its number, from 1, in ``capture``. The copies that :meth:`counted` makes share theirs.
+    A capturing group has its number, from 1, in ``capture``.
     """
 
     body: "TokenTest | TokenPattern"
-    repeat: str = ""
+    least: int = 1
+    most: int | None = 1
     capture: int = 0
 
+    def __post_init__(self):
+        if self.least < 0 or (self.most is not None and self.most < max(self.least, 1)):
+            raise BadPattern(f"A repetition cannot go from {self.least} to {self.most} times.")
+
     @property
     def required_tests(self) -> tuple[TokenTest, ...]:
-        """The tests that some token passes wherever this element matches; none if it can match nothing."""
-        if self.repeat in ("*", "?"):
+        """The tests that some token passes wherever this element matches."""
+        if not self.least:
             return ()
         return (self.body,) if isinstance(self.body, TokenTest) else self.body.required_tests
 
-    @property
-    def width(self) -> int:
-        """The number of single-token elements in this one."""
-        return 1 if isinstance(self.body, TokenTest) else sum(inner.width for inner in self.body.elements)
-
-    def counted(self, least: int, most: int | None) -> "Element":
-        """A group that matches this element from ``least`` to ``most`` times, greedily. None sets no upper bound."""
-        if most is not None and most < max(least, 1):
-            raise BadPattern(f"A repetition cannot go from {least} to {most} times.")
-        if (most or least) * self.width > _MAX_WRITTEN_OUT:
-            raise BadPattern(f"A counted repetition may stand for at most {_MAX_WRITTEN_OUT} elements; use * or +.")
-        further = () if most else (Element(TokenPattern((self,)), "*"),)
-        for _ in range(least, most or 0):
-            further = (Element(TokenPattern((self, *further)), "?"),)
-        return Element(TokenPattern((self,) * least + further))
-
 
 @dataclass(frozen=True)
 class TokenPattern:
-    """A sequence of elements that match adjacent tokens."""
+    """A sequence of elements that match adjacent tokens. ``otherwise`` is tried where that leads to no match."""
 
     elements: tuple[Element, ...]
+    otherwise: "TokenPattern | None" = None
 
     @classmethod
     def parse(cls, written: str, basic: bool = False) -> "TokenPattern":
         """Read the written form; with ``basic``, refuse anything beyond the basic syntax."""
         cursor, numbers = _Cursor(written, basic), itertools.count(1)
 
-        def once() -> Element:
+        def times() -> tuple[int, int | None]:
+            if not (count := cursor.accept(_COUNT)):
+                return _TIMES[cursor.accept(_REPEAT)[0]]
+            cursor.beyond_basic("counted repetition")
+            most = count["most"] if count["comma"] else count["least"]
+            return int(count["least"]), most and int(most)
+
+        def element() -> Element:
             if group := cursor.accept(_GROUP_START):
-                capture, body = 0 if group["plain"] else next(numbers), sequence()
+                capture, body = 0 if group["plain"] else next(numbers), alternatives()
                 cursor.expect(_GROUP_END, "the end of a group")
-                return Element(body, capture=capture)
+                return Element(body, *times(), capture)
             cursor.expect(_TOKEN_START, "a token or a group")
             test = cursor.test(_TOKEN_AND)
             cursor.expect(_TOKEN_END, "the end of a token")
-            return Element(test)
-
-        def element() -> Element:
-            single = once()
-            if not (count := cursor.accept(_COUNT)):
-                return replace(single, repeat=cursor.accept(_REPEAT)[0])
-            cursor.beyond_basic("counted repetition")
-            most = count["most"] if count["comma"] else count["least"]
-            return single.counted(int(count["least"]), most and int(most))
+            return Element(test, *times())
 
-        def sequence() -> TokenPattern:
+        def alternatives() -> TokenPattern:
             elements = [element()]
             while cursor.accept(_SEPARATOR):
                 elements.append(element())
-            return cls(tuple(elements))
+            if not cursor.accept(_OR):
+                return cls(tuple(elements))
+            cursor.beyond_basic("alternatives")
+            return cls(tuple(elements), alternatives())
 
-        pattern = sequence()
+        pattern = alternatives()
         cursor.expect(_END, "a space and then a token or a group")
         return pattern
 
@@ -279,6 +363,8 @@ class TokenPattern:
             yield element
             if isinstance(element.body, TokenPattern):
                 yield from element.body._walk()
+        if self.otherwise:
+            yield from self.otherwise._walk()
 
     @property
     def tests(self) -> tuple[TokenTest, ...]:
@@ -289,17 +375,14 @@ class TokenPattern:
     @property
     def required_tests(self) -> tuple[TokenTest, ...]:
         """The tests that some token of every match passes."""
-        return tuple(test for element in self.elements for test in element.required_tests)
-
-    @property
-    def captures(self) -> tuple[int, ...]:
-        """The number of each capturing group, in the order in which they open."""
-        return tuple(element.capture for element in self._walk() if element.capture)
+        own = [test for element in self.elements for test in element.required_tests]
+        others = self.otherwise.required_tests if self.otherwise else own
+        return tuple(test for test in own if test in others)
 
     @property
     def group_count(self) -> int:
-        """The number of capturing groups as written."""
-        return max(self.captures, default=0)
+        """The number of capturing groups."""
+        return max(element.capture for element in self._walk())
 
     @property
     def regexes(self) -> tuple[str, ...]:

@@ -45,6 +45,40 @@ LEFT JOIN (FROM edge WHERE reln IN ('tmod', 'prep_on', 'prep_at') AND dep_ner IN
      USING (article_id, sentence_idx, gov)
 """
 
+PLACES_IN_REPORTED_SPEECH = f"""
+WITH RECURSIVE {ARTICLE_PARTS},
+below_say AS (
+    SELECT article_id, sentence_idx, gov AS say, reln, dep, dep_word, dep_ner FROM edge WHERE gov_lemma = 'say'
+    UNION
+    SELECT b.article_id, b.sentence_idx, b.say, e.reln, e.dep, e.dep_word, e.dep_ner
+    FROM below_say b JOIN edge e ON e.article_id = b.article_id AND e.sentence_idx = b.sentence_idx AND e.gov = b.dep
+),
+amount AS (
+    SELECT DISTINCT article_id, sentence_idx, say, dep, dep_word FROM below_say
+    WHERE reln IN ('dobj', 'nsubjpass') AND dep_ner = 'MONEY'
+)
+SELECT article_id, sentence_idx, p.dep_word AS match, p.reln AS link, p.gov_word AS governor, s.speaker,
+       a.dep_word AS amount
+FROM (FROM edge WHERE dep_ner = 'LOCATION' AND regexp_full_match(reln, 'dobj|prep_.*')) p
+JOIN (SELECT DISTINCT article_id, sentence_idx, say, dep AS gov FROM below_say) USING (article_id, sentence_idx, gov)
+JOIN (SELECT article_id, sentence_idx, gov AS say, dep_word AS speaker FROM edge WHERE reln = 'nsubj') s
+     USING (article_id, sentence_idx, say)
+LEFT JOIN amount a USING (article_id, sentence_idx, say)
+"""
+
+JOINT_ACTIONS = f"""
+WITH {ARTICLE_PARTS},
+acting AS (FROM edge WHERE reln IN ('nsubj', 'agent'))
+SELECT article_id, sentence_idx, a.gov_word AS match, a.dep_word AS actor, p.dep_word AS partner, o.dep_word AS object
+FROM (FROM acting ANTI JOIN (FROM edge WHERE reln = 'neg') USING (article_id, sentence_idx, gov)) a
+JOIN acting p USING (article_id, sentence_idx, gov)
+LEFT JOIN (FROM edge WHERE reln IN ('dobj', 'nsubjpass')) o USING (article_id, sentence_idx, gov)
+WHERE a.dep_ner IN ('PERSON', 'ORGANIZATION') AND EXISTS (
+    FROM edge c WHERE c.article_id = a.article_id AND c.sentence_idx = a.sentence_idx
+                  AND c.reln = 'conj_and' AND c.gov = a.dep AND c.dep = p.dep
+)
+"""
+
 RELATIONS_ALL_VERBS = f"""
 WITH {ARTICLE_PARTS}
 SELECT article_id, sentence_idx, s.dep_word AS subject, o.dep_word AS object, s.gov_word AS verb

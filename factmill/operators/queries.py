@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from factmill.annotation.queries import rule_annotator
-from factmill.model import ENTITY_TYPES
+from factmill.annotation.views import publish_flat_tables
+from factmill.model import ENTITY_TYPES, Layer
 from factmill.operators.base import AnnotationExtractor
 from factmill.operators.dictionary import DictionaryExtractor
 from factmill.operators.entities import EntityExtractor
 from factmill.operators.graph_pattern import GraphPatternExtractor
+from factmill.operators.graph_tables import match_flat_tables
+from factmill.operators.patterns import GraphPattern
 from factmill.operators.relations import TRIPLE, RelationPatternExtractor, VerbRelationExtractor
 from factmill.operators.token_pattern import TokenPatternExtractor
 from factmill.plans.workspace import new_folder
 from factmill.sources.inputs import read_articles, read_documents, read_table
 from factmill.sources.outputs import stored
 
+ACTION_PATTERN = "{}=verb >/nsubj|agent/ {}=subject >/dobj/ {}=object"
+
 
 def _from_articles(spark: SparkSession, data_dir: str, extractor: AnnotationExtractor, *columns: str) -> DataFrame:
     matches = extractor(read_articles(spark, data_dir, extractor.layers))
@@ -58,10 +63,28 @@ def graph_nested_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_articles(spark, data_dir, GraphPatternExtractor(pattern, details=["sentence_idx"]))
 
 
+def graph_ancestor_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places named at any depth inside reported speech, with the speaker and any amounts that the speech names."""
+    pattern = (
+        "{ner:LOCATION} </dobj|prep_.*/=link {}=governor "
+        "<< ({lemma:say} >/nsubj/ {}=speaker ?>>/dobj|nsubjpass/ {ner:MONEY}=amount)"
+    )
+    return _from_articles(spark, data_dir, GraphPatternExtractor(pattern, details=["sentence_idx"]))
+
+
+def graph_table_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who acts jointly with whom, and on what, matched against flat token and edge tables that are written first."""
+    pattern = GraphPattern.parse(
+        "{} >/nsubj|agent/ ({ner:/PERSON|ORGANIZATION/}=actor >/conj_and/ {}=partner) >/nsubj|agent/ {}=partner "
+        "!>/neg/ {} ?>/dobj|nsubjpass/ {}=object"
+    )
+    tables = publish_flat_tables(read_articles(spark, data_dir, Layer.ALL), new_folder(spark, "flat-annotations"))
+    return match_flat_tables(pattern, *tables)
+
+
 def relations_all_verbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subject, object and verb for every verb that has both; also the SQL view ``verb_relations``."""
-    pattern = "{}=verb >/nsubj|agent/ {}=subject >/dobj/ {}=object"
-    relations = _from_articles(spark, data_dir, RelationPatternExtractor(pattern, details=["sentence_idx"]))
+    relations = _from_articles(spark, data_dir, RelationPatternExtractor(ACTION_PATTERN, details=["sentence_idx"]))
     relations.createOrReplaceTempView("verb_relations")
     return spark.table("verb_relations")
 
@@ -92,6 +115,13 @@ def token_pattern_counted_repeats(spark: SparkSession, data_dir: str) -> DataFra
     return _from_articles(spark, data_dir, TokenPatternExtractor(pattern, details=["match_pos"]))
 
 
+def token_pattern_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Donor and gift from active wording (groups 1 and 2) and from passive wording (groups 4 and 3)."""
+    donor, gift = "([ner:/PERSON|ORGANIZATION/]+)", "([ner:MONEY]+ | [ner:NUMBER] [pos:/JJ|NNS?/]+)"
+    pattern = f"(?:{donor} []? [lemma:donate] {gift} | {gift} [lemma:be] [lemma:donate] [lemma:by] {donor})"
+    return _from_articles(spark, data_dir, TokenPatternExtractor(pattern, details=["match_pos"]))
+
+
 def chained_extractors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One extractor fed with another's output: the amounts in articles that name a watched organization."""
     watched = DictionaryExtractor("ORGANIZATION", read_table(spark, data_dir, "watchlist"), details=["watch_id"])

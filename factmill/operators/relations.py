@@ -1,5 +1,6 @@
 """Triples of subject, object and verb, found by a graph pattern or by the verb's base form."""
 
+import re
 from collections.abc import Sequence
 
 from factmill.errors import MissingName
@@ -9,6 +10,7 @@ from factmill.functions.quoting import Sql, is_in, struct
 from factmill.model import ARGUMENT_RELATIONS, OBJECT_RELATIONS, SUBJECT_RELATIONS, Layer
 from factmill.operators.base import AnnotationExtractor, lemmas
 from factmill.operators.graph_pattern import GraphPatternExtractor
+from factmill.operators.patterns import TokenTest
 
 TRIPLE = ("subject", "object", "verb")
 
@@ -38,6 +40,17 @@ class VerbRelationExtractor(AnnotationExtractor):
         super().__init__(details)
         self.focus = lemmas(verb)
 
+    @classmethod
+    def of_any_lemma(cls, lemma: str) -> "VerbRelationExtractor":
+        """For a lemma that comes from the annotations themselves, and so need not be a plain word."""
+        extractor = cls("_")
+        extractor.focus = (lemma,)
+        return extractor
+
+    @property
+    def required(self) -> tuple[TokenTest, ...]:
+        return (TokenTest("lemma", regex="|".join(map(re.escape, self.focus))),)
+
     def matches(self, text: Sql, sentences: Sql) -> Sql:
         def side(relations: Sequence[str]) -> Sql:
             words = each(f"filter(leaving, edge -> {named_any(*relations)})", "edge -> s.tokens[edge.dep].word")

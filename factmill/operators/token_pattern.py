@@ -1,66 +1,124 @@
 """Matching a pattern against the token sequence of each sentence.
 
-Each token is spelled as a short code of fixed width: a start mark, a yes or no for each single-token element of the
-pattern, and its position. The pattern becomes an ordinary regular expression over these codes, so Spark's regex
-functions do the search, and the first and last code of a match tell which tokens it covers.
-
-A token gets a yes only if it passes the element's test *and* the tokens after it can complete the match, which one
-fold from right to left works out. The search therefore never has to take a choice back: it runs in linear time and
-without recursion on sentences of any length.
+A sentence is folded twice. From right to left, each token learns at which places of the pattern it could stand so that
+the tokens after it complete a match, and with how many further repetitions of the counted elements around that place.
+From left to right, the most preferred move that leads to such a place is taken. No choice ever has to be taken back,
+so the search is linear in the length of a sentence, and neither it nor the plan grows with an upper bound on a count.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from factmill.functions.arrays import each, flat_map, let, scan
-from factmill.functions.quoting import Sql, literal, struct
+from factmill.functions.quoting import Sql, struct
 from factmill.functions.text import chunks, cut_chunks
 from factmill.model import Layer
 from factmill.operators.base import AnnotationExtractor
-from factmill.operators.patterns import Element, TokenPattern, TokenTest, layers_read_by
-
-# An element is identified by its position in each group around it. The empty path stands for the end of a match.
-_Path = tuple[int, ...]
-_END: _Path = ()
-
-_DIGITS = 9
-
-
-def _openers(element: Element, path: _Path) -> set[_Path]:
-    """The single-token elements that can match the first token of ``element``."""
-    if isinstance(element.body, TokenTest):
-        return {path}
-    found = set()
-    for k, inner in enumerate(element.body.elements):
-        found |= _openers(inner, (*path, k))
-        if inner.required_tests:
-            break
-    return found
-
-
-def _single_tokens(
-    pattern: TokenPattern, path: _Path, after: set[_Path]
-) -> Iterator[tuple[_Path, TokenTest, set[_Path]]]:
-    """Each single-token element with its test and what can come next; ``after`` is what can follow ``pattern``."""
-    for k, element in reversed(list(enumerate(pattern.elements))):
-        openers = _openers(element, (*path, k))
-        followers = after | openers if element.repeat in ("*", "+") else after
-        if isinstance(element.body, TokenTest):
-            yield (*path, k), element.body, followers
-        else:
-            yield from _single_tokens(element.body, (*path, k), followers)
-        after = openers if element.required_tests else openers | after
-
-
-def _as_regex(pattern: TokenPattern, path: _Path, flag_order: Sequence[_Path]) -> str:
-    parts = []
-    for k, element in enumerate(pattern.elements):
-        if isinstance(element.body, TokenTest):
-            body = "<" + "".join("y" if one == (*path, k) else "." for one in flag_order) + f".{{{_DIGITS}}}"
-        else:
-            body = _as_regex(element.body, (*path, k), flag_order)
-        possessive = "+" if element.repeat in ("*", "+") else ""
-        parts.append(f"({'' if element.capture else '?:'}{body}){element.repeat}{possessive}")
-    return "".join(parts)
+from factmill.operators.patterns import TokenPattern, all_present, layers_read_by
+from factmill.operators.token_moves import Counter, Move, MoveTable, Place
+
+_NO_COUNTS = "CAST(array() AS array<int>)"
+_NO_PROSPECTS = "CAST(array() AS array<array<int>>)"
+
+
+def _all(conditions: Sequence[Sql]) -> Sql:
+    return " AND ".join(conditions) or "TRUE"
+
+
+def _allows(counter: Counter, total: Sql) -> Sql:
+    return f"{total} >= {counter.least}" + (f" AND {total} <= {counter.most}" if counter.most else "")
+
+
+def _prospects_by(move: Move, place: Place, table: MoveTable) -> Sql:
+    """What making ``move`` to the next token, whose prospects are ``ahead``, adds to those of a token at ``place``.
+
+    Outside counted elements prospects are just true or false. Inside, they list the possible numbers of repetitions
+    still to come, one number for each counter.
+    """
+    left = ["0"] * (len(place.counters) - move.kept)
+    if move.target is None or not (counters := table.places[move.target].counters):
+        is_open = "TRUE" if move.target is None else f"ahead.at{move.target}"
+        return f"if({is_open}, array(array({', '.join(left)})), {_NO_PROSPECTS})" if left else is_open
+
+    fits = [_allows(counter, f"rest[{d}] + 1") for d, counter in enumerate(counters) if d >= move.kept]
+    if not place.counters:
+        return f"exists(ahead.at{move.target}, rest -> {_all(fits)})"
+    carried = [f"rest[{d}]" for d in range(move.kept)]
+    if move.repeats and (most := counters[move.kept - 1].most):
+        fits.append(f"{carried[-1]} + 1 < {most}")
+        carried[-1] += " + 1"
+    elif move.repeats:
+        carried[-1] = f"least({carried[-1]} + 1, {counters[move.kept - 1].least})"
+    return each(f"filter(ahead.at{move.target}, rest -> {_all(fits)})", f"rest -> array({', '.join(carried + left)})")
+
+
+def _prospects(place: Place, table: MoveTable) -> Sql:
+    """The prospects of the token ``item`` at a place."""
+    by_move = list(dict.fromkeys(_prospects_by(move, place, table) for move in place.moves))
+    if not place.counters:
+        return f"(({' OR '.join(by_move)}) AND {place.test.on('item')}) <=> TRUE"
+    # Once a counter's least number is reached, fewer repetitions to come serve wherever more would.
+    no_worse = [
+        f"(listed[n - 1][{d}] = rest[{d}] OR listed[n - 1][{d}] BETWEEN {counter.least - 1} AND rest[{d}])"
+        for d, counter in enumerate(place.counters)
+    ]
+    needed = f"filter(listed, (rest, n) -> if(n = 0, TRUE, NOT ({_all(no_worse)})))"
+    merged = let(listed=f"sort_array(concat({', '.join(by_move)}))", then=needed)
+    return f"if({place.test.on('item')}, {merged}, {_NO_PROSPECTS})"
+
+
+def _counts_after(move: Move, table: MoveTable) -> list[Sql]:
+    """The repetitions begun of each counter around the move's target, given those ``before`` it."""
+    counts = [f"before.counts[{d}]" if d < move.kept else "1" for d in range(len(table.places[move.target].counters))]
+    if move.repeats:
+        counts[move.kept - 1] += " + 1"
+    return counts
+
+
+def _choice(moves: Sequence[Move], counters: Sequence[Counter], table: MoveTable) -> Sql:
+    """The number of the first move that the counts allow and after which the token ``item`` has prospects."""
+    cases = []
+    for move in moves:
+        allowed = [f"before.counts[{d}] >= {one.least}" for d, one in enumerate(counters) if d >= move.kept]
+        allowed += [f"before.counts[{d}] < {counters[d].most}" for d in move.idles if counters[d].most]
+        if move.target is not None and (around := table.places[move.target].counters):
+            totals = [_allows(around[d], f"{done} + rest[{d}]") for d, done in enumerate(_counts_after(move, table))]
+            allowed.append(f"exists(item.at{move.target}, rest -> {_all(totals)})")
+        elif move.target is not None:
+            allowed.append(f"item.at{move.target}")
+        cases.append(f"WHEN {_all(allowed)} THEN {table.numbers[move]}")
+    return f"CASE {' '.join(cases)} END"
+
+
+def _is_among(number: Sql, moves: Sequence[Move], table: MoveTable) -> Sql:
+    return f"{number} IN ({', '.join(str(table.numbers[move]) for move in moves)})" if moves else "FALSE"
+
+
+def _moves_made(table: MoveTable, tokens: Sql) -> Sql:
+    """Element ``k + 1`` has the move that ``ends`` a match before token ``k``, and the one that leads ``on`` to it."""
+    hopeless = struct(**{f"at{k}": _NO_PROSPECTS if one.counters else "FALSE" for k, one in enumerate(table.places)})
+    prospects = struct(**{f"at{k}": _prospects(place, table) for k, place in enumerate(table.places)})
+    from_the_right = scan(f"reverse({tokens})", hopeless, let(ahead="{state}", then=prospects))
+
+    onward = [move for move in table.numbers if move.target is not None]
+    targets = ", ".join("NULL" if move.target is None else str(move.target) for move in table.numbers)
+    choices = (f"WHEN {k} THEN {_choice(one.moves, one.counters, table)}" for k, one in enumerate(table.places))
+    counts = (f"WHEN {table.numbers[one]} THEN array({', '.join(_counts_after(one, table))})" for one in onward)
+    is_counted = any(place.counters for place in table.places)
+    step = let(
+        before="{state}",
+        made=f"if(before.on IS NULL, NULL, CASE before.place {' '.join(choices)} END)",
+        taken=f"if({_is_among('made', onward, table)}, made, {_choice(table.starts, (), table)})",
+        then=struct(
+            ends="nullif(made, taken)",
+            on="taken",
+            place=f"array({targets})[taken]",
+            counts=f"CASE taken {' '.join(counts)} ELSE {_NO_COUNTS} END" if is_counted else _NO_COUNTS,
+        ),
+    )
+    idle = struct(ends="int(NULL)", on="int(NULL)", place="int(NULL)", counts=_NO_COUNTS)
+    starts_somewhere = f"exists(prospects, item -> {_choice(table.starts, (), table)} IS NOT NULL)"
+    from_the_left = scan("prospects", idle, step)
+    return let(prospects=f"reverse({from_the_right})", then=f"if({starts_somewhere}, {from_the_left}, NULL)")
 
 
 def find_spans(pattern: TokenPattern, tokens: Sql) -> Sql:
@@ -69,37 +127,23 @@ def find_spans(pattern: TokenPattern, tokens: Sql) -> Sql:
     A match is an array of the ``first`` and ``last`` token of the whole match and then of each capturing group, null
     for a group without tokens. A repeated group gives its last repetition.
     """
-    paths, tests, followers = zip(*_single_tokens(pattern, (), {_END}))
+    table = MoveTable(pattern)
 
-    def flag(test: TokenTest, following: set[_Path]) -> Sql:
-        next_flags = (f"substring({{state}}, {k}, 1) = 'y'" for k, path in enumerate(paths, 1) if path in following)
-        return f"if({test.on('item')} AND ({'TRUE' if _END in following else ' OR '.join(next_flags)}), 'y', 'n')"
+    def last_border(mark: int) -> Sql:
+        move = "if(border = stop, trail[border + 1].ends, trail[border + 1].on)"
+        marks = _is_among(move, [one for one in table.numbers if mark in one.marks], table)
+        return f"array_max(filter(sequence(start, stop), border -> {marks}))"
 
-    from_the_right = scan(f"reverse({tokens})", "''", f"concat({', '.join(map(flag, tests, followers))})")
-    codes = each(
-        f"slice(reverse({from_the_right}), 1, size({tokens}))",
-        f"(flags, i) -> concat('<', flags, lpad(string(i), {_DIGITS}, '0'))",
-    )
-    regex, numbers = literal(_as_regex(pattern, (), paths)), (0, *pattern.captures)
-    groups = ", ".join(f"regexp_extract_all(code, {regex}, {group})" for group in range(len(numbers)))
-    covered = struct(
-        first=f"int(substring(captures[k], {len(paths) + 2}, {_DIGITS}))", last=f"int(right(captures[k], {_DIGITS}))"
-    )
-    spans = each("groups", f"captures -> if(captures[k] = '', NULL, {covered})")
-    if numbers != tuple(range(len(numbers))):
-        # Of the copies of a counted group, the one that matched last speaks for all.
-        copies = ([f"copies[{k}]" for k, own in enumerate(numbers) if own == n] for n in range(max(numbers) + 1))
-        latest = ", ".join(f"array_max(array({', '.join(one)}))" for one in copies)
-        spans = let(copies=spans, then=f"array({latest})")
-    search = let(
-        code=f"array_join({codes}, '')",
-        groups=f"array({groups})",
-        then=f"array_compact(transform(groups[0], (whole, k) -> if(whole = '', NULL, {spans})))",
-    )
-    # Most sentences lack a token that every match needs, and plain values are the cheapest to look for.
-    required = sorted(dict.fromkeys(pattern.required_tests), key=lambda test: len(test.regexes))
-    possible = " AND ".join(f"exists({tokens}, token -> {test.on('token')})" for test in required)
-    return f"if({possible or 'TRUE'}, {search}, NULL)"
+    covered = f"if(opened < closed, {struct(first='opened', last='closed - 1')}, NULL)"
+    numbers = range(1, pattern.group_count + 1)
+    groups = (let(opened=last_border(n), closed=last_border(-n), then=covered) for n in numbers)
+    spans = f"array({', '.join([struct(first='start', last='stop - 1'), *groups])})"
+    begins = "trail[k + 1].on IS NOT NULL AND (trail[k].on IS NULL OR trail[k + 1].ends IS NOT NULL)"
+    starts, stops = (f"filter(borders, k -> {condition})" for condition in (begins, "trail[k + 1].ends IS NOT NULL"))
+    matches = let(borders="sequence(0, size(trail) - 2)", then=f"zip_with({starts}, {stops}, (start, stop) -> {spans})")
+    search = let(trail=_moves_made(table, tokens), then=f"if(trail IS NULL, NULL, {matches})")
+    # Most sentences lack a token that every match needs.
+    return f"if({all_present(pattern.required_tests, tokens)}, {search}, NULL)"
 
 
 class TokenPatternExtractor(AnnotationExtractor):
@@ -112,7 +156,8 @@ class TokenPatternExtractor(AnnotationExtractor):
         self.pattern = pattern if isinstance(pattern, TokenPattern) else TokenPattern.parse(pattern)
         self.results = ("match", *(f"groupNum{group + 1}" for group in range(self.pattern.group_count)))
         self.layers = layers_read_by(self.pattern.tests) | Layer.OFFSETS
-        self.focus = next((test.lemmas for test in self.pattern.required_tests if test.lemmas), ())
+        self.required = self.pattern.required_tests
+        self.focus = next((test.lemmas for test in self.required if test.lemmas), ())
         self.regexes = self.pattern.regexes
 
     def matches(self, text: Sql, sentences: Sql) -> Sql:

@@ -195,6 +195,30 @@ def _random_pattern(make, depth=0):
     return " ".join(element() for _ in range(make.randint(1, 3 - depth)))
 
 
+def _random_choice_of_sequences(make, depth=0):
+    def element(repeats):
+        if depth < 2 and make.random() < 0.4:
+            body = f"({make.choice(['', '?:'])}{_random_choice_of_sequences(make, depth + 1)})"
+        else:
+            body = make.choice(["[]", "[word:a]", "[word:b]", "[word:/b|c/]"])
+        return body + make.choice(repeats)
+
+    def sequence():
+        optional = [element(["*", "?", "{0,2}"])] * make.randint(0, 1)
+        elements = [element(["", "", "+", "{2}", "{1,3}", "{2,}"]), *optional]
+        return " ".join(make.sample(elements, len(elements)))
+
+    return " | ".join(sequence() for _ in range(make.randint(1, 3 - bool(depth))))
+
+
+def _backtracking_matches(pattern, rows):
+    return [
+        (row["row"], *(brute_force.surface(row["text"], tokens) for tokens in groups))
+        for row in rows.toArrow().to_pylist()
+        for groups in brute_force.token_matches(pattern, row["sentences"])
+    ]
+
+
 class TestTokenPatterns:
     def test_groups_are_cut_from_the_text_with_its_spacing(self, spark):
         rows = annotated(
@@ -253,13 +277,39 @@ class TestTokenPatterns:
     def test_counted_repetitions_match_like_a_backtracking_search(self, spark, pattern):
         make = random.Random(0)
         rows = annotated(spark, *(" ".join(make.choices("aabbc", k=make.randint(1, 14))) for _ in range(200)))
-        expected = [
-            (row["row"], *(brute_force.surface(row["text"], tokens) for tokens in groups))
-            for row in rows.toArrow().to_pylist()
-            for groups in brute_force.token_matches(pattern, row["sentences"])
-        ]
+        expected = _backtracking_matches(pattern, rows)
         assert expected and found(TokenPatternExtractor(pattern), rows) == expected
 
+    @pytest.mark.parametrize(
+        "pattern",
+        [
+            "[word:b] ([]{0,500}) [word:c]",
+            "([word:a]{70}) ([]{65,})",
+            "([word:a] ([word:/a|b/])){30,200} [word:/b|c/]",
+            "(?:([word:a]{1,50}) [word:b]?){2,3000}",
+        ],
+    )
+    def test_counts_can_be_of_any_size(self, spark, pattern):
+        make = random.Random(1)
+        rows = annotated(spark, *(" ".join(make.choices("abc", (200, 2, 1), k=100 * k + 1)) for k in range(16)))
+        expected = _backtracking_matches(pattern, rows)
+        assert len(expected) > 5 and found(TokenPatternExtractor(pattern), rows) == expected
+
+    def test_neither_the_plan_nor_the_time_grows_with_a_count(self, spark):
+        small, large = (TokenPatternExtractor(f"([word:a] []{{0,{count}}}) [word:b]") for count in (7, 777_777_777))
+        assert large.matches("text", "sentences").replace("777777777", "7") == small.matches("text", "sentences")
+        ((_, whole, _),) = found(large, annotated(spark, "a b " * 20_000))
+        assert len(whole) == 79_999
+        nested = found(TokenPatternExtractor("(?:[]{1,50}){50}"), annotated(spark, "a " * 2550, "a " * 49))
+        assert [(row, whole.count("a")) for row, whole in nested] == [(0, 2500), (0, 50)]
+
+    @pytest.mark.parametrize("seed", range(20))
+    def test_random_alternatives_and_counts_match_like_a_backtracking_search(self, spark, seed):
+        make = random.Random(seed)
+        pattern = _random_choice_of_sequences(make)
+        rows = annotated(spark, *(" ".join(make.choices("aabbc", k=make.randint(1, 12))) for _ in range(80)))
+        assert found(TokenPatternExtractor(pattern), rows) == _backtracking_matches(pattern, rows), pattern
+
     def test_nested_repetitions_that_cannot_match_do_not_blow_up(self, spark):
         rows = annotated(spark, "b " + "a " * 20_000)
         assert found(TokenPatternExtractor("([word:a]+ []*)+ [word:b]"), rows) == []
@@ -270,11 +320,7 @@ class TestTokenPatterns:
         pattern = _random_pattern(make)
         written = [" ".join(make.choices("aabbc", k=make.randint(1, 9))) for _ in range(60)]
         rows = annotated(spark, *written)
-        expected = [
-            (row["row"], *(brute_force.surface(row["text"], tokens) for tokens in groups))
-            for row in rows.toArrow().to_pylist()
-            for groups in brute_force.token_matches(pattern, row["sentences"])
-        ]
+        expected = _backtracking_matches(pattern, rows)
         assert found(TokenPatternExtractor(pattern), rows) == expected, pattern
 
 
@@ -307,7 +353,7 @@ class TestTokenPatterns:
         (BadPattern, GraphPatternExtractor, ["{lemma:plan;}"]),
         (TypeError, TokenPatternExtractor, []),
         (BadPattern, TokenPatternExtractor, ["[]{3,2}"]),
-        (BadPattern, TokenPatternExtractor, ["(?:[]{1,50}){50}"]),
+        (BadPattern, TokenPatternExtractor, ["([] |)"]),
         (BadPattern, TokenPatternExtractor, ["/{tag:NP.*}/"]),
         (BadPattern, TokenPatternExtractor, ["([] []"]),
     ],
