@@ -16,7 +16,7 @@ from factmill.functions.quoting import Sql, identifier, is_in, literal, struct
 from factmill.functions.text import piece_offsets, sentence_pieces, token_borders, words
 from factmill.model import EDGE, NO_ENTITY, TOKEN, Layer
 from factmill.plans.concurrency import in_parallel
-from factmill.plans.lookup import INLINE_LIMIT
+from factmill.plans.lookup import INLINE_LIMIT, Recipe, as_expression, with_result
 from factmill.plans.sizing import SizeLimit
 
 _FROM_LEXICON = Layer.LEMMAS | Layer.EDGES
@@ -61,6 +61,7 @@ class RuleAnnotator(Annotator):
     """Annotates with built-in expressions only: a gazetteer gives entity tags, a lexicon lemmas and edges.
 
     With word lists within ``limit`` the whole annotation is a projection. Lists of any size work on streams.
+    ``whole_names`` is that of :func:`factmill.functions.text.words`.
     """
 
     def __init__(
@@ -69,9 +70,10 @@ class RuleAnnotator(Annotator):
         lexicon: DataFrame | None = None,
         splitter: Splitter = split_by_rule,
         limit: SizeLimit = INLINE_LIMIT,
+        whole_names: bool = False,
     ):
         self._spark = next((table.sparkSession for table in (gazetteer, lexicon) if table is not None), None)
-        self._splitter = splitter
+        self._splitter, self._whole_names = splitter, whole_names
         self.provides = Layer.OFFSETS
         self._gazetteer = self._lexicon = None
         if gazetteer is not None:
@@ -96,23 +98,34 @@ class RuleAnnotator(Annotator):
         focus: Collection[str] = (),
     ) -> DataFrame:
         self.require(layers)
-        df = self._splitter(df, text, "_pieces")
-        df = df.withColumn("_words", F.expr(each("_pieces", f"piece -> {self._words_in_focus('piece', focus)}")))
+        return with_result(self._splitter(df, text, "_pieces"), self._recipe(output, layers, focus)).drop("_pieces")
+
+    def expression(self, text: Sql, layers: Layer = Layer.ALL, focus: Collection[str] = ()) -> Sql:
+        """The annotations as one expression, which needs word lists within the limit and sentences split by rule."""
+        self.require(layers)
+        if self._splitter is not split_by_rule:
+            raise InvalidCall("Only splitting by rule can be part of an expression; annotate the texts beforehand.")
+        return as_expression({"_pieces": sentence_pieces(text), **self._recipe("_sentences", layers, focus)})
+
+    def _recipe(self, output: str, layers: Layer, focus: Collection[str]) -> Recipe:
+        """How to get the annotations from ``_pieces``, the text cut into sentences."""
+        recipe = {"_words": each("_pieces", f"piece -> {self._words_in_focus('piece', focus)}")}
 
         # Each layer is first computed as arrays beside the words, so that a token is put together only once.
         # What belongs to the whole text is bound outside the lambdas, where it is evaluated once per row.
         per_text, per_sentence, fields = {"pieces": "_pieces"}, {}, {"i": "i", "word": "word"}
         if Layer.OFFSETS in layers:
             per_text["starts"] = piece_offsets("pieces")
-            per_sentence["borders"] = f"if(size(sentence) = 0, NULL, {token_borders('pieces[idx]', 'starts[idx]')})"
+            borders = token_borders("pieces[idx]", "starts[idx]", self._whole_names)
+            per_sentence["borders"] = f"if(size(sentence) = 0, NULL, {borders})"
             fields |= {"begin_char": "borders[i + 1] - length(word)", "end_char": "borders[i + 1]"}
         if Layer.ENTITIES in layers:
-            df = self._gazetteer.with_spans(df, "_words", "_names")
+            recipe |= self._gazetteer.spans("_words", "_names")
             per_text["all_names"] = "_names"
             per_sentence |= {"names": paint("all_names[idx]"), "numbers": paint(numeric_spans("sentence"))}
             fields["ner"] = f"coalesce(get(names, i), get(numbers, i), {literal(NO_ENTITY)})"
         if layers & _FROM_LEXICON:
-            df = self._lexicon.with_readings(df, "_words", "_readings")
+            recipe["_readings"] = self._lexicon.readings("_words")
             per_text["all_readings"] = "_readings"
             per_sentence["readings"] = "all_readings[idx]"
             fields |= {"lemma": "readings[i].lemma", "pos": "readings[i].pos"}
@@ -125,11 +138,11 @@ class RuleAnnotator(Annotator):
                 idx="idx", tokens="tokens", edges=shallow_edges("tokens") if Layer.EDGES in layers else _NO_EDGES
             ),
         )
-        sentences = let(**per_text, then=each("_words", f"(sentence, idx) -> {sentence}"))
-        return df.withColumn(output, F.expr(sentences)).drop("_pieces", "_words", "_names", "_readings")
+        return recipe | {output: let(**per_text, then=each("_words", f"(sentence, idx) -> {sentence}"))}
 
     def _words_in_focus(self, piece: Sql, focus: Collection[str]) -> Sql:
         forms = self._lexicon.forms_of(focus) if focus and self._lexicon else None
+        found = words(piece, self._whole_names)
         if forms is None:
-            return words(piece)
-        return let(found=words(piece), then=f"if(exists(found, word -> {is_in('lower(word)', forms)}), found, array())")
+            return found
+        return let(found=found, then=f"if(exists(found, word -> {is_in('lower(word)', forms)}), found, array())")

@@ -10,7 +10,7 @@ from factmill.functions.arrays import between, each, flat_map, span, without_ove
 from factmill.functions.quoting import Sql
 from factmill.model import NAME_TYPES
 from factmill.plans.concurrency import in_parallel
-from factmill.plans.lookup import INLINE_LIMIT, Lookup
+from factmill.plans.lookup import INLINE_LIMIT, LookedUp, Lookup, Recipe, with_result
 from factmill.plans.sizing import SizeLimit
 
 
@@ -42,22 +42,24 @@ class Gazetteer:
         return self._lookups
 
     def with_spans(self, df: DataFrame, words: Sql, output: str) -> DataFrame:
-        """Add the name spans of ``words``, which holds one array of words per sentence.
+        """Add the name spans of ``words``, which holds one array of words per sentence."""
+        return with_result(df, self.spans(words, output))
 
-        Going left to right, the longest phrase at each free token wins.
-        """
+    def spans(self, words: Sql, output: str) -> Recipe:
+        """How to get the name spans of ``words``. Going left to right, the longest phrase at each free token wins."""
         phrase = f"if(n = 1, sentence[i], array_join({between('sentence', 'i', 'i + n - 1')}, ' '))"
         starting_here = each("filter(lengths, n -> i + n <= size(sentence))", f"n -> {span('i', 'i + n - 1', phrase)}")
         stretches = flat_map("options", f"(lengths, i) -> {starting_here}")
         chosen = without_overlaps("array_compact(found)")
 
         lengths, types = self.load()
-        df = lengths.map(df, words, key="item", result="value", output="_lengths")
-        df = types.map(
-            df,
-            f"zip_with({words}, _lengths, (sentence, options) -> {stretches})",
-            key="item.label",
-            result=f"if(value IS NULL, NULL, {span('item.first', 'item.last', 'value')})",
-            output="_phrases",
-        )
-        return df.withColumn(output, F.expr(each("_phrases", f"found -> {chosen}"))).drop("_lengths", "_phrases")
+        return {
+            "_lengths": LookedUp(lengths, words, key="item", result="value"),
+            "_phrases": LookedUp(
+                types,
+                f"zip_with({words}, _lengths, (sentence, options) -> {stretches})",
+                key="item.label",
+                result=f"if(value IS NULL, NULL, {span('item.first', 'item.last', 'value')})",
+            ),
+            output: each("_phrases", f"found -> {chosen}"),
+        }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from factmill.functions.quoting import Sql, literal, struct
 from factmill.functions.text import is_figure
-from factmill.plans.lookup import INLINE_LIMIT, Lookup
+from factmill.plans.lookup import INLINE_LIMIT, LookedUp, Lookup
 from factmill.plans.sizing import SizeLimit, broadcast_if_small
 from factmill.plans.skew import skew_join
 
@@ -49,9 +49,9 @@ class Lexicon:
             self._lookup = Lookup(self._best, self._limit)
         return self._lookup
 
-    def with_readings(self, df: DataFrame, words: Sql, output: str) -> DataFrame:
-        """Add a struct of ``lemma`` and ``pos`` for each of ``words``, which holds one array of words per sentence."""
-        return self.load().map(df, words, "lower(item)", f"coalesce(value, {guess_reading('item', 'key')})", output)
+    def readings(self, words: Sql) -> LookedUp:
+        """A struct of ``lemma`` and ``pos`` for each of ``words``, which holds one array of words per sentence."""
+        return LookedUp(self.load(), words, "lower(item)", f"coalesce(value, {guess_reading('item', 'key')})")
 
     def forms_of(self, lemmas: Collection[str]) -> list[str] | None:
         """Every lower-case word that may get one of the lemmas; None if the lexicon is too large to hold."""

@@ -4,22 +4,23 @@ Testing every entry on every text costs texts times entries. Both methods here r
 hold no state and work on streams.
 """
 
+from collections.abc import Sequence
+
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from factmill.functions.quoting import identifier
+from factmill.dictionaries.anchors import AnchorFilter
+from factmill.functions.quoting import Sql, identifier, struct
 from factmill.plans.sizing import SizeLimit
 from factmill.plans.skew import skew_join
-from factmill.plans.workspace import checkpoint, written
+from factmill.plans.workspace import written
 
 AUTOMATON_LIMIT = SizeLimit(rows=250_000, bytes=12 * 2**20)
 
 _MAX_COPIES_IN_BATCH = 64
-_ANCHOR_WIDTHS = (1, 2, 4, 8)
-_MAX_FILTER_SLOTS = 2**22
 
 
 class EntryMatcher:
@@ -35,7 +36,7 @@ class EntryMatcher:
 
         It has the columns of both and ``offset``, where the first occurrence begins, in code points.
         """
-        found = self._method.match(df, F.col(identifier(text)))
+        found = self._method.match(df, identifier(text))
         return found.select(*map(identifier, df.columns + self._columns), F.col("_offset").alias(offset))
 
     def match_in_groups(self, df: DataFrame, text: str = "text", output: str = "found") -> DataFrame:
@@ -43,10 +44,22 @@ class EntryMatcher:
 
         A text may get several such arrays, but equal texts get equal ones.
         """
-        grouped = self._method.groups(df, F.col(identifier(text)))
+        grouped = self._method.groups(df, identifier(text))
         rows = F.transform("_found", lambda one: F.struct(*(one[name].alias(name) for name in self._columns)))
         return grouped.select(*map(identifier, df.columns), rows.alias(output))
 
+    @property
+    def joins(self) -> bool:
+        """Whether matching takes a join, and not just an expression of each text."""
+        return self._method.joins
+
+    def subquery(self, text: Sql, columns: Sequence[str | None], name: str) -> Sql:
+        """A query for the ``columns`` of the rows that one text contains, where None stands for the offset.
+
+        What it needs is registered in the session under names that begin with ``name``.
+        """
+        return self._method.subquery(text, [column or "_offset" for column in columns], name)
+
 
 class _Automaton:
     """For a dictionary of checked size: an Aho-Corasick automaton on every executor. Nothing is shuffled."""
@@ -76,17 +89,26 @@ class _Automaton:
         def find_entries(texts: pa.Array) -> pa.Array:
             return _find_entries(texts, *shared.value)
 
-        self._find = find_entries
+        self._spark, self._find, self.joins = entries.sparkSession, find_entries, self._joined_rows is not None
 
-    def match(self, df: DataFrame, text: Column) -> DataFrame:
-        found = df.select("*", F.inline(self._find(text)))
+    def match(self, df: DataFrame, text: Sql) -> DataFrame:
+        found = df.select("*", F.inline(self._find(F.expr(text))))
         return found if self._joined_rows is None else found.join(self._joined_rows, self._entry)
 
-    def groups(self, df: DataFrame, text: Column) -> DataFrame:
+    def groups(self, df: DataFrame, text: Sql) -> DataFrame:
         if self._joined_rows is not None:
             return _one_by_one(self.match(df, text), self._joined_rows)
         # Behind a generator the filter cannot be pushed down, where it would search each text a second time.
-        return df.withColumn("_found", F.explode(F.array(self._find(text)))).where("size(_found) > 0")
+        return df.withColumn("_found", F.explode(F.array(self._find(F.expr(text))))).where("size(_found) > 0")
+
+    def subquery(self, text: Sql, columns: Sequence[str], name: str) -> Sql:
+        self._spark.udf.register(f"{name}_find", self._find)
+        if self._joined_rows is None:
+            row = struct(**{f"_{k}": f"found.{identifier(column)}" for k, column in enumerate(columns)})
+            return f"SELECT inline(transform({name}_find({text}), found -> {row}))"
+        self._joined_rows.createOrReplaceTempView(f"{name}_entries")
+        joined = f"(SELECT inline({name}_find({text}))) JOIN {name}_entries USING ({identifier(self._entry)})"
+        return f"SELECT {', '.join(map(identifier, columns))} FROM {joined}"
 
 
 def _one_by_one(matches: DataFrame, entries: DataFrame) -> DataFrame:
@@ -117,80 +139,32 @@ def _find_entries(
 
 
 class _FilteredJoin:
-    """For a dictionary of any size: an equi-join of entries with those substrings that pass two Bloom filters.
+    """For a dictionary of any size: an equi-join of the entries with those substrings that pass an anchor filter.
 
-    The first filter tells from the leading bytes at a position which lengths an entry there could have; the second
-    tests each such substring whole. Both have a fixed greatest size, so they can be broadcast whatever the dictionary
-    holds. Only the survivors, nearly all of them true hits, are shuffled, and entries that share a first word cost
-    nothing extra. Texts are read as UTF-8 bytes, where containment is the same and any position is reached at once.
+    Only these, nearly all of them true hits, are shuffled, and each once per text.
     """
 
-    def __init__(self, entries: DataFrame, entry: str):
-        self._entry = entry
-        self._entries = written(entries)
-        spelled = F.col(entry).cast("binary")
-        count, self._lengths = self._entries.agg(F.count("*"), F.collect_set(F.length(spelled))).collect()[0]
-        self._slots = min(4 * count + 1, _MAX_FILTER_SLOTS)
-
-        anchor = F.substring(spelled, 1, _anchor_width(F.length(spelled)))
-        self._length_filter = self._filter(anchor, _bit(F.length(spelled)), "_length_bits")
-        self._entry_filter = self._filter(spelled, _signature(spelled), "_entry_bits")
-
-    def _slot(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self._slots))
-
-    def _filter(self, key: Column, bits: Column, name: str) -> DataFrame:
-        slots = self._entries.groupBy(self._slot(key).alias("_slot")).agg(F.bit_or(bits).alias(name))
-        return F.broadcast(checkpoint(slots))
-
-    def _lengths_by_anchor_width(self) -> Column:
-        lengths = {}
-        for length in sorted(self._lengths) or [1]:
-            lengths.setdefault(max(width for width in _ANCHOR_WIDTHS if width <= length), []).append(str(length))
-        return F.array(*(F.expr(f"({width}, array({', '.join(listed)}))") for width, listed in lengths.items()))
-
-    def _possible_pieces(self, df: DataFrame, text: Column) -> DataFrame:
-        """A row for each substring ``_piece``, at byte ``_start``, that passes the first filter."""
-        spelled, start, length = F.col("_bytes"), F.col("_start"), F.col("_length")
-        return (
-            df.withColumn("_bytes", text.cast("binary"))
-            .withColumn("_start", F.explode(F.sequence(F.lit(0), F.length(spelled))))
-            .select("*", F.inline(self._lengths_by_anchor_width()).alias("_width", "_lengths"))
-            .withColumn("_slot", self._slot(F.substring(spelled, start + 1, F.col("_width"))))
-            .join(self._length_filter, "_slot")
-            .withColumn("_length", F.explode("_lengths"))
-            .where(F.col("_length_bits").bitwiseAND(_bit(length)) != 0)
-            .where(start + length <= F.length(spelled))
-            .withColumn("_piece", F.substring(spelled, start + 1, length))
-        )
-
-    def match(self, df: DataFrame, text: Column) -> DataFrame:
-        piece = F.col("_piece")
-        passes = F.col("_entry_bits").bitwiseAND(_signature(piece)) == _signature(piece)
-        # Keeping only the first occurrence gives one row per text and entry without an aggregation.
-        before = F.call_function("substring_index", text, piece.cast("string"), F.lit(1))
-        likely = (
-            self._possible_pieces(df, text)
-            .withColumn("_slot", self._slot(piece))
-            .join(self._entry_filter, "_slot")
-            .where(F.when(passes, F.octet_length(before) == F.col("_start")))
-            .withColumns({self._entry: piece.cast("string"), "_offset": F.length(before)})
-        )
-        return skew_join(likely, self._entries, [self._entry])
-
-    def groups(self, df: DataFrame, text: Column) -> DataFrame:
-        return _one_by_one(self.match(df, text), self._entries)
-
-
-def _anchor_width(length: Column) -> Column:
-    return F.coalesce(*(F.when(length >= width, width) for width in reversed(_ANCHOR_WIDTHS)))
+    joins = True
 
+    def __init__(self, entries: DataFrame, entry: str):
+        self._entry, self._entries = entry, written(entries)
+        self._filter = AnchorFilter(self._entries.select(entry))
 
-def _bit(number: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63))
+    def match(self, df: DataFrame, text: Sql) -> DataFrame:
+        likely = df.withColumn("_bits", self._filter.bits.scalar())
+        likely = likely.withColumn("_likely", F.expr(self._filter.likely_entries(text, "_bits"))).drop("_bits")
+        # Exploding a bare column makes Spark add a not-empty filter, which would search each text a second time.
+        pieces = likely.select("*", F.inline(F.array_compact("_likely")).alias(self._entry, "_offset")).drop("_likely")
+        return skew_join(pieces, self._entries, [self._entry])
 
+    def groups(self, df: DataFrame, text: Sql) -> DataFrame:
+        return _one_by_one(self.match(df, text), self._entries)
 
-def _signature(key: Column) -> Column:
-    """Three of a slot's 64 bits."""
-    first, second, third = (_bit(F.shiftright(F.hash(key), shift)) for shift in (0, 6, 12))
-    return first.bitwiseOR(second).bitwiseOR(third)
+    def subquery(self, text: Sql, columns: Sequence[str], name: str) -> Sql:
+        self._filter.bits.createOrReplaceTempView(f"{name}_bits")
+        self._entries.createOrReplaceTempView(f"{name}_entries")
+        given = f"SELECT {text} AS _text, (SELECT * FROM {name}_bits) AS _bits"
+        likely = f"SELECT {self._filter.likely_entries('_text', '_bits')} AS _likely FROM ({given})"
+        pieces = f"SELECT inline(array_compact(_likely)) AS (_piece, _offset) FROM ({likely})"
+        joined = f"({pieces}) JOIN {name}_entries ON _piece = {identifier(self._entry)}"
+        return f"SELECT {', '.join(map(identifier, columns))} FROM {joined}"

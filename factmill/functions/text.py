@@ -14,6 +14,10 @@ _WORD_CHARS = r"[\p{L}\p{M}\p{N}_]+"
 _LINK = rf"https?://{NO_SPACE}*"
 _WORD = rf"[@#]?{_WORD_CHARS}(?:(?:-|(?<=[0-9])[.,:](?=[0-9])){_WORD_CHARS})*+"
 _TOKEN = literal(rf"\G{SPACE}*({_LINK}|{_WORD}|{NO_SPACE})")
+_ABBREVIATION = rf"\p{{Lu}}\p{{L}}{{0,3}}\.(?={SPACE}+\p{{L}})"
+_ELIDED = r"(?:\p{L}['’](?=\p{L}{3}))?"
+_NAME_TOKEN = literal(rf"\G{SPACE}*({_LINK}|{_ABBREVIATION}|{_ELIDED}{_WORD}|{NO_SPACE})")
+_SYMBOL = literal(r"\A(?:https?://|#.|[\p{So}\p{Sk}\p{Cf}\p{M}\p{Pi}\p{Pf}\x22])")
 _SENTENCE = literal(rf"\G{SPACE}*+(?!\z)(?:[^.!?\n]+|[.!?](?!{SPACE}))*+[.!?]?")
 _LEADING_SPACE = literal(rf"\A{SPACE}*")
 _UP_TO_LAST_MARK = literal(rf"(?s)\A.*{NO_SPACE}")
@@ -26,14 +30,23 @@ def sentence_pieces(text: Sql) -> Sql:
     return f"regexp_extract_all({text}, {_SENTENCE}, 0)"
 
 
-def words(text: Sql) -> Sql:
-    """The words of a text's tokens. Links, @handles, #tags, hyphenated words and figures stay whole."""
-    return f"regexp_extract_all({text}, {_TOKEN}, 1)"
+def words(text: Sql, whole_names: bool = False) -> Sql:
+    """The words of a text's tokens. Links, @handles, #tags, hyphenated words and figures stay whole.
 
+    With ``whole_names``, so do names like O'Neil and, before another word, abbreviations like Dr. That is only of use
+    if the text is one sentence, from a splitter that does not cut at every stop.
+    """
+    return f"regexp_extract_all({text}, {_NAME_TOKEN if whole_names else _TOKEN}, 1)"
 
-def padded_words(text: Sql) -> Sql:
+
+def padded_words(text: Sql, whole_names: bool = False) -> Sql:
     """Like :func:`words`, each with the white space before it."""
-    return f"regexp_extract_all({text}, {_TOKEN}, 0)"
+    return f"regexp_extract_all({text}, {_NAME_TOKEN if whole_names else _TOKEN}, 0)"
+
+
+def is_symbol(word: Sql) -> Sql:
+    """Whether a token stands outside the grammar of its sentence: a link, a #tag, an emoji or a quotation mark."""
+    return f"{word} RLIKE {_SYMBOL}"
 
 
 def piece_offsets(pieces: Sql, start: Sql = "0") -> Sql:
@@ -41,9 +54,9 @@ def piece_offsets(pieces: Sql, start: Sql = "0") -> Sql:
     return scan(pieces, start, "{state} + length(item)")
 
 
-def token_borders(piece: Sql, start: Sql) -> Sql:
+def token_borders(piece: Sql, start: Sql, whole_names: bool = False) -> Sql:
     """For a piece of text at offset ``start``, an array whose element ``i + 1`` is where token ``i`` ends."""
-    return piece_offsets(padded_words(piece), start)
+    return piece_offsets(padded_words(piece, whole_names), start)
 
 
 def split_sentences(text: Sql) -> Sql:

@@ -1,37 +1,42 @@
 """Looking up every token of a row in a table, without taking the row apart where that can be avoided."""
 
 import json
+from collections.abc import Mapping
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
+from factmill.errors import InvalidCall
 from factmill.functions.arrays import each, let
-from factmill.functions.quoting import Sql
+from factmill.functions.quoting import Sql, literal
+from factmill.plans.key_store import KeyStore
 from factmill.plans.sizing import SizeLimit
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import new_folder
-from factmill.sources.files import in_task, qualified
 
 INLINE_LIMIT = SizeLimit(rows=100_000, bytes=4 * 2**20)
 
 _KEYS_PER_BUCKET = 3
 
 
-def _stored_values(keys: pa.Array, folder: str) -> pa.Array:
-    """Replace the keys in nested lists by their values. The stored table is scanned, and only their rows are kept."""
-    if pa.types.is_list(keys.type):
-        borders = np.cumsum([0, *keys.value_lengths().fill_null(0).to_numpy()])
-        return pa.ListArray.from_arrays(borders, _stored_values(keys.flatten(), folder), mask=keys.is_null())
-    file_system, path = in_task(folder)
-    rows = pq.read_table(path, filesystem=file_system, filters=pc.field("key").isin(keys.unique()), use_threads=False)
-    return rows["value"].take(pc.index_in(keys, rows["key"], skip_nulls=True)).combine_chunks()
+def _stored_values(keys: pa.Array, store: KeyStore) -> pa.Array:
+    """Replace the keys in nested lists by their values."""
+    if not pa.types.is_list(keys.type):
+        return store.get(keys)
+    borders = np.cumsum([0, *keys.value_lengths().fill_null(0).to_numpy()])
+    return pa.ListArray.from_arrays(borders, _stored_values(keys.flatten(), store), mask=keys.is_null())
+
+
+def _from_buckets(items: Sql, key: Sql, result: Sql) -> Sql:
+    served = let(key=key, value="try_element_at(_buckets[pmod(hash(key), size(_buckets))], key)", then=result)
+    return each(items, f"items -> {each('items', f'item -> {served}')}")
 
 
 class Lookup:
@@ -39,13 +44,14 @@ class Lookup:
 
     A table within ``limit`` becomes a constant of the plan, so rows are served where they are, without a shuffle.
     A larger table, whose ``content`` is None, is joined with the exploded keys. A stream could not put its rows
-    together again without state, so for a stream the table is stored, and each batch of rows reads its own keys.
+    together again without state, so for a stream the table becomes a :class:`KeyStore` that tasks read by key.
     """
 
     def __init__(self, table: DataFrame, limit: SizeLimit = INLINE_LIMIT):
         self._table = table.select("key", "value")
         self.content = limit.fetch(self._table.withColumn("hash", F.hash("key")))
-        self._buckets = None if self.content is None else self._as_constant(self.content)
+        self._buckets = None if self.content is None else self._as_json(self.content)
+        self._layout = f"array<map<string,{self._table.schema['value'].dataType.simpleString()}>>"
 
     def map(self, df: DataFrame, items: Sql, key: Sql, result: Sql, output: str) -> DataFrame:
         """Map an array of arrays into the column ``output``.
@@ -60,31 +66,35 @@ class Lookup:
             served = let(key=key, then=result)
             mapped = f"zip_with(_items, _found, (items, found) -> zip_with(items, found, (item, value) -> {served}))"
             return found.withColumn(output, F.expr(mapped)).drop("_items", "_found")
-        served = let(key=key, value="try_element_at(_buckets[pmod(hash(key), size(_buckets))], key)", then=result)
-        mapped = each(items, f"items -> {each('items', f'item -> {served}')}")
-        return df.withColumn("_buckets", self._buckets).withColumn(output, F.expr(mapped)).drop("_buckets")
+        constant, mapped = F.from_json(F.lit(self._buckets), self._layout), F.expr(_from_buckets(items, key, result))
+        return df.withColumn("_buckets", constant).withColumn(output, mapped).drop("_buckets")
+
+    def inlined(self, items: Sql, key: Sql, result: Sql) -> Sql:
+        """What :meth:`map` gives, as one expression that holds the table. That must be within the limit."""
+        if self._buckets is None:
+            raise InvalidCall("A word list is too large to be part of an expression; annotate the texts beforehand.")
+        constant = f"from_json({literal(self._buckets)}, {literal(self._layout)})"
+        return let(_buckets=constant, then=_from_buckets(items, key, result))
 
-    def _as_constant(self, table: pa.Table) -> Column:
+    def _as_json(self, table: pa.Table) -> str:
         """An array of small maps, addressed by hash: Spark searches a single map from end to end."""
         buckets = [{} for _ in range(table.num_rows // _KEYS_PER_BUCKET + 1)]
         for key, value, code in zip(*table.to_pydict().values()):
             buckets[code % len(buckets)][key] = value
-        layout = f"array<map<string,{self._table.schema['value'].dataType.simpleString()}>>"
-        return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), layout)
+        return json.dumps(buckets, separators=(",", ":"))
 
     @cached_property
-    def _folder(self) -> str:
+    def _store(self) -> Broadcast:
+        # A worker keeps a broadcast value from task to task, and with it the blocks that the store has read.
         spark = self._table.sparkSession
-        folder = qualified(spark, new_folder(spark, "lookup"))
-        self._table.write.parquet(folder)
-        return folder
+        return spark.sparkContext.broadcast(KeyStore.write(self._table, new_folder(spark, "lookup")))
 
     def _found_in_store(self, df: DataFrame, keys: Column) -> DataFrame:
-        folder, layout = self._folder, ArrayType(ArrayType(self._table.schema.toNullable()["value"].dataType))
+        store, layout = self._store, ArrayType(ArrayType(self._table.schema.toNullable()["value"].dataType))
 
         @F.arrow_udf(layout)
         def look_up(keys: pa.Array) -> pa.Array:
-            return _stored_values(keys, folder).cast(to_arrow_type(layout))
+            return _stored_values(keys, store.value).cast(to_arrow_type(layout))
 
         # A generator of one row keeps the nested lambdas out of the Python call, where Spark cannot plan them.
         return df.withColumn("_found", F.explode(F.array(keys))).withColumn("_found", look_up("_found"))
@@ -112,3 +122,30 @@ class Lookup:
             .agg(in_order("outer").alias("_found"))
         )
         return skew_join(rows, values, ["_digest"], "left").drop("_keys", "_digest")
+
+
+class LookedUp(NamedTuple):
+    """A call of :meth:`Lookup.map` that is yet to be made."""
+
+    table: Lookup
+    items: Sql
+    key: Sql
+    result: Sql
+
+
+Recipe = Mapping[str, Sql | LookedUp]
+"""Named values, each of which may use those before it. The last one is the result."""
+
+
+def with_result(df: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add the result of a recipe as a column of its name."""
+    for name, step in recipe.items():
+        df = step.table.map(df, *step[1:], name) if isinstance(step, LookedUp) else df.withColumn(name, F.expr(step))
+    return df.drop(*list(recipe)[:-1])
+
+
+def as_expression(recipe: Recipe) -> Sql:
+    """The result of a recipe whose tables are all within their limits."""
+    values = {name: one.table.inlined(*one[1:]) if isinstance(one, LookedUp) else one for name, one in recipe.items()}
+    result = values.popitem()[1]
+    return let(**values, then=result)
