@@ -15,12 +15,13 @@ from factmill.annotation.flat import rows_per_sentence, token_rows
 from factmill.learning import baseline
 from factmill.learning.annotator import LearnedAnnotator, train_annotator
 from factmill.learning.likeness import relation_groups, similar_names
-from factmill.learning.parser import ArgumentParser
-from factmill.learning.scoring import triple_scores
+from factmill.learning.parser import DependencyParser
+from factmill.learning.scoring import edge_scores, scores_by_relation, triple_scores
 from factmill.learning.splitter import SentenceSplitter
 from factmill.learning.taggers import EntityTagger, Lemmatizer, PosTagger, TokenTagger
-from factmill.model import ENTITY_TYPES, Layer
+from factmill.model import ARGUMENT_RELATIONS, ENTITY_TYPES, Layer
 from factmill.operators.entities import EntityExtractor
+from factmill.operators.graph_pattern import GraphPatternExtractor
 from factmill.operators.relations import TRIPLE, VerbRelationExtractor
 from factmill.plans.concurrency import in_parallel
 from factmill.plans.skew import first_copies
@@ -79,9 +80,9 @@ def learned_sentence_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_argument_parser(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted subject and object edges of every sentence."""
     tags = Layer.LEMMAS | Layer.ENTITIES
-    parser = _trained(spark, data_dir, ArgumentParser, tags | Layer.EDGES)
+    parser = _trained(spark, data_dir, DependencyParser, tags | Layer.EDGES)
     parsed = parser.parse(_marked_articles(spark, data_dir, tags))
-    edges = rows_per_sentence(parsed, "edges", "article_id", "held_out")
+    edges = rows_per_sentence(parsed, "edges", "article_id", "held_out").where(F.col("reln").isin(*ARGUMENT_RELATIONS))
     return edges.select("article_id", "sentence_idx", "gov", "dep", "reln", "held_out")
 
 
@@ -91,6 +92,11 @@ def _learned_annotator(spark: SparkSession, data_dir: str, layers: Layer) -> Lea
     return LearnedAnnotator(spark, folder)
 
 
+def _labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled, posts = (read_table(spark, data_dir, name) for name in ("labelled_posts", "posts"))
+    return labelled.join(posts, ["post_id", "text"], "left_semi")
+
+
 def stream_learned_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity tokens of each post in the stream, by a model trained on all parsed articles."""
     annotator = _learned_annotator(spark, data_dir, Layer.ENTITIES)
@@ -111,12 +117,33 @@ def stream_learned_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     job = start_extraction(stream_table(spark, data_dir, "posts"), call, folder, annotations=annotator).wait()
     triples = job.read("learned_relations").select("post_id", "username", "text", "lemma", *TRIPLE)
 
-    labelled, posts = (read_table(spark, data_dir, name) for name in ("labelled_posts", "posts"))
-    scores = triple_scores(triples, labelled.join(posts, ["post_id", "text"], "left_semi"), verbs)
+    scores = triple_scores(triples, _labelled_posts(spark, data_dir), verbs)
     _LOG.info("On the labelled posts: %s", stored(scores, f"{folder}/scores").first().asDict())
     return triples
 
 
+def stream_full_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edge of the dependency graphs that trained models give the post stream, from sentence splitting on.
+
+    Its scores on the hand-labelled posts are logged, and stored as ``scores`` and ``scores_by_relation``.
+    """
+    articles = read_articles(spark, data_dir, Layer.ALL)
+    models, folder = new_folder(spark, "models"), new_folder(spark, "extraction")
+    splitter = f"{models}/sentences"
+    in_parallel(spark, lambda: train_annotator(articles, models), lambda: SentenceSplitter.train(articles, splitter))
+    annotator = LearnedAnnotator(spark, models, SentenceSplitter(spark, splitter))
+
+    call = GraphPatternExtractor("{}=governor >/.*/=reln {}=dependent", details=["governor_begin", "dependent_begin"])
+    posts = stream_table(spark, data_dir, "posts").select("post_id", "text")
+    job = start_extraction(posts, {"parsed_edges": call}, folder, annotations=annotator, omit=["text"]).wait()
+    edges = job.read("parsed_edges").selectExpr(
+        "post_id", "governor", "reln", "dependent", "governor_begin AS gov_begin", "dependent_begin AS dep_begin"
+    )
+    by_relation = stored(scores_by_relation(edges, _labelled_posts(spark, data_dir)), f"{folder}/scores_by_relation")
+    _LOG.info("On the labelled posts: %s", stored(edge_scores(by_relation), f"{folder}/scores").first().asDict())
+    return edges
+
+
 def stream_user_model_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of persons in the post stream, by a tagger that is saved beforehand and plugged in as user code."""
     folder = files.qualified(spark, new_folder(spark, "user-model"))

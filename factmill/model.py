@@ -8,6 +8,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 ENTITY_TYPES = ("PERSON", "LOCATION", "ORGANIZATION", "MONEY", "PERCENT", "DATE", "TIME")
 NAME_TYPES = ENTITY_TYPES[:3]
 NO_ENTITY = "O"
+# The part of speech of what is not a word of the sentence, such as a link or an emoji.
+SYMBOL = "SYM"
 
 # Dependency relations that lead from a verb to who acts, and to what is acted on.
 SUBJECT_RELATIONS = ("nsubj", "agent", "xsubj")
