@@ -6,6 +6,7 @@ nothing. No file is ever overwritten or removed; :meth:`Table.obsolete_folders`
 A table has one writer at a time, and one that a stream numbers by its batches has no other.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
 from datetime import date
@@ -30,6 +31,8 @@ class Commit(NamedTuple):
 class Table:
     """A table that is appended to or replaced whole."""
 
+    _snapshots_are_whole = True
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: str | None = None
     ):
@@ -38,10 +41,11 @@ class Table:
         self.partition_by = partition_by
         self._schema = schema
 
-    def commits(self) -> list[Commit]:
-        """The complete commits, oldest first."""
-        found = {}
-        for marker in files.glob(self.spark, f"{self.path}/commit=*/_SUCCESS"):
+    def commits(self, first: int = 0, kind: str = "*") -> list[Commit]:
+        """The complete commits from number ``first`` on, oldest first. The folders of others are not looked into."""
+        digits, found = f"{first:010d}", {}
+        later = (f"{digits[:k]}[{int(digit) + 1}-9]*" for k, digit in enumerate(digits) if digit != "9")
+        for marker in files.glob(self.spark, f"{self.path}/commit={{{','.join([digits, *later])}}}-{kind}-*/_SUCCESS"):
             folder = marker.rpartition("/")[0]
             number, kind, _ = folder.rpartition("=")[2].split("-")
             if kind == _SNAPSHOT or int(number) not in found:
@@ -51,7 +55,7 @@ class Table:
     @property
     def version(self) -> int:
         """The number of the newest commit, -1 before the first."""
-        return max((commit.number for commit in self.commits()), default=-1)
+        return max((commit.number for commit in self._commits_in_force()), default=-1)
 
     def has_commit(self, number: int) -> bool:
         """Whether the commit with this number is complete."""
@@ -70,15 +74,14 @@ class Table:
 
         It takes the number of the last of them, and their folders become obsolete.
         """
-        earlier = self.commits()[:-1]
+        earlier = self._commits_in_force()[:-1]
         if len(self._current_folders(earlier)) > 1:
             rows = self._load(self._current_folders(earlier))
             self._write(rows.hint("rebalance"), self._folder_for(earlier[-1].number, _SNAPSHOT))
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the table, or those of the commits from ``first`` to ``last``."""
-        commits = [one for one in self.commits() if one.number >= first and (last is None or one.number <= last)]
-        return self._load(self._current_folders(commits))
+        return self._load(self._current_folders(self._commits_in_force(max(first, 0), last)))
 
     def read_partition(self, value: str | int) -> DataFrame:
         """The rows of one partition. Outputs that must change together are kept as partitions of one table."""
@@ -97,6 +100,13 @@ class Table:
             if not any(needed.startswith(folder) for needed in current)
         ]
 
+    def _commits_in_force(self, first: int = 0, last: int | None = None) -> list[Commit]:
+        """The commits in a range, without those that a snapshot in it has made obsolete."""
+        last = math.inf if last is None else last
+        if self._snapshots_are_whole:
+            first = max([first, *(one.number for one in self.commits(first, _SNAPSHOT) if one.number <= last)])
+        return [one for one in self.commits(first) if one.number <= last]
+
     def _current_folders(self, commits: Sequence[Commit]) -> list[str]:
         start = max((k for k, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
         return [commit.folder for commit in commits[start:]]
@@ -131,6 +141,8 @@ class Table:
 class PartitionedTable(Table):
     """A table whose partitions are replaced whole or appended to; all partitions of one write change together."""
 
+    _snapshots_are_whole = False
+
     def __init__(self, spark: SparkSession, path: str, partition_by: str, schema: StructType | None = None):
         super().__init__(spark, path, schema, partition_by)
 
@@ -150,6 +162,10 @@ class PartitionedTable(Table):
         appended = [folder for folder in folders if f"-{_CHANGES}-" in folder.split("/")[-2]]
         return self._load(sorted({*folders} - {*appended})), self._load(appended) if appended else None
 
+    def read_files(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's files, each named by its path from the table's folder."""
+        return self._load([f"{self.path}/{name}" for name in names]) if names else self.read().limit(0)
+
     def _current_folders(self, commits: Sequence[Commit]) -> list[str]:
         kinds, current = {commit.folder: commit.kind for commit in commits}, {}
         for folder in files.glob(self.spark, f"{self.path}/commit=*/{self.partition_by}=*"):
@@ -185,7 +201,7 @@ class KeyedTable(Table):
 
         Returns False, writing nothing, if commit ``number`` exists.
         """
-        commits = self.commits()
+        commits = self._commits_in_force()
         if number is None:
             number = commits[-1].number + 1 if commits else 0
         changes = rows.withColumn("_deleted", F.lit(False))
