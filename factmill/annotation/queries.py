@@ -1,5 +1,8 @@
 """Ready-made annotation jobs."""
 
+import logging
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from factmill.annotation.flat import rows_per_sentence, token_rows
 from factmill.annotation.gazetteer import Gazetteer
 from factmill.annotation.imported import FAULTS, import_annotations
 from factmill.annotation.lexicon import Lexicon
+from factmill.annotation.search import SearchableStore, SearchResult
 from factmill.annotation.spans import name_span_rows, numeric_span_rows
 from factmill.annotation.store import AnnotationStore
 from factmill.annotation.views import publish_flat_tables, verb_argument_profile
@@ -17,9 +21,16 @@ from factmill.functions.arrays import each, length
 from factmill.functions.quoting import struct
 from factmill.functions.text import split_sentences
 from factmill.model import Layer
+from factmill.operators.graph_pattern import GraphPatternExtractor
+from factmill.operators.relations import VerbRelationExtractor
+from factmill.operators.token_pattern import TokenPatternExtractor
+from factmill.plans.concurrency import in_parallel
 from factmill.plans.sizing import spread
 from factmill.plans.workspace import new_folder
 from factmill.sources.inputs import read_articles, read_documents, read_post_texts, read_table, table_path
+from factmill.sources.outputs import stored
+
+_LOG = logging.getLogger(__name__)
 
 _N_EDGES = f"{length('flatten(sentences.edges)')} AS n_edges"
 _TAGGED = (
@@ -85,6 +96,47 @@ def annotation_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().selectExpr("post_id", "revision_id", "text", _N_EDGES, _TAGGED)
 
 
+def _rarest_verb(annotated: DataFrame) -> str | None:
+    """The lemma that is a verb in the fewest posts, the smallest if several are."""
+    verbs = token_rows(annotated, "post_id").where("startswith(pos, 'VB')").select("lemma", "post_id").distinct()
+    rarest = verbs.groupBy("lemma").count().orderBy("count", "lemma").first()
+    return rarest and rarest.lemma
+
+
+def annotation_store_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three selective searches of the store, before and after revisions are merged, reading only files that may match.
+
+    How many files each search read is logged, and stored as ``searches`` beside the posts.
+    """
+    folder = new_folder(spark, "annotations")
+    store = SearchableStore(spark, folder, rule_annotator(spark, data_dir))
+    store.build(read_table(spark, data_dir, "posts"))
+    calls = {
+        "evacuations": GraphPatternExtractor("{lemma:evacuate} >/dobj/ {}=place ?>/nsubj/ {ner:PERSON}=leader"),
+        "rents": TokenPatternExtractor("[lemma:rent] []* [lemma:by] ([ner:PERCENT]+)"),
+    }
+    if (verb := _rarest_verb(store.read())) is not None:
+        calls["rare_verb"] = VerbRelationExtractor.of_any_lemma(verb)
+
+    def search_all(phase: str) -> dict[tuple[str, str], SearchResult]:
+        results = in_parallel(spark, *(partial(store.search, call) for call in calls.values()))
+        return {(phase, name): result for name, result in zip(calls, results)}
+
+    results = search_all("before")
+    store.merge(read_table(spark, data_dir, "post_revisions"))
+    results |= search_all("after")
+
+    reads = [(*search, result.files_read, result.files_stored) for search, result in results.items()]
+    layout = "phase string, search_name string, files_read long, files_stored long"
+    stored(spark.createDataFrame(reads, layout).coalesce(1), f"{folder}/searches")
+    _LOG.info("Files read and stored, by phase and search: %s", reads)
+    found = (
+        result.matches.select(F.lit(phase), F.lit(name), "post_id", F.array(*calls[name].columns))
+        for (phase, name), result in results.items()
+    )
+    return reduce(DataFrame.union, found).toDF("phase", "search_name", "post_id", "result_values")
+
+
 def imported_annotation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the outside parser's articles, store the sound ones, quarantine the rest and list the faults of each."""
     delivered = spread(spark.read.parquet(table_path(data_dir, "parsed_articles")))

@@ -43,6 +43,11 @@ class Data:
                 connection.read_parquet(table_path(self.folder, name)).create_view(name)
             return connection.sql(statement).to_arrow_table()
 
+    def matches(self, call, text):
+        """The result values of each match that a call, its extractor and constants, has in a raw text."""
+        rule = {"extractor": call[0], "args": [{"val": value} for value in (*call[1:], "text")]}
+        return brute_force.rule_matches(rule, text, self.annotator.annotate(text), self.dictionaries)
+
     @cached_property
     def annotator(self):
         return brute_force.Annotator(self["gazetteer"], self["lexicon"])
