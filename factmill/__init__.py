@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 
 from factmill.annotation.annotator import Annotator, RuleAnnotator
 from factmill.annotation.external import ExternalAnnotator
+from factmill.annotation.search import SearchableStore
 from factmill.annotation.store import AnnotationStore
 from factmill.errors import InvalidCall
 from factmill.learning.annotator import LearnedAnnotator, train_annotator
@@ -13,10 +14,13 @@ from factmill.model import ENTITY_TYPES, Layer
 from factmill.operators.dictionary import DictionaryExtractor
 from factmill.operators.entities import EntityExtractor
 from factmill.operators.graph_pattern import GraphPatternExtractor
+from factmill.operators.graph_tables import match_flat_tables
 from factmill.operators.relations import RelationPatternExtractor, VerbRelationExtractor
 from factmill.operators.token_pattern import TokenPatternExtractor
 from factmill.session import get_session
 from factmill.sources.inputs import read_stream
+from factmill.sql.functions import create_table_function
+from factmill.sql.statements import ExtractionSql
 from factmill.streaming.extraction import start_extraction
 
 __all__ = [
@@ -26,15 +30,19 @@ __all__ = [
     "DictionaryExtractor",
     "EntityExtractor",
     "ExternalAnnotator",
+    "ExtractionSql",
     "GraphPatternExtractor",
     "InvalidCall",
     "Layer",
     "LearnedAnnotator",
     "RelationPatternExtractor",
     "RuleAnnotator",
+    "SearchableStore",
     "TokenPatternExtractor",
     "VerbRelationExtractor",
+    "create_table_function",
     "get_session",
+    "match_flat_tables",
     "read_stream",
     "start_extraction",
     "train_annotator",

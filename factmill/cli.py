@@ -1,8 +1,9 @@
-"""The command line: run one extraction call or a table of rules, and train models."""
+"""The command line: run one extraction call, SQL statements or a table of rules, and train models."""
 
 import argparse
 import pkgutil
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from factmill.session import get_session
 from factmill.sources.inputs import read_stream
 from factmill.sources.outputs import Table
 from factmill.sources.xml_dictionaries import read_xml_files
+from factmill.sql.statements import ExtractionSql
 from factmill.streaming.extraction import start_extraction
 
 
@@ -56,6 +58,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     _add_extract(commands)
 
+    sql = commands.add_parser("sql", help="run SQL statements that call extractors on a stream")
+    sql.add_argument("statements", nargs="+", type=Path, help="files of one statement each, named like its output")
+    sql.add_argument("--input", required=True, help="folder that the texts arrive in")
+    sql.add_argument("--format", default="parquet", help="its format, such as parquet, json or csv")
+    sql.add_argument("--schema", required=True, help="its columns, such as 'username string, text string'")
+    sql.add_argument("--view", default="texts", help="the name under which the statements see it")
+    sql.add_argument("--output", required=True, help="folder for the output tables and their progress")
+    sql.add_argument("--interval", help="keep the stream running, with a batch every '10 seconds', say")
+    sql.add_argument("--gazetteer", help="Parquet table of names for the rule-based annotator")
+    sql.add_argument("--lexicon", help="Parquet table of word forms for the rule-based annotator")
+    sql.set_defaults(run=_run_sql)
+
     rules = commands.add_parser("rules", help="run every valid rule of a table over annotated texts")
     rules.add_argument("--rules", required=True, help="Parquet table of rules")
     rules.add_argument("--dictionaries", required=True, help="folder of the XML dictionaries that rules name")
@@ -77,7 +91,8 @@ def _extractor(spark: SparkSession, args: argparse.Namespace) -> Extractor:
     if args.extractor == "dictionary":
         unconditional = args.single_entry_unconditional
         return DictionaryExtractor.from_xml(spark, args.type, args.file_name, single_entry_unconditional=unconditional)
-    return annotation_extractor(args.extractor, [getattr(args, name) for name, _ in SIGNATURES[args.extractor]])
+    values = [getattr(args, name) for name, _ in SIGNATURES[args.extractor]]
+    return annotation_extractor(args.extractor, values, basic=False)
 
 
 def _annotations(spark: SparkSession, args: argparse.Namespace, texts: DataFrame) -> Annotations:
@@ -89,6 +104,10 @@ def _annotations(spark: SparkSession, args: argparse.Namespace, texts: DataFrame
         return annotator
     if "sentences" in texts.columns and not (args.gazetteer or args.lexicon):
         return "sentences"
+    return _rule_annotator(spark, args)
+
+
+def _rule_annotator(spark: SparkSession, args: argparse.Namespace) -> RuleAnnotator:
     return RuleAnnotator(*(path and spark.read.parquet(path) for path in (args.gazetteer, args.lexicon)))
 
 
@@ -107,6 +126,12 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
             raise InvalidCall(f"The table {table.path} exists already.")
 
 
+def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    inputs = {args.view: read_stream(spark, args.input, args.schema, args.format)}
+    statements = {file.stem: file.read_text(encoding="utf-8") for file in args.statements}
+    ExtractionSql(spark, _rule_annotator(spark, args)).start(inputs, statements, args.output, args.interval).wait()
+
+
 def _run_rules(spark: SparkSession, args: argparse.Namespace) -> None:
     rules, xml_files = spark.read.parquet(args.rules), read_xml_files(spark, args.dictionaries)
     outputs = run_rules(rules, xml_files, args.input, args.output, args.omit)

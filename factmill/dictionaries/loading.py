@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from factmill.plans.concurrency import in_parallel
-from factmill.plans.workspace import checkpoint
+from factmill.plans.workspace import written
 from factmill.sources.outputs import stored
 from factmill.sources.xml_dictionaries import listed_entries, parse_files, read_xml_files, rejected_files
 
@@ -15,7 +15,7 @@ def load_xml_folder(spark: SparkSession, xml_folder: str, output_folder: str) ->
 
 def load_xml_files(xml_files: DataFrame, output_folder: str) -> tuple[DataFrame, DataFrame]:
     """Write and return two tables: ``entries`` of all usable files, and ``rejected_files`` with their problems."""
-    parsed = checkpoint(parse_files(xml_files))
+    parsed = written(parse_files(xml_files))
     entries, rejected = in_parallel(
         xml_files.sparkSession,
         lambda: stored(listed_entries(parsed), f"{output_folder}/entries"),

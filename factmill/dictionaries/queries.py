@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from factmill.dictionaries import reports
 from factmill.dictionaries.bootstrap import bootstrap
-from factmill.dictionaries.edits import DictionaryStore, terms_after
+from factmill.dictionaries.edits import DictionaryStore, apply_edits, terms_after
 from factmill.dictionaries.match_table import MatchTable
+from factmill.dictionaries.publishing import publish_xml
 from factmill.dictionaries.similarity import similar_entries
 from factmill.dictionaries.spelling import misspellings
 from factmill.dictionaries.terms import terms
 from factmill.model import Layer
 from factmill.plans.workspace import new_folder
 from factmill.sources.inputs import read_articles, read_table
-from factmill.sources.xml_dictionaries import audit_files
+from factmill.sources.outputs import stored
+from factmill.sources.xml_dictionaries import audit_files, load_entries, read_xml_files
 
 
 def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,14 @@ def dictionary_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.entries()
 
 
+def dictionary_xml_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the edited dictionary as one XML file per type, and load these files back."""
+    lists, _ = apply_edits(_dictionary(spark, data_dir), read_table(spark, data_dir, "dictionary_edits"))
+    folder = new_folder(spark, "published")
+    stored(publish_xml(lists, f"{folder}/xml"), f"{folder}/set_aside")
+    return load_entries(read_xml_files(spark, f"{folder}/xml")).withColumn("entry_pos", F.col("entry_pos").cast("long"))
+
+
 def dictionary_match_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dictionary's matches, update them for the edits and tell which were kept, inserted and deleted."""
     posts, dictionary = read_table(spark, data_dir, "posts"), _dictionary(spark, data_dir)

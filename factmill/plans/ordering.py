@@ -36,11 +36,16 @@ def with_totals_before(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
     Keys and summed values must not be null, and ``order`` must leave no ties. Without keys all rows are one group.
     """
-    blocks = in_blocks(df, keys, order)
+    return totals_before(in_blocks(df, keys, order), keys, order, **sums)
+
+
+def totals_before(blocks: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **sums: Column) -> DataFrame:
+    """Like :func:`with_totals_before`, for rows that have a ``BLOCK`` of bounded size already. They are read twice."""
     per_block = blocks.groupBy(*keys, BLOCK).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
     inherited = {name: F.coalesce(F.sum(name).over(earlier_blocks(keys)), F.lit(0)) for name in sums}
     totals = {name: F.col(name) + F.sum(value).over(within_block(keys, order)) - value for name, value in sums.items()}
-    return blocks.join(per_block.withColumns(inherited), [*keys, BLOCK]).withColumns(totals).select(*df.columns, *sums)
+    joined = blocks.join(per_block.withColumns(inherited), [*keys, BLOCK])
+    return joined.withColumns(totals).select(*blocks.drop(BLOCK).columns, *sums)
 
 
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from factmill.functions.quoting import identifier, literal, struct
 from factmill.plans.sizing import SizeLimit
 from factmill.plans.workspace import checkpoint
 from factmill.rules.validation import TEXT_COLUMN, annotation_extractor
-from factmill.sources.xml_dictionaries import listed_entries, parse_files
+from factmill.sources.xml_dictionaries import load_entries
 
 _LOG = logging.getLogger(__name__)
 
@@ -83,7 +83,7 @@ def _dictionary_matches(texts: DataFrame, rules: Sequence[Rule], xml_files: Data
     )
     readers = f"filter(array({', '.join(calls)}), call -> call.type = entity AND call.file = file_name).rule_id"
     used_files = xml_files.where(F.col("file_name").isin([rule.values[1] for rule in rules]))
-    entries = checkpoint(listed_entries(parse_files(used_files)).selectExpr(f"explode({readers}) AS rule_id", "entry"))
+    entries = checkpoint(load_entries(used_files).selectExpr(f"explode({readers}) AS rule_id", "entry"))
 
     single = entries.groupBy("rule_id").agg(F.count("*").alias("n"), F.min("entry")).where("n = 1").collect()
     searched = entries.where(~F.col("rule_id").isin([row.rule_id for row in single]))

@@ -18,7 +18,7 @@ from factmill.operators.graph_pattern import GraphPatternExtractor
 from factmill.operators.patterns import GraphPattern, TokenPattern
 from factmill.operators.relations import RelationPatternExtractor, VerbRelationExtractor
 from factmill.operators.token_pattern import TokenPatternExtractor
-from factmill.sources.xml_dictionaries import parse_files
+from factmill.sources.xml_dictionaries import file_statuses, parse_files
 
 TEXT_COLUMN = "text"
 
@@ -41,11 +41,12 @@ _ONE_ARGUMENT = {
 }
 
 
-def annotation_extractor(extractor: str, values: Sequence[str]) -> AnnotationExtractor:
-    """The extractor that a rule of any kind but 'dictionary' stands for."""
+def annotation_extractor(extractor: str, values: Sequence[str], basic: bool = True) -> AnnotationExtractor:
+    """The extractor that a call of any kind but 'dictionary' stands for. A rule keeps to the ``basic`` syntax."""
     if extractor == "entity":
         return EntityExtractor(values[0], values[1] == "true", join="first_last")
-    return _ONE_ARGUMENT[extractor](values[0])
+    argument = _PATTERN_TYPES[extractor].parse(values[0], basic) if extractor in _PATTERN_TYPES else values[0]
+    return _ONE_ARGUMENT[extractor](argument)
 
 
 def _signature_fault(extractor: str | None, args: list[dict | None]) -> tuple[str, str] | None:
@@ -86,7 +87,7 @@ def validate_rules(rules: DataFrame, xml_files: DataFrame) -> DataFrame:
     check = row_wise(
         _check_call, "struct<status:string,message:string,columns:array<string>,file_name:string,regexes:array<string>>"
     )
-    problems = parse_files(xml_files).select("file_name", "problem", F.lit(True).alias("uploaded"))
+    problems = file_statuses(parse_files(xml_files)).withColumn("uploaded", F.lit(True))
     # Expressions are compiled by the engine that will run them; Python's own reads a different dialect.
     broken = "get(filter(regexes, regex -> try_reflect('java.util.regex.Pattern', 'compile', regex) IS NULL), 0)"
     checked = (

@@ -1,7 +1,7 @@
-"""Reading every file of a folder whole.
+"""Listing every file of a folder.
 
 Spark's file sources pass over empty files and over names that begin with ``_`` or ``.``, and list on one machine. Here
-tasks list the folders, level by level, and tasks read the files.
+tasks list the folders, level by level.
 """
 
 import math
@@ -10,21 +10,20 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factmill.plans.sizing import SMALLEST_SPLIT
 from factmill.plans.workspace import written
 from factmill.sources.files import in_task, qualified
 
-# What Hadoop writes beside the files of a job.
-_BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc")
-_FILES_PER_TASK, _BATCH_BYTES = 256, 8 * 2**20
-_LISTING = pa.schema({"name": pa.string(), "is_folder": pa.bool_()})
-_CONTENTS = pa.schema({"name": pa.string(), "content": pa.binary()})
+UNFINISHED = "._COPYING_"
+"""What Hadoop's tools, and this library, append to the name of a file while they write it."""
 
-
-def _one_row(spark: SparkSession, name: Column) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(name.alias("name"))
+# What Hadoop writes beside the files of a job, and files that are not complete yet.
+_BOOKKEEPING = re.compile(rf"_SUCCESS|\..*\.crc|.*{re.escape(UNFINISHED)}")
+_FILES_PER_TASK = 256
+_LISTING = pa.schema({"name": pa.string(), "is_folder": pa.bool_(), "bytes": pa.int64()})
 
 
 def _children(root: str, folders: DataFrame) -> DataFrame:
@@ -32,45 +31,26 @@ def _children(root: str, folders: DataFrame) -> DataFrame:
         file_system, base = in_task(root)
         for folder in (name for batch in batches for name in batch["name"].to_pylist()):
             children = [
-                {"name": f"{folder}/{one.base_name}".lstrip("/"), "is_folder": one.type == fs.FileType.Directory}
+                (f"{folder}/{one.base_name}".lstrip("/"), one.type == fs.FileType.Directory, one.size)
                 for one in file_system.get_file_info(fs.FileSelector(f"{base}/{folder}"))
                 if not _BOOKKEEPING.fullmatch(one.base_name)
             ]
-            yield pa.RecordBatch.from_pylist(children, _LISTING)
-
-    return written(folders.mapInArrow(list_folders, "name string, is_folder boolean"))
-
+            yield pa.RecordBatch.from_struct_array(pa.array(children, pa.struct(_LISTING)))
 
-def _contents(root: str, names: DataFrame) -> DataFrame:
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (file_system, base), rows, size = in_task(root), [], 0
-        for name in (name for batch in batches for name in batch["name"].to_pylist()):
-            try:
-                with file_system.open_input_file(f"{base}/{name}") as file:
-                    content = file.read()
-            except (FileNotFoundError, PermissionError):
-                content = None
-            rows.append({"name": name, "content": content})
-            if (size := size + len(content or b"")) >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
-                rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
+    return written(folders.mapInArrow(list_folders, "name string, is_folder boolean, bytes long"))
 
-    return names.mapInArrow(read_files, "name string, content binary")
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file in or below a folder: its ``name``, the path from there, and its whole ``path``.
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file in or below a folder: its ``name``, the path from there, and its ``content``, null if unreadable."""
+    The rows are dealt out to as many tasks as it takes to read the files.
+    """
     root = qualified(spark, folder)
-    found = level = _children(root, _one_row(spark, F.lit("")))
+    found = level = _children(root, spark.range(1, numPartitions=1).select(F.lit("").alias("name")))
     while not (deeper := level.where("is_folder")).isEmpty():
         level = _children(root, deeper.repartition(spark.sparkContext.defaultParallelism))
         found = found.union(level)
     names = found.where("NOT is_folder")
-    return _contents(root, names.repartition(max(math.ceil(names.count() / _FILES_PER_TASK), 1)))
-
-
-def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """One file in the layout of :func:`read_folder`."""
-    root, _, name = qualified(spark, path).rpartition("/")
-    return _contents(root, _one_row(spark, F.lit(name)))
+    count, size = names.agg(F.count("*"), F.sum("bytes")).first()
+    tasks = max(math.ceil(count / _FILES_PER_TASK), min(count, math.ceil((size or 0) / SMALLEST_SPLIT)), 1)
+    return names.select("name", F.concat(F.lit(f"{root}/"), "name").alias("path")).repartition(tasks)

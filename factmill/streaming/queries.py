@@ -1,5 +1,6 @@
 """Ready-made stream jobs. Each reads all input there is, into a new output folder, and returns its final output."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -8,24 +9,30 @@ from pyspark.sql import functions as F
 
 from factmill.analytics.money import DONATION_PATTERN
 from factmill.annotation.queries import rule_annotator
+from factmill.errors import BadDictionary
 from factmill.functions.times import utc_date
 from factmill.model import Layer
 from factmill.operators.base import Extractor
 from factmill.operators.dictionary import DictionaryExtractor
 from factmill.operators.entities import EntityExtractor
 from factmill.operators.graph_pattern import GraphPatternExtractor
+from factmill.operators.queries import ACTION_PATTERN
 from factmill.operators.relations import RelationPatternExtractor, VerbRelationExtractor
 from factmill.operators.token_pattern import TokenPatternExtractor
 from factmill.plans.workspace import new_folder
 from factmill.sources.feed import MESSAGE_FIELDS
 from factmill.sources.inputs import article_schema, read_stream, read_table, stream_table, table_path
-from factmill.sources.xml_dictionaries import listed_entries, parse_files
+from factmill.sources.xml_dictionaries import load_entries
+from factmill.sql.statements import ExtractionSql
 from factmill.streaming import counters, joins
 from factmill.streaming.extraction import start_extraction
 from factmill.streaming.feed import start_feed_ingest
 from factmill.streaming.job import StreamJob
 
+_LOG = logging.getLogger(__name__)
+
 MAIN_DICTIONARY = "main.xml"
+DEATH_PATTERN = "{lemma:die} >/.*subj|num.*/=reln {}=diedsubject"
 
 # The standing extraction calls on the post stream, under the names of their outputs.
 STANDING_CALLS = {
@@ -37,10 +44,20 @@ STANDING_CALLS = {
         "{lemma:donate}=verb ?>/nsubj|agent|xsubj|NNP/ {}=subject >/dobj|iobj|nsubjpass/ {}=object"
     ),
     "stream_relations_by_verb": VerbRelationExtractor("say"),
-    "stream_graph_pattern": GraphPatternExtractor("{lemma:die} >/.*subj|num.*/=reln {}=diedsubject"),
+    "stream_graph_pattern": GraphPatternExtractor(DEATH_PATTERN),
     "stream_token_pattern": TokenPatternExtractor(DONATION_PATTERN),
 }
 
+# The constant arguments with which SQL statements call each extractor on the post stream.
+_SQL_ARGUMENTS = {
+    "entity": "'PERSON', TRUE",
+    "dictionary": f"'PERSON', '{MAIN_DICTIONARY}'",
+    "relation_verb": "'say'",
+    "relation_pattern": f"'{ACTION_PATTERN}'",
+    "graph_pattern": f"'{DEATH_PATTERN}'",
+    "token_pattern": f"'{DONATION_PATTERN}'",
+}
+
 
 def listed_places_call(dictionary: DataFrame) -> DictionaryExtractor:
     """The standing call for the places of an XML dictionary."""
@@ -89,10 +106,36 @@ def stream_token_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return _standing_output(spark, data_dir, "stream_token_pattern")
 
 
+def stream_sql_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call each of the six extractors from a SQL statement on the post stream, and list the values of all matches.
+
+    If the main dictionary is missing or cannot be used, its call is refused and the others run.
+    """
+    sql = ExtractionSql(spark, rule_annotator(spark, data_dir), read_table(spark, data_dir, "dictionary_files"))
+    statements = {
+        f"{name}_matches": f"SELECT * FROM post_stream, LATERAL {name}({arguments}, text)"
+        for name, arguments in _SQL_ARGUMENTS.items()
+    }
+    try:
+        sql.function("dictionary", "PERSON", MAIN_DICTIONARY)
+    except BadDictionary as refusal:
+        _LOG.warning("The dictionary call is left out: %s", refusal)
+        del statements["dictionary_matches"]
+    posts = stream_table(spark, data_dir, "posts")
+    job = sql.start({"post_stream": posts}, statements, new_folder(spark, "sql-extraction")).wait()
+
+    def uniform(output: str) -> DataFrame:
+        matches = job.read(output)
+        values = F.array(matches.columns[len(posts.columns) :]).alias("result_values")
+        return matches.select(F.lit(output.removesuffix("_matches")).alias("extractor"), "post_id", "username", values)
+
+    return reduce(DataFrame.union, map(uniform, statements))
+
+
 def stream_shared_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all seven standing calls in one stream that annotates each post once; count their output per day."""
     main = read_table(spark, data_dir, "dictionary_files").where(F.col("file_name") == MAIN_DICTIONARY)
-    calls = STANDING_CALLS | {"stream_dictionary_entities": listed_places_call(listed_entries(parse_files(main)))}
+    calls = STANDING_CALLS | {"stream_dictionary_entities": listed_places_call(load_entries(main))}
     job = extract_from_posts(spark, data_dir, calls)
     outputs = (job.read(name).select(F.lit(name).alias("output_name"), "received_at", "post_id") for name in calls)
     return (
