@@ -66,13 +66,14 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFr
 
 
 def with_originals(captures: DataFrame) -> DataFrame:
-    """Add ``original``: for a revisit the whole capture that it refers to, null if that is missing or for any other.
+    """Add ``original``: for a revisit the capture that it refers to, null if that is missing or for any other.
 
+    If the original is spread over several rows, the revisit gets a row with each of them, so no record is lost.
     ``captures`` is read several times.
     """
     refers_to = F.when(F.col("response.record_type") == "revisit", F.col("response.refers_to"))
     rows = captures.select(F.struct("*").alias("capture"), refers_to.alias("refers_to"))
-    originals = captures.where("part = 0").selectExpr("capture_id AS refers_to", "struct(*) AS original")
+    originals = captures.selectExpr("capture_id AS refers_to", "struct(*) AS original")
     revisits = skew_join(rows.where("refers_to IS NOT NULL"), originals, ["refers_to"], "left")
     both = revisits.unionByName(rows.where("refers_to IS NULL"), allowMissingColumns=True)
     return both.select("capture.*", "original")

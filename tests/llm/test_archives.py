@@ -5,6 +5,7 @@ import hashlib
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from factmill.llm.captures import assemble_captures, with_originals
 from factmill.llm.warc import read_warc, with_revisits, write_warc
@@ -91,6 +92,13 @@ def test_links_are_followed_in_both_directions_and_a_crowded_capture_is_split(sp
     assert sorted(one for row in hot for one in row[4]) == sorted(f"hot-{k}" for k in range(300))
 
 
+def test_a_revisit_of_a_crowded_capture_gets_all_its_records(spark):
+    rows = [_record("hot", "response"), *(_record(f"hot-{k}", "metadata", "hot") for k in range(300))]
+    records = _table(spark, [*rows, _record("again", "revisit")]).withColumn("refers_to", F.lit("hot"))
+    revisit = with_originals(written(assemble_captures(records, records_per_row=50))).where("capture_id = 'again'")
+    assert_same_rows(revisit.select(F.explode("original.metadata.record_id")), [(f"hot-{k}",) for k in range(300)])
+
+
 def test_large_repeated_payloads_become_revisits_of_the_preferred_record(spark):
     payloads = {
         "1": b"x" * 1000, "3": b"x" * 1000, "2": b"x" * 1000, "4": b"y" * 999, "5": b"y" * 999, "6": b"z" * 1000
