@@ -18,7 +18,10 @@ from factmill.plans.workspace import written
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``: the number of stretches between ASCII white space in ``text``, 0 if null."""
+    """``doc_id``, ``source`` and ``size``: the number of stretches between ASCII white space in ``text``, 0 if null.
+
+    Rows without an id are left out, rows that share one count as one document, and other columns are not read.
+    """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     return identified(written(docs.select("doc_id", "source", size.alias("size"))))
 

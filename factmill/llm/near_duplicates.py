@@ -233,6 +233,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     Words are what lies between ASCII white space, with A-Z in lower case. A text of fewer words than a shingle has is
     one shingle; a null or blank text has none and is linked with nothing. ``component_id`` is the smallest id that
     links lead to, and the document with that id is the one ``kept``. Shingles are compared by their 64-bit hashes.
+    Rows without an id are left out, rows that share one count as one document, and other columns are not read.
     """
     texts = identified(docs.select("doc_id", "text"))
     sketches = written(sketch(texts, rule.shingle_words, rule.sketch_size))

@@ -133,7 +133,10 @@ class PhraseIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str, segment_bytes: int = 6 * 2**20) -> "PhraseIndex":
-        """Index every word of ``docs`` (``doc_id``, ``text``), without a shuffle. A null text has no words."""
+        """Index every word of ``docs`` (``doc_id``, ``text``), without a shuffle. A null text has no words.
+
+        Rows without an id are left out, rows that share one count as one document, and other columns are not read.
+        """
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for segment in text_batches(batches, segment_bytes):

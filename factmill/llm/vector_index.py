@@ -119,6 +119,7 @@ class VectorIndex:
         """Index all ``vectors`` (``vec_id``, ``embedding``).
 
         A new node searches the graph with a ``beam`` of so many candidates and makes ``links`` links on each layer.
+        Rows without an id are left out, rows that share one count as one vector, and other columns are not read.
         """
         if not 2 <= links <= beam:
             raise ValueError("links must be at least 2 and at most beam.")

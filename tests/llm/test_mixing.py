@@ -45,7 +45,7 @@ def test_the_sample_documents(spark, sample):
 def test_odd_rows_give_the_same_mix_in_any_partitioning(spark):
     sources = ["hot", "hot", "hot", "Z", "é", "😀", "～", "", None]
     rows = [(k, sources[k % 9], "a\tb c\n" * (k % 7)) for k in range(600)]
-    rows += [(700, "blank", None), (701, "blank", " "), (702, "one", "word " * 900), (703, "hot", None)]
+    rows += [(700, "blank", None), (701, "blank", " "), (702, "one", "word " * 200_000), (703, "hot", None)]
     docs = spark.createDataFrame([*rows, rows[5], (None, "hot", "no id")], "doc_id long, source string, text string")
     docs = with_clashing_columns(docs)
     plan = stages.mix_plan(docs)
@@ -67,3 +67,20 @@ def test_documents_are_sampled_in_proportion_to_their_preference(spark):
     taken = Counter(row.doc_id % 4 if row.source == "a" else None for row in plan.where("copies = 1").collect())
     assert taken.total() == 2400 and set(taken) == {1, 2, 3}
     assert all(abs(taken[liking] - 400 * liking) < 60 for liking in taken)
+
+
+def test_the_sample_is_the_head_of_the_queue_by_random_odds_over_inclusion_odds(spark):
+    sized = spark.range(500).selectExpr("id AS doc_id", "'a' AS source", "1 + id * id % 97 AS size")
+    weights = spark.createDataFrame([("a", 1.0)], ["source", "weight"])
+    docs = sized.selectExpr("doc_id", "size", "xxhash64(doc_id, 7)").collect()
+    rest, mass = 0.4 * sum(doc.size for doc in docs), sum(doc.size * math.log1p(doc.size) for doc in docs)
+
+    def rank(doc):
+        random, inclusion = (doc[2] % 2**64 // 2**12 + 0.5) / 2**52, rest * math.log1p(doc.size) / mass
+        return random / (1 - random) / (inclusion / (1 - inclusion))
+
+    expected, ahead = [], 0
+    for doc in sorted(docs, key=rank):
+        expected.append((doc.doc_id, 1 + (ahead + doc.size / 2 <= rest)))
+        ahead += doc.size
+    assert_same_rows(plan_mix(sized, weights, scale=1.4, seed=7).select("doc_id", "copies"), expected)
