@@ -11,9 +11,12 @@ from dataclasses import dataclass, field
 
 import xxhash
 
-# What a page's own markup says about an element: nothing, that it is no part of the article, or that it is plain
-# article text, which stays or goes with the element around it.
-UNMARKED, FURNITURE, PROSE = range(3)
+# What an element is by its tag and place: a main heading, an ``article`` or ``main``, or plain text of an article,
+# which stays or goes with the element around it.
+OTHER, HEADLINE, HOLDER, PROSE = range(4)
+
+# The weight on the importance of an element that markup calls a part around the article, and of one that it hints at.
+_CALLED, _HINTED = 0.25, 0.7
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|))*+"""
 _MARKUP = re.compile(
@@ -29,7 +32,8 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # HTML elements by how they are laid out.
 _BREAKS = {"br", "hr"}
 _EMPTY = {"area", "base", "col", "embed", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-_PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PARAGRAPHS = {*_HEADINGS, "p", "li", "dt", "dd", "pre", "blockquote"}
 _WRAPPERS = {"div", "section", "center"}
 _FURNITURE_TAGS = {"nav", "menu", "header", "footer", "aside", "form", "dialog"}
 _CONTROLS = {"button", "label", "select", "svg", "object", "canvas", "audio", "video"}
@@ -52,12 +56,17 @@ _ENDED_BY = {
 }
 
 # Words in a class, id or role with which sites commonly name the parts around an article.
-_FURNITURE_WORDS = set(
+_FURNITURE_WORDS = "|".join(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead footer contentinfo copyright
     sidebar aside complementary widget related notice alert cookie cookies consent popup modal dialog ad ads advert
     adverts advertisement banner promo sponsor sponsored newsletter subscribe signup search share sharing social
     comment comments replies""".split()
 )
+# Words that only tell the shape or the place of a part.
+_SHAPE_WORDS = "list|box|bar|area|block|section|wrap|wrapper|container|slot|item|links|buttons|left|right|top|bottom"
+# The last telling word of a name says what an element is: "reader-comments" and "commentlist", but not "share-price".
+_CALLING = re.compile(rf"\b(?:{_FURNITURE_WORDS})(?:-?(?:{_SHAPE_WORDS}|[0-9]))*(?!\S)")
+_HINTING = re.compile(rf"\b(?:{_FURNITURE_WORDS})\b")
 # Names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
 _DESCRIPTION = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
 
@@ -70,22 +79,22 @@ class Node:
     parent: int
     tag: str
     named: bool = False
-    marks: frozenset[str] = frozenset()
+    weight: float = 1.0
     style: int = 0
-    role: int = UNMARKED
+    role: int = OTHER
     chars: int = 0
     seen: dict[str, int] = field(default_factory=dict)
 
 
-def _read_attributes(source: str) -> tuple[str, frozenset[str]]:
-    """What tells an element from its siblings, without the numbers that differ by page, and what marks it."""
+def _read_attributes(source: str) -> tuple[str, float]:
+    """What tells an element from its siblings, without the numbers that differ by page, and the weight it suggests."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     names = " ".join(values.get(name, "") for name in ("id", "class", "role")).split()
-    telling = " ".join(name for name in names if not _DESCRIPTION.fullmatch(name))
-    marks = {word.lower() for word in re.findall("[A-Z]?[a-z][a-z0-9]*|[A-Z0-9]+[a-z0-9]*", telling)} & _FURNITURE_WORDS
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        marks.add("hidden")
-    return re.sub("[0-9]+", "0", " ".join(names)), frozenset(marks)
+    words = (re.findall("[A-Z]?[a-z]+|[A-Z]+|[0-9]+", name) for name in names if not _DESCRIPTION.fullmatch(name))
+    telling = " ".join(map("-".join, words)).lower()
+    weight = _CALLED if _CALLING.search(telling) else _HINTED if _HINTING.search(telling) else 1.0
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    return re.sub("[0-9]+", "0", " ".join(names)), 0.0 if is_hidden else weight
 
 
 def _decoded(text: str) -> str:
@@ -102,7 +111,7 @@ class PageReader:
     def read(self, source: str) -> tuple[list[Node], list[tuple[int, str, int]]]:
         """The nodes, each after its parent, and each block of text as its node, its text and its length in links."""
         nodes, blocks, by_key = [Node(0, -1, "")], [], {}
-        path, open_tags, run, linked, link_depth = [0], Counter(), [], 0, 0
+        path, open_tags, run, linked, link_depth, in_code = [0], Counter(), [], 0, 0, False
 
         def end_block() -> None:
             nonlocal linked
@@ -117,7 +126,7 @@ class PageReader:
             open_tags[tag] -= 1
             return tag
 
-        def enter(tag: str, name: str, marks: frozenset[str]) -> None:
+        def enter(tag: str, name: str, weight: float) -> None:
             while tag in _BLOCKS and ((top := nodes[path[-1]].tag) == "p" or top in _ENDED_BY.get(tag, ())):
                 leave()
             parent, label = nodes[path[-1]], f"{tag} {name}"
@@ -125,7 +134,7 @@ class PageReader:
             parent.style = xxhash.xxh3_64_intdigest(label, parent.style) >> 1
             key = xxhash.xxh3_64_intdigest(label, parent.key + turn) >> 1
             if by_key.setdefault(key, len(nodes)) == len(nodes):
-                nodes.append(Node(key, path[-1], tag, bool(name), marks))
+                nodes.append(Node(key, path[-1], tag, bool(name), weight))
             path.append(by_key[key])
             open_tags[tag] += 1
 
@@ -134,6 +143,8 @@ class PageReader:
             tag = tag and tag.lower()
             if tag == "a":
                 link_depth = 0 if closing else len(path)
+            if tag == "code" or tag in _BLOCKS:
+                in_code = tag == "code" and not closing
             if not tag or tag in _EMPTY or tag in ("html", "head", "body"):
                 pass
             elif tag in _BREAKS:
@@ -144,11 +155,14 @@ class PageReader:
                 while open_tags[tag] and leave() != tag:
                     pass
             else:
-                name, marks = self._attributes(attributes)
-                is_apart = (marks or tag in _CONTROLS or open_tags[tag]) and not attributes.endswith("/")
+                name, weight = self._attributes(attributes)
+                # The names of headings are link targets, and those in code are syntax colouring.
+                if weight and (tag in _HEADINGS or open_tags["pre"] or in_code):
+                    weight = 1.0
+                is_apart = (weight <= _CALLED or tag in _CONTROLS or open_tags[tag]) and not attributes.endswith("/")
                 if tag in _BLOCKS or is_apart:
                     end_block()
-                    enter(tag, name, marks)
+                    enter(tag, name, weight)
             if link_depth > len(path):
                 link_depth = 0
             if text:
@@ -164,34 +178,30 @@ def _branch_totals(nodes: list[Node], values: list[int]) -> list[int]:
     return values
 
 
-def assign_roles(nodes: list[Node]) -> None:
-    """Set each node's ``role`` from the page's own markup.
+def assign_roles(nodes: list[Node], use_markup: bool) -> None:
+    """Set each node's ``role``, and its ``weight`` to the least that markup suggests for it or a node around it.
 
-    A form or a name such as "sidebar-layout" is not held against an element that has the main heading and most of the
-    text. If an ``article`` or ``main`` element has most of the text that is left, everything outside it is furniture.
+    A form or a name such as "sidebar-left" is not held against an element that has the main heading and most of the
+    text, nor is being a header against that of an article. Without ``use_markup`` only main headings are told apart.
     """
     chars = _branch_totals(nodes, [node.chars for node in nodes])
     leading = _branch_totals(nodes, [node.tag in ("h1", "main") for node in nodes])
-    in_article = [False] * len(nodes)
+    in_article, in_main = [False] * len(nodes), [False] * len(nodes)
     for k, node in enumerate(nodes[1:], 1):
+        node.role = HEADLINE if node.tag == "h1" else OTHER
+        if not use_markup:
+            node.weight = 1.0
+            continue
         in_article[k] = in_article[node.parent] or node.tag == "article"
-        wraps_page = leading[k] and 2 * chars[k] > chars[0]
-        marks = set() if wraps_page else set(node.marks)
-        if node.tag in _CONTROLS or (node.tag in _FURNITURE_TAGS and not (wraps_page and node.tag == "form")):
-            marks.add(node.tag)
-        if in_article[k] and leading[k]:
-            marks.discard("header")
-        if marks or nodes[node.parent].role == FURNITURE:
-            node.role = FURNITURE
-        elif in_article[node.parent] and not node.named and node.tag not in _WRAPPERS:
-            node.role = PROSE
-
-    left = _branch_totals(nodes, [node.chars * (node.role != FURNITURE) for node in nodes])
-    holders = [k for k, node in enumerate(nodes) if node.tag in ("article", "main") and 2 * left[k] > left[0]]
-    if holders:
-        inside = {min(holders, key=lambda k: nodes[k].tag != "article")}
-        for k, node in enumerate(nodes):
-            if node.parent in inside:
-                inside.add(k)
-            elif k not in inside:
-                node.role = FURNITURE
+        in_main[k] = in_main[node.parent] or node.tag in ("article", "main")
+        wraps_page, heads_story = leading[k] and 2 * chars[k] > chars[0], leading[k] and in_main[k]
+        if node.weight and (wraps_page or heads_story):
+            node.weight = 1.0
+        is_excused = (wraps_page and node.tag == "form") or (heads_story and node.tag == "header")
+        if node.tag in _CONTROLS or (node.tag in _FURNITURE_TAGS and not is_excused):
+            node.weight = min(node.weight, _CALLED)
+        if node.tag in ("article", "main"):
+            node.role = HOLDER
+        elif in_article[k] and node.role == OTHER and node.weight == 1 and node.tag not in _WRAPPERS:
+            node.role = PROSE if node.tag in _HEADINGS or not node.named else OTHER
+        node.weight = min(node.weight, nodes[node.parent].weight)

@@ -4,6 +4,10 @@ Following Yi, Liu and Li, "Eliminating noisy information in web pages for data m
 host's pages are merged. An element is important as far as its layout and its text differ from page to page, measured
 by entropy, and the branches without any important element are removed from every page.
 
+Entropy alone rates a short advert that changes as highly as an article. So the tree also measures *information*,
+entropy times length. The smallest branch with the headline and the most informative text is the story, and a branch
+outside it counts only as far as its information matches the story's. A page's markup is one more weight on the result.
+
 The merged tree is a table with a row per host and element, made by aggregation, so no task holds a whole site. Pages
 with the same elements share a *layout*, and what to remove is decided once per layout.
 """
@@ -18,14 +22,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from factmill.functions.row_wise import row_wise
-from factmill.llm.page_outline import FURNITURE, PROSE, PageReader, assign_roles
-from factmill.llm.tables import side_table
+from factmill.llm.page_outline import HEADLINE, HOLDER, PROSE, PageReader, assign_roles
+from factmill.llm.tables import in_small_batches, side_table
 from factmill.llm.words import text_batches
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import written
 
 _OUTLINE = (
-    "nodes array<struct<key:long,parent:int,role:int>>, styles array<long>, "
+    "nodes array<struct<key:long,parent:int,role:int,weight:double>>, styles array<long>, "
     "blocks array<struct<node:int,text:string,linked:int>>"
 )
 
@@ -49,14 +53,14 @@ def _outlines(pages: DataFrame, use_markup: bool) -> DataFrame:
             rows = []
             for source in batch["text"].to_pylist():
                 nodes, blocks = reader.read(source or "")
-                if use_markup:
-                    assign_roles(nodes)
-                rows.append(([(one.key, one.parent, one.role) for one in nodes], [one.style for one in nodes], blocks))
+                assign_roles(nodes, use_markup)
+                described = [(one.key, one.parent, one.role, one.weight) for one in nodes]
+                rows.append((described, [one.style for one in nodes], blocks))
             columns = {name: pa.array(values, types[name]) for name, values in zip(types, zip(*rows))}
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], **columns})
 
     sources = pages.select("page_id", "url", F.make_valid_utf8("html").alias("text"))
-    outlines = sources.mapInArrow(read_pages, StructType([*sources.schema.fields[:2], *outline]))
+    outlines = in_small_batches(sources).mapInArrow(read_pages, StructType([*sources.schema.fields[:2], *outline]))
     # A page without a host is a site of its own.
     site = F.when(_host("url").isNull(), F.xxhash64("nodes", "blocks")).otherwise(F.xxhash64(_host("url")))
     return outlines.withColumn("site", site).withColumn("layout", F.xxhash64("site", "nodes"))
@@ -96,46 +100,67 @@ def _entropy(repetition: float, total: float, pages: int) -> float:
     return (pages * entropy + 1) / (pages + 1)
 
 
-def _kept_nodes(nodes: list[dict], threshold: float, use_markup: bool) -> list[bool]:
-    """Which nodes of a layout keep their text. Importance is passed up from the leaves, and weighs by text length."""
-    chars, mass, best_below = ([0.0] * (len(nodes) + 1) for _ in range(3))
-    main_text = (0.0, 0.0)
+def _content(node: dict) -> float:
+    """The importance of an element's own text. Text in links leads elsewhere and has none."""
+    if not node["chars"]:
+        return 0.0
+    return _entropy(node["text_repetition"], node["chars"], node["pages"]) * (1 - node["linked"] / node["chars"])
+
+
+def _branches(nodes: list[dict]) -> tuple[list[float], list[float]]:
+    """For each node the highest importance in its branch, and the branch's information, from the leaves up."""
+    chars, mass, best, information = ([0.0] * (len(nodes) + 1) for _ in range(4))
     for k, node in reversed(list(enumerate(nodes))):
-        if node["role"] == FURNITURE:
-            continue
-        own_chars = node["chars"] / node["pages"]
-        content = _entropy(node["text_repetition"], node["chars"], node["pages"])
-        if use_markup and own_chars:
-            content *= 1 - node["linked"] / node["chars"]
-        main_text = max(main_text, (content * own_chars, content))
+        own_chars, content, parent = node["chars"] / node["pages"], _content(node), node["parent"]
         chars[k] += own_chars
         mass[k] += content * own_chars
+        information[k] += content * own_chars
         if chars[k]:
             inherited = _ATTENUATION ** node["styles"]
             presentation = _entropy(node["style_repetition"], node["pages"], node["pages"])
-            importance = (1 - inherited) * presentation + inherited * mass[k] / chars[k]
-            best_below[k] = max(best_below[k], importance, content if own_chars else 0.0)
-            chars[node["parent"]] += chars[k]
-            mass[node["parent"]] += importance * chars[k]
-            best_below[node["parent"]] = max(best_below[node["parent"]], best_below[k])
-
-    kept = []
-    for node, importance in zip(nodes, best_below):
-        important = node["role"] != FURNITURE and round(importance - threshold * main_text[1], 9) >= 0
-        kept.append(kept[node["parent"]] if node["role"] == PROSE else important)
-    return kept
-
-
-def extract_main_text(pages: DataFrame, threshold: float = 0.5, use_markup: bool = True) -> DataFrame:
-    """``page_id``, ``url`` and the main ``text`` of every row of ``pages``, which are read from their whole ``html``.
-
-    A branch is removed if nothing in it reaches the share ``threshold`` of the importance of the layout's main text.
-    Entropy cannot see that reader comments or changing adverts are noise, and says nothing on a host with one page.
-    With ``use_markup``, link text and what a page itself marks as menu, advert and the like have no importance either.
-
-    Blocks are joined by one space, with character references decoded and white space collapsed. A null page gives an
-    empty text. Every row gets a row, whatever its id, and copies of a page count once in the tree of their host.
-    """
+            composite = (1 - inherited) * presentation + inherited * mass[k] / chars[k]
+            best[k] = max(best[k], composite, content)
+            chars[parent] += chars[k]
+            mass[parent] += composite * chars[k]
+            information[parent] += information[k]
+            best[parent] = max(best[parent], best[k])
+    return best, information
+
+
+def _path(nodes: list[dict], k: int) -> Iterator[int]:
+    while k >= 0:
+        yield k
+        k = nodes[k]["parent"]
+
+
+def _story(nodes: list[dict]) -> tuple[int, int]:
+    """The node with the main text, and the smallest branch with it and a headline that is nearly as important."""
+    rated = [(node["weight"], _content(node) * node["chars"] / node["pages"]) for node in nodes]
+    main = max(range(len(nodes)), key=lambda k: (rated[k][1] > 0, rated[k][0] > 0.5, math.prod(rated[k])))
+    headlines = {k: node["weight"] * _content(node) for k, node in enumerate(nodes) if node["role"] == HEADLINE}
+    above = {k for one, rating in headlines.items() if 2 * rating >= _content(nodes[main]) for k in _path(nodes, one)}
+    around = above or {k for k, node in enumerate(nodes) if node["role"] == HOLDER}
+    return main, next((k for k in _path(nodes, main) if k in around), 0)
+
+
+def _importances(nodes: list[dict]) -> list[float]:
+    """The importance of the branch at each node of a layout, as a share of that of the main text."""
+    (best, information), (main, story) = _branches(nodes), _story(nodes)
+    inside, above, shares = {story}, set(_path(nodes, story)), []
+    for k, node in enumerate(nodes):
+        share = min(best[k] / (_content(nodes[main]) or 1.0), 1.0) * node["weight"]
+        if node["parent"] in inside:
+            inside.add(k)
+        elif k != story and information[story]:
+            beside = _content(node) * node["chars"] / node["pages"] if k in above else information[k]
+            share *= min(beside / information[story], 1.0)
+        follows_parent = node["role"] == PROSE or (node["role"] == HEADLINE and nodes[node["parent"]]["role"] == HOLDER)
+        shares.append(shares[node["parent"]] if follows_parent and node["weight"] else round(share, 9))
+    return shares
+
+
+def weighed_blocks(pages: DataFrame, use_markup: bool = True) -> DataFrame:
+    """``page_id``, ``url`` and the ``blocks`` of every page: each ``text`` with its ``importance``, from 0 to 1."""
     outlines = _outlines(pages, use_markup)
     digested = F.expr(
         """transform(blocks, block -> named_struct(
@@ -148,20 +173,33 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, use_markup: bool
         .withColumn("blocks", distinct_blocks)
     )
 
-    def kept_nodes(nodes: list[dict]) -> list[bool]:
-        return _kept_nodes(nodes, threshold, use_markup)
-
     members = (
         digests.select("site", "layout", "nodes")
         .distinct()
         .select("site", "layout", F.posexplode("nodes"))
-        .select("layout", "pos", "col.parent", "col.role", F.xxhash64("site", "col.key").alias("element"))
+        .select("layout", "pos", "col.parent", "col.role", "col.weight", F.xxhash64("site", "col.key").alias("element"))
     )
     measured = skew_join(members, _style_trees(digests), ["element"])
     in_order = F.sort_array(F.collect_list(F.struct(*measured.columns[1:])))
     layouts = measured.groupBy("layout").agg(in_order.alias("nodes"))
-    verdicts = written(layouts.select("layout", row_wise(kept_nodes, "array<boolean>")("nodes").alias("kept")))
+    rated = written(layouts.select("layout", row_wise(_importances, "array<double>")("nodes").alias("importances")))
+
+    judged = skew_join(outlines.select("page_id", "url", "layout", "blocks"), side_table(rated), ["layout"], "left")
+    blocks = "transform(blocks, block -> named_struct('text', block.text, 'importance', importances[block.node]))"
+    return judged.selectExpr("page_id", "url", f"{blocks} AS blocks")
 
-    judged = skew_join(outlines.select("page_id", "url", "layout", "blocks"), side_table(verdicts), ["layout"], "left")
-    text = F.expr("array_join(filter(blocks, block -> kept[block.node]).text, ' ')")
-    return judged.select("page_id", "url", text.alias("text"))
+
+def extract_main_text(pages: DataFrame, threshold: float = 0.5, use_markup: bool = True) -> DataFrame:
+    """``page_id``, ``url`` and the main ``text`` of every row of ``pages``, which are read from their whole ``html``.
+
+    Blocks whose importance is under ``threshold`` are removed, and no others. The tree cannot see that long reader
+    comments are noise, and knows little of a host with one page. With ``use_markup``, what a page itself calls a menu,
+    an advert and the like therefore weighs less.
+
+    Blocks are joined by one space, with character references decoded and white space collapsed. A null page gives an
+    empty text. Every row gets a row, whatever its id, and copies of a page count once in the tree of their host.
+    Other columns are not read, and no pages give no rows.
+    """
+    important = F.filter("blocks", lambda block: block["importance"] >= threshold)
+    text = F.array_join(important["text"], " ")
+    return weighed_blocks(pages, use_markup).select("page_id", "url", text.alias("text"))

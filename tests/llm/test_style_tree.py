@@ -1,6 +1,7 @@
 """Main text extraction on made-up sites whose articles are known."""
 
 import html
+import math
 import re
 import time
 
@@ -8,9 +9,9 @@ import pytest
 
 from factmill.llm import queries
 from factmill.llm.page_outline import PageReader
-from factmill.llm.style_tree import extract_main_text
+from factmill.llm.style_tree import extract_main_text, weighed_blocks
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import assert_job, assert_same_rows
+from tests.support import Data, assert_job, assert_same_rows
 
 
 def _extract(spark, rows, **options):
@@ -18,13 +19,60 @@ def _extract(spark, rows, **options):
     return extract_main_text(pages, **options).select("page_id", "text")
 
 
+def _article(page):
+    inner = re.search("(?s)<article>(.*)</article>", page["html"])[1]
+    text = " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+    return page["page_id"], page["url"], text, len(text)
+
+
 def test_the_sample_pages(spark, sample):
-    def article(page):
-        inner = re.search("(?s)<article>(.*)</article>", page["html"])[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
-        return page["page_id"], page["url"], text, len(text)
+    assert_job(spark, sample, queries.page_main_text, map(_article, sample["pages"]))
+
+
+def test_the_tree_finds_the_sample_articles_without_telling_markup(spark, sample, record_property):
+    pages = Data(sample.folder.replace("sf0.01", "sf0.1"))["pages"]
+    articles = {(page_id, text) for page_id, _, text, _ in map(_article, pages)}
+    plain = (re.sub(r"<(/?)(?:nav|article|footer|div)\b[^>]*>", r"<\1div>", page["html"]) for page in pages)
+    rows = [(page["page_id"], page["url"], source) for page, source in zip(pages, plain)]
+    right = len(articles.intersection(_extract(spark, rows, use_markup=False).collect()))
+    record_property("pages_right", right)
+    assert right > 0.98 * len(pages)
+    assert not articles.intersection(_extract(spark, (tuple(page.values()) for page in pages), threshold=0).collect())
 
-    assert_job(spark, sample, queries.page_main_text, map(article, sample["pages"]))
+
+def test_names_in_an_article_do_not_cost_it_text(spark):
+    cases = {
+        "<article><h1>{0}</h1><p>{1}<section id=social-impact><p>{2}</section></article>": "{0} {1} {2}",
+        "<article><h1>{0}</h1><p>{1}<h2 id=related-work>Related work</h2><p>{2}</article>": "{0} {1} Related work {2}",
+        "<article><h1>{0}</h1><p>{1} to <span class=share-price>7 dollars</span>.</article>": "{0} {1} to 7 dollars.",
+        "<article><h1>{0}</h1><p>{1}<pre>x <span class=comment># why</span></pre></article>": "{0} {1} x # why",
+        "<main><h1>{0}</h1><article><p>{1}<p>{2}</article></main><div>{3}</div>": "{0} {1} {2}",
+        "<div class=post><h1>{0}</h1><p>{1}</div><div id=commentlist><p>{2}</div>": "{0} {1}",
+        "<div><h1>{0}</h1><div class=lead>{3}</div><div><p>{1}<p>{2}</div></div>": "{0} {3} {1} {2}",
+    }
+    rows, expected = [], []
+    for k, (page, text) in enumerate([*cases.items()] * 30):
+        parts = [" ".join(prose(4 * k + part, length)) for part, length in enumerate((4, 40, 60, 8))]
+        rows.append((k, f"http://site{k % len(cases)}.example/", page.format(*parts)))
+        expected.append((k, text.format(*parts)))
+    assert_same_rows(_extract(spark, rows), expected)
+
+
+def test_importances_are_the_entropies_of_a_plain_count(spark):
+    columns = [[f"Title {k % 12:02}" for k in range(24)], [f"Text {k:035}" for k in range(24)]]
+    columns += [[f"Offer {min(k % 4, 2)}" for k in range(24)], ["The same"] * 24]
+    template = "<div><h1>{}</h1><p>{}</div><div>{}</div><div class=social-proof>{}</div>"
+    rows = [(k, "http://site.example/", template.format(*texts)) for k, texts in enumerate(zip(*columns))]
+
+    def entropy(texts):
+        plain = -sum(texts.count(one) / 24 * math.log(texts.count(one) / 24, 24) for one in set(texts))
+        return (24 * plain + 1) / 25
+
+    title, text, offer, same = map(entropy, columns)
+    story = 8 * title + 40 * text
+    expected = [title, 1.0, offer * 7 * offer / story, 0.7 * same * 8 * same / story]
+    weighed = weighed_blocks(spark.createDataFrame(rows, ["page_id", "url", "html"])).select("blocks.importance")
+    assert [row.importance for row in weighed.collect()] == [pytest.approx(expected, abs=1e-8)] * 24
 
 
 @pytest.mark.parametrize("use_markup", [False, True])
