@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from factmill.llm import rans
 from factmill.llm.tables import in_small_batches
 from factmill.llm.task_files import MANIFEST, attempt_name, create, unused_folder
-from factmill.llm.tokenizing import TextEncoder
+from factmill.llm.tokenizing import SharedEncoder, TextEncoder
 from factmill.llm.words import as_strings, borders, text_batches
 from factmill.plans.ordering import with_totals_before
 from factmill.plans.sizing import estimated_bytes
@@ -98,7 +98,7 @@ def _frames(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, frame_bytes
 
 
 def _file_count(docs: DataFrame) -> int:
-    """Few enough files that a task meets most words many times. The estimate for a join can be far too high."""
+    """At least one file per core. The texts of a large input are measured, as an estimate can be far too high."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(docs) <= cores * _INPUT_PER_FILE:
         return cores
@@ -133,14 +133,14 @@ class TokenFiles:
         """
         spark = docs.sparkSession
         folder = unused_folder(spark, folder)
-        definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+        shared = spark.sparkContext.broadcast(SharedEncoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id))
 
         def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is None:
                 return
             # A task has one core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            frames = _frames(itertools.chain([first], batches), TextEncoder(definition.value, end_id), frame_bytes)
+            frames = _frames(itertools.chain([first], batches), shared.value.encoder, frame_bytes)
             name, entries = attempt_name(TaskContext.get().partitionId(), ".rans"), []
             with create(f"{folder}/{name}") as file:
                 for n_tokens, frame in frames:

@@ -8,6 +8,8 @@ The ids are those of encoding the whole text. Any other kind of tokenizer is giv
 import itertools
 import json
 from array import array
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -128,3 +130,19 @@ class TextEncoder:
                 ids.fromlist(encoded.ids)
                 counts.append(len(encoded))
         return np.asarray(ids), borders(counts)
+
+
+@dataclass
+class SharedEncoder:
+    """Broadcast this, and a worker builds its ``encoder`` once for all its tasks.
+
+    That saves more than time: each tokenizer leaves its cache of words behind in the process when it is dropped.
+    """
+
+    definition: str
+    end_id: int
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        """The worker's encoder."""
+        return TextEncoder(self.definition, self.end_id)
