@@ -16,7 +16,7 @@ from factmill.functions.arrays import let, scan
 from factmill.functions.quoting import Sql, literal
 from factmill.llm.spans import Rule, in_text_order, replace_spans
 from factmill.llm.tables import identified, only, side_table
-from factmill.plans.skew import skew_join
+from factmill.plans.skew import skew_join, tiled_join
 from factmill.plans.workspace import written
 
 _OCTETS = "forall(split(found, '[.]'), part -> double(part) <= 255)"
@@ -83,21 +83,49 @@ def _vocabulary(texts: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     return counts.join(listed, "term", "left").withColumn("broader", F.coalesce("broader", rounded))
 
 
-def _unsafe_terms(texts: DataFrame, marked: DataFrame, taxonomy: DataFrame | None, limits: Disclosure) -> DataFrame:
-    """Each unsafe ``term`` with its highest ``disclosure``, and its ``broader`` term if that one is safe."""
-    vocabulary, entities = written(_vocabulary(texts, taxonomy)), side_table(written(_entities(marked)))
-    terms = written(skew_join(_distinct_terms(marked), vocabulary, ["term"]))
-    prior = F.try_divide("count", F.lit(texts.count()))
+def _companies(entities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``company`` of each ``doc_id``, which is its set of entities, with its size ``crowd``; and their members."""
+    company, crowd = F.expr("bit_xor(xxhash64(entity)) AS company"), F.expr("count(*) AS crowd")
+    of_docs = side_table(written(entities.groupBy("doc_id").agg(company, crowd)))
+    return of_docs, written(skew_join(entities, of_docs, ["doc_id"]).select("company", "entity", "count").distinct())
+
+
+def _disclosing(terms: DataFrame, members: DataFrame, prior: Column, limits: Disclosure) -> DataFrame:
+    """Of ``terms`` (``term``, ``uses``, ``company``, ``crowd``; a row per document) those that give an entity away.
+
+    Within one company a term meets all members equally often, so only their different counts have to be tried. That
+    settles most terms. Members are looked at one by one only for a term that meets several companies and could still
+    reach the threshold, and never in its most crowded company, where membership is looked up. A directory of thousands
+    of names and addresses is thus not paired out, and no disclosure is missed.
+    """
 
-    def unsafe(pairs: DataFrame) -> DataFrame:
-        counted = pairs.groupBy("term", "uses", "entity", "count").agg(F.count("*").alias("together"))
-        disclosure = limits.share(F.col("together"), F.col("uses"), prior)
-        worst = counted.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
-        return worst.where(F.col("disclosure") >= limits.threshold)
+    def reaches(together: Column | str) -> Column:
+        return limits.share(F.least(together, "count"), F.col("uses"), prior)
 
-    # A term that would stay under the threshold even if it were in all of an entity's documents needs no joint count.
-    rare_enough = limits.share(F.col("count"), F.col("uses"), prior) >= limits.threshold
-    telling = unsafe(skew_join(terms, entities, ["doc_id"]).where(rare_enough))
+    term = ["term", "uses"]
+    met = terms.groupBy(*term, "company", "crowd").agg(F.count("*").alias("here"))
+    met = skew_join(met, met.groupBy("term").agg(F.sum("here").alias("anywhere")), ["term"])
+    counts = side_table(members.select("company", "count").distinct())
+    possible = skew_join(met, counts, ["company"]).where(reaches("anywhere") >= limits.threshold)
+    possible = written(possible.groupBy(*term, "company", "crowd", "here").agg(F.max(reaches("here")).alias("share")))
+    most_crowded = F.max(F.struct("crowd", "company", "here")).alias("last")
+    bounds = written(possible.groupBy("term").agg(F.max("share").alias("disclosure"), most_crowded))
+
+    undecided = bounds.where(F.col("disclosure") < limits.threshold).drop("disclosure")
+    sparse = skew_join(possible, undecided, ["term"]).where("company != last.company")
+    pairs = tiled_join(sparse.select(*term, "last", "company", "here"), members, ["company"])
+    pairs = pairs.groupBy(*term, "last", "entity", "count").agg(F.sum("here").alias("elsewhere"))
+    also_in_last = members.selectExpr("company", "entity", "TRUE AS is_member")
+    pairs = skew_join(pairs.withColumn("company", F.col("last.company")), also_in_last, ["company", "entity"], "left")
+    exact = pairs.groupBy("term").agg(F.max(reaches(F.expr("elsewhere + if(is_member, last.here, 0)"))))
+    return bounds.select("term", "disclosure").union(exact).where(F.col("disclosure") >= limits.threshold)
+
+
+def _unsafe_terms(texts: DataFrame, marked: DataFrame, taxonomy: DataFrame | None, limits: Disclosure) -> DataFrame:
+    """Each unsafe ``term`` with a ``disclosure`` that it reaches, and its ``broader`` term if that one is safe."""
+    vocabulary, (companies, members) = written(_vocabulary(texts, taxonomy)), _companies(written(_entities(marked)))
+    terms = written(skew_join(skew_join(_distinct_terms(marked), vocabulary, ["term"]), companies, ["doc_id"]))
+    prior = F.try_divide("count", F.lit(texts.count()))
 
     # A broader term stands for all terms under it, and for itself, so it is judged by the sums of their counts.
     names = vocabulary.selectExpr("broader AS term").where("term IS NOT NULL").distinct()
@@ -108,8 +136,14 @@ def _unsafe_terms(texts: DataFrame, marked: DataFrame, taxonomy: DataFrame | Non
 
     broad_uses = pooled(vocabulary).groupBy("term").agg(F.sum("uses").alias("uses"))
     broad_terms = skew_join(pooled(terms.drop("uses")), broad_uses, ["term"])
-    narrow = unsafe(skew_join(broad_terms, entities, ["doc_id"])).selectExpr("term AS broader", "TRUE AS too_narrow")
-    judged = skew_join(telling.join(vocabulary, "term"), narrow, ["broader"], "left")
+    # Both kinds of term are judged in one go.
+    own, broad = (
+        rows.select(F.struct("term", F.lit(is_broad).alias("is_broad")).alias("term"), "uses", "company", "crowd")
+        for is_broad, rows in ((False, terms), (True, broad_terms))
+    )
+    unsafe = written(_disclosing(own.union(broad), members, prior, limits).select("term.*", "disclosure"))
+    narrow = unsafe.where("is_broad").selectExpr("term AS broader", "TRUE AS too_narrow")
+    judged = skew_join(unsafe.where("NOT is_broad").join(vocabulary, "term"), narrow, ["broader"], "left")
     return written(judged.selectExpr("term", "disclosure", "if(too_narrow, NULL, broader) AS broader"))
 
 
@@ -139,7 +173,8 @@ def sanitize(
     An identifier is replaced by its kind, as in ``[EMAIL]``. An unsafe term is replaced by its broader term if that is
     safe, and else by ``[REMOVED]``; ``taxonomy`` (``term``, ``broader``) supplies broader terms for words. Unsafe terms
     are replaced in all documents or, if ``everywhere`` is off, only in those that mention any entity. A span has its
-    ``replacement`` and its ``disclosure``. A null text has no spans and stays null.
+    ``replacement`` and a ``disclosure`` that it reaches at least. A null text has no spans and stays null. Rows without
+    an id are left out, rows that share one count as one document, and other columns are not read.
     """
     texts = identified(docs.select("doc_id", "text"))
     # Spacing, brackets and case do not make an identifier another one.

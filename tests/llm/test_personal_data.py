@@ -5,6 +5,7 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -131,3 +132,26 @@ def test_very_long_texts_overlapping_spans_and_an_empty_table(spark):
     expected = [*untouched, "é [EMAIL] " * 10_000, "[EMAIL].", "at [EMAIL]!"]
     assert_same_rows(sanitize(documents(spark, texts)).select("doc_id", "text"), enumerate(expected))
     assert sanitize(documents(spark, [])).isEmpty()
+
+
+def test_terms_and_entities_that_meet_in_overlapping_documents(spark, tmp_path):
+    make = random.Random(2)
+    people = [make.sample(range(40), make.randint(0, 4)) for _ in range(150)]
+    texts = [" ".join(f"u@{k}x.org " + f"name{k}" * (make.random() < 0.6) for k in own) for own in people]
+    texts += [f"name{make.randrange(40)}" for _ in range(40)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = list(_reports(dict(enumerate(texts))))
+    assert 0 < sum("term" in row[-1] for row in expected[150:]) < 40
+    assert_same_rows(queries.personal_data_spans(spark, str(tmp_path)), expected)
+
+
+def test_a_directory_is_not_paired_out_and_its_chance_words_stay(spark):
+    def texts(name, address):
+        directory = "Drizzle " + " ".join(f"{name(k)} {address(k)}" for k in range(20_000))
+        return [directory, *(f"Ask {name(k)} at {address(k)}" for k in range(20_000)), *["Drizzle today"] * 3]
+
+    started = time.perf_counter()
+    cleaned = sanitize(documents(spark, texts("Surname{}".format, "p{}@example.org".format)))
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate(texts(lambda k: "[REMOVED]", lambda k: "[EMAIL]")))
+    # Its 800 million pairs of term and address would take many minutes.
+    assert time.perf_counter() - started < 150
