@@ -41,11 +41,11 @@ class Table:
         self.partition_by = partition_by
         self._schema = schema
 
-    def commits(self, first: int = 0, kind: str = "*") -> list[Commit]:
-        """The complete commits from number ``first`` on, oldest first. The folders of others are not looked into."""
+    def commits(self, first: int = 0, only: str = "*") -> list[Commit]:
+        """The complete commits from number ``first`` on, oldest first, or ``only`` one kind. Others are not opened."""
         digits, found = f"{first:010d}", {}
         later = (f"{digits[:k]}[{int(digit) + 1}-9]*" for k, digit in enumerate(digits) if digit != "9")
-        for marker in files.glob(self.spark, f"{self.path}/commit={{{','.join([digits, *later])}}}-{kind}-*/_SUCCESS"):
+        for marker in files.glob(self.spark, f"{self.path}/commit={{{','.join([digits, *later])}}}-{only}-*/_SUCCESS"):
             folder = marker.rpartition("/")[0]
             number, kind, _ = folder.rpartition("=")[2].split("-")
             if kind == _SNAPSHOT or int(number) not in found:
