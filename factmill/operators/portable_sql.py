@@ -60,7 +60,7 @@ amount AS (
 SELECT article_id, sentence_idx, p.dep_word AS match, p.reln AS link, p.gov_word AS governor, s.speaker,
        a.dep_word AS amount
 FROM (FROM edge WHERE dep_ner = 'LOCATION' AND regexp_full_match(reln, 'dobj|prep_.*')) p
-JOIN (SELECT DISTINCT article_id, sentence_idx, say, dep AS gov FROM below_say) USING (article_id, sentence_idx, gov)
+JOIN (SELECT DISTINCT article_id, sentence_idx, say, dep FROM below_say) USING (article_id, sentence_idx, dep)
 JOIN (SELECT article_id, sentence_idx, gov AS say, dep_word AS speaker FROM edge WHERE reln = 'nsubj') s
      USING (article_id, sentence_idx, say)
 LEFT JOIN amount a USING (article_id, sentence_idx, say)
