@@ -1,8 +1,12 @@
 """Approximate nearest neighbours by Euclidean distance, from one HNSW graph per shard.
 
-Vectors are dealt to shards of bounded size by the hash of their id, so copies of one vector cannot crowd a shard. The
-index is a Parquet table with a row per graph node: its vector, the ids that have it, and its links on all its layers
-in one flat array. Blocks of queries visit every shard, and the shards' answers are merged by exact distance.
+Each distinct vector goes to the cell of its nearest centroid (see :mod:`factmill.llm.vector_cells`), and a crowded cell
+is dealt into several shards of bounded size. A query visits the shards of its nearest cells, whose answers are merged
+by exact distance. How many cells it takes to reach the true neighbours is measured, since that depends on the data: a
+few where vectors form clusters, however large the index, and most of them where vectors are spread evenly.
+
+An index is three Parquet tables. ``nodes`` has a row per distinct vector, with the smallest id that has it and its
+links on all its layers in one flat array. ``copies`` has the other ids, and ``cells`` the centroids.
 
 A vector that is null, empty or zero, or has a null or non-finite component, takes no part. Vectors are compared only
 with those of the same length.
@@ -11,44 +15,38 @@ with those of the same length.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factmill.llm.hnsw import Graph
-from factmill.llm.tables import identified, side_table
-from factmill.llm.words import as_lists, borders, ranges
+from factmill.llm.tables import identified, side_table, without
+from factmill.llm.vector_cells import as_matrix, fit_centroids, nearest_cells
+from factmill.llm.words import as_lists, borders
 from factmill.plans.skew import skew_join
-from factmill.plans.workspace import written
+from factmill.plans.workspace import scratch_steps, written
 
-_NODES = "dimension int, shard int, node int, level int, vec_ids array<long>, vector array<double>, links array<int>"
-_FOUND = "query_id long, vec_id long, distance double"
+_NODES = "cell int, shard int, vec_id long, vector array<double>, node int, level int, links array<int>"
+_COPIES = "vec_id long, copy_id long"
+_CELLS = "cell int, size long, shards int, centroid array<double>"
+_FOUND = "query_id long, probe int, vec_id long, distance double"
+_TRIAL_QUERIES = 100
+_QUERIES_PER_BLOCK = 8192
 
 
 def _usable(vectors: DataFrame, key: str) -> DataFrame:
     rows = identified(vectors.selectExpr(f"bigint({key}) AS {key}", "CAST(embedding AS array<double>) AS vector"), key)
-    usable = rows.where("forall(vector, x -> abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)")
-    return usable.withColumn("dimension", F.size("vector"))
-
-
-def _dealt(rows: DataFrame, key: str, size: int, name: str) -> DataFrame:
-    """Number groups of about ``size`` rows within each dimension, in the column ``name``."""
-    groups = written(rows.groupBy("dimension").agg(F.ceil(F.count("*") / size).alias("groups")))
-    dealt = skew_join(rows, side_table(groups), ["dimension"])
-    return dealt.withColumn(name, F.pmod(F.xxhash64(key), "groups").cast("int")).drop("groups")
-
-
-def _for_each(rows: DataFrame, dealt: DataFrame, name: str) -> DataFrame:
-    """Repeat rows for each of the groups that ``dealt`` has in their dimension."""
-    last = written(dealt.groupBy("dimension").agg(F.max(name).alias(name)))
-    return skew_join(rows, side_table(last), ["dimension"]).withColumn(name, F.explode(F.sequence(F.lit(0), name)))
+    # NaN sorts above every number, and looking for an absent value gives null if the array holds a null.
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    return rows.where((largest > 0) & (largest < np.inf) & ~F.array_contains("vector", np.inf))
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return _flat(rows["vector"]).reshape(len(rows), -1)
+def _copies(vectors: DataFrame) -> DataFrame:
+    """Each ``copy_id`` whose vector a smaller ``vec_id`` has as well. Vectors are known by 128 bits of hashes."""
+    hashes = F.xxhash64("vector").alias("high"), F.xxhash64(F.size("vector"), F.reverse("vector")).alias("low")
+    contents = written(vectors.select(F.col("vec_id").alias("copy_id"), *hashes))
+    groups = contents.groupBy("high", "low").agg(F.min("copy_id").alias("vec_id"), F.count("*").alias("rows"))
+    members = skew_join(contents, groups.where("rows > 1"), ["high", "low"])
+    return members.where("copy_id != vec_id").select("vec_id", "copy_id")
 
 
 def _link_places(levels: np.ndarray, links: int) -> list[np.ndarray]:
@@ -59,67 +57,69 @@ def _link_places(levels: np.ndarray, links: int) -> list[np.ndarray]:
 
 
 def _build_shard(rows: pa.Table, links: int, beam: int) -> pa.Table:
-    rows = rows.sort_by("vec_id")
-    distinct, which = np.unique(_matrix(rows), axis=0, return_inverse=True)
-    random = np.random.default_rng(rows["shard"][0].as_py())
-    order = random.permutation(len(distinct))
-    levels = -np.sort(-random.exponential(1 / np.log(links), len(order)).astype(np.int32))
-    graph = Graph.build(distinct[order], levels, links, beam)
-
-    link_edges, node_of_row = borders((levels + 2) * links), np.argsort(order)[which.ravel()]
+    random = np.random.default_rng(len(rows))
+    rows = rows.sort_by("vec_id").take(random.permutation(len(rows)))
+    levels = -np.sort(-random.exponential(1 / np.log(links), len(rows)).astype(np.int32))
+    graph = Graph.build(as_matrix(rows["vector"]), levels, links, beam)
+
+    link_edges = borders((levels + 2) * links)
     flat_links = np.empty(link_edges[-1], np.int32)
     for places, layer in zip(_link_places(levels, links), graph.layers):
         flat_links[places] = layer
-    vec_ids = rows["vec_id"].to_numpy()[np.argsort(node_of_row, kind="stable")]
-    return pa.table(
-        {
-            "dimension": rows["dimension"][: len(order)],
-            "shard": rows["shard"][: len(order)],
-            "node": np.arange(len(order), dtype=np.int32),
-            "level": levels,
-            "vec_ids": as_lists(vec_ids, borders(np.bincount(node_of_row))),
-            "vector": as_lists(graph.vectors.ravel(), np.arange(len(order) + 1) * distinct.shape[1]),
-            "links": as_lists(flat_links, link_edges),
-        }
-    )
-
-
-def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int | None, exclude_own: bool) -> pa.Table:
-    """The best ``k`` of one shard for each query, from the graph or, without a ``beam``, from all nodes."""
+    own = {"node": np.arange(len(rows), dtype=np.int32), "level": levels, "links": as_lists(flat_links, link_edges)}
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | own)
+
+
+def _search_shard(nodes: pa.Table, visits: pa.Table, k: int, beam: int | None) -> pa.Table:
+    """The best ``k`` nodes of one shard for each visiting query, from the graph or, without a ``beam``, from all."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(nodes) and len(queries):
-        nodes, wanted = nodes.sort_by("node"), _matrix(queries)
-        vectors, levels, flat_links = _matrix(nodes), nodes["level"].to_numpy(), _flat(nodes["links"])
-        vec_ids, counts = _flat(nodes["vec_ids"]), pc.list_value_length(nodes["vec_ids"]).to_numpy()
-        first_id, enough = borders(counts), np.minimum(counts, k + 1)
+    if len(nodes) and len(visits):
+        nodes, queries = nodes.sort_by("node"), as_matrix(visits["vector"])
+        vectors, levels, vec_ids = as_matrix(nodes["vector"]), nodes["level"].to_numpy(), nodes["vec_id"].to_numpy()
         if beam:
+            flat_links = pc.list_flatten(nodes["links"]).to_numpy()
             layers = [flat_links[places] for places in _link_places(levels, len(flat_links) // np.sum(levels + 2))]
-            reached = (near[near >= 0] for near in Graph(vectors, layers).search(wanted, max(beam, k + 1)))
+            reached = (near[near >= 0] for near in Graph(vectors, layers).search(queries, max(beam, k)))
         else:
-            reached = [np.arange(len(nodes))] * len(queries)
-        for query_id, query, near in zip(queries["query_id"].to_numpy(), wanted, reached):
-            distances = np.repeat(np.sqrt(np.square(vectors[near] - query).sum(axis=1)), enough[near])
-            ids = vec_ids[ranges(first_id[near], enough[near])]
-            order = np.lexsort((ids, distances))
-            best = (order[ids[order] != query_id] if exclude_own else order)[:k]
-            found.append((np.full(len(best), query_id), ids[best], distances[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "distance"])
+            reached = [slice(None)] * len(queries)
+        for visit, (query, near) in enumerate(zip(queries, reached)):
+            offsets, ids = vectors[near] - query, vec_ids[near]
+            distances = np.sqrt(np.square(offsets, out=offsets).sum(axis=1))
+            close = np.flatnonzero(distances <= np.partition(distances, min(k, len(ids)) - 1)[:k].max())
+            best = close[np.lexsort((ids[close], distances[close]))[:k]]
+            found.append((np.full(len(best), visit), ids[best], distances[best]))
+    visit, ids, distances = map(np.concatenate, zip(*found))
+    asking = visits.select(["query_id", "probe"]).take(visit)
+    return pa.table([*asking.columns, ids, distances], ["query_id", "probe", "vec_id", "distance"])
+
+
+def _up_to(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count).cast("int") - 1))
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 class VectorIndex:
     """The index that :meth:`build` wrote to ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.nodes = spark.read.schema(_NODES).parquet(path)
+        self.nodes = spark.read.schema(_NODES).parquet(f"{path}/nodes")
+        self.copies = spark.read.schema(_COPIES).parquet(f"{path}/copies")
+        self.cells = spark.read.schema(_CELLS).parquet(f"{path}/cells")
+        self._centroids = self.cells.where("centroid IS NOT NULL").toArrow().sort_by("cell")
 
     @classmethod
     def build(
         cls, vectors: DataFrame, path: str, shard_size: int = 4096, links: int = 16, beam: int = 64
     ) -> "VectorIndex":
-        """Index all ``vectors`` (``vec_id``, ``embedding``).
+        """Index all ``vectors`` (``vec_id``, ``embedding``), in shards of about ``shard_size`` distinct ones.
 
         A new node searches the graph with a ``beam`` of so many candidates and makes ``links`` links on each layer.
-        Rows without an id are left out, rows that share one count as one vector, and other columns are not read.
+        Rows without an id are left out, rows that share one count as one vector, and other columns are not read. No
+        rows give an index in which nothing is found.
         """
         if not 2 <= links <= beam:
             raise ValueError("links must be at least 2 and at most beam.")
@@ -127,31 +127,86 @@ class VectorIndex:
         def build_shard(rows: pa.Table) -> pa.Table:
             return _build_shard(rows, links, beam)
 
-        shards = _dealt(_usable(vectors, "vec_id"), "vec_id", shard_size, "shard")
-        shards.groupBy("dimension", "shard").applyInArrow(build_shard, _NODES).write.parquet(path)
-        return cls(vectors.sparkSession, path)
+        spark, usable = vectors.sparkSession, _usable(vectors, "vec_id")
+        with scratch_steps(spark):
+            _copies(usable).write.parquet(f"{path}/copies")
+            copies = spark.read.schema(_COPIES).parquet(f"{path}/copies")
+            distinct = without(usable, copies.selectExpr("copy_id AS vec_id"))
+            centroids = fit_centroids(distinct, shard_size)
+            placed = distinct.withColumn("cell", nearest_cells(spark, centroids)[0])
+            shards = F.greatest(F.round(F.count("*") / shard_size), F.lit(1)).cast("int")
+            cells = written(placed.groupBy("cell").agg(F.count("*").alias("size"), shards.alias("shards")))
+            shard = F.pmod(F.xxhash64("vec_id"), "shards").cast("int").alias("shard")
+            dealt = skew_join(placed, side_table(cells), ["cell"]).select("cell", shard, "vec_id", "vector")
+            dealt.groupBy("cell", "shard").applyInArrow(build_shard, _NODES).write.parquet(f"{path}/nodes")
+            centres = spark.createDataFrame(centroids.select(["cell", "centroid"]))
+            cells.join(centres, "cell", "left").write.parquet(f"{path}/cells")
+        return cls(spark, path)
 
     def search(
-        self, queries: DataFrame, k: int = 10, beam: int | None = 128, exclude_own: bool = False, block_size: int = 8192
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        beam: int | None = 128,
+        exclude_own: bool = False,
+        probes: int | None = None,
+        block_size: int = _QUERIES_PER_BLOCK,
     ) -> DataFrame:
         """The ``k`` nearest found for each of ``queries`` (``query_id``, ``embedding``), or all if there are fewer.
 
         Rows have ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``distance``; ties go to the smaller id. A
-        wider ``beam`` finds more, and None compares with every vector. ``exclude_own`` passes over a query's own id.
+        query visits its ``probes`` nearest cells, by default as many as :meth:`probes_needed` finds. A wider ``beam``
+        finds more in each shard, and None compares with all its vectors. ``exclude_own`` passes over a query's own id.
         """
+        probes = probes or self.probes_needed(queries, k + exclude_own)
+        nodes = self._nearest_nodes(_usable(queries, "query_id"), k + exclude_own, beam, probes, block_size)
+        place = F.row_number().over(Window.partitionBy("vec_id").orderBy("copy_id"))
+        first = self.copies.withColumn("place", place).where(F.col("place") <= k)
+        lists = first.groupBy("vec_id").agg(F.collect_list("copy_id").alias("copy_ids"))
+        found = skew_join(nodes, lists, ["vec_id"], "left").selectExpr(
+            "query_id", "explode(array_prepend(coalesce(copy_ids, array()), vec_id)) AS vec_id", "distance"
+        )
+        others = found.where("vec_id != query_id") if exclude_own else found
+        return _best(others, k).select("query_id", "rank", "vec_id", "distance")
+
+    def probes_needed(self, queries: DataFrame, k: int = 10, share: float = 0.99) -> int:
+        """The fewest nearest cells that hold this ``share`` of the true ``k`` nearest vectors of the ``queries``.
+
+        Up to a hundred of the queries, chosen by the hash of their id, are compared with the whole index to find out.
+        """
+        if len(self._centroids) < 2:
+            return 1
+        trial = _usable(queries, "query_id").orderBy(F.xxhash64("query_id"), "query_id").limit(_TRIAL_QUERIES)
+        truth = self._nearest_nodes(trial, k, None, len(self._centroids), _QUERIES_PER_BLOCK)
+        last = truth.agg(F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY probe)")).first()[0]
+        return int(last or 0) + 1
+
+    def recall(
+        self, queries: DataFrame, k: int = 10, beam: int = 128, exclude_own: bool = False, probes: int | None = None
+    ) -> float | None:
+        """The share of the true nearest neighbours that a search finds, by brute force. None if there are none."""
+        found = self.search(queries, k, beam, exclude_own, probes).select("query_id", "vec_id", F.lit(1).alias("hit"))
+        truth = self.search(queries, k, None, exclude_own, len(self._centroids) or 1)
+        return truth.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
 
-        def search_shard(nodes: pa.Table, queries: pa.Table) -> pa.Table:
-            return _search_shard(nodes, queries, k, beam, exclude_own)
-
-        blocks = written(_dealt(_usable(queries, "query_id"), "query_id", block_size, "block"))
-        visit = "dimension", "shard", "block"
-        hosts, guests = _for_each(self.nodes, blocks, "block"), _for_each(blocks, self.nodes, "shard")
-        found = hosts.groupBy(*visit).cogroup(guests.groupBy(*visit)).applyInArrow(search_shard, _FOUND)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
+    def _nearest_nodes(self, queries: DataFrame, k: int, beam: int | None, probes: int, block_size: int) -> DataFrame:
+        """The ``k`` nearest distinct vectors found for each query. ``probe`` counts the cells nearer than theirs.
 
-    def recall(self, queries: DataFrame, k: int = 10, beam: int = 128, exclude_own: bool = False) -> float | None:
-        """The share of the true nearest neighbours that a search finds, by brute force. None if there are none."""
-        found = self.search(queries, k, beam, exclude_own).select("query_id", "vec_id", F.lit(1).alias("hit"))
-        truth = self.search(queries, k, None, exclude_own).join(found, ["query_id", "vec_id"], "left")
-        return truth.agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
+        The queries that visit a cell are dealt into blocks, and each block meets each of its shards in a task.
+        """
+        route = nearest_cells(queries.sparkSession, self._centroids, probes, enough=k)
+        routed = written(queries.select("query_id", "vector", route.alias("route")))
+        visits = routed.select("query_id", "vector", F.posexplode("route").alias("probe", "cell"))
+        blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+        visited = side_table(written(blocks.join(self.cells.select("cell", "shards"), "cell")))
+        block = F.pmod(F.xxhash64("query_id"), "blocks").cast("int")
+        guests = skew_join(visits, visited, ["cell"]).withColumns({"block": block, "shard": _up_to("shards")})
+        hosts = skew_join(self.nodes if beam else self.nodes.drop("links"), visited, ["cell"])
+        hosts = hosts.withColumn("block", _up_to("blocks"))
+
+        def search_shard(nodes: pa.Table, visits: pa.Table) -> pa.Table:
+            return _search_shard(nodes, visits, k, beam)
+
+        meeting = "cell", "shard", "block"
+        hosts, guests = (side.drop("blocks", "shards").groupBy(*meeting) for side in (hosts, guests))
+        return _best(hosts.cogroup(guests).applyInArrow(search_shard, _FOUND), k)

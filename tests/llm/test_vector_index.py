@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from factmill.llm import queries
+from factmill.llm import queries, vector_cells
 from factmill.llm.vector_index import VectorIndex
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_job, assert_same_rows
@@ -40,10 +41,9 @@ def test_recall_over_shards_with_noise_clusters_and_a_third_of_copies(spark, tmp
     points[2::3] = points[2]
     vectors = _table(spark, enumerate(points.tolist()))
     index = VectorIndex.build(vectors, str(tmp_path / "index"), shard_size=3000)
-    stored = index.nodes.selectExpr(
-        "sum(size(vec_ids))", "count(DISTINCT shard)", "max(level)", "min(size(links))"
-    ).first()
-    assert stored[:2] == (9000, 3) and stored[2] >= 2 and stored[3] == 32
+    stored = index.nodes.selectExpr("count(*)", "count(DISTINCT cell)", "max(level)", "min(size(links))").first()
+    assert stored[:2] == (6001, 3) and stored[2] >= 2 and stored[3] == 32
+    assert_same_rows(index.copies, ((2, copy_id) for copy_id in range(5, 9000, 3)))
 
     found = index.search(_as_queries(vectors), exclude_own=True, block_size=40).collect()
     truth = {(query_id, vec_id) for query_id, _, vec_id, _ in _nearest(dict(enumerate(points.tolist())))}
@@ -53,6 +53,43 @@ def test_recall_over_shards_with_noise_clusters_and_a_third_of_copies(spark, tmp
     assert index.recall(_as_queries(vectors), exclude_own=True) == pytest.approx(recall)
 
 
+def _recall(found, points):
+    truth = set()
+    for query_id in range(0, len(points), 100):
+        truth |= {(query_id, k) for k in np.argsort(np.linalg.norm(points - points[query_id], axis=1))[1:11]}
+    return len(truth & {(row.query_id, row.vec_id) for row in found.collect()}) / len(truth)
+
+
+def test_visits_stay_level_while_a_clustered_table_grows_tenfold(spark, tmp_path):
+    for rows in (2000, 20_000):
+        make = np.random.default_rng(rows)
+        topics = make.normal(size=(rows // 50, 16))
+        points = topics[make.integers(len(topics), size=rows)] + make.normal(scale=0.1, size=(rows, 16))
+        vectors = _table(spark, enumerate(points.tolist()))
+        index = VectorIndex.build(vectors, str(tmp_path / f"index-{rows}"), shard_size=250)
+        probes = index.probes_needed(_as_queries(vectors))
+        assert probes <= 3 and index.cells.count() >= 0.9 * rows / 250
+        assert _recall(index.search(_as_queries(vectors), exclude_own=True, probes=probes), points) >= 0.97
+
+
+def test_cells_beyond_the_limit_on_centroids_are_dealt_into_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_cells, "MAX_CENTROID_VALUES", 2 * 8)
+    points = np.random.default_rng(1).normal(size=(2000, 8))
+    vectors = _table(spark, enumerate(points.tolist()))
+    index = VectorIndex.build(vectors, str(tmp_path / "index"), shard_size=200)
+    sizes = [size for *_, size in index.nodes.groupBy("cell", "shard").count().collect()]
+    assert index.cells.count() == 2 and sum(sizes) == 2000 and max(sizes) <= 300
+    assert _recall(index.search(_as_queries(vectors), exclude_own=True), points) >= 0.97
+
+
+def test_a_route_goes_on_until_its_cells_hold_enough_vectors(spark):
+    centroids = pa.table({"cell": [7, 8, 9], "size": [50, 2, 3], "centroid": [[9.0], [1.0], [4.0]]})
+    vectors = spark.createDataFrame([(1, [0.0]), (2, [1.0, 1.0]), (3, [8.0])], "k int, vector array<double>")
+    routes = (vector_cells.nearest_cells(spark, centroids, count, enough) for count, enough in ((2, 0), (1, 6)))
+    found = vectors.coalesce(1).select("k", *routes).collect()
+    assert sorted(map(tuple, found)) == [(1, [8, 9], [8, 9, 7]), (2, [-2], [-2]), (3, [7, 9], [7])]
+
+
 def test_unusable_vectors_ties_other_lengths_and_an_empty_table(spark, tmp_path):
     usable = {0: [1.0, 0.0], 5: [1.0, 1.0], 3: [1.0, -1.0], 4: [1.0, 0.0], 6: [3e38, 0.0]}
     usable |= {-100: [2.0], 7: [5.0], 100: [1.0] * 3}
