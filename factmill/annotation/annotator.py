@@ -101,11 +101,15 @@ class RuleAnnotator(Annotator):
         return with_result(self._splitter(df, text, "_pieces"), self._recipe(output, layers, focus)).drop("_pieces")
 
     def expression(self, text: Sql, layers: Layer = Layer.ALL, focus: Collection[str] = ()) -> Sql:
-        """The annotations as one expression, which needs word lists within the limit and sentences split by rule."""
+        """The annotations as one expression, which needs sentences split by rule.
+
+        With a word list beyond the limit it calls Python to read the text's own keys, so keep it out of lambdas.
+        """
         self.require(layers)
         if self._splitter is not split_by_rule:
             raise InvalidCall("Only splitting by rule can be part of an expression; annotate the texts beforehand.")
-        return as_expression({"_pieces": sentence_pieces(text), **self._recipe("_sentences", layers, focus)})
+        recipe = {"_pieces": sentence_pieces(text), **self._recipe("_sentences", layers, focus)}
+        return as_expression(recipe, words(text, self._whole_names))
 
     def _recipe(self, output: str, layers: Layer, focus: Collection[str]) -> Recipe:
         """How to get the annotations from ``_pieces``, the text cut into sentences."""

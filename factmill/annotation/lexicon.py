@@ -51,7 +51,8 @@ class Lexicon:
 
     def readings(self, words: Sql) -> LookedUp:
         """A struct of ``lemma`` and ``pos`` for each of ``words``, which holds one array of words per sentence."""
-        return LookedUp(self.load(), words, "lower(item)", f"coalesce(value, {guess_reading('item', 'key')})")
+        reading = f"coalesce(value, {guess_reading('item', 'key')})"
+        return LookedUp(self.load(), words, "lower(item)", reading, spelling="lower(word)")
 
     def forms_of(self, lemmas: Collection[str]) -> list[str] | None:
         """Every lower-case word that may get one of the lemmas; None if the lexicon is too large to hold."""

@@ -1,21 +1,23 @@
 """Looking up every token of a row in a table, without taking the row apart where that can be avoided."""
 
 import json
-from collections.abc import Mapping
+import uuid
+import zlib
+from collections.abc import Collection, Iterable, Mapping
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from factmill.errors import InvalidCall
 from factmill.functions.arrays import each, let
-from factmill.functions.quoting import Sql, literal
+from factmill.functions.quoting import Sql, literal, struct
 from factmill.plans.key_store import KeyStore
 from factmill.plans.sizing import SizeLimit
 from factmill.plans.skew import skew_join
@@ -34,8 +36,29 @@ def _stored_values(keys: pa.Array, store: KeyStore) -> pa.Array:
     return pa.ListArray.from_arrays(borders, _stored_values(keys.flatten(), store), mask=keys.is_null())
 
 
-def _from_buckets(items: Sql, key: Sql, result: Sql) -> Sql:
-    served = let(key=key, value="try_element_at(_buckets[pmod(hash(key), size(_buckets))], key)", then=result)
+def _as_buckets(keys: Collection[str], values: Iterable[object], codes: Iterable[int]) -> str:
+    """An array of small maps as JSON, addressed by the codes of the keys: Spark searches one map from end to end."""
+    buckets = [{} for _ in range(len(keys) // _KEYS_PER_BUCKET + 1)]
+    for key, value, code in zip(keys, values, codes):
+        buckets[code % len(buckets)][key] = value
+    return json.dumps(buckets, separators=(",", ":"))
+
+
+def _excerpts(texts: pa.ListArray, store: KeyStore, lengths: Collection[int]) -> pa.Array:
+    """For each list of words, as buckets, the stored keys that are runs of its words of one of these ``lengths``."""
+    words, counts = texts.flatten(), texts.value_lengths().fill_null(0).to_numpy()
+    owners, found = np.repeat(np.arange(len(texts)), counts), [{} for _ in counts]
+    for length in (length for length in lengths if length <= len(words)):
+        runs = pc.binary_join_element_wise(*(words.slice(k, len(words) - length + 1) for k in range(length)), " ")
+        values = store.get(runs)
+        hits = pc.indices_nonzero(values.is_valid()).to_numpy()
+        for owner, key, value in zip(owners[hits], runs.take(hits).to_pylist(), values.take(hits).to_pylist()):
+            found[owner][key] = value
+    return pa.array([_as_buckets(own, own.values(), map(zlib.crc32, map(str.encode, own))) for own in found], "string")
+
+
+def _from_buckets(items: Sql, key: Sql, result: Sql, code: Sql = "hash(key)") -> Sql:
+    served = let(key=key, value=f"try_element_at(_buckets[int(pmod({code}, size(_buckets)))], key)", then=result)
     return each(items, f"items -> {each('items', f'item -> {served}')}")
 
 
@@ -50,7 +73,7 @@ class Lookup:
     def __init__(self, table: DataFrame, limit: SizeLimit = INLINE_LIMIT):
         self._table = table.select("key", "value")
         self.content = limit.fetch(self._table.withColumn("hash", F.hash("key")))
-        self._buckets = None if self.content is None else self._as_json(self.content)
+        self._buckets = None if self.content is None else _as_buckets(*self.content.to_pydict().values())
         self._layout = f"array<map<string,{self._table.schema['value'].dataType.simpleString()}>>"
 
     def map(self, df: DataFrame, items: Sql, key: Sql, result: Sql, output: str) -> DataFrame:
@@ -69,19 +92,30 @@ class Lookup:
         constant, mapped = F.from_json(F.lit(self._buckets), self._layout), F.expr(_from_buckets(items, key, result))
         return df.withColumn("_buckets", constant).withColumn(output, mapped).drop("_buckets")
 
-    def inlined(self, items: Sql, key: Sql, result: Sql) -> Sql:
-        """What :meth:`map` gives, as one expression that holds the table. That must be within the limit."""
-        if self._buckets is None:
-            raise InvalidCall("A word list is too large to be part of an expression; annotate the texts beforehand.")
-        constant = f"from_json({literal(self._buckets)}, {literal(self._layout)})"
-        return let(_buckets=constant, then=_from_buckets(items, key, result))
+    def inlined(self, items: Sql, key: Sql, result: Sql, excerpt: Sql) -> Sql:
+        """What :meth:`map` gives, as one expression. It holds a table within the limit, and else uses ``excerpt``."""
+        buckets, code = (excerpt, "crc32(key)") if self._buckets is None else (literal(self._buckets), "hash(key)")
+        parsed = f"from_json({buckets}, {literal(self._layout)})"
+        return let(_buckets=parsed, then=_from_buckets(items, key, result, code))
+
+    def excerpt(self, words: Sql) -> Sql:
+        """The part of the table that one text can need: the keys that are runs of its ``words``, joined by spaces.
+
+        This calls Python, so it must not stand inside a lambda, and ``words`` must hold no nested ones.
+        """
+        return f"{self._excerpt_function}({words})"
+
+    @cached_property
+    def _excerpt_function(self) -> str:
+        store, name = self._store, f"excerpt_{uuid.uuid4().hex}"
+        (lengths,) = self._table.agg(F.collect_set(F.regexp_count("key", F.lit(" ")) + 1)).first()
+
+        @F.arrow_udf("string")
+        def excerpt(texts: pa.Array) -> pa.Array:
+            return _excerpts(texts, store.value, lengths)
 
-    def _as_json(self, table: pa.Table) -> str:
-        """An array of small maps, addressed by hash: Spark searches a single map from end to end."""
-        buckets = [{} for _ in range(table.num_rows // _KEYS_PER_BUCKET + 1)]
-        for key, value, code in zip(*table.to_pydict().values()):
-            buckets[code % len(buckets)][key] = value
-        return json.dumps(buckets, separators=(",", ":"))
+        self._table.sparkSession.udf.register(name, excerpt)
+        return name
 
     @cached_property
     def _store(self) -> Broadcast:
@@ -125,12 +159,13 @@ class Lookup:
 
 
 class LookedUp(NamedTuple):
-    """A call of :meth:`Lookup.map` that is yet to be made."""
+    """A call of :meth:`Lookup.map` that is yet to be made. ``spelling`` is how a ``word`` is written in the keys."""
 
     table: Lookup
     items: Sql
     key: Sql
     result: Sql
+    spelling: Sql = "word"
 
 
 Recipe = Mapping[str, Sql | LookedUp]
@@ -140,12 +175,24 @@ Recipe = Mapping[str, Sql | LookedUp]
 def with_result(df: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the result of a recipe as a column of its name."""
     for name, step in recipe.items():
-        df = step.table.map(df, *step[1:], name) if isinstance(step, LookedUp) else df.withColumn(name, F.expr(step))
+        if isinstance(step, LookedUp):
+            df = step.table.map(df, step.items, step.key, step.result, name)
+        else:
+            df = df.withColumn(name, F.expr(step))
     return df.drop(*list(recipe)[:-1])
 
 
-def as_expression(recipe: Recipe) -> Sql:
-    """The result of a recipe whose tables are all within their limits."""
-    values = {name: one.table.inlined(*one[1:]) if isinstance(one, LookedUp) else one for name, one in recipe.items()}
-    result = values.popitem()[1]
-    return let(**values, then=result)
+def as_expression(recipe: Recipe, words: Sql) -> Sql:
+    """The result of a recipe whose keys are all runs of these ``words``.
+
+    Of a table beyond its limit, the expression first fetches the :meth:`Lookup.excerpt` for the words.
+    """
+    values, excerpts = dict(recipe), {}
+    for name, step in recipe.items():
+        if isinstance(step, LookedUp):
+            values[name] = step.table.inlined(step.items, step.key, step.result, f"_excerpts.{name}")
+            if step.table.content is None:
+                excerpts[name] = step.table.excerpt(each(words, f"word -> {step.spelling}"))
+    last = values.popitem()[1]
+    result = let(**values, then=last)
+    return let(_excerpts=struct(**excerpts), then=result) if excerpts else result

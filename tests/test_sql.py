@@ -11,7 +11,9 @@ from factmill import (
     GraphPatternExtractor,
     InvalidCall,
     RuleAnnotator,
+    TokenPatternExtractor,
     create_table_function,
+    read_stream,
 )
 from factmill.analytics.money import DONATION_PATTERN
 from factmill.cli import main
@@ -65,6 +67,22 @@ def test_a_dictionary_of_any_size_can_be_a_function(spark, odd, sql, copies, row
     assert_same_rows(result, extractor(spark.table("posts")).select("post_id", *extractor.columns))
 
 
+def test_word_lists_beyond_the_limit_are_read_by_key_on_tables_and_streams(spark, odd, annotator, tmp_path):
+    posts, inbox = odd.frame(spark, "posts").select("post_id", "text"), str(tmp_path / "inbox")
+    posts.write.parquet(inbox)
+    lists = odd.frame(spark, "gazetteer"), odd.frame(spark, "lexicon")
+    sql = ExtractionSql(spark, RuleAnnotator(*lists, limit=SizeLimit(rows=0, bytes=0)))
+    pattern = "([ner:/PERSON|LOCATION|ORGANIZATION/]+) ([pos:/VB.*/])?"
+    expected = TokenPatternExtractor(pattern)(posts, annotations=annotator).drop("text").collect()
+    assert any(" " in row.groupNum1 and row.groupNum2 for row in expected)
+
+    statement = f"SELECT post_id, m.* FROM {{}}, LATERAL token_pattern('{pattern}', text) m"
+    assert_same_rows(sql.sql(statement.format(f"parquet.`{inbox}`")), expected)
+    live = read_stream(spark, inbox, "post_id bigint, text string", "parquet")
+    job = sql.start({"live": live}, {"names": statement.format("live")}, str(tmp_path / "output"))
+    assert_same_rows(job.wait().read("names"), expected)
+
+
 def test_a_list_of_one_entry_labels_every_text(sql):
     statement = "SELECT * FROM VALUES ('a'), (NULL) AS t(text), LATERAL dictionary('TIME', 'main.xml', text)"
     assert rows_of(sql.sql(statement)) == [("a", "never")]
