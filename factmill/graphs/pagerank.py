@@ -1,36 +1,96 @@
-"""Weighted PageRank, run to convergence."""
+"""Weighted PageRank, run to convergence by passing on only what has changed.
 
-from pyspark.sql import DataFrame
+Random jumps, and the scores of nodes without outgoing arcs, go to all nodes evenly. Scores are therefore proportional
+to the solution of ``mass = 1 + damping * inflow(mass)``, which needs no global sum while iterating. Every node starts
+by passing on its own unit, and from then on passes on what it has just received. A node that receives next to nothing
+falls silent, so soon only the arcs on and behind cycles carry anything.
+
+What circles there dies out slowly but regularly. After every few waves of changes, their further course is therefore
+predicted by least squares and settled at once, as in restarted GMRES (Saad and Schultz, 1986).
+"""
+
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factmill.plans.skew import skew_join
-from factmill.plans.workspace import written
+from factmill.plans.workspace import only_result, written
+
+# The steps of a wave share one plan and one shuffle of the arcs. An even number evens out the swing of mutual arcs.
+_STEPS_PER_WAVE = 4
+_WAVES_PER_PREDICTION = 5
+# Nodes fall silent this far below the tolerance, since what they keep back adds up over the waves.
+_SILENT = 0.01
+
+
+def _sent(shares: DataFrame, changes: DataFrame) -> DataFrame:
+    return skew_join(shares, changes, ["node"]).selectExpr("target AS node", "change * share AS change")
+
+
+def _added(*changes: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, changes).groupBy("node").agg(F.sum("change").alias("change"))
+
+
+def _mix(factors: np.ndarray, columns: Sequence[Column]) -> Column:
+    return sum(column * factor for factor, column in zip(factors.tolist(), columns))
+
+
+def _settle(waves: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The mass that successive waves settle, and the changes that are then still to be passed on.
 
-# Iterations in one plan. They share one shuffle of the arcs, and only the last of them is stored and measured.
-_STEPS_PER_CUT = 8
+    Settling a wave once more takes it from what is pending and adds its successor. The multiples that leave the least
+    are used only if they beat leaving the last wave as it is, so a prediction never costs convergence.
+    """
+    names = [f"wave_{k}" for k in range(len(waves))]
+    apart = (wave.toDF("node", name) for wave, name in zip(waves, names))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), apart)
+    table = written(rows.groupBy("node").agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in names)))
+
+    *early, last = columns = [*map(F.col, names)]
+    drops = [wave - successor for wave, successor in pairwise(columns)]
+    products = np.reshape(table.agg(*(F.sum(a * b) for a in drops for b in (*drops, last))).first(), (len(drops), -1))
+    again = np.linalg.lstsq(products[:, :-1], products[:, -1], rcond=1e-12)[0]
+    predicted, plain = table.agg(F.sum(F.abs(last - _mix(again, drops))), F.sum(F.abs(last))).first()
+    if not predicted < plain:
+        again[:] = 0
+    settled, pending = _mix(1 + again, early), last - _mix(again, drops)
+    return table.select("node", settled.alias("change")), table.select("node", pending.alias("change"))
+
+
+def _scores(arcs: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    totals = arcs.groupBy("source").agg(F.sum("weight").alias("total"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    shares = written(skew_join(arcs, totals, ["source"]).select(F.col("source").alias("node"), "target", share))
+    pending = jumps = written(shares.selectExpr("explode(array(node, target)) AS node", "1D AS change").distinct())
+    for _ in range(_STEPS_PER_WAVE - 1):
+        pending = _added(jumps, _sent(shares, pending))
+
+    def successor(wave: DataFrame) -> DataFrame:
+        for _ in range(_STEPS_PER_WAVE):
+            wave = _added(_sent(shares, wave))
+        return wave.where(F.abs("change") > _SILENT * tolerance)
+
+    settled, pending = [], written(pending)
+    while not pending.where(F.abs("change") > tolerance).isEmpty():
+        waves = [pending]
+        while len(waves) < _WAVES_PER_PREDICTION:
+            waves.append(written(successor(waves[-1])))
+        more, pending = _settle([*waves, successor(waves[-1])])
+        settled.append(more)
+    masses = written(_added(*settled, pending))
+    return masses.select("node", F.try_divide("change", F.lit(masses.agg(F.sum("change")).first()[0])).alias("score"))
 
 
 def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The ``score`` of each ``node`` of distinct arcs (``source``, ``target``, ``weight``). Scores sum to 1.
 
-    Random jumps, and the scores of nodes without outgoing arcs, go to all nodes evenly. Scores are therefore
-    proportional to the solution of ``mass = 1 + damping * inflow(mass)``, which needs no global sum while iterating.
-    Masses only rise, so iteration ends when their total has risen by less than the share ``tolerance``.
-    ``arcs`` is read twice.
+    Iteration ends when no node has more than ``tolerance`` to pass on, which is also about the greatest relative error
+    of a score. ``arcs`` is read twice.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1.")
-    totals = arcs.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    shares = written(skew_join(arcs, totals, ["source"]).select(F.col("source").alias("node"), "target", share))
-    jumps = written(shares.selectExpr("explode(array(node, target)) AS node", "1D AS mass").distinct())
-
-    masses, total = jumps, 0.0
-    while True:
-        for _ in range(_STEPS_PER_CUT):
-            sent = skew_join(shares, masses, ["node"]).selectExpr("target AS node", "mass * share AS mass")
-            masses = sent.unionByName(jumps).groupBy("node").agg(F.sum("mass").alias("mass"))
-        masses = written(masses)
-        before, total = total, masses.agg(F.sum("mass")).first()[0] or 0.0
-        if total - before <= tolerance * total:
-            return masses.select("node", F.try_divide("mass", F.lit(total)).alias("score"))
+    return only_result(arcs.sparkSession, partial(_scores, arcs, damping, tolerance))
