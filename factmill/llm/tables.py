@@ -1,5 +1,8 @@
 """The corpus tables, and how their rows are told apart and selected."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from factmill.sources.inputs import table_path
 SIDE_TABLE_LIMIT = SizeLimit(rows=500_000, bytes=16 * 2**20)
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +32,21 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     return texts
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, each action frees its shuffle files when it ends, unless the session says otherwise.
+
+    By default Spark keeps them until its driver happens to collect garbage, so those of a loop pile up.
+    """
+    if is_open := spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def side_table(df: DataFrame) -> DataFrame:
     """Prepare a narrow table for a join with texts: it is measured, and broadcast only if it is within the limit."""
     return broadcast_if_small(df, SIDE_TABLE_LIMIT)

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factmill.llm.tables import identified, in_small_batches
+from factmill.llm.tables import freeing_shuffles, identified, in_small_batches
 from factmill.llm.words import GOLDEN, LETTERS_AND_DIGITS, Words, text_batches
 from factmill.plans.workspace import scratch_folder, scratch_steps, written
 
@@ -211,7 +211,7 @@ def train_toxicity(
     size is drawn by hash. Without any example, every score is 0.5.
     """
     spark, texts = docs.sparkSession, identified(docs.select("doc_id", "text"))
-    with scratch_steps(spark), scratch_folder(spark, "examples") as folder:
+    with freeing_shuffles(spark), scratch_steps(spark), scratch_folder(spark, "examples") as folder:
         drawn = _draw_examples(texts, labels, max_examples)
         total, toxic = drawn.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         shards = max(1, math.ceil(total / examples_per_shard))
