@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factmill.llm.hnsw import Graph
-from factmill.llm.tables import identified, side_table, without
+from factmill.llm.tables import freeing_shuffles, identified, side_table, without
 from factmill.llm.vector_cells import as_matrix, fit_centroids, nearest_cells
 from factmill.llm.words import as_lists, borders
 from factmill.plans.skew import skew_join
@@ -128,7 +128,7 @@ class VectorIndex:
             return _build_shard(rows, links, beam)
 
         spark, usable = vectors.sparkSession, _usable(vectors, "vec_id")
-        with scratch_steps(spark):
+        with freeing_shuffles(spark), scratch_steps(spark):
             _copies(usable).write.parquet(f"{path}/copies")
             copies = spark.read.schema(_COPIES).parquet(f"{path}/copies")
             distinct = without(usable, copies.selectExpr("copy_id AS vec_id"))
@@ -177,8 +177,9 @@ class VectorIndex:
         if len(self._centroids) < 2:
             return 1
         trial = _usable(queries, "query_id").orderBy(F.xxhash64("query_id"), "query_id").limit(_TRIAL_QUERIES)
-        truth = self._nearest_nodes(trial, k, None, len(self._centroids), _QUERIES_PER_BLOCK)
-        last = truth.agg(F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY probe)")).first()[0]
+        with freeing_shuffles(queries.sparkSession), scratch_steps(queries.sparkSession):
+            truth = self._nearest_nodes(trial, k, None, len(self._centroids), _QUERIES_PER_BLOCK)
+            last = truth.agg(F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY probe)")).first()[0]
         return int(last or 0) + 1
 
     def recall(
