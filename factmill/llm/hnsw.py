@@ -4,6 +4,9 @@ See Malkov and Yashunin, "Efficient and robust approximate nearest neighbor sear
 world graphs" (2016). Nodes are numbered from the highest level down, so a layer holds the first so many nodes, node 0
 is the entry point, and a layer's links are one flat array of fixed width, filled up with -1. Many searches walk the
 graph in step, and nodes are inserted in batches that are small against the graph so far.
+
+A batch finds the candidates for its links by one matrix product with the layer so far. In a shard of some thousand
+nodes that is exact and several times cheaper than walking to them, so keep shards of that size.
 """
 
 import numpy as np
@@ -11,6 +14,7 @@ import numpy as np
 from factmill.llm.words import ranges
 
 _WALKS_AT_ONCE = 128
+_NODES_AT_ONCE = 512
 _BACK_LINKS_AT_ONCE = 4
 
 
@@ -29,16 +33,17 @@ class Graph:
         """Insert vectors whose ``levels`` never rise. The bottom layer has room for twice as many links per node."""
         widths = [2 * links] + [links] * levels[0]
         graph = cls(vectors, [np.full((np.sum(levels >= k), width), -1, np.int32) for k, width in enumerate(widths)])
-        inserted = 1
-        while inserted < len(vectors):
-            new = np.arange(inserted, min(inserted + min(inserted // 8 + 1, _WALKS_AT_ONCE), len(vectors)))
-            near = np.zeros((len(new), 1), np.int32)
-            for layer in reversed(graph.layers):
-                joining = new < len(layer)
-                near = graph._walk(layer, vectors[new], near, beam if joining.any() else 1)
-                if joining.any():
-                    graph._connect(layer, new[joining], near[joining], links)
-            inserted += len(new)
+        centred = vectors - np.median(vectors, axis=0)
+        half_squares = np.square(centred).sum(axis=1) / 2
+        for layer in graph.layers:
+            inserted = 1
+            while inserted < len(layer):
+                new = np.arange(inserted, min(inserted + min(inserted // 8 + 1, _NODES_AT_ONCE), len(layer)))
+                remoteness = half_squares[:inserted] - centred[new] @ centred[:inserted].T
+                near = np.full((len(new), beam), -1, np.int32)
+                near[:, :inserted] = np.argpartition(remoteness, min(beam, inserted) - 1)[:, :beam]
+                graph._connect(layer, new, near, links)
+                inserted += len(new)
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
