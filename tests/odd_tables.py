@@ -283,6 +283,19 @@ class _Maker(random.Random):
         return {"entity": self.maybe(entity), "entry": self.maybe(self.choice(2 * _NAMES + _CLAUSES + odd))}
 
 
+def _joint_action(article_id):
+    """An article that chance hardly makes: joined subjects, with a namesake, a repeated edge and a broken negation."""
+    text, tokens = "", []
+    for i, word in enumerate(["Lind", "and", "Ruiz", "visits", "Ruiz"]):
+        lemma, pos, ner = (word.lower(), "NNP", "PERSON") if word.istitle() else (word.rstrip("s"), None, "O")
+        place = {"begin_char": len(text), "end_char": len(text) + len(word)}
+        tokens.append({"i": i, "word": word, "lemma": lemma, "pos": pos, "ner": ner, **place})
+        text += f"{word} "
+    links = [(3, "nsubj", 0), (3, "nsubj", 2), (3, "agent", 4), (0, "conj_and", 2), (0, "conj_and", 2), (3, "neg", 5)]
+    sentence = {"idx": 0, "tokens": tokens, "edges": [dict(zip(("gov", "reln", "dep"), link)) for link in links]}
+    return {"article_id": article_id, "outlet": "x", "published_at": START, "text": text, "sentences": [sentence]}
+
+
 def _argument(written):
     if isinstance(written, str):
         return {"kind": "string", "val": written}
@@ -315,7 +328,7 @@ def odd_tables(seed=7):
             for k in range(120)
         ],
         "feed_lines": [{"line_id": k, "file_name": "a.jsonl", "payload": line} for k, line in enumerate(_PAYLOADS)],
-        "parsed_articles": [make.article(article_id) for article_id in range(-5, 150)],
+        "parsed_articles": [*map(make.article, range(-5, 150)), _joint_action(150)],
         "documents": [
             {"doc_id": k, "text": make.text(1500), "lang": "en", "source": make.maybe("web"), "n_chars": 0}
             for k in range(25)
