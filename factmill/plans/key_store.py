@@ -33,7 +33,7 @@ class KeyStore:
 
     @classmethod
     def write(cls, table: DataFrame, folder: str, rows_per_block: int = 8192) -> "KeyStore":
-        """Store a table of unique string ``key`` and any ``value``. A null key is left out."""
+        """Store a table of unique string or binary ``key`` and any ``value``. A null key is left out."""
         spark, folder = table.sparkSession, qualified(table.sparkSession, folder)
         rows = table.dropna(subset="key").select(F.crc32("key").alias("hash"), "key", "value")
         ordered = rows.repartitionByRange("hash").sortWithinPartitions("hash")

@@ -17,6 +17,7 @@ from factmill import (
 )
 from factmill.analytics.money import DONATION_PATTERN
 from factmill.cli import main
+from factmill.dictionaries.matching import AUTOMATON_LIMIT
 from factmill.operators.queries import ACTION_PATTERN
 from factmill.plans.sizing import SizeLimit
 from factmill.sources.inputs import table_path
@@ -83,6 +84,34 @@ def test_word_lists_beyond_the_limit_are_read_by_key_on_tables_and_streams(spark
     assert_same_rows(job.wait().read("names"), expected)
 
 
+def test_a_statement_on_a_stream_takes_a_dictionary_beyond_the_limit(spark, tmp_path):
+    entries = [f"Town {k};" for k in range(AUTOMATON_LIMIT.rows + 1)] + ["Town 7;", "é"]
+    listed, inbox = tmp_path / "towns.xml", str(tmp_path / "inbox")
+    elements = "".join(f"<entry>{entry}</entry>" for entry in entries)
+    listed.write_text(f'<dictionary><entity id="LOCATION">{elements}</entity></dictionary>', "utf-8")
+    posts = list(enumerate(["Town 7; Town 7; Town 77", None, "", "café in Town 250000;", "Town 250001;"]))
+    sql, layout = ExtractionSql(spark), "post_id bigint, text string"
+    statement = f"SELECT post_id, m.* FROM live, LATERAL dictionary('LOCATION', '{listed}', text) m"
+    for delivery in (posts[:2], posts[2:]):
+        spark.createDataFrame(delivery, layout).write.mode("append").parquet(inbox)
+        live = read_stream(spark, inbox, layout, "parquet")
+        job = sql.start({"live": live}, {"towns": statement}, str(tmp_path / "output")).wait()
+    assert_same_rows(job.read("towns"), [(0, "Town 7;"), (0, "Town 7;"), (3, "é"), (3, "Town 250000;")])
+
+
+@pytest.mark.parametrize(("copies", "rows"), [(1, 10_000), (70, 10_000), (1, 1)], ids=["automaton", "copies", "large"])
+def test_a_dictionary_function_for_streams_gives_the_same_rows_without_a_join(spark, odd, sql, copies, rows):
+    entries = odd.frame(spark, "watchlist").selectExpr("*", f"explode(sequence(1, {copies})) AS copy")
+    extractor = DictionaryExtractor("PERSON", entries, limit=SizeLimit(rows, 2**20))
+    create_table_function(spark, "watched", extractor, for_streams=True)
+    result = spark.sql("SELECT post_id, m.* FROM posts, LATERAL watched(text) m")
+    assert not result.isEmpty()
+    assert_same_rows(result, extractor(spark.table("posts")).select("post_id", "match"))
+    assert not any(step in final_plan(result) for step in ("Exchange", "Join"))
+    with pytest.raises(InvalidCall, match="details"):
+        create_table_function(spark, "full", DictionaryExtractor("PERSON", entries, details=["copy"]), for_streams=True)
+
+
 def test_a_list_of_one_entry_labels_every_text(sql):
     statement = "SELECT * FROM VALUES ('a'), (NULL) AS t(text), LATERAL dictionary('TIME', 'main.xml', text)"
     assert rows_of(sql.sql(statement)) == [("a", "never")]
