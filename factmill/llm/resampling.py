@@ -10,12 +10,12 @@ Texts are read twice and never shuffled.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -107,6 +107,18 @@ class ImportanceModel:
 
         return in_small_batches(texts).mapInArrow(weigh_partition, layout)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a Parquet table of one row, so that later documents are weighed on the same scale."""
+        row = asdict(self.features) | {"gains": self.gains}
+        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ImportanceModel":
+        """Read a model that :meth:`save` wrote."""
+        row = spark.read.parquet(path).first().asDict()
+        gains = np.array(row.pop("gains"), np.int32)
+        return cls(NgramFeatures(**row), gains)
+
 
 def _gumbel_noise(seed: int) -> Column:
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)

@@ -15,7 +15,7 @@ import xxhash
 
 from factmill.llm import queries
 from factmill.llm.ngram_table import NgramTable, xxhash64
-from factmill.llm.resampling import NgramFeatures, draw, resample
+from factmill.llm.resampling import ImportanceModel, NgramFeatures, draw, resample
 from tests.llm.corpus import documents, prose
 from tests.support import MANY_PARTITIONS, assert_job, assert_same_rows, settings
 
@@ -87,3 +87,14 @@ def test_ties_go_to_the_smaller_id_and_no_documents_give_no_rows(spark):
     drawn = draw(spark.createDataFrame(rows, "doc_id long, n_words long, weight long"), 39)
     assert_same_rows(drawn.select("doc_id", "score", "rank"), [(k, 0, k + 1 if k < 3 else None) for k in range(10)])
     assert resample(documents(spark, []), documents(spark, ["a"]), 10).isEmpty()
+
+
+def test_parts_weighed_with_a_stored_model_give_the_draw_of_the_whole(spark, tmp_path):
+    docs = documents(spark, [None, "", *(" ".join(prose(k, 10 + k, 300)) for k in range(80))])
+    target, features = documents(spark, [" ".join(prose(-1, 500, 60))]), NgramFeatures(longest=3, n_buckets=997)
+    ImportanceModel.fit(docs, target, features).save(spark, str(tmp_path / "model"))
+    model = ImportanceModel.load(spark, str(tmp_path / "model"))
+    weighed = model.weigh(docs.where("doc_id < 40")).union(model.weigh(docs.where("doc_id >= 40")))
+    whole = resample(docs, target, 25, features).collect()
+    assert any(row.rank for row in whole) and len({row.weight for row in whole}) > 40
+    assert_same_rows(draw(weighed, 25), whole)
