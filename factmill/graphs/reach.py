@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import written
 
+# Each hop adds a table to the plan of the next, so on long paths the tables are merged from time to time.
+_HOPS_PER_MERGE = 12
+
 
 def nearest_sources(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from ``sources``: its fewest ``hops`` and the smallest ``origin`` that near.
 
-    Each hop joins the arcs (``source``, ``target``) with the nodes that the hop before it reached first.
+    Each hop joins the arcs (``source``, ``target``) with the nodes that the hop before it reached first, and stores
+    only the nodes that are new. Repeated sources and arcs count once, and without sources there are no rows.
     """
     arcs = written(arcs.select(F.col("source").alias("node"), "target"))
-    reached = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    for hops in itertools.count():
-        frontier = reached.where(F.col("hops") == hops)
+    reached = frontier = written(sources.select("node").distinct().selectExpr("node", "0 AS hops", "node AS origin"))
+    for hops in itertools.count(1):
+        offers = skew_join(arcs, frontier, ["node"]).selectExpr("target AS node", "hops + 1 AS hops", "origin")
+        rivals = offers.unionByName(reached.drop("origin"), allowMissingColumns=True)
+        best = rivals.groupBy("node").agg(F.min("hops").alias("hops"), F.min("origin").alias("origin"))
+        frontier = written(best.where(F.col("hops") == hops))
         if frontier.isEmpty():
             return reached
-        offers = skew_join(arcs, frontier, ["node"]).selectExpr("target AS node", "hops + 1 AS hops", "origin")
-        best = reached.unionByName(offers).groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best"))
-        reached = written(best.select("node", "best.*"))
+        reached = reached.union(frontier)
+        if hops % _HOPS_PER_MERGE == 0:
+            reached = written(reached)

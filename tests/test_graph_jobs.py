@@ -144,6 +144,16 @@ def test_nearest_sources_with_a_hub_and_a_chain(spark, arcs):
     assert_same_rows(found, ((node, *label) for node, label in expected.items()))
 
 
+def test_nearest_sources_stores_each_hop_apart_and_each_node_once(spark):
+    arcs = [("a", "c"), ("b", "c"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "d"), ("a", None), ("d", None)]
+    arcs, sources = spark.createDataFrame(arcs, ["source", "target"]), spark.createDataFrame(zip("bab"), ["node"])
+    found = nearest_sources(arcs, sources)
+    assert_same_rows(found, [("a", 0, "a"), ("b", 0, "b"), ("c", 1, "a"), (None, 1, "a"), ("d", 2, "a")])
+    tables = {path.rpartition("/")[0] for path in found.inputFiles()}
+    assert sorted([row.hops for row in spark.read.parquet(one).collect()] for one in tables) == [[0, 0], [1, 1], [2]]
+    assert nearest_sources(arcs, sources.limit(0)).isEmpty()
+
+
 def test_components_with_a_hub_and_a_long_chain(spark, arcs):
     chain = [f"c{k}" for k in random.Random(5).sample(range(1000), 200)]
     links = [*arcs, *zip(chain, chain[1:]), ("alone", "alone")]
