@@ -27,3 +27,11 @@ def test_ordinary_texts_are_searched_without_the_interpreted_expression(spark):
     with mock.patch.object(PrefixFilter, "likely_entries", return_value=_NOTHING):
         found = _matcher(spark, "Elm", "Port Elm", "Port Elms", "é").match(texts)
     assert_same_rows(found.drop("text"), [("é", 0), ("Port Elm", 2), ("Elm", 7)])
+
+
+def test_texts_on_both_sides_of_the_length_limit_give_each_entry_once(spark):
+    entries = ["é", "Elm", "Lower Port Elm Water Board"]
+    texts = [f"é Elm {'.' * (SHORT_TEXT - 34 + extra)} {entries[2]}" for extra in (-1, 0, 1)]
+    assert [len(text.encode()) - SHORT_TEXT for text in texts] == [-1, 0, 1]
+    found = _matcher(spark, *entries).match(spark.createDataFrame(enumerate(texts), ["k", "text"])).drop("text")
+    assert_same_rows(found, [(k, entry, text.index(entry)) for k, text in enumerate(texts) for entry in entries])
