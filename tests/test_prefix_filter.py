@@ -35,3 +35,17 @@ def test_texts_on_both_sides_of_the_length_limit_give_each_entry_once(spark):
     assert [len(text.encode()) - SHORT_TEXT for text in texts] == [-1, 0, 1]
     found = _matcher(spark, *entries).match(spark.createDataFrame(enumerate(texts), ["k", "text"])).drop("text")
     assert_same_rows(found, [(k, entry, text.index(entry)) for k, text in enumerate(texts) for entry in entries])
+
+
+@pytest.fixture
+def always_joined(monkeypatch):
+    """Every dictionary counts as too large for an automaton."""
+    monkeypatch.setattr(EntryMatcher.__init__, "__defaults__", ("entry", SizeLimit(rows=1, bytes=1)))
+
+
+def test_a_match_table_is_refreshed_by_the_compiled_search(spark, always_joined, tmp_path):
+    table, posts = MatchTable(spark, str(tmp_path)), spark.createDataFrame([(1, "Ana met Bo")] * 2, ["post_id", "text"])
+    with mock.patch.object(PrefixFilter, "likely_entries", return_value=_NOTHING):
+        for name in ("Ana", "Bo"):
+            table.refresh(posts, spark.createDataFrame([("PERSON", name)], ["entity", "entry"]))
+    assert_same_rows(table.changes_since(0), [(1, "PERSON", "Ana", "deleted"), (1, "PERSON", "Bo", "inserted")])
