@@ -49,3 +49,11 @@ def test_a_match_table_is_refreshed_by_the_compiled_search(spark, always_joined,
         for name in ("Ana", "Bo"):
             table.refresh(posts, spark.createDataFrame([("PERSON", name)], ["entity", "entry"]))
     assert_same_rows(table.changes_since(0), [(1, "PERSON", "Ana", "deleted"), (1, "PERSON", "Bo", "inserted")])
+
+
+def test_a_dictionary_under_edit_gets_the_compiled_search(spark, always_joined):
+    dictionary = spark.createDataFrame([(1, "PERSON", "Ana")], SCHEMAS["dictionary_entries"])
+    edits = spark.createDataFrame([(1, START, "add", "PERSON", "Bo")], SCHEMAS["dictionary_edits"])
+    with mock.patch.object(PrefixFilter, "likely_entries", return_value=_NOTHING):
+        found = GrowingMatcher(dictionary).match(spark.createDataFrame([("Ana met Bo",)], ["text"]), edits)
+    assert_same_rows(found.select("entry", "begin_char"), [("Ana", 0), ("Bo", 8)])
