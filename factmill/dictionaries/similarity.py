@@ -3,18 +3,20 @@
 With all grams ordered rarest first, two similar sets must share a gram near the start of both (prefix filtering; Xiao
 et al., "Efficient similarity joins for near duplicate detection", 2008). The same holds for their second and third
 shared gram, so a crowded bucket is split by the next shared gram instead of being capped. No pair is lost.
+
+A term lies in dozens of buckets, so it goes there only as a number with a 64-bit sketch, in which each gram flips one
+bit. Two sketches differ in no more bits than their sets in grams (Sandes et al., "Bitmap filter", 2020). The grams are
+fetched only for the few pairs that this leaves.
 """
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factmill.dictionaries.terms import TERM, terms
 from factmill.functions.arrays import each
-from factmill.functions.quoting import struct
-from factmill.plans.sizing import spread
+from factmill.plans.sizing import broadcast_if_small, spread
 from factmill.plans.skew import pairs_in_tiles, skew_join
 from factmill.plans.workspace import written
 
@@ -23,7 +25,10 @@ _TILE = 1024
 
 
 def _gram_sets(dictionary: DataFrame) -> DataFrame:
-    """Each term with its ``grams``, rarest first. A gram is its three code points of 21 bits packed into a number."""
+    """Each term with an ``id``, a ``sketch`` and its ``grams``, rarest first.
+
+    A gram is its three code points of 21 bits packed into a number.
+    """
     packed = " + ".join(f"shiftleft(bigint(ascii(substring(lowered, k + {n}, 1))), {21 * n})" for n in range(3))
     all_grams = each("sequence(1, length(lowered) - 2)", f"k -> {packed}")
     grams = (
@@ -32,53 +37,77 @@ def _gram_sets(dictionary: DataFrame) -> DataFrame:
         .where(F.length("lowered") >= 3)
         .selectExpr(*TERM, f"explode(array_distinct({all_grams})) AS gram")
     )
-    counted = skew_join(grams, grams.groupBy("entity", "gram").count(), ["entity", "gram"])
-    return counted.groupBy(*TERM).agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
+    counts = broadcast_if_small(written(grams.groupBy("entity", "gram").count()))
+    by_term = skew_join(grams, counts, ["entity", "gram"]).groupBy(*TERM)
+    sets = by_term.agg(
+        F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"),
+        F.expr("bit_xor(shiftleft(1L, hash(gram) & 63)) AS sketch"),
+    )
+    return written(sets.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _by_next_shared_gram(members: DataFrame, shared: int) -> DataFrame:
-    """Move each member into a bucket for every gram that could be its ``shared``-th in common with a partner."""
-    onward = each(
-        f"sequence(position + 1, size(grams) - needed + {shared - 1})",
-        f"k -> {struct(bucket='xxhash64(bucket, grams[k])', position='k')}",
-    )
+    """Move each member of a ``crowd`` into a bucket for every gram that could be its ``shared``-th with a partner."""
     # A set too short to share that many grams only resembles an equal set, and those stay together.
-    places = f"if(needed >= {shared}, {onward}, array({struct(bucket='bucket', position='position')}))"
-    placed = members.selectExpr(*TERM, "grams", "needed", f"inline({places})")
-    return written(placed.withColumn("best_overlap", F.size("grams") - F.col("position") + shared - 1))
-
-
-def similar_entries(dictionary: DataFrame, threshold: float = 0.7, crowded: int = 256) -> DataFrame:
-    """All pairs ``entry_a`` < ``entry_b`` of one type whose ``similarity`` is at least ``threshold``."""
-    above, below = Fraction(str(threshold)).as_integer_ratio()
-    members = _gram_sets(dictionary).withColumns(
+    moves = f"crowd IS NOT NULL AND needed >= {shared}"
+    places = f"if({moves}, sequence(position + 1, size - needed + {shared - 1}), array(position))"
+    return members.withColumn("position", F.explode(F.expr(places))).withColumns(
         {
-            "needed": F.expr(f"int((size(grams) * {above} + {below - 1}) DIV {below})"),
-            "bucket": F.xxhash64("entity"),
-            "position": F.lit(-1),
+            "bucket": F.expr(f"if({moves}, xxhash64(bucket, grams[position]), bucket)"),
+            "best_overlap": F.expr(f"if(crowd IS NULL, best_overlap, size - position + {shared - 1})"),
         }
     )
-    settled = []
+
+
+def _bucket_mates(sets: DataFrame, above: int, below: int, crowded: int) -> DataFrame:
+    """The pairs ``a`` and ``b`` that meet in a bucket, for a threshold of ``above / below``."""
+    members = sets.selectExpr(
+        "id",
+        "sketch",
+        "grams",
+        "size(grams) AS size",
+        "size(grams) AS best_overlap",
+        f"int((size(grams) * {above} + {below - 1}) DIV {below}) AS needed",
+        "xxhash64(entity) AS bucket",
+        "-1 AS position",
+        "0L AS crowd",
+    )
     for shared in range(1, _MAX_SHARED_GRAMS + 1):
         placed = _by_next_shared_gram(members, shared)
-        sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        too_large = (F.col("size") > crowded) & F.lit(shared < _MAX_SHARED_GRAMS)
-        settled.append(skew_join(placed, sizes.where(~too_large), ["bucket"]))
-        if sizes.where(too_large).isEmpty():
+        sizes = placed.where("crowd IS NOT NULL").groupBy("bucket").agg(F.count("*").alias("crowd"))
+        crowds = written(sizes.where(F.col("crowd") > crowded))
+        members = skew_join(placed.drop("crowd"), broadcast_if_small(crowds), ["bucket"], "left")
+        if crowds.isEmpty():
             break
-        members = skew_join(placed, sizes.where(too_large), ["bucket"])
 
-    member = F.struct("entry", "best_overlap", "grams")
-    pairs = pairs_in_tiles(reduce(DataFrame.unionByName, settled), ["bucket", "entity"], "size", member, _TILE)
+    member = F.struct("id", "size", "best_overlap", "sketch")
+    few = members.where("crowd IS NULL").select("bucket", member.alias("a"))
+    among_few = few.join(few.toDF("bucket", "b"), "bucket").where("a.id < b.id")
+    return among_few.union(pairs_in_tiles(members.where("crowd IS NOT NULL"), ["bucket"], "crowd", member, _TILE))
+
+
+def similar_entries(dictionary: DataFrame, threshold: float = 0.7, crowded: int = 256) -> DataFrame:
+    """All pairs ``entry_a`` < ``entry_b`` of one type whose ``similarity`` is at least ``threshold``."""
+    above, below = Fraction(str(threshold)).as_integer_ratio()
+    sets, both_sizes = _gram_sets(dictionary), F.col("a.size") + F.col("b.size")
+    likely = (
+        _bucket_mates(sets, above, below, crowded)
+        .where(F.expr("bit_count(a.sketch ^ b.sketch)") * (above + below) <= both_sizes * (below - above))
+        .where(F.least("a.best_overlap", "b.best_overlap") * (above + below) >= both_sizes * above)
+        .selectExpr("a.id AS id_a", "b.id AS id_b")
+        .distinct()
+    )
+    for side in "ab":
+        whole = sets.select(F.col("id").alias(f"id_{side}"), F.struct(*TERM, "grams").alias(side))
+        likely = skew_join(likely, whole, [f"id_{side}"])
     both_sizes, overlap = F.size("a.grams") + F.size("b.grams"), F.size(F.array_intersect("a.grams", "b.grams"))
     return (
-        pairs.where(F.least("a.best_overlap", "b.best_overlap") * (above + below) >= both_sizes * above)
+        likely.where(F.col("a.entity") == F.col("b.entity"))
         .where(overlap * (above + below) >= both_sizes * above)
         .select(
-            "entity",
-            F.col("a.entry").alias("entry_a"),
-            F.col("b.entry").alias("entry_b"),
+            "a.entity",
+            F.least("a.entry", "b.entry").alias("entry_a"),
+            F.greatest("a.entry", "b.entry").alias("entry_b"),
             (overlap / (both_sizes - overlap)).alias("similarity"),
         )
-        .distinct()
     )
