@@ -66,13 +66,30 @@ def _closest(pairs: DataFrame, of: str, other: str, count: int) -> DataFrame:
     return pairs.withColumn("ranking", ranking).where(F.col("ranking") <= count)
 
 
+def _whole_circles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut batches of members that are ordered by ``circle`` anew, so that none ends in the middle of one."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        is_open = rows["circle"] == rows["circle"].iloc[-1]
+        rest = rows[is_open]
+        if not is_open.all():
+            yield rows[~is_open]
+    if rest is not None:
+        yield rest
+
+
 def _meet(circles: DataFrame, vectors: DataFrame, pool: int) -> DataFrame:
-    """Each item with the ``pool`` most similar others that share a circle with it."""
+    """Each item with the ``pool`` most similar others that share a circle with it.
+
+    Python gets a row per member and not per circle, so a batch holds no more vectors than it has rows.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for items, dimensions, values in batch.itertuples(index=False):
+        for batch in _whole_circles(batches):
+            circle, *columns = (batch[name].to_numpy() for name in ("circle", "item", "dimensions", "values"))
+            found, starts = [], np.flatnonzero(circle[1:] != circle[:-1]) + 1
+            for items, dimensions, values in zip(*(np.split(column, starts) for column in columns)):
                 rows = _unit_rows(dimensions, values)
                 cosines = np.clip((rows @ rows.T).round(9), -1, 1)
                 np.fill_diagonal(cosines, -np.inf)
@@ -81,11 +98,9 @@ def _meet(circles: DataFrame, vectors: DataFrame, pool: int) -> DataFrame:
                 found.append((items[own], items[other], cosines[own, other]))
             yield pd.DataFrame(dict(zip(("item", "neighbour", "similarity"), map(np.concatenate, zip(*found)))))
 
-    members = F.sort_array(F.collect_list(F.struct(*vectors.columns))).alias("members")
-    gathered = skew_join(circles, vectors, ["item"]).groupBy("circle").agg(members)
-    compared = gathered.select(*(f"members.{name}" for name in ("item", "dimensions", "values"))).mapInPandas(
-        compare, "item string, neighbour string, similarity double"
-    )
+    members = skew_join(circles.withColumn("circle", F.col("circle").cast("string")), vectors, ["item"])
+    gathered = members.repartition("circle").sortWithinPartitions("circle", "item")
+    compared = gathered.mapInPandas(compare, "item string, neighbour string, similarity double")
     pairs = compared.groupBy("item", "neighbour").agg(F.max("similarity").alias("similarity"))
     return written(_closest(pairs, "item", "neighbour", pool))
 
