@@ -84,12 +84,13 @@ class SearchableStore(AnnotationStore):
         call.check(self.posts.read_files([]))
         hopeless = self._files_lacking(call.required if isinstance(call, AnnotationExtractor) else ())
         rows = self.posts.read_files(sorted((built | changes) - hopeless))
+        # Outdated posts are dropped after matching, so that only matches are shuffled and not all annotations.
+        matches = call(rows.where(~F.col("deleted")).drop("deleted"))
         if changes:
             skipped = self.record.read_partition("versions").where(F.col("file").isin(sorted(changes & hopeless)))
             read = self.posts.read_files(sorted(changes - hopeless))
-            rows = _up_to_date(rows, skipped.select(*_POST, *_VERSION).union(read.select(*_POST, *_VERSION)))
-        posts = rows.where(~F.col("deleted")).drop("deleted")
-        return SearchResult(call(posts), len((built | changes) - hopeless), len(built | changes))
+            matches = _up_to_date(matches, skipped.select(*_POST, *_VERSION).union(read.select(*_POST, *_VERSION)))
+        return SearchResult(matches, len((built | changes) - hopeless), len(built | changes))
 
     def _files_lacking(self, tests: Sequence[TokenTest]) -> set[str]:
         """The recorded files in which no token can pass one of the tests. Words are not on record, and always may."""
