@@ -55,10 +55,17 @@ def find_matches(texts: DataFrame, keep: Sequence[str], rules: Sequence[Rule], x
 
     A match is the array of its result values. A null text has none.
     """
+    # Exploding a bare column makes Spark add a not-empty filter, which would apply the rules a second time.
+    return matches_by_text(texts, keep, rules, xml_files).select("input", F.inline(F.array_compact("found")))
+
+
+def matches_by_text(texts: DataFrame, keep: Sequence[str], rules: Sequence[Rule], xml_files: DataFrame) -> DataFrame:
+    """Like :func:`find_matches` in a few rows per text: ``found`` is an array of ``rule_id`` and ``matches``."""
     require_annotations(texts)
     texts = texts.select(F.struct(*map(identifier, keep)).alias("input"), TEXT_COLUMN, "sentences")
     texts = texts.dropna(subset=TEXT_COLUMN)
-    found = texts.selectExpr("input", "0L AS rule_id", "array(array(string(NULL))) AS matches").limit(0)
+    nothing = struct(rule_id="0L", matches="array(array(string(NULL)))")
+    found = texts.selectExpr("input", f"array({nothing}) AS found").limit(0)
     if by_annotation := [rule for rule in rules if rule.extractor != "dictionary"]:
         found = found.union(_annotation_matches(texts, by_annotation))
     if by_dictionary := [rule for rule in rules if rule.extractor == "dictionary"]:
@@ -72,7 +79,9 @@ def _annotation_matches(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         values = ", ".join(f"m._{k}" for k in range(len(rule.columns)))
         matches = annotation_extractor(rule.extractor, rule.values).matches(TEXT_COLUMN, "sentences")
         found.append(struct(rule_id=f"{rule.rule_id}L", matches=each(matches, f"m -> array({values})")))
-    return texts.select("input", F.inline(F.expr(f"filter(array({', '.join(found)}), one -> size(one.matches) > 0)")))
+    fruitful = f"filter(array({', '.join(found)}), one -> size(one.matches) > 0)"
+    # Behind a generator the filter cannot be pushed down, where it would apply the rules a second time.
+    return texts.selectExpr("input", f"explode(array({fruitful})) AS found").where("size(found) > 0")
 
 
 def _dictionary_matches(texts: DataFrame, rules: Sequence[Rule], xml_files: DataFrame) -> DataFrame:
@@ -87,8 +96,9 @@ def _dictionary_matches(texts: DataFrame, rules: Sequence[Rule], xml_files: Data
 
     single = entries.groupBy("rule_id").agg(F.count("*").alias("n"), F.min("entry")).where("n = 1").collect()
     searched = entries.where(~F.col("rule_id").isin([row.rule_id for row in single]))
-    found = EntryMatcher(searched).match(texts, TEXT_COLUMN).select("input", "rule_id", "entry")
+    found = EntryMatcher(searched).match_in_groups(texts, TEXT_COLUMN).select("input", "found")
     if single:
-        labels = [F.struct(F.lit(rule_id).cast("long"), F.lit(entry)) for rule_id, _, entry in single]
-        found = found.union(texts.select("input", F.inline(F.array(*labels))))
-    return found.select("input", "rule_id", F.array(F.array("entry")))
+        labels = ", ".join(struct(rule_id=f"{rule_id}L", entry=literal(entry)) for rule_id, _, entry in single)
+        found = found.union(texts.selectExpr("input", f"array({labels})"))
+    as_matches = each("found", f"one -> {struct(rule_id='one.rule_id', matches='array(array(one.entry))')}")
+    return found.selectExpr("input", as_matches)

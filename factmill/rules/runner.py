@@ -14,8 +14,8 @@ from factmill.functions.quoting import identifier
 from factmill.operators.base import free_names
 from factmill.plans.concurrency import in_parallel
 from factmill.plans.sizing import spread
-from factmill.plans.workspace import written
-from factmill.rules.rule_set import RULES_PER_SCAN, Rule, find_matches, valid_rules
+from factmill.plans.workspace import scratch_steps, written
+from factmill.rules.rule_set import RULES_PER_SCAN, Rule, matches_by_text, valid_rules
 from factmill.rules.validation import validate_rules
 from factmill.sources.outputs import PartitionedTable, Table, stored
 
@@ -63,17 +63,26 @@ def _scan(
     outputs: RuleOutputs,
     write: Callable[[Table, DataFrame], object],
 ) -> None:
-    """Read the texts once for all these rules. Each table is then written from its own part of what was found."""
-    found = written(find_matches(texts, outputs.inputs.names, rules, xml_files), partition_by="rule_id")
+    """Apply all these rules together. Each table is then written from its own part of what was found.
 
-    def write_rule(rule: Rule) -> None:
-        own = found.where(F.col("rule_id") == rule.rule_id).select("input", F.explode("matches").alias("values"))
+    What is found is stored with a text and not with a rule: a copy of the input for every rule would have to be sorted.
+    """
+
+    def write_rule(rule: Rule, found: DataFrame) -> None:
+        matches = F.expr(f"flatten(filter(found, one -> one.rule_id = {rule.rule_id}L).matches)")
+        own = found.where(f"array_contains(found.rule_id, {rule.rule_id}L)")
+        own = own.select("input", F.explode(matches).alias("values"))
         results = (
             F.col("values")[k].alias(name) for k, name in enumerate(free_names(rule.columns, outputs.inputs.names))
         )
         write(outputs.tables[rule.rule_id], own.select("input.*", *results))
 
-    in_parallel(texts.sparkSession, *(partial(write_rule, rule) for rule in rules))
+    # Dictionary rules give rows of their own, which the other rules need not read.
+    by_dictionary = [rule for rule in rules if rule.extractor == "dictionary"]
+    for alike in filter(None, ([rule for rule in rules if rule not in by_dictionary], by_dictionary)):
+        with scratch_steps(texts.sparkSession):
+            found = written(matches_by_text(texts, outputs.inputs.names, alike, xml_files))
+            in_parallel(texts.sparkSession, *(partial(write_rule, rule, found) for rule in alike))
 
 
 def run_rules(
