@@ -50,9 +50,9 @@ def save_attachments(articles: DataFrame, folder: str) -> None:
 
 
 def word_tags(spark: SparkSession, folder: str, limit: SizeLimit = INLINE_LIMIT) -> Lookup:
-    """The table that :func:`save_word_tags` wrote."""
+    """The table that :func:`save_word_tags` wrote. Beyond the limit it is read by key; no text is shuffled."""
     words = spark.read.parquet(f"{folder}/words")
-    return Lookup(words.select(F.col("word").alias("key"), F.struct("*").alias("value")), limit)
+    return Lookup(words.select(F.col("word").alias("key"), F.struct("*").alias("value")), limit, by_key=True)
 
 
 class BaselineAnnotator(ExternalAnnotator):

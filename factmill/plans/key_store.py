@@ -50,7 +50,8 @@ class KeyStore:
         index = self._read_index()
         begins, ends = hashes.searchsorted(index["first"]), hashes.searchsorted(index["last"], "right")
         found = []
-        for k in np.flatnonzero(begins < ends):
+        # The blocks at hand come first, or reading the others would push them out just before they are needed.
+        for k in sorted(np.flatnonzero(begins < ends), key=lambda k: index["file_name"][k].as_py() not in self._blocks):
             block, wanted = self._read_block(index["file_name"][k].as_py()), hashes[begins[k] : ends[k]]
             listed = block["hash"].to_numpy()
             firsts = listed.searchsorted(wanted)

@@ -68,10 +68,11 @@ class Lookup:
     A table within ``limit`` becomes a constant of the plan, so rows are served where they are, without a shuffle.
     A larger table, whose ``content`` is None, is joined with the exploded keys. A stream could not put its rows
     together again without state, so for a stream the table becomes a :class:`KeyStore` that tasks read by key.
+    With ``by_key`` it is read that way for any rows, which suits those that go on to Python anyway.
     """
 
-    def __init__(self, table: DataFrame, limit: SizeLimit = INLINE_LIMIT):
-        self._table = table.select("key", "value")
+    def __init__(self, table: DataFrame, limit: SizeLimit = INLINE_LIMIT, by_key: bool = False):
+        self._table, self._by_key = table.select("key", "value"), by_key
         self.content = limit.fetch(self._table.withColumn("hash", F.hash("key")))
         self._buckets = None if self.content is None else _as_buckets(*self.content.to_pydict().values())
         self._layout = f"array<map<string,{self._table.schema['value'].dataType.simpleString()}>>"
@@ -85,7 +86,7 @@ class Lookup:
         if self._buckets is None:
             keyed = df.withColumn("_items", F.expr(items))
             keys = F.expr(f"transform(_items, items -> transform(items, item -> {key}))")
-            found = self._found_in_store(keyed, keys) if df.isStreaming else self._found_by_join(keyed, keys)
+            found = (self._found_in_store if self._by_key or df.isStreaming else self._found_by_join)(keyed, keys)
             served = let(key=key, then=result)
             mapped = f"zip_with(_items, _found, (items, found) -> zip_with(items, found, (item, value) -> {served}))"
             return found.withColumn(output, F.expr(mapped)).drop("_items", "_found")

@@ -25,3 +25,20 @@ def test_only_matches_and_failures_are_stored_for_the_outputs(spark):
             assert_same_rows(outputs["names"], [("Ana", "Ana")])
             assert_same_rows(outputs[extraction.SET_ASIDE], [("?", "KeyError: '?'")])
     assert "tokens" not in store.call_args.args[0].schema.simpleString()
+
+
+def test_a_large_vocabulary_is_consulted_without_shuffling_the_texts(spark, tmp_path):
+    spark.createDataFrame([("Ana", "PERSON"), ("Lima", "LOCATION")], ["word", "ner"]).write.parquet(f"{tmp_path}/words")
+    words = baseline.word_tags(spark, str(tmp_path), SizeLimit(rows=1, bytes=1))
+    texts = spark.createDataFrame(zip(["Ana saw Lima"]), ["text"])
+    tagged = baseline.BaselineAnnotator(words, baseline.load_entity_tagger).annotate(texts)
+    assert_same_rows(tagged.selectExpr("sentences[0].tokens.ner"), [(("PERSON", "O", "LOCATION"),)])
+    assert "Exchange" not in final_plan(tagged)
+
+
+def test_a_vocabulary_larger_than_the_cache_is_not_read_whole_for_every_batch(spark, tmp_path):
+    KeyStore.write(spark.range(1000).selectExpr("string(id) AS key", "id AS value"), str(tmp_path), rows_per_block=50)
+    store, keys = KeyStore(qualified(spark, str(tmp_path)), pa.int64(), 18_000), pa.array(map(str, range(1000)))
+    store.get(keys)
+    whole = store.bytes_read
+    assert store.get(keys).to_pylist() == list(range(1000)) and whole < store.bytes_read < 1.5 * whole
