@@ -19,6 +19,9 @@ from factmill.rules.rule_set import RULES_PER_SCAN, Rule, matches_by_text, valid
 from factmill.rules.validation import validate_rules
 from factmill.sources.outputs import PartitionedTable, Table, stored
 
+# Successive matches repeat their input. Zstandard stores such repeats once, unless dictionary codes disguise them.
+_FOR_REPEATED_ROWS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class RuleOutputs:
@@ -53,6 +56,7 @@ def _outputs(report: DataFrame, inputs: StructType, folder: str, table: Callable
         results = [StructField(name, StringType()) for name in free_names(rule.columns, inputs.names)]
         path = f"{folder}/matches/rule_{rule.rule_id}"
         tables[rule.rule_id] = table(report.sparkSession, path, schema=StructType([*inputs, *results]))
+        tables[rule.rule_id].write_options = _FOR_REPEATED_ROWS
     return rules, RuleOutputs(report, inputs, tables)
 
 

@@ -29,7 +29,7 @@ class Commit(NamedTuple):
 
 
 class Table:
-    """A table that is appended to or replaced whole."""
+    """A table that is appended to or replaced whole. Its ``write_options`` go to the Parquet writer."""
 
     _snapshots_are_whole = True
 
@@ -39,6 +39,7 @@ class Table:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
+        self.write_options: dict[str, str] = {}
         self._schema = schema
 
     def commits(self, first: int = 0, only: str = "*") -> list[Commit]:
@@ -135,7 +136,7 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, "append", self.partition_by)
+        writer.options(**self.write_options).parquet(folder, "append", self.partition_by)
 
 
 class PartitionedTable(Table):

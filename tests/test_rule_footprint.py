@@ -36,3 +36,8 @@ def run(spark, tmp_path_factory):
 def test_a_text_is_stored_once_on_the_way_however_many_rules_match_it(run):
     _, outputs, stored_rows = run
     assert outputs.all_matches().count() == _RULES * _TOKENS and stored_rows == [1]
+
+
+def test_the_input_that_every_match_repeats_takes_little_room(run):
+    given, stored = (sum(file.stat().st_size for file in (run[0] / part).rglob("*.parquet")) for part in ("in", "out"))
+    assert stored < _RULES * _TOKENS * given / 30
