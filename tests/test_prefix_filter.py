@@ -57,3 +57,7 @@ def test_a_dictionary_under_edit_gets_the_compiled_search(spark, always_joined):
     with mock.patch.object(PrefixFilter, "likely_entries", return_value=_NOTHING):
         found = GrowingMatcher(dictionary).match(spark.createDataFrame([("Ana met Bo",)], ["text"]), edits)
     assert_same_rows(found.select("entry", "begin_char"), [("Ana", 0), ("Bo", 8)])
+
+
+def test_two_streams_are_linked_through_a_joined_list_of_persons(spark, odd, always_joined):
+    assert_job(spark, odd, stream_post_article_join, POST_ARTICLE_LINKS)
