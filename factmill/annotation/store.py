@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from factmill.annotation.annotator import Annotator
 from factmill.functions.times import utc_date
 from factmill.plans.concurrency import in_parallel
-from factmill.plans.sizing import spread
+from factmill.plans.sizing import estimated_bytes, spread
 from factmill.plans.skew import skew_join
 from factmill.plans.workspace import written
 from factmill.sources.outputs import KeyedTable, PartitionedTable
@@ -19,6 +19,8 @@ STORE_COLUMNS = ("revision_id", "revised_at", "sentences")
 """What the store adds to a post besides its day."""
 
 _KINDS = ("edit", "delete")
+# The ids in files of changes up to this size are broadcast. For more, a filter of so many words takes their place.
+_FEW_CHANGES, _FILTER_WORDS = 32 * 2**20, 2**19
 
 
 class AnnotationStore:
@@ -48,7 +50,7 @@ class AnnotationStore:
             return built
         newest_first = Window.partitionBy(DAY, "post_id").orderBy(F.desc("revised_at"), F.desc("revision_id"))
         latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-        return latest.unionByName(built.join(changes.select(DAY, "post_id"), [DAY, "post_id"], "left_anti"))
+        return latest.unionByName(_unchanged(built, changes))
 
     def compact(self, changed_share: float = 0.25) -> None:
         """Rewrite the days in which changes make up more than this share of the stored rows, without annotating."""
@@ -105,6 +107,21 @@ class AnnotationStore:
         self.set_aside.upsert(checked.withColumn("reason", reason).dropna(subset="reason").drop("known"))
 
 
+def _unchanged(built: DataFrame, changes: DataFrame) -> DataFrame:
+    """The built rows that no change replaces. Annotations are large, so only rows that may be replaced are shuffled."""
+    keys = changes.select(DAY, "post_id")
+    if estimated_bytes(changes) <= _FEW_CHANGES:
+        return built.join(F.broadcast(keys), keys.columns, "left_anti")
+    days = {path.split("/")[-2] for path in changes.inputFiles()}
+    word = F.pmod(F.xxhash64("post_id"), F.lit(_FILTER_WORDS // len(days) + 1)).alias("_word")
+    bits = "(shiftleft(1L, hash(post_id) & 63) | shiftleft(1L, hash(post_id, 1) & 63))"
+    marks = keys.groupBy(DAY, word).agg(F.expr(f"bit_or({bits}) AS _marks"))
+    marked = built.select("*", word).join(F.broadcast(marks), [DAY, "_word"], "left")
+    is_marked = F.expr(f"~coalesce(_marks, 0) & {bits} = 0")
+    kept = marked.where(is_marked).join(keys, keys.columns, "left_anti").unionByName(marked.where(~is_marked))
+    return kept.drop("_word", "_marks")
+
+
 def _revised() -> dict[str, Column]:
     deleted = F.col("winner.kind") == "delete"
     return {

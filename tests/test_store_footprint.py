@@ -41,3 +41,12 @@ def test_a_search_joins_only_its_matches_with_the_revisions(spark, store):
         assert_same_rows(matches, [(1, "Bo"), (2, "Ana")])
         plan = final_plan(matches)
     assert plan.index("MergeJoin") < plan.index("Generate inline")
+
+
+@pytest.mark.parametrize(("few", "words"), [(2**20, 1), (0, 1), (0, 2**19)], ids=["ids", "full filter", "filter"])
+def test_unchanged_posts_are_read_without_a_shuffle(spark, store, few, words):
+    expected = [(1, "Bo left town"), (2, "Ana left Elm"), *((k, "Rain") for k in range(3, 40))]
+    with settings(spark, _NO_BROADCAST), mock.patch.multiple(store_module, _FEW_CHANGES=few, _FILTER_WORDS=words):
+        posts = store.read().select("post_id", "text")
+        assert_same_rows(posts, expected)
+        assert "BroadcastHashJoin" in final_plan(posts)
