@@ -66,13 +66,17 @@ class AnnotationStore:
 
         A rebuilt day holds the posts as given. Merging its revisions again brings them back.
         """
-        distinct = spread(posts.dropDuplicates(["post_id"]).withColumn(DAY, utc_date("received_at")), DAY, "post_id")
+        distinct = posts.dropDuplicates(["post_id"]).withColumn(DAY, utc_date("received_at"))
         unrevised = {
             "revision_id": F.lit(None).cast("long"),
             "revised_at": F.lit(None).cast("timestamp"),
             "deleted": F.lit(False),
         }
-        self.posts.replace_partitions(self._annotator.annotate(distinct.withColumns(unrevised)))
+        self.posts.replace_partitions(self._annotated(distinct.withColumns(unrevised)))
+
+    def _annotated(self, posts: DataFrame) -> DataFrame:
+        # Rows are written in the order of their days. They are sorted while they are still small.
+        return self._annotator.annotate(spread(posts, DAY, "post_id").sortWithinPartitions(DAY, "post_id"))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply edits and deletions: per post the latest ``revised_at`` wins, then the highest ``revision_id``.
@@ -96,7 +100,7 @@ class AnnotationStore:
             stored.drop("sentences").join(winners, "post_id").where(is_newer).withColumns(_revised()).drop("winner")
         )
         if not changed.isEmpty():
-            self.posts.append(self._annotator.annotate(spread(changed, DAY, "post_id")))
+            self.posts.append(self._annotated(changed))
             self.compact()
 
     def _set_aside(self, revisions: DataFrame, stored: DataFrame) -> None:

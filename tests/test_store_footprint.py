@@ -50,3 +50,9 @@ def test_unchanged_posts_are_read_without_a_shuffle(spark, store, few, words):
         posts = store.read().select("post_id", "text")
         assert_same_rows(posts, expected)
         assert "BroadcastHashJoin" in final_plan(posts)
+
+
+def test_posts_are_in_the_order_of_their_days_before_they_are_annotated(spark, annotator, tmp_path):
+    with mock.patch.object(annotator, "annotate", side_effect=lambda posts: posts) as annotate:
+        store_module.AnnotationStore(spark, str(tmp_path), annotator).build(_posts(spark))
+    assert re.search(r"Sort \[received_day", final_plan(annotate.call_args.args[0]))
