@@ -1,18 +1,19 @@
 """Finding the substrings of a text that are likely to be dictionary entries.
 
-At each position, ever longer prefixes are tested until one begins no entry. Only the lengths below that one are then
-tested as whole entries, so a position takes a few tests even if the dictionary has millions of entries.
+At each position, ever longer prefixes are tested until one begins no longer entry. The lengths from one prefix up to
+the next are a *class*, and a prefix also tells whether it begins an entry of its class. Only the lengths of such
+classes are tested as whole entries, so most positions take no such test even among millions of entries.
 
 All tests are Bloom filters of fixed greatest size, 28 MiB together, so every task can hold them; fuller ones only let
 more wrong substrings through. Texts are read as UTF-8 bytes, where containment is the same and any position is reached
 at once.
 """
 
-from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factmill.functions.arrays import each, flat_map, let, scan
@@ -27,12 +28,20 @@ _FILTERS = {
     "_first_18": (18, 2**19, 2),
     "_whole": (None, 2**21, 6),
 }
+_PREFIXES = {name: width for name, (width, _, _) in _FILTERS.items() if width}
+_CLASSES = list(pairwise([*_PREFIXES.values(), 2**31 - 1]))
 # Up to so many bytes, it is cheap to look back through a text for an earlier occurrence of each hit.
 SHORT_TEXT = 2**15
 
 
-def _passes(words: Sql, word: Sql, bits: Sql) -> Sql:
-    return f"~{words}[{word}] & ({bits}) = 0"
+def _bits(name: str, code: Sql, goes_on: bool = False) -> Sql:
+    """The bits of a hash in its word of a filter. An entry that ``goes_on`` beyond a prefix's class sets others."""
+    first = 42 if goes_on else 24
+    return " | ".join(f"shiftleft(1L, int(shiftright({code}, {first + 6 * k}) & 63))" for k in range(_FILTERS[name][2]))
+
+
+def _passes(name: str, word: Sql, code: Sql, goes_on: bool = False) -> Sql:
+    return f"~{word} & ({_bits(name, code, goes_on)}) = 0"
 
 
 class PrefixFilter:
@@ -45,10 +54,12 @@ class PrefixFilter:
         self._sizes = {name: min(2 ** (4 * count).bit_length(), most) for name, (_, most, _) in _FILTERS.items()}
 
         marks, starts = [], np.cumsum([0, *self._sizes.values()])
-        for start, (name, (width, _, _)) in zip(starts, _FILTERS.items()):
-            word, bits = self._place(name, f"xxhash64(substring(entry, 1, {width}))" if width else "xxhash64(entry)")
-            marks.append(struct(word=f"{start} + {word}", bits=f"if(length(entry) >= {width or 0}, {bits}, 0)"))
-        marked = spelled.selectExpr(f"inline(array({', '.join(marks)}))").where("bits != 0")
+        for start, name, (least, beyond) in zip(starts, _FILTERS, [*_CLASSES, (0, _CLASSES[-1][1])]):
+            bits = f"if(size < {beyond}, {_bits(name, name)}, {_bits(name, name, goes_on=True)})"
+            marks.append(struct(word=f"{start} + {self._place(name, name)}", bits=f"if(size >= {least}, {bits}, 0)"))
+        codes = (f"xxhash64(substring(entry, 1, {width})) AS {name}" for name, width in _PREFIXES.items())
+        hashed = spelled.selectExpr("length(entry) AS size", *codes, "xxhash64(entry) AS _whole")
+        marked = hashed.selectExpr(f"inline(array({', '.join(marks)}))").where("bits != 0")
         words = np.zeros(starts[-1], np.int64)
         for batch in marked.groupBy("word").agg(F.bit_or("bits")).toArrow().to_batches():
             words[batch[0].to_numpy()] = batch[1].to_numpy()
@@ -68,8 +79,9 @@ class PrefixFilter:
     def likely_entries(self, text: Sql, bits: Sql) -> Sql:
         """What :meth:`likely_rows` finds in one text, as an array. It takes linear time, but Spark interprets it."""
         piece = "substring(bytes, at, size)"
-        is_listed = let(code=f"xxhash64({piece})", then=_passes("words._whole", *self._place("_whole", "code")))
-        possible = self._lengths_at(self._depth("bytes", "at", "words.{}".format))
+        word = f"words._whole[{self._place('_whole', 'code')}]"
+        is_listed = let(code=f"xxhash64({piece})", then=_passes("_whole", word, "code"))
+        possible = self._lengths_of(self._classes_at("bytes", "at", "words"))
         sizes = f"filter({possible}, size -> at + size - 1 <= length(bytes) AND {is_listed})"
         from_here = each(sizes, f"size -> {struct(piece=f'string({piece})', at='at')}")
         is_first = "NOT one.piece <=> get(by_piece, k - 1).piece AND is_valid_utf8(one.piece)"
@@ -88,37 +100,52 @@ class PrefixFilter:
         """Without lambdas, so that Spark compiles the search into nested loops. Each array is named only once."""
         kept, piece = list(map(identifier, df.columns)), "substring(_bytes, _at, _size)"
         is_new = (
-            f"{_passes('_whole', *self._place('_whole', f'xxhash64({piece})'))} AND _at + _size - 1 <= length(_bytes) "
+            f"{_passes('_whole', '_word', '_code')} AND _at + _size - 1 <= length(_bytes) "
             f"AND is_valid_utf8(string({piece})) AND NOT contains(substring(_bytes, 1, _at + _size - 2), {piece})"
         )
         found = struct(piece=f"string({piece})", offset="length(string(substring(_bytes, 1, _at - 1)))")
+        spelled = df.selectExpr(*kept, f"binary({text}) AS _bytes")
         return (
-            df.selectExpr(*kept, f"binary({text}) AS _bytes")
-            .selectExpr("*", "explode(sequence(1, length(_bytes))) AS _at")
-            .withColumns({name: table.scalar() for name, table in self._arrays.items() if name != "_whole"})
-            .selectExpr(*kept, "_bytes", "_at", f"{self._depth('_bytes', '_at', str)} AS _depth")
-            .selectExpr("*", f"explode({self._lengths_at('_depth')}) AS _size")
-            .withColumn("_whole", self._arrays["_whole"].scalar())
+            self._with_classes(spelled.selectExpr("*", "explode(sequence(1, length(_bytes))) AS _at"))
+            .selectExpr("*", f"explode({self._lengths_of('_classes')}) AS _size")
+            .selectExpr("*", f"xxhash64({piece}) AS _code")
+            .withColumn("_word", self._word("_whole", "_code"))
             .selectExpr(*kept, "_bytes", "_at", "_size", f"{is_new} AS _is_new")
             .selectExpr(*kept, f"inline(if(_is_new, array({found}), NULL))")
         )
 
-    def _place(self, name: str, code: Sql) -> tuple[Sql, Sql]:
-        """The word of a filter that belongs to a hash, and the bits in it."""
-        bits = (f"shiftleft(1L, int(shiftright({code}, {24 + 6 * k}) & 63))" for k in range(_FILTERS[name][2]))
-        return f"int({code} & {self._sizes[name] - 1})", " | ".join(bits)
-
-    def _depth(self, data: Sql, at: Sql, words: Callable[[str], Sql]) -> Sql:
-        """How many of the prefixes at a position pass."""
-        failing = [
-            f"WHEN NOT {_passes(words(name), *self._place(name, f'xxhash64(substring({data}, {at}, {n}))'))} THEN {k}"
-            for k, (name, (n, _, _)) in enumerate(_FILTERS.items())
-            if n
-        ]
-        return f"CASE {' '.join(failing)} ELSE {len(failing)} END"
-
-    def _lengths_at(self, depth: Sql) -> Sql:
-        """The lengths that an entry can have at a position where so many prefixes pass."""
-        lists = ((str(n) for n in self._lengths if not width or n < width) for width, _, _ in _FILTERS.values())
-        arrays = ", ".join(f"CAST(array({', '.join(lengths)}) AS array<int>)" for lengths in lists)
-        return f"array({arrays})[{depth}]"
+    def _with_classes(self, positions: DataFrame) -> DataFrame:
+        """Add :meth:`_classes_at` as ``_classes``. Hashes are columns: in a branch, each use would compute its own."""
+        kept, classes, goes_on = list(map(identifier, positions.columns)), "0", "TRUE"
+        for k, (name, width) in enumerate(_PREFIXES.items()):
+            code = f"if({goes_on}, xxhash64(substring(_bytes, _at, {width})), NULL)"
+            positions = positions.selectExpr(*kept, f"{classes} AS _classes", f"{code} AS _code")
+            positions = positions.withColumn("_word", self._word(name, "_code"))
+            classes = f"_classes | if({_passes(name, '_word', '_code')}, {2**k}, 0)"
+            goes_on = _passes(name, "_word", "_code", goes_on=True)
+        return positions.selectExpr(*kept, f"{classes} AS _classes")
+
+    def _classes_at(self, data: Sql, at: Sql, words: Sql) -> Sql:
+        """A bit for each class of which an entry may begin at a position."""
+        classes = "0"
+        for k, (name, width) in reversed(list(enumerate(_PREFIXES.items()))):
+            word = f"{words}.{name}[{self._place(name, 'code')}]"
+            ends, goes_on = _passes(name, word, "code"), _passes(name, word, "code", goes_on=True)
+            code = f"xxhash64(substring({data}, {at}, {width}))"
+            classes = let(code=code, then=f"if({ends}, {2**k}, 0) | if({goes_on}, {classes}, 0)")
+        return classes
+
+    def _place(self, name: str, code: Sql) -> Sql:
+        """Which word of a filter belongs to a hash."""
+        return f"int({code} & {self._sizes[name] - 1})"
+
+    def _word(self, name: str, code: Sql) -> Column:
+        return F.get(self._arrays[name].scalar(), F.expr(self._place(name, code)))
+
+    def _lengths_of(self, classes: Sql) -> Sql:
+        """The lengths that entries have in some classes, and those below the first class."""
+        lists = [[n for n in self._lengths if n < _CLASSES[0][0]]]
+        for least, beyond in _CLASSES:
+            lists += [shorter + [n for n in self._lengths if least <= n < beyond] for shorter in lists]
+        arrays = ", ".join(f"CAST(array({', '.join(map(str, lengths))}) AS array<int>)" for lengths in lists)
+        return f"array({arrays})[{classes}]"
