@@ -9,7 +9,7 @@ even a term with most of the edits is spread over many tasks.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factmill.dictionaries.terms import TERM, is_usable, usable_entries
+from factmill.dictionaries.terms import TERM, is_usable, terms, usable_entries
 from factmill.plans.ordering import BLOCK, earlier_blocks, in_blocks, with_position, within_block
 from factmill.plans.sizing import broadcast_if_small
 from factmill.plans.skew import skew_join
@@ -81,8 +81,10 @@ def apply_edits(dictionary: DataFrame, edits: DataFrame) -> tuple[DataFrame, Dat
 
 
 def terms_after(dictionary: DataFrame, edits: DataFrame) -> DataFrame:
-    """The terms that are listed once all edits are applied."""
-    return _replay(_events(dictionary, edits)).where("survives").select(*TERM).distinct()
+    """The terms that are listed once all edits are applied. Only those with a removal have to be replayed."""
+    events, removed = _events(dictionary, edits), terms(edits.where(F.col("kind") == "remove"))
+    survivors = _replay(skew_join(events, removed, TERM, "left_semi")).where("survives")
+    return skew_join(events.select(*TERM), removed, TERM, "left_anti").union(survivors.select(*TERM)).distinct()
 
 
 def terms_ever_listed(dictionary: DataFrame, edits: DataFrame) -> DataFrame:
