@@ -95,9 +95,23 @@ def terms_ever_listed(dictionary: DataFrame, edits: DataFrame) -> DataFrame:
 def while_in_force(rows: DataFrame, instant: str, dictionary: DataFrame, edits: DataFrame) -> DataFrame:
     """The rows whose term is listed after all edits up to and including their ``instant``.
 
+    A listed term without edits is in force at all times. Only the edited terms of ``rows``, which is read several
+    times, are replayed.
+    """
+    edited = terms(edits.where(F.col("kind").isin(*_KINDS)))
+    mentioned = checkpoint(rows.select(*TERM).distinct())
+    steady = mentioned.join(terms(dictionary), TERM, "left_semi").join(edited, TERM, "left_anti")
+    changing = broadcast_if_small(checkpoint(mentioned.join(edited, TERM, "left_semi")))
+    always = skew_join(rows.where(F.col(instant).isNotNull()), steady, TERM, "left_semi")
+    rows, events = (skew_join(one, changing, TERM, "left_semi") for one in (rows, _events(dictionary, edits)))
+    return always.union(_listed_at(rows, instant, events))
+
+
+def _listed_at(rows: DataFrame, instant: str, events: DataFrame) -> DataFrame:
+    """The rows whose term has a positive balance at their ``instant``.
+
     Each distinct term and instant joins the replay as an event that changes nothing and reads the balance, which makes
-    this as-of join a sort instead of a comparison of every row with every edit of its term. Only the terms of
-    ``rows``, which is read several times, are replayed.
+    this as-of join a sort instead of a comparison of every row with every edit of its term.
     """
     after_simultaneous_edits = F.lit(2**63 - 1)
     readings = (
@@ -105,8 +119,6 @@ def while_in_force(rows: DataFrame, instant: str, dictionary: DataFrame, edits:
         .distinct()
         .withColumns({"sequence": after_simultaneous_edits, "delta": F.lit(0)})
     )
-    mentioned = broadcast_if_small(rows.select(*TERM).distinct())
-    events = _events(dictionary, edits).join(mentioned, TERM, "left_semi")
     replayed = _replay(events.select(*readings.columns).unionByName(readings))
     in_force = replayed.where("delta = 0 AND listed > 0").select(*TERM, F.col("edited_at").alias(instant))
     return skew_join(rows, in_force, [*TERM, instant])
