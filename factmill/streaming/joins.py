@@ -90,10 +90,12 @@ def start_article_links(
         old = history.near(new, before=number)
         old_posts = old.where("NOT is_article")
         new_posts = new.where("NOT is_article").join(old_posts, ["id", "person"], "left_anti")
+        late_articles = skew_join(new.where("is_article"), old_posts.select("person").distinct(), ["person"])
         # A new post meets every article, an old one only the new articles.
         is_new, is_old = {"post_is_new": F.lit(True)}, {"post_is_new": F.lit(False)}
         all_posts = new_posts.withColumns(is_new).unionByName(old_posts.withColumns(is_old))
-        all_articles = old.unionByName(new).withColumns(is_new).unionByName(new.withColumns(is_old)).where("is_article")
+        for_new_posts = old.unionByName(new).where("is_article").withColumns(is_new)
+        all_articles = for_new_posts.unionByName(late_articles.withColumns(is_old))
         links.append(_links(all_articles, all_posts, max_delay), number)
         history.append(new, number)
 
