stored_post_extraction: match annotations and lists in one scan

Symptom: Each run read its days of the store four times: to list the days, for the annotation rules, for the dictionary search and for one-entry lists. Those lists also put a copy of every post into a second intermediate table, which every dictionary rule read.
Evidence: On 450,000 posts (the large input): 12,687,364 rows read, 1,773,160 of them from the store; 90 scans, 91 stages, 6,034,317 rows written, at most 71 MB in a task.
Fix: Dictionaries are searched in the scan that applies the annotation rules and share its intermediate row, a one-entry list is written straight from the posts, and the days come from the folder names. Dictionaries that need a join keep their own pass.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2330 -> 2588 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 13.10 -> 8.63 GB, longest task 82 -> 81 s, peak JVM execution memory of a task 369 -> 151 MB; at 6 GB of input CPU 11669 -> 11611 s, shuffle 7.93 -> 7.93 GB, spill 1.74 -> 0.00 GB, read 81.91 -> 56.76 GB, longest task 78 -> 90 s, peak JVM execution memory of a task 940 -> 839 MB; with hot keys, at 1 GB of input CPU 2897 -> 2607 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 12.95 -> 8.54 GB, longest task 92 -> 88 s, peak JVM execution memory of a task 369 -> 151 MB.

@@ -3,6 +3,7 @@
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +42,13 @@ class AnnotationStore:
         return self._current().where(~F.col("deleted")).drop("deleted")
 
     def days(self, condition: Column) -> list[date]:
-        """The stored days that meet a condition on ``received_day``."""
-        return sorted(day for (day,) in self.posts.read().select(DAY).where(condition).distinct().collect())
+        """The stored days that meet a condition on ``received_day``. They are told by their folders, not by rows."""
+        posts = self.posts.read()
+        names = {path.split("/")[-2].removeprefix(f"{DAY}=") for path in posts.inputFiles()}
+        folders = posts.sparkSession.createDataFrame(pa.table({DAY: pa.array(names, pa.string())}))
+        # The folder of posts without a day has a name that is no date.
+        days = folders.select(F.col(DAY).try_cast("date").alias(DAY))
+        return sorted(day for (day,) in days.where(condition).collect())
 
     def _current(self) -> DataFrame:
         built, changes = self.posts.read_layers()

@@ -39,12 +39,19 @@ class EntryMatcher:
         found = self._method.match(df, identifier(text))
         return found.select(*map(identifier, df.columns + self._columns), F.col("_offset").alias(offset))
 
-    def match_in_groups(self, df: DataFrame, text: str = "text", output: str = "found") -> DataFrame:
+    def match_in_groups(
+        self, df: DataFrame, text: str = "text", output: str = "found", outer: bool = False
+    ) -> DataFrame:
         """Like :meth:`match` in as few rows as need no shuffle: ``output`` is a non-empty array of dictionary rows.
 
-        A text may get several such arrays, but equal texts get equal ones.
+        A text may get several such arrays, but equal texts get equal ones. With ``outer``, every row of ``df`` gets
+        exactly one, which may be empty; a matcher that :attr:`joins` cannot do that.
         """
+        if outer and self.joins:
+            raise ValueError("A dictionary that is matched by a join cannot keep the texts without a match.")
         grouped = self._method.groups(df, identifier(text))
+        if not (outer or self.joins):
+            grouped = grouped.where("size(_found) > 0")
         rows = F.transform("_found", lambda one: F.struct(*(one[name].alias(name) for name in self._columns)))
         return grouped.select(*map(identifier, df.columns), rows.alias(output))
 
@@ -98,8 +105,8 @@ class _Automaton:
     def groups(self, df: DataFrame, text: Sql) -> DataFrame:
         if self._joined_rows is not None:
             return _one_by_one(self.match(df, text), self._joined_rows)
-        # Behind a generator the filter cannot be pushed down, where it would search each text a second time.
-        return df.withColumn("_found", F.explode(F.array(self._find(F.expr(text))))).where("size(_found) > 0")
+        # Behind a generator a filter cannot be pushed down, where it would search each text a second time.
+        return df.withColumn("_found", F.explode(F.array(self._find(F.expr(text)))))
 
     def subquery(self, text: Sql, columns: Sequence[str], name: str) -> Sql:
         self._spark.udf.register(f"{name}_find", self._find)

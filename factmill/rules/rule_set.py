@@ -33,6 +33,18 @@ class Rule:
     columns: list[str]
 
 
+@dataclass(frozen=True)
+class RuleLists:
+    """The lists of some dictionary rules. A list of one entry labels every text; ``labels`` has these by rule.
+
+    The lists of the ``searched`` rules are one dictionary, that of the ``matcher``.
+    """
+
+    labels: dict[int, str]
+    searched: list[Rule]
+    matcher: EntryMatcher | None
+
+
 def valid_rules(report: DataFrame) -> list[Rule]:
     """The rules that a result of ``validate_rules`` calls 'ok', by id. The others are logged."""
     verdicts = _RULE_LIMIT.fetch(report)
@@ -50,55 +62,74 @@ def valid_rules(report: DataFrame) -> list[Rule]:
     return valid
 
 
+def load_lists(rules: Sequence[Rule], xml_files: DataFrame) -> RuleLists:
+    """Read the lists of those rules that name a dictionary."""
+    if not (rules := [rule for rule in rules if rule.extractor == "dictionary"]):
+        return RuleLists({}, [], None)
+    calls = (
+        struct(rule_id=f"{rule.rule_id}L", type=literal(rule.values[0].upper()), file=literal(rule.values[1]))
+        for rule in rules
+    )
+    readers = f"filter(array({', '.join(calls)}), call -> call.type = entity AND call.file = file_name).rule_id"
+    used_files = xml_files.where(F.col("file_name").isin([rule.values[1] for rule in rules]))
+    entries = checkpoint(load_entries(used_files).selectExpr(f"explode({readers}) AS rule_id", "entry"))
+
+    single = entries.groupBy("rule_id").agg(F.count("*").alias("n"), F.min("entry")).where("n = 1").collect()
+    labels = {rule_id: entry for rule_id, _, entry in single}
+    searched = [rule for rule in rules if rule.rule_id not in labels]
+    matcher = EntryMatcher(entries.where(~F.col("rule_id").isin(list(labels)))) if searched else None
+    return RuleLists(labels, searched, matcher)
+
+
 def find_matches(texts: DataFrame, keep: Sequence[str], rules: Sequence[Rule], xml_files: DataFrame) -> DataFrame:
     """Rows of ``input``, a struct of the columns to ``keep``, a ``rule_id`` and some of that rule's ``matches``.
 
     A match is the array of its result values. A null text has none.
     """
+    found = matches_by_text(texts, keep, rules, load_lists(rules, xml_files))
     # Exploding a bare column makes Spark add a not-empty filter, which would apply the rules a second time.
-    return matches_by_text(texts, keep, rules, xml_files).select("input", F.inline(F.array_compact("found")))
+    return found.select("input", F.inline(F.array_compact("found")))
 
 
-def matches_by_text(texts: DataFrame, keep: Sequence[str], rules: Sequence[Rule], xml_files: DataFrame) -> DataFrame:
-    """Like :func:`find_matches` in a few rows per text: ``found`` is an array of ``rule_id`` and ``matches``."""
+def matches_by_text(texts: DataFrame, keep: Sequence[str], rules: Sequence[Rule], lists: RuleLists) -> DataFrame:
+    """Like :func:`find_matches` in one row per text: ``found`` is an array of ``rule_id`` and ``matches``.
+
+    ``rules`` has either all the searched rules of ``lists`` or none. Only lists that are matched by a join take a
+    second scan of the texts, and give rows of their own.
+    """
     require_annotations(texts)
     texts = texts.select(F.struct(*map(identifier, keep)).alias("input"), TEXT_COLUMN, "sentences")
     texts = texts.dropna(subset=TEXT_COLUMN)
-    nothing = struct(rule_id="0L", matches="array(array(string(NULL)))")
-    found = texts.selectExpr("input", f"array({nothing}) AS found").limit(0)
-    if by_annotation := [rule for rule in rules if rule.extractor != "dictionary"]:
-        found = found.union(_annotation_matches(texts, by_annotation))
-    if by_dictionary := [rule for rule in rules if rule.extractor == "dictionary"]:
-        found = found.union(_dictionary_matches(texts.drop("sentences"), by_dictionary, xml_files))
-    return found
-
-
-def _annotation_matches(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    found = []
+    unsearched = [rule for rule in rules if rule not in lists.searched]
+    matched = _annotation_matches(texts, unsearched, lists.labels)
+    found = matched.where("size(found) > 0").select("input", "found")
+    if len(unsearched) == len(rules):
+        return found
+    if lists.matcher.joins:
+        hits = _dictionary_matches(texts.drop("sentences"), lists.matcher).selectExpr("input", "listed AS found")
+        return found.union(hits) if unsearched else hits
+    both = _dictionary_matches(matched, lists.matcher, outer=True)
+    return both.where("size(found) > 0 OR size(listed) > 0").selectExpr("input", "concat(found, listed) AS found")
+
+
+def _annotation_matches(texts: DataFrame, rules: Sequence[Rule], labels: dict[int, str]) -> DataFrame:
+    """Every text, with what these rules have ``found`` in place of its annotations."""
+    # An element without matches gives the array its type, also if there are no rules.
+    found = [struct(rule_id="0L", matches="CAST(array() AS array<array<string>>)")]
     for rule in rules:
-        values = ", ".join(f"m._{k}" for k in range(len(rule.columns)))
-        matches = annotation_extractor(rule.extractor, rule.values).matches(TEXT_COLUMN, "sentences")
-        found.append(struct(rule_id=f"{rule.rule_id}L", matches=each(matches, f"m -> array({values})")))
+        if rule.rule_id in labels:
+            matches = f"array(array({literal(labels[rule.rule_id])}))"
+        else:
+            values = ", ".join(f"m._{k}" for k in range(len(rule.columns)))
+            extractor = annotation_extractor(rule.extractor, rule.values)
+            matches = each(extractor.matches(TEXT_COLUMN, "sentences"), f"m -> array({values})")
+        found.append(struct(rule_id=f"{rule.rule_id}L", matches=matches))
     fruitful = f"filter(array({', '.join(found)}), one -> size(one.matches) > 0)"
-    # Behind a generator the filter cannot be pushed down, where it would apply the rules a second time.
-    return texts.selectExpr("input", f"explode(array({fruitful})) AS found").where("size(found) > 0")
+    # Behind a generator a filter cannot be pushed down, where it would apply the rules a second time.
+    return texts.selectExpr("input", TEXT_COLUMN, f"explode(array({fruitful})) AS found")
 
 
-def _dictionary_matches(texts: DataFrame, rules: Sequence[Rule], xml_files: DataFrame) -> DataFrame:
-    """The lists of all dictionary rules are searched as one dictionary. A list of one entry labels every text."""
-    calls = (
-        struct(rule_id=f"{rule.rule_id}L", type=literal(rule.values[0].upper()), file=literal(rule.values[1]))
-        for rule in rules
-    )
-    readers = f"filter(array({', '.join(calls)}), call -> call.type = entity AND call.file = file_name).rule_id"
-    used_files = xml_files.where(F.col("file_name").isin([rule.values[1] for rule in rules]))
-    entries = checkpoint(load_entries(used_files).selectExpr(f"explode({readers}) AS rule_id", "entry"))
-
-    single = entries.groupBy("rule_id").agg(F.count("*").alias("n"), F.min("entry")).where("n = 1").collect()
-    searched = entries.where(~F.col("rule_id").isin([row.rule_id for row in single]))
-    found = EntryMatcher(searched).match_in_groups(texts, TEXT_COLUMN).select("input", "found")
-    if single:
-        labels = ", ".join(struct(rule_id=f"{rule_id}L", entry=literal(entry)) for rule_id, _, entry in single)
-        found = found.union(texts.selectExpr("input", f"array({labels})"))
-    as_matches = each("found", f"one -> {struct(rule_id='one.rule_id', matches='array(array(one.entry))')}")
-    return found.selectExpr("input", as_matches)
+def _dictionary_matches(texts: DataFrame, matcher: EntryMatcher, outer: bool = False) -> DataFrame:
+    """Add the entries that a text contains as ``listed``, an array of ``rule_id`` and ``matches``."""
+    as_matches = each("listed", f"one -> {struct(rule_id='one.rule_id', matches='array(array(one.entry))')}")
+    return matcher.match_in_groups(texts, TEXT_COLUMN, "listed", outer).withColumn("listed", F.expr(as_matches))

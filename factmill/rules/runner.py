@@ -15,7 +15,7 @@ from factmill.operators.base import free_names
 from factmill.plans.concurrency import in_parallel
 from factmill.plans.sizing import spread
 from factmill.plans.workspace import scratch_steps, written
-from factmill.rules.rule_set import RULES_PER_SCAN, Rule, matches_by_text, valid_rules
+from factmill.rules.rule_set import RULES_PER_SCAN, Rule, load_lists, matches_by_text, valid_rules
 from factmill.rules.validation import validate_rules
 from factmill.sources.outputs import PartitionedTable, Table, stored
 
@@ -81,12 +81,19 @@ def _scan(
         )
         write(outputs.tables[rule.rule_id], own.select("input.*", *results))
 
-    # Dictionary rules give rows of their own, which the other rules need not read.
-    by_dictionary = [rule for rule in rules if rule.extractor == "dictionary"]
-    for alike in filter(None, ([rule for rule in rules if rule not in by_dictionary], by_dictionary)):
-        with scratch_steps(texts.sparkSession):
-            found = written(matches_by_text(texts, outputs.inputs.names, alike, xml_files))
-            in_parallel(texts.sparkSession, *(partial(write_rule, rule, found) for rule in alike))
+    spark = texts.sparkSession
+    with scratch_steps(spark):
+        lists = load_lists(rules, xml_files)
+        find = partial(matches_by_text, texts, outputs.inputs.names, lists=lists)
+        # A label goes to every text, so storing what it finds would only copy the input.
+        labelling = [rule for rule in rules if rule.rule_id in lists.labels]
+        in_parallel(spark, *(partial(write_rule, rule, find([rule])) for rule in labelling))
+        # Lists that are matched by a join give rows of their own, which the other rules need not read.
+        joined = lists.searched if lists.searched and lists.matcher.joins else []
+        for alike in filter(None, ([rule for rule in rules if rule not in labelling + joined], joined)):
+            with scratch_steps(spark):
+                found = written(find(alike))
+                in_parallel(spark, *(partial(write_rule, rule, found) for rule in alike))
 
 
 def run_rules(
