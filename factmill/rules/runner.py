run_registered_rules: let selective rules skip other rules' rows

Symptom: To write its own table, every rule read all the articles that any rule had matched, annotations included, even if it had matched few of them or none.
Evidence: On 60,000 articles (the large input), before this and the preceding commit: 2,231,062 rows read, 1,326,077 of them from intermediate tables; 52 scans, 41 stages, 376 MB written, at most 25 MB in a task.
Fix: Matched texts are counted per rule while the intermediate table is written. A rule without matches reads nothing, and the rarest rules share one excerpt if that saves more reading than it costs to write. Nothing is sorted or shuffled for it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2010 -> 2038 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 10.96 -> 7.44 GB, longest task 31 -> 49 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 9438 -> 8426 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 70.98 -> 48.39 GB, longest task 90 -> 58 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1987 -> 1846 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 10.96 -> 7.44 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -3,14 +3,14 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
+from itertools import accumulate, batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from factmill.annotation.store import DAY, STORE_COLUMNS, AnnotationStore
-from factmill.functions.quoting import identifier
+from factmill.functions.quoting import Sql, identifier
 from factmill.operators.base import free_names
 from factmill.plans.concurrency import in_parallel
 from factmill.plans.sizing import spread
@@ -21,6 +21,8 @@ from factmill.sources.outputs import PartitionedTable, Table, stored
 
 # Successive matches repeat their input. Zstandard stores such repeats once, unless dictionary codes disguise them.
 _FOR_REPEATED_ROWS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+# Parquet is read in batches but written row by row: a write costs roughly as much as so many reads.
+_READS_PER_WRITE = 8
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,33 @@ def _outputs(report: DataFrame, inputs: StructType, folder: str, table: Callable
     return rules, RuleOutputs(report, inputs, tables)
 
 
+def _matched_by(rule_id: int) -> Sql:
+    return f"array_contains(found.rule_id, {rule_id}L)"
+
+
+def _selective(counts: dict[int, int], total: int) -> list[int]:
+    """The rules for which one shared copy of their rows saves most, against each of them reading the ``total``."""
+    rarest_first = sorted(filter(counts.get, counts), key=counts.get)
+    sizes = accumulate(map(counts.get, rarest_first))
+    savings = [0, *((n - 1) * total - (n + _READS_PER_WRITE) * size for n, size in enumerate(sizes, start=1))]
+    return rarest_first[: savings.index(max(savings))]
+
+
+def _stored_by_rule(found: DataFrame, rules: Sequence[Rule]) -> dict[int, DataFrame]:
+    """Store what the rules found, and give for each one's id a table that has all its matches.
+
+    A rule without matches reads nothing, and those with few share an excerpt, so they skip the rows of broad rules.
+    """
+    seen = Observation()
+    by_rule = (F.count_if(F.expr(_matched_by(rule.rule_id))) for rule in rules)
+    everything = written(found.observe(seen, F.count("*").alias("total"), F.array(*by_rule).alias("by_rule")))
+    counts = {rule.rule_id: count for rule, count in zip(rules, seen.get["by_rule"])}
+    tables = {rule_id: everything if count else everything.limit(0) for rule_id, count in counts.items()}
+    if selective := _selective(counts, seen.get["total"]):
+        tables |= dict.fromkeys(selective, written(everything.where(" OR ".join(map(_matched_by, selective)))))
+    return tables
+
+
 def _scan(
     texts: DataFrame,
     rules: Sequence[Rule],
@@ -74,8 +103,7 @@ def _scan(
 
     def write_rule(rule: Rule, found: DataFrame) -> None:
         matches = F.expr(f"flatten(filter(found, one -> one.rule_id = {rule.rule_id}L).matches)")
-        own = found.where(f"array_contains(found.rule_id, {rule.rule_id}L)")
-        own = own.select("input", F.explode(matches).alias("values"))
+        own = found.where(_matched_by(rule.rule_id)).select("input", F.explode(matches).alias("values"))
         results = (
             F.col("values")[k].alias(name) for k, name in enumerate(free_names(rule.columns, outputs.inputs.names))
         )
@@ -92,8 +120,8 @@ def _scan(
         joined = lists.searched if lists.searched and lists.matcher.joins else []
         for alike in filter(None, ([rule for rule in rules if rule not in labelling + joined], joined)):
             with scratch_steps(spark):
-                found = written(find(alike))
-                in_parallel(spark, *(partial(write_rule, rule, found) for rule in alike))
+                found = _stored_by_rule(find(alike), alike)
+                in_parallel(spark, *(partial(write_rule, rule, found[rule.rule_id]) for rule in alike))
 
 
 def run_rules(

@@ -1,4 +1,4 @@
-"""How much a run of rules reads to write their tables. The posts and the dictionary are made up."""
+"""How much a run of rules reads to write their tables. The texts and the dictionary are made up."""
 
 from contextlib import contextmanager
 from datetime import timedelta
@@ -13,7 +13,8 @@ from factmill.dictionaries.matching import EntryMatcher
 from factmill.plans.sizing import SizeLimit
 from factmill.plans.workspace import written
 from factmill.rules import rule_set, runner
-from factmill.sources.inputs import SCHEMAS
+from factmill.sources.inputs import SCHEMAS, article_schema
+from factmill.sources.outputs import Table
 from tests.odd_tables import START
 from tests.support import assert_same_rows
 
@@ -104,3 +105,42 @@ def test_the_stored_days_are_known_without_reading_a_post(spark, annotator, tmp_
     assert store.days(day >= START.date()) == [START.date(), later.date()]
     assert store.days(~(day < later.date())) == [later.date()]
     assert store.days(day.isNull()) == [None]
+
+
+def _run_on_articles(spark, tags, entity_types, folder):
+    """One rule per type over one-word articles, each an id, a text and a tag: the outputs, and the rows each read."""
+    articles = [(k, None, None, text, tag and [(0, [(0, "x", "x", "NN", tag, 0, 1)], [])]) for k, text, tag in tags]
+    spark.createDataFrame(articles, article_schema()).write.parquet(str(folder / "in"))
+    calls = {k: ("entity", ("string", name), ("bool", "false")) for k, name in enumerate(entity_types)}
+    write, rows_read = Table._write, {}
+
+    def counted(table, rows, commit):
+        rows_read[table.path] = spark.read.parquet(*rows.inputFiles()).count() if rows.inputFiles() else 0
+        write(table, rows, commit)
+
+    with mock.patch.object(Table, "_write", counted):
+        outputs = runner.run_rules(*_tables(spark, calls), str(folder / "in"), str(folder / "out"))
+    assert all(table.has_commit(0) for table in outputs.tables.values())
+    return outputs.all_matches("article_id").drop("result_values"), [rows_read[outputs.tables[k].path] for k in calls]
+
+
+def test_selective_rules_do_not_read_what_broad_rules_found(spark, tmp_path):
+    rare = [(100, "x", "MONEY"), (100, "x", "MONEY"), (None, "x", "DATE"), (101, None, "TIME"), (102, "x", None)]
+    tags = [*((k, "x", "PERSON") for k in range(100)), *rare]
+    matches, rows_read = _run_on_articles(spark, tags, ["MONEY", "DATE", "TIME", "PERSON"], tmp_path)
+    assert_same_rows(matches, [(0, 100), (0, 100), (1, None), *((3, k) for k in range(100))])
+    assert rows_read == [3, 3, 0, 103]
+
+
+@pytest.mark.parametrize("n_articles", [0, 30])
+def test_no_excerpt_is_stored_if_it_would_cost_more_than_it_saves(spark, tmp_path, n_articles):
+    types = ["MONEY", "DATE", "TIME"]
+    with _intermediate_tables() as seen:
+        matches, _ = _run_on_articles(spark, [(k, "x", types[k % 3]) for k in range(n_articles)], types, tmp_path)
+    assert_same_rows(matches, [(k % 3, k) for k in range(n_articles)])
+    assert seen == [(1, n_articles)]
+
+
+def test_a_run_over_no_stored_day_finds_nothing(spark, odd_store, tmp_path):
+    outputs = runner.run_rules_on_store(*_tables(spark, _CALLS), odd_store, F.lit(False), str(tmp_path))
+    assert outputs.all_matches().isEmpty() and all(table.has_commit(0) for table in outputs.tables.values())
