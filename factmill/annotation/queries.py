@@ -12,7 +12,7 @@ from factmill.annotation.flat import rows_per_sentence, token_rows
 from factmill.annotation.gazetteer import Gazetteer
 from factmill.annotation.imported import FAULTS, import_annotations
 from factmill.annotation.lexicon import Lexicon
-from factmill.annotation.search import SearchableStore, SearchResult
+from factmill.annotation.search import Screening, SearchableStore, SearchResult
 from factmill.annotation.spans import name_span_rows, numeric_span_rows
 from factmill.annotation.store import AnnotationStore
 from factmill.annotation.views import publish_flat_tables, verb_argument_profile
@@ -118,13 +118,14 @@ def annotation_store_search(spark: SparkSession, data_dir: str) -> DataFrame:
     if (verb := _rarest_verb(store.read())) is not None:
         calls["rare_verb"] = VerbRelationExtractor.of_any_lemma(verb)
 
-    def search_all(phase: str) -> dict[tuple[str, str], SearchResult]:
-        results = in_parallel(spark, *(partial(store.search, call) for call in calls.values()))
+    def search_all(phase: str, screening: Screening) -> dict[tuple[str, str], SearchResult]:
+        results = in_parallel(spark, *(partial(store.search, call, screening) for call in calls.values()))
         return {(phase, name): result for name, result in zip(calls, results)}
 
-    results = search_all("before")
+    screened = store.screen(calls.values())
+    results = search_all("before", screened)
     store.merge(read_table(spark, data_dir, "post_revisions"))
-    results |= search_all("after")
+    results |= search_all("after", store.screen(calls.values(), screened))
 
     reads = [(*search, result.files_read, result.files_stored) for search, result in results.items()]
     layout = "phase string, search_name string, files_read long, files_stored long"

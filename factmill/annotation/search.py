@@ -4,16 +4,17 @@ Stored files never change, so what has been recorded about one stays true. A fil
 job stopped between writing and recording it, is simply read. A search therefore always gives the rows of a full scan.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factmill.annotation.annotator import Annotator
 from factmill.annotation.store import DAY, AnnotationStore
-from factmill.operators.base import AnnotationExtractor, Extractor
+from factmill.operators.base import AnnotationExtractor, Extractor, check_regexes
 from factmill.operators.patterns import TokenTest
 from factmill.sources.outputs import Table
 
@@ -34,6 +35,15 @@ class SearchResult:
     files_stored: int
 
 
+@dataclass(frozen=True)
+class Screening:
+    """The ``files`` on record up to its commit ``version``, and for some tests those ``lacking`` a token to pass it."""
+
+    version: int
+    files: set[str]
+    lacking: dict[TokenTest, set[str]]
+
+
 def _file_names(rows: DataFrame | None) -> set[str]:
     return set() if rows is None else {"/".join(path.split("/")[-_NAME_PARTS:]) for path in rows.inputFiles()}
 
@@ -68,40 +78,72 @@ class SearchableStore(AnnotationStore):
     def update_record(self) -> None:
         """Record, in one commit, the files that are not on record. It also makes any other store searchable."""
         built, changes = map(_file_names, self.posts.read_layers())
-        recorded = {name for (name,) in self.record.read_partition("tags").select("file").distinct().collect()}
+        recorded = {name for (name,) in self.record.read_partition("files").select("file").collect()}
         if new := (built | changes) - recorded:
             # A post without tokens leaves a row of nulls, so every file gets on record.
             sentences = self.posts.read_files(sorted(new)).select(_own_file(), F.explode_outer("sentences.tokens"))
             tags = sentences.select("file", F.inline_outer("col")).select("file", *_TAGS, F.lit("tags").alias("part"))
             changed = self.posts.read_files(sorted(new & changes))
             versions = changed.select(_own_file(), *_POST, *_VERSION, F.lit("versions").alias("part"))
-            both = tags.distinct().unionByName(versions, allowMissingColumns=True)
-            self.record.append(both.to(StructType.fromDDL(_RECORD)).sortWithinPartitions("part", *_TAGS))
-
-    def search(self, call: Extractor) -> SearchResult:
-        """Apply an extractor to the stored texts and annotations of all days. Nothing is annotated."""
-        built, changes = map(_file_names, self.posts.read_layers())
-        call.check(self.posts.read_files([]))
-        hopeless = self._files_lacking(call.required if isinstance(call, AnnotationExtractor) else ())
+            # The names are also listed on their own, so that the next update need not go through the tags.
+            names = self.record.spark.createDataFrame(pa.table({"file": sorted(new)})).coalesce(1)
+            parts = tags.distinct().unionByName(versions, allowMissingColumns=True)
+            parts = parts.unionByName(names.withColumn("part", F.lit("files")), allowMissingColumns=True)
+            self.record.append(parts.to(StructType.fromDDL(_RECORD)).sortWithinPartitions("part", *_TAGS))
+
+    def screen(self, calls: Iterable[Extractor], earlier: Screening | None = None) -> Screening:
+        """Find the files that each of some calls can skip, in one pass over the record.
+
+        After an ``earlier`` screening of this store for these calls, only what was recorded since is read.
+        """
+        tests = list(dict.fromkeys(test for call in calls for test in _on_tags(call)))
+        check_regexes(self.record.spark, [regex for test in tests for regex in test.regexes])
+        if earlier is None or any(test not in earlier.lacking for test in tests):
+            earlier = Screening(-1, set(), {test: set() for test in tests})
+        return self._files_lacking(tests, earlier)
+
+    def search(self, call: Extractor, screening: Screening | None = None) -> SearchResult:
+        """Apply an extractor to the stored texts and annotations of all days. Nothing is annotated.
+
+        Searches that share a ``screening`` read less of the record; their results are the same.
+        """
+        layers = self.posts.read_layers()
+        call.check(layers[0])
+        built, changes = map(_file_names, layers)
+        screening = self.screen([call], screening)
+        hopeless = {name for test in _on_tags(call) for name in screening.lacking[test]}
         rows = self.posts.read_files(sorted((built | changes) - hopeless))
         # Outdated posts are dropped after matching, so that only matches are shuffled and not all annotations.
         matches = call(rows.where(~F.col("deleted")).drop("deleted"))
         if changes:
-            skipped = self.record.read_partition("versions").where(F.col("file").isin(sorted(changes & hopeless)))
-            read = self.posts.read_files(sorted(changes - hopeless))
-            matches = _up_to_date(matches, skipped.select(*_POST, *_VERSION).union(read.select(*_POST, *_VERSION)))
+            matches = _up_to_date(matches, self._versions(changes, screening.files))
         return SearchResult(matches, len((built | changes) - hopeless), len(built | changes))
 
-    def _files_lacking(self, tests: Sequence[TokenTest]) -> set[str]:
-        """The recorded files in which no token can pass one of the tests. Words are not on record, and always may."""
-        if not (conditions := [F.expr(test.on("tags")) for test in _on_tags(tests)]):
-            return set()
-        tags = self.record.read_partition("tags").alias("tags")
-        passing = tags.groupBy("file").agg(F.array(*map(F.count_if, conditions)).alias("passing"))
-        return {name for (name,) in passing.where(F.array_min("passing") == 0).select("file").collect()}
-
-
-def _on_tags(tests: Iterable[TokenTest]) -> list[TokenTest]:
+    def _files_lacking(self, tests: list[TokenTest], earlier: Screening) -> Screening:
+        """Add to a screening the files recorded since, each under the tests that none of its tokens can pass."""
+        if not tests or (version := self.record.version) == earlier.version:
+            return earlier
+        tags = self.record.read(earlier.version + 1, version).where("part = 'tags'").alias("tags")
+        counts = F.array(*(F.count_if(F.expr(test.on("tags"))) for test in tests))
+        passing = dict(tags.groupBy("file").agg(counts).collect())
+        lacking = {
+            test: earlier.lacking[test] | {name for name in passing if passing[name][k] == 0}
+            for k, test in enumerate(tests)
+        }
+        return Screening(version, earlier.files | passing.keys(), lacking)
+
+    def _versions(self, changes: set[str], recorded: set[str]) -> DataFrame:
+        """The versions of posts in the files of ``changes``. Searches in one query share this part of the plan."""
+        on_record = self.record.read_partition("versions").where(F.col("file").isin(sorted(changes & recorded)))
+        versions = on_record.select(*_POST, *_VERSION)
+        if others := changes - recorded:
+            versions = versions.union(self.posts.read_files(sorted(others)).select(*_POST, *_VERSION))
+        return versions
+
+
+def _on_tags(call: Extractor) -> list[TokenTest]:
+    """What a call requires of the tags. Words are not on record, so any file may have them."""
+    tests = call.required if isinstance(call, AnnotationExtractor) else ()
     reduced = (TokenTest(also=tuple(one for one in test.conditions if one.attribute in _TAGS)) for test in tests)
     return [test for test in reduced if test.conditions]
 

@@ -19,7 +19,7 @@ from factmill.annotation import queries
 from factmill.sources.inputs import SCHEMAS
 from tests import brute_force
 from tests.odd_tables import START
-from tests.support import assert_job, assert_same_rows
+from tests.support import assert_job, assert_same_rows, final_plan
 
 _POSTS = "post_id long, text string, received_at timestamp"
 _RARE = VerbRelationExtractor("evacuate")
@@ -82,6 +82,31 @@ def test_files_that_are_not_on_record_yet_are_read(spark, annotator, store, tmp_
     _assert_search(store, _RARE, files_read=3, rows=2)
 
 
+def test_tags_that_were_screened_are_not_read_again_by_searches_or_merges(spark, store, tmp_path):
+    calls = [_RARE, EntityExtractor("LOCATION", False)]
+    screening = store.screen(calls)
+    # Damage made for the test, which any further pass over these tags would meet.
+    damaged = [file.write_bytes(b"unreadable") for file in tmp_path.glob("a store/record/*/part=tags/*.parquet")]
+    assert damaged and [store.search(call, screening).files_read for call in calls] == [2, 1]
+
+    edits = [(1, 3, "edit", None), (2, 7, "edit", "Eve evacuated Elm"), (3, 8, "edit", ""), (4, None, "edit", "Elm")]
+    store.merge(_revisions(spark, *edits, *edits))
+    for given in (screening, store.screen(calls, screening)):
+        for call, files_read in zip(calls, (3, 2)):
+            result = store.search(call, given)
+            assert result.files_read == files_read
+            assert_same_rows(result.matches, call(store.read()).select(result.matches.columns))
+
+
+def test_searches_in_one_query_read_the_versions_once_even_if_screened_for_other_calls(spark, store):
+    store.merge(_revisions(spark, (1, 14, "edit", "Bo left Elm"), (2, 7, "edit", "Eve evacuated farms")))
+    screening = store.screen([_RARE])
+    verbs, places = (store.search(call, screening) for call in (_RARE, EntityExtractor("LOCATION", False)))
+    both = verbs.matches.select("post_id").union(places.matches.select("post_id"))
+    assert_same_rows(both, [(3,), (7,), (3,), (14,)])
+    assert (verbs.files_read, places.files_read) == (3, 2) and final_plan(both).count("FileScan") == 3
+
+
 def test_annotation_store_search(spark, data):
     before = {post["post_id"]: post["text"] for post in data.distinct_posts}
     in_order = sorted(data["post_revisions"], key=lambda one: (one["revised_at"], one["revision_id"]))
