@@ -90,27 +90,17 @@ class AnnotationStore:
         Only edited posts are annotated again, and only their rows are written, in one commit; a day is rewritten once
         enough of it has changed. Revisions of unknown posts or kinds go to ``set_aside``.
         """
-        stored = self._current()
-        steps = (partial(step, revisions, stored) for step in (self._apply, self._set_aside))
-        in_parallel(stored.sparkSession, *steps)
-
-    def _apply(self, revisions: DataFrame, stored: DataFrame) -> None:
-        version = F.struct("revised_at", "revision_id")
-        winners = (
-            revisions.where(F.col("kind").isin(*_KINDS))
-            .groupBy("post_id")
-            .agg(F.max(F.struct(version.alias("version"), "kind", "text")).alias("winner"))
-        )
-        is_newer = F.col("revision_id").isNull() | (F.col("winner.version") > version)
-        changed = written(
-            stored.drop("sentences").join(winners, "post_id").where(is_newer).withColumns(_revised()).drop("winner")
-        )
+        named = written(_named_posts(self._current(), revisions))
+        in_parallel(named.sparkSession, partial(self._apply, named), partial(self._set_aside, revisions, named))
+
+    def _apply(self, named: DataFrame) -> None:
+        changed = named.where("_is_newer").drop("_is_newer")
         if not changed.isEmpty():
             self.posts.append(self._annotated(changed))
             self.compact()
 
-    def _set_aside(self, revisions: DataFrame, stored: DataFrame) -> None:
-        checked = skew_join(revisions, stored.select("post_id", F.lit(True).alias("known")), ["post_id"], "left")
+    def _set_aside(self, revisions: DataFrame, named: DataFrame) -> None:
+        checked = skew_join(revisions, named.select("post_id", F.lit(True).alias("known")), ["post_id"], "left")
         reason = F.when(~F.col("kind").isin(*_KINDS).eqNullSafe(True), "unknown_kind").when(
             F.col("known").isNull(), "unknown_post"
         )
@@ -132,6 +122,16 @@ def _unchanged(built: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.drop("_word", "_marks")
 
 
+def _named_posts(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The stored posts that any revision names. Where the winning one ``_is_newer``, the row is the post's next."""
+    version = F.struct("revised_at", "revision_id")
+    usable = F.when(F.col("kind").isin(*_KINDS), F.struct(version.alias("version"), "kind", "text"))
+    winners = revisions.groupBy("post_id").agg(F.max(usable).alias("winner"))
+    is_newer = F.col("winner").isNotNull() & (F.col("revision_id").isNull() | (F.col("winner.version") > version))
+    named = stored.drop("sentences").join(winners, "post_id").withColumn("_is_newer", is_newer)
+    return named.withColumns(_revised()).drop("winner")
+
+
 def _revised() -> dict[str, Column]:
     deleted = F.col("winner.kind") == "delete"
     return {

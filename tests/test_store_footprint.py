@@ -9,6 +9,7 @@ import pytest
 from factmill import RuleAnnotator, SearchableStore, VerbRelationExtractor
 from factmill.annotation import store as store_module
 from factmill.sources.inputs import SCHEMAS
+from factmill.sources.outputs import Table
 from tests.odd_tables import START
 from tests.support import assert_same_rows, final_plan, settings
 
@@ -56,3 +57,20 @@ def test_posts_are_in_the_order_of_their_days_before_they_are_annotated(spark, a
     with mock.patch.object(annotator, "annotate", side_effect=lambda posts: posts) as annotate:
         store_module.AnnotationStore(spark, str(tmp_path), annotator).build(_posts(spark))
     assert re.search(r"Sort \[received_day", final_plan(annotate.call_args.args[0]))
+
+
+def test_a_merge_sets_revisions_aside_without_a_second_pass_over_the_store(spark, annotator, tmp_path):
+    merged = store_module.AnnotationStore(spark, str(tmp_path), annotator)
+    merged.build(_posts(spark))
+    usable = [(1, 0, START, "delete", None), *[(2, 1, START, "edit", None)] * 2, (3, 2, None, "edit", "Undated")]
+    unusable = [(4, 2, START, "flag", "x"), (5, 3, START, None, "x"), (6, 99, START, "edit", "x")]
+    revisions = spark.createDataFrame([*usable, *unusable, (7, None, START, "edit", "x")], SCHEMAS["post_revisions"])
+    with mock.patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+        merged.merge(revisions)
+        merged.merge(revisions.limit(0))
+    assert not [path for call in write.call_args_list for path in call.args[1].inputFiles() if "/posts/" in path]
+
+    expected = [(1, 2, None), (2, 3, "Undated"), *((k, None, "Rain") for k in range(3, 40))]
+    assert_same_rows(merged.read().select("post_id", "revision_id", "text"), expected)
+    reasons = [(4, "unknown_kind"), (5, "unknown_kind"), (6, "unknown_post"), (7, "unknown_post")]
+    assert_same_rows(merged.set_aside.read().select("revision_id", "reason"), reasons)
