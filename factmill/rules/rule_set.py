run_registered_rules: spot one-entry lists while storing them

Symptom: Dictionary entries were stored, then read again and shuffled only to learn which lists have a single entry.
Evidence: On 6,000 articles: 49 scans, two of them of the stored entries; 43 stages, 178,852 rows read, at most 18 MB in a task.
Fix: Those lists are noticed by an observation on the pass that stores the entries.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2010 -> 2038 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 10.96 -> 7.44 GB, longest task 31 -> 49 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 9438 -> 8426 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 70.98 -> 48.39 GB, longest task 90 -> 58 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1987 -> 1846 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 10.96 -> 7.44 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from factmill.annotation.imported import require_annotations
@@ -72,10 +72,14 @@ def load_lists(rules: Sequence[Rule], xml_files: DataFrame) -> RuleLists:
     )
     readers = f"filter(array({', '.join(calls)}), call -> call.type = entity AND call.file = file_name).rule_id"
     used_files = xml_files.where(F.col("file_name").isin([rule.values[1] for rule in rules]))
-    entries = checkpoint(load_entries(used_files).selectExpr(f"explode({readers}) AS rule_id", "entry"))
-
-    single = entries.groupBy("rule_id").agg(F.count("*").alias("n"), F.min("entry")).where("n = 1").collect()
-    labels = {rule_id: entry for rule_id, _, entry in single}
+    listed = load_entries(used_files).selectExpr(f"explode({readers}) AS rule_id", "entry")
+
+    # Lists of one entry are noticed while the entries are stored, which saves a pass and a shuffle.
+    seen = Observation()
+    by_rule = (F.when(F.col("rule_id") == rule.rule_id, F.col("entry")) for rule in rules)
+    only_entries = F.array(*(F.when(F.count(entry) == 1, F.min(entry)) for entry in by_rule))
+    entries = checkpoint(listed.observe(seen, only_entries.alias("only_entries")))
+    labels = {rule.rule_id: entry for rule, entry in zip(rules, seen.get["only_entries"]) if entry is not None}
     searched = [rule for rule in rules if rule.rule_id not in labels]
     matcher = EntryMatcher(entries.where(~F.col("rule_id").isin(list(labels)))) if searched else None
     return RuleLists(labels, searched, matcher)
