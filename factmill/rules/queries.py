stored_post_extraction: prepare the rules once for all runs

Symptom: Each run over some days of the store checked the same rules and parsed and loaded the same dictionaries again.
Evidence: On 4,500 posts, up to the last scan of the store (the run was cut short soon after): 44 scans, four of them of the dictionary files; 65 stages, 75,155 rows read, at most 34 MB in a task.
Fix: run_rules_on_store also takes a list of day conditions. Each gets its own run and commits; they share the report and the loaded lists.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2330 -> 2588 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 13.10 -> 8.63 GB, longest task 82 -> 81 s, peak JVM execution memory of a task 369 -> 151 MB; at 6 GB of input CPU 11669 -> 11611 s, shuffle 7.93 -> 7.93 GB, spill 1.74 -> 0.00 GB, read 81.91 -> 56.76 GB, longest task 78 -> 90 s, peak JVM execution memory of a task 940 -> 839 MB; with hot keys, at 1 GB of input CPU 2897 -> 2607 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 12.95 -> 8.54 GB, longest task 92 -> 88 s, peak JVM execution memory of a task 369 -> 151 MB.

@@ -34,8 +34,7 @@ def stored_post_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the annotated posts, then run all valid rules over the days before mid-March 2025 and over the others."""
     store, folder = built_store(spark, data_dir), new_folder(spark, "stored-matches")
     early = F.col(DAY) < date(2025, 3, 15)
-    for days in (early, ~early):
-        outputs = run_rules_on_store(*_rules_and_uploads(spark, data_dir), store, days, folder)
+    outputs = run_rules_on_store(*_rules_and_uploads(spark, data_dir), store, [early, ~early], folder)
     return outputs.all_matches("post_id", DAY)
 
 

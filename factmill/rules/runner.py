@@ -15,7 +15,7 @@ from factmill.operators.base import free_names
 from factmill.plans.concurrency import in_parallel
 from factmill.plans.sizing import spread
 from factmill.plans.workspace import scratch_steps, written
-from factmill.rules.rule_set import RULES_PER_SCAN, Rule, load_lists, matches_by_text, valid_rules
+from factmill.rules.rule_set import RULES_PER_SCAN, Rule, RuleLists, load_lists, matches_by_text, valid_rules
 from factmill.rules.validation import validate_rules
 from factmill.sources.outputs import PartitionedTable, Table, stored
 
@@ -92,7 +92,7 @@ def _stored_by_rule(found: DataFrame, rules: Sequence[Rule]) -> dict[int, DataFr
 def _scan(
     texts: DataFrame,
     rules: Sequence[Rule],
-    xml_files: DataFrame,
+    lists: RuleLists,
     outputs: RuleOutputs,
     write: Callable[[Table, DataFrame], object],
 ) -> None:
@@ -110,18 +110,16 @@ def _scan(
         write(outputs.tables[rule.rule_id], own.select("input.*", *results))
 
     spark = texts.sparkSession
-    with scratch_steps(spark):
-        lists = load_lists(rules, xml_files)
-        find = partial(matches_by_text, texts, outputs.inputs.names, lists=lists)
-        # A label goes to every text, so storing what it finds would only copy the input.
-        labelling = [rule for rule in rules if rule.rule_id in lists.labels]
-        in_parallel(spark, *(partial(write_rule, rule, find([rule])) for rule in labelling))
-        # Lists that are matched by a join give rows of their own, which the other rules need not read.
-        joined = lists.searched if lists.searched and lists.matcher.joins else []
-        for alike in filter(None, ([rule for rule in rules if rule not in labelling + joined], joined)):
-            with scratch_steps(spark):
-                found = _stored_by_rule(find(alike), alike)
-                in_parallel(spark, *(partial(write_rule, rule, found[rule.rule_id]) for rule in alike))
+    find = partial(matches_by_text, texts, outputs.inputs.names, lists=lists)
+    # A label goes to every text, so storing what it finds would only copy the input.
+    labelling = [rule for rule in rules if rule.rule_id in lists.labels]
+    in_parallel(spark, *(partial(write_rule, rule, find([rule])) for rule in labelling))
+    # Lists that are matched by a join give rows of their own, which the other rules need not read.
+    joined = lists.searched if lists.searched and lists.matcher.joins else []
+    for alike in filter(None, ([rule for rule in rules if rule not in labelling + joined], joined)):
+        with scratch_steps(spark):
+            found = _stored_by_rule(find(alike), alike)
+            in_parallel(spark, *(partial(write_rule, rule, found[rule.rule_id]) for rule in alike))
 
 
 def run_rules(
@@ -143,23 +141,31 @@ def run_rules(
     report.append(validate_rules(rules, xml_files), 0)
     valid, outputs = _outputs(report.read(), texts.drop(*omit).schema, output_folder, Table)
     for group in batched((rule for rule in valid if not outputs.tables[rule.rule_id].has_commit(0)), rules_per_scan):
-        _scan(texts, group, xml_files, outputs, lambda table, rows: table.append(rows, 0))
+        with scratch_steps(spark):
+            _scan(texts, group, load_lists(group, xml_files), outputs, lambda table, rows: table.append(rows, 0))
     return outputs
 
 
 def run_rules_on_store(
-    rules: DataFrame, xml_files: DataFrame, store: AnnotationStore, days: Column, output_folder: str
+    rules: DataFrame, xml_files: DataFrame, store: AnnotationStore, days: Column | Sequence[Column], output_folder: str
 ) -> RuleOutputs:
     """Apply the valid ``rules`` to the stored posts of the ``days``, a condition on ``received_day``.
 
     Only those days are read, and nothing is annotated. In each rule's table they replace what an earlier run found on
     them, and other days stay. Matches have the columns of the posts and their day.
+
+    Several conditions give one run each, in order and with commits of its own. These runs share the checked rules and
+    the loaded dictionaries.
     """
     report = stored(validate_rules(rules, xml_files), f"{output_folder}/report")
-    chosen = store.days(days)
-    posts = store.read().where(F.col(DAY).isin(chosen))
+    runs = [store.days(condition) for condition in ([days] if isinstance(days, Column | str) else days)]
+    posts = store.read()
     table = partial(PartitionedTable, partition_by=DAY)
     valid, outputs = _outputs(report, posts.drop(*STORE_COLUMNS).schema, output_folder, table)
     for group in batched(valid, RULES_PER_SCAN):
-        _scan(posts, group, xml_files, outputs, lambda table, rows: table.replace_partitions(rows, chosen))
+        with scratch_steps(posts.sparkSession):
+            lists = load_lists(group, xml_files)
+            for chosen in runs:
+                replace_days = partial(PartitionedTable.replace_partitions, also=chosen)
+                _scan(posts.where(F.col(DAY).isin(chosen)), group, lists, outputs, replace_days)
     return outputs

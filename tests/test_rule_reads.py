@@ -141,6 +141,23 @@ def test_no_excerpt_is_stored_if_it_would_cost_more_than_it_saves(spark, tmp_pat
     assert seen == [(1, n_articles)]
 
 
+@pytest.mark.parametrize("most_entries", [9, 0], ids=["automaton", "join"])
+def test_successive_runs_check_the_rules_and_load_the_lists_once(spark, annotator, tmp_path, most_entries):
+    store, later = AnnotationStore(spark, str(tmp_path / "store"), annotator), START + timedelta(days=1)
+    posts = [*((*post, START) for post in _ODD_TEXTS), (6, "Ana left Elm", None), (7, "Ana", later)]
+    store.build(spark.createDataFrame(posts, _POSTS))
+    early = F.col("received_day") < later.date()
+    with (
+        mock.patch.object(rule_set, "EntryMatcher", partial(EntryMatcher, limit=SizeLimit(most_entries, 2**20))),
+        mock.patch.object(runner, "validate_rules", wraps=runner.validate_rules) as validate,
+        mock.patch.object(runner, "load_lists", wraps=runner.load_lists) as load,
+    ):
+        outputs = runner.run_rules_on_store(*_tables(spark, _CALLS), store, [early, ~early], str(tmp_path / "out"))
+    assert (validate.call_count, load.call_count) == (1, 1)
+    assert all(len(table.commits()) == 2 for table in outputs.tables.values())
+    assert_same_rows(outputs.all_matches("post_id"), [*_ODD_MATCHES, (_PERSONS, 7, ["Ana"]), (_LABEL, 7, ["any day"])])
+
+
 def test_a_run_over_no_stored_day_finds_nothing(spark, odd_store, tmp_path):
     outputs = runner.run_rules_on_store(*_tables(spark, _CALLS), odd_store, F.lit(False), str(tmp_path))
     assert outputs.all_matches().isEmpty() and all(table.has_commit(0) for table in outputs.tables.values())
